@@ -1,0 +1,184 @@
+"""Graph walks over edge tables with the columns `node` and `target`.
+
+Dependency graphs are many and nearly all tiny, and carry a further column `graph`. A graph of
+proven small size is gathered into one row and walked there with array functions, at the price of
+one shuffle. Larger graphs are walked with one join per step, however many steps that takes.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cloud_estate.operators.keyed import lookup
+from cloud_estate.settings import SMALL_GRAPH_EDGES
+from cloud_estate.sources.scratch import materialize
+
+Walk = Callable[[DataFrame], DataFrame]
+
+
+def shortest_paths(edges: DataFrame, from_origin: Column | None = None) -> DataFrame:
+    """Rows (graph, origin, node, hops) for every node that an origin reaches by at least one edge.
+
+    `from_origin` marks the edges that leave an origin; by default every node is one.
+    """
+    starts = F.lit(True) if from_origin is None else from_origin
+    marked = edges.select("graph", "node", "target", starts.alias("starts"))
+    return _by_graph_size(marked, _paths_in_row, _paths_by_joins)
+
+
+def longest_paths(edges: DataFrame) -> DataFrame:
+    """Rows (graph, node, depth) for every node with an edge: the length of its longest path.
+
+    The depth is null if the node can reach a cycle.
+    """
+    return _by_graph_size(edges.select("graph", "node", "target"), _depths_in_row, _depths_by_joins)
+
+
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Rows (node, origin, hops) for every reachable node: the lowest of its nearest origins."""
+    start = origins.select("node").distinct().selectExpr("node", "node AS origin")
+    return _breadth_first(materialize(edges, "edges"), start, 0, ["node"], ["node"])
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Rows (node, label) in which connected nodes, and only those, share a label.
+
+    `links` must hold each link in both directions. Every pass lets each node join the neighbour
+    that comes first in a fresh pseudo-random order and merges the groups into single nodes. The
+    graph is expected to shrink by a constant factor per pass, whatever its diameter
+    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    passes = []
+    while not passes or not links.isEmpty():
+        seed = F.lit(len(passes))
+        choices = links.select("node", F.explode(F.array("node", "target")).alias("label"))
+        groups = choices.groupBy("node").agg(
+            F.min_by("label", F.xxhash64(seed, "label")).alias("label")
+        )
+        passes.append(materialize(groups, "groups"))
+        links = materialize(_contracted(links, passes[-1]), "links")
+
+    labels = passes.pop()
+    for groups in reversed(passes):
+        merged = lookup(groups, labels.toDF("label", "merged_into"), ["label"])
+        labels = merged.select("node", F.coalesce("merged_into", "label").alias("label"))
+    return labels
+
+
+def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
+    for end in ("node", "target"):
+        relabelled = lookup(links, groups.toDF(end, "label"), [end])
+        links = relabelled.withColumn(end, F.col("label")).drop("label")
+    return links.where("node != target").distinct()
+
+
+def _by_graph_size(edges: DataFrame, in_row: Walk, by_joins: Walk) -> DataFrame:
+    edges = materialize(edges, "edges")
+    limit = SMALL_GRAPH_EDGES.get(edges.sparkSession)
+    large = edges.groupBy("graph").count().where(F.col("count") > limit).select("graph")
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        edge = F.struct(*rows.drop("graph").columns)
+        return rows.groupBy("graph").agg(F.collect_list(edge).alias("edges"))
+
+    if large.isEmpty():
+        return in_row(gathered(edges))
+    small_results = in_row(gathered(lookup(edges, large, ["graph"], "left_anti")))
+    large_edges = materialize(lookup(edges, large, ["graph"], "left_semi"), "edges")
+    return small_results.unionByName(by_joins(large_edges))
+
+
+def _layers(first: Column, following: Callable[[Column], Column], done: Callable) -> Column:
+    """Grow a list of node lists inside a row. No walk needs more steps than there are edges."""
+
+    def step(layers: Column, _: Column) -> Column:
+        return F.when(done(layers), layers).otherwise(F.array_append(layers, following(layers)))
+
+    return F.aggregate("edges", F.array(first).cast("array<array<string>>"), step)
+
+
+def _paths_in_row(graphs: DataFrame) -> DataFrame:
+    def targets_of(nodes: Column) -> Column:
+        return F.filter("edges", lambda edge: F.array_contains(nodes, edge["node"]))["target"]
+
+    def walk(origin: Column) -> Column:
+        layers = _layers(
+            F.array_distinct(targets_of(F.array(origin))),
+            lambda seen: F.array_except(targets_of(F.element_at(seen, -1)), F.flatten(seen)),
+            done=lambda seen: F.size(F.element_at(seen, -1)) == 0,
+        )
+        return F.struct(origin.alias("origin"), layers.alias("layers"))
+
+    origins = F.array_distinct(F.filter("edges", lambda edge: edge["starts"])["node"])
+    return (
+        graphs.select("graph", F.inline(F.transform(origins, walk)))
+        .select("graph", "origin", F.posexplode("layers").alias("layer", "nodes"))
+        .selectExpr("graph", "origin", "explode(nodes) AS node", "layer + 1 AS hops")
+    )
+
+
+def _paths_by_joins(edges: DataFrame) -> DataFrame:
+    start = edges.where("starts").selectExpr("graph", "node AS origin", "target AS node").distinct()
+    return _breadth_first(edges, start, 1, ["graph", "node"], ["graph", "origin", "node"])
+
+
+def _breadth_first(
+    edges: DataFrame, start: DataFrame, hops: int, edge_key: Sequence[str], visit: Sequence[str]
+) -> DataFrame:
+    """Follow the edges from `start` until nothing new is reached.
+
+    `visit` says what counts as reached before. If it leaves out the origin, origins compete for a
+    node, and the lowest of the first to arrive wins.
+    """
+    steps = edges.select(*edge_key, "target")
+    layers = [materialize(start.withColumn("hops", F.lit(hops)), "frontier")]
+    while not layers[-1].isEmpty():
+        moved = lookup(layers[-1], steps, edge_key, "inner").withColumn("node", F.col("target"))
+        arrivals = moved.groupBy(*visit).agg(F.min("origin").alias("lowest"))
+        visited = reduce(DataFrame.unionByName, layers).select(*visit)
+        frontier = arrivals.join(visited, list(visit), "left_anti").withColumns(
+            {"origin": F.col("lowest"), "hops": F.lit(hops + len(layers))}
+        )
+        layers.append(materialize(frontier.drop("lowest"), "frontier"))
+    return reduce(DataFrame.unionByName, layers)
+
+
+def _depths_in_row(graphs: DataFrame) -> DataFrame:
+    """Layer k holds the nodes with a path of k + 1 edges. What never drops out reaches a cycle."""
+
+    def sources_of(nodes: Column) -> Column:
+        leading_in = F.filter("edges", lambda edge: F.array_contains(nodes, edge["target"]))
+        return F.array_distinct(leading_in["node"])
+
+    def depth(node: Column) -> Column:
+        layer_count = F.size(F.filter("layers", lambda layer: F.array_contains(layer, node)))
+        drops_out = ~F.array_contains(F.element_at("layers", -1), node)
+        return F.struct(node.alias("node"), F.when(drops_out, layer_count).alias("depth"))
+
+    layers = _layers(
+        F.array_distinct("edges.node"),
+        lambda seen: sources_of(F.element_at(seen, -1)),
+        done=lambda seen: F.element_at(seen, -1) == F.try_element_at(seen, F.lit(-2)),
+    )
+    return graphs.withColumn("layers", layers).select(
+        "graph", F.inline(F.transform(F.get("layers", 0), depth))
+    )
+
+
+def _depths_by_joins(edges: DataFrame) -> DataFrame:
+    """Repeatedly keep only the edges whose target still has an edge itself."""
+    layers = [edges]
+    sizes = [None, edges.count()]
+    while sizes[-1] != sizes[-2]:
+        continuing = layers[-1].selectExpr("graph", "node AS target").distinct()
+        kept = lookup(layers[-1], continuing, ["graph", "target"], "left_semi")
+        layers.append(materialize(kept, "edges"))
+        sizes.append(layers[-1].count())
+    numbered = [layer.withColumn("depth", F.lit(k)) for k, layer in enumerate(layers, start=1)]
+    return (
+        reduce(DataFrame.unionByName, numbered)
+        .groupBy("graph", "node")
+        .agg(F.nullif(F.max("depth"), F.lit(len(layers))).alias("depth"))
+    )
