@@ -23,7 +23,13 @@ from cloud_estate.operators.locks import LOCK, lock_events, unrestored_lifts
 from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Commit, Table
 from cloud_estate.sources.tables import read_table
-from cloud_estate.streaming.runner import ALL_AT_ONCE, Pace, earliest, start_merging
+from cloud_estate.streaming.runner import (
+    ALL_AT_ONCE,
+    Pace,
+    earliest,
+    start_merging,
+    start_upserting,
+)
 
 ALLOWLIST_EVENTS = Table(
     "allowlist_events",
@@ -53,11 +59,7 @@ def start_allowlist(
 ) -> StreamingQuery:
     """Keep every allowlist current. Removed entries are remembered, so no late add revives one."""
     entries = latest_entries(allowlist_events(pace.read(spark, input_dir, "control_events")))
-
-    def store_entries(batch: DataFrame, commit: Commit) -> None:
-        commit.merge(ALLOWLIST, batch)
-
-    return start_merging(entries, state_dir, store_entries, pace, "update")
+    return start_upserting(entries, state_dir, ALLOWLIST, pace)
 
 
 def start_denied_requests(

@@ -13,7 +13,13 @@ from cloud_estate.operators.traffic import TRAFFIC_KIND
 from cloud_estate.sources import schemas
 from cloud_estate.sources.store import Commit, Table
 from cloud_estate.sources.tables import read_tables
-from cloud_estate.streaming.runner import ALL_AT_ONCE, Pace, earliest, start_merging
+from cloud_estate.streaming.runner import (
+    ALL_AT_ONCE,
+    Pace,
+    earliest,
+    start_merging,
+    start_upserting,
+)
 
 VERDICT_COUNTS = Table(
     "verdict_counts",
@@ -105,11 +111,7 @@ def start_port_scans(
         .where(F.col("port_count") >= min_ports)
         .withColumn("window_start", F.col("window.start"))
     )
-
-    def store_alerts(batch: DataFrame, commit: Commit) -> None:
-        commit.merge(PORT_SCANS, batch)
-
-    return start_merging(alerts, state_dir, store_alerts, pace, "update")
+    return start_upserting(alerts, state_dir, PORT_SCANS, pace)
 
 
 def start_flow_landing(

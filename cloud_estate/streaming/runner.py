@@ -1,4 +1,8 @@
-"""Running a stream into a store, exactly once."""
+"""Running a stream into a store, exactly once.
+
+Each commit records the id of its micro-batch, so a batch that Spark replays after a stop is
+skipped. The stream's checkpoint lies inside the store, which keeps the two in step.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloud_estate.sources.store import Commit, Store
+from cloud_estate.sources.store import Commit, Store, Table
 from cloud_estate.sources.tables import stream_table
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -32,53 +36,77 @@ class Pace:
 ALL_AT_ONCE = Pace()
 
 
+def start_upserting(updates: DataFrame, state_dir: str, table: Table, pace: Pace) -> StreamingQuery:
+    """Upsert the changed rows of a streaming aggregation into a table of the store."""
+    store = Store(updates.sparkSession, state_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with _commit_of(store, batch_id) as commit:
+            commit.merge(table, batch)
+
+    return _start(updates, "update", store, handle, pace)
+
+
 def start_merging(
-    stream: DataFrame,
-    state_dir: str,
-    merge: Callable[[DataFrame, Commit], None],
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, state_dir: str, merge: Callable[[DataFrame, Commit], None], pace: Pace
 ) -> StreamingQuery:
-    """Pass each micro-batch to `merge` inside one commit of the store in `state_dir`.
-
-    The commit records the batch's id, so a batch that Spark replays after a stop is skipped. The
-    stream's checkpoint lies inside the store, which keeps the two from getting out of step.
-    """
+    """Pass each micro-batch that has rows to `merge`, inside one commit of the store."""
     store = Store(stream.sparkSession, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _reusable(batch) as rows:
-            # Counting also runs the stateful operators, which must see every batch to its end.
-            if rows.count() > 0 and batch_id > store.position.get("batch_id", -1):
-                with store.commit() as commit:
-                    merge(rows, commit)
-                    commit.position["batch_id"] = batch_id
+        with _reusable(batch):
+            if batch.count() > 0:
+                with _commit_of(store, batch_id) as commit:
+                    merge(batch, commit)
+
+    return _start(stream, "append", store, handle, pace)
+
+
+def earliest(batch: DataFrame, column: str) -> Column:
+    """The batch's least timestamp in a column, as a literal that scans can skip files by."""
+    return F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.min(column))).first()[0]))
+
+
+def _start(
+    stream: DataFrame,
+    output_mode: str,
+    store: Store,
+    handle: Callable[[DataFrame, int], None],
+    pace: Pace,
+) -> StreamingQuery:
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.position.get("batch_id", -1):
+            handle(batch, batch_id)
+        else:
+            # Already stored, but the stateful operators still have to see the batch through.
+            batch.count()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.folder.path}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_once)
         .start()
     )
 
 
-def earliest(batch: DataFrame, column: str) -> Column:
-    """The batch's least timestamp in a column, as a literal that scans can skip files by."""
-    return F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.min(column))).first()[0]))
+@contextmanager
+def _commit_of(store: Store, batch_id: int) -> Iterator[Commit]:
+    with store.commit() as commit:
+        commit.position["batch_id"] = batch_id
+        yield commit
 
 
 @contextmanager
-def _reusable(batch: DataFrame) -> Iterator[DataFrame]:
+def _reusable(batch: DataFrame) -> Iterator[None]:
     """Cache the batch, and give work on it the skew handling that stateful streams turn off."""
     settings = batch.sparkSession.conf
     was_adaptive = settings.get(_ADAPTIVE)
     settings.set(_ADAPTIVE, "true")
-    # Fresh column names drop the sort order of a streaming aggregate, which caching trips over.
-    rows = batch.toDF(*batch.columns).persist()
+    batch.persist()
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        batch.unpersist()
         settings.set(_ADAPTIVE, was_adaptive)
