@@ -29,12 +29,14 @@ def storage_scope(subscription_id: Column, group: Column, account: Column) -> Co
     return resource_scope(subscription_id, group, F.lit("storage"), account)
 
 
-def enclosing_scopes(scope: Column) -> Column:
-    """The scope itself and every start of it that a slash follows, shortest first.
+def scope_depth(scope: Column) -> Column:
+    """The number of parts that slashes cut the scope into."""
+    return F.octet_length(scope) - F.octet_length(F.replace(scope, F.lit("/"))) + 1
 
-    Exploding this turns "a grant here or anywhere above" into an equality join.
+
+def scope_at(scope: Column, depth: Column) -> Column:
+    """The scope's first so many parts.
+
+    Taking these at every depth turns "a grant here or anywhere above" into an equality join.
     """
-    depths = F.sequence(F.lit(1), F.array_size(F.split(scope, "/")))
-    return F.transform(
-        depths, lambda depth: F.call_function("substring_index", scope, F.lit("/"), depth)
-    )
+    return F.call_function("substring_index", scope, F.lit("/"), depth)

@@ -1,5 +1,6 @@
 """Name templates and small text helpers."""
 
+import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cloud_estate.conventions import TEMPLATE_FIELDS
 
+# While a template is being filled, this stands for a brace that must not be taken for a field.
+_PLAIN_BRACE = "{_"
+
 
 def is_given(*texts: Column) -> Column:
     """Whether none of the texts is null or empty."""
@@ -33,21 +37,24 @@ def differing_fields(fields: Sequence[str], left: Column, right: Column) -> Colu
     return F.array_compact(F.array(*names))
 
 
-def compile_template(template: Column) -> Column:
-    """Turn a name template into a format for `fill_template`.
+def as_literal(text: Column) -> Column:
+    """A compiled template that fills to exactly this text, whatever fields it seems to hold."""
+    return F.replace(text, F.lit("{"), F.lit(_PLAIN_BRACE))
 
-    A format is filled in one pass, so an input that looks like a field is not substituted again.
-    """
-    compiled = F.replace(template, F.lit("%"), F.lit("%%"))
-    for number, field in enumerate(TEMPLATE_FIELDS, start=1):
-        compiled = F.replace(compiled, F.lit(field), F.lit(f"%{number}$s"))
-    return compiled
+
+def compile_template(template: Column) -> Column:
+    """Prepare a name template for `fill_template` by marking the braces that open no field."""
+    fields = "|".join(map(re.escape, TEMPLATE_FIELDS))
+    return F.regexp_replace(template, rf"(?!{fields})\{{", _PLAIN_BRACE)
 
 
 def fill_template(compiled: Column, qualifier: str = "") -> Column:
-    """Fill a compiled template from the row's deployment inputs; null fills in as empty text.
+    """Fill a compiled template from the row's deployment inputs, which go in literally.
 
-    `qualifier` is put before the inputs' column names, for when they lie inside a struct.
+    Null fills in as empty text. `qualifier` is put before the inputs' column names, for when they
+    lie inside a struct.
     """
-    inputs = [F.coalesce(qualifier + name, F.lit("")) for name in TEMPLATE_FIELDS.values()]
-    return F.printf(compiled, *inputs)
+    for field, name in TEMPLATE_FIELDS.items():
+        value = as_literal(F.coalesce(qualifier + name, F.lit("")))
+        compiled = F.replace(compiled, F.lit(field), value)
+    return F.replace(compiled, F.lit(_PLAIN_BRACE), F.lit("{"))

@@ -51,7 +51,7 @@ def train_threat_model(flows: DataFrame) -> PipelineModel | None:
         return None
     hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=2**13)
     regression = LogisticRegression(
-        weightCol="reviews", regParam=0.001, standardization=False, maxIter=50, tol=1e-4
+        weightCol="reviews", regParam=0.001, standardization=False, maxIter=25, tol=1e-4
     )
     return Pipeline(stages=[hasher, regression]).fit(examples)
 

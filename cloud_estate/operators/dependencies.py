@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.text import sorted_list
-from cloud_estate.operators.graph import longest_paths, shortest_paths
+from cloud_estate.operators.graph import longest_paths, paths_from_nearest, shortest_paths
 from cloud_estate.operators.inventory import RESOURCE_KEY
 from cloud_estate.operators.keyed import flag_matches, lookup
 from cloud_estate.sources.scratch import materialize
@@ -72,17 +72,17 @@ def teardown_blockers(protected: DataFrame) -> DataFrame:
 
     A resource is held if a locked one depends on it; blocked_by names the nearest.
     """
-    holders = (
-        shortest_paths(_edges(protected, "protected"), from_origin=F.col("protected"))
-        .groupBy(F.col("graph").alias("deployment_id"), F.col("node").alias("resource_key"))
-        .agg(F.min(F.struct("hops", "origin")).alias("holder"))
+    flags = materialize(protected.select(*RESOURCE_KEY, "depends_on", "protected"), "protection")
+    holders = paths_from_nearest(_edges(flags, "protected"), F.col("protected")).selectExpr(
+        "graph AS deployment_id", "node AS resource_key", "origin AS blocked_by", "hops"
     )
-    return lookup(protected, holders, RESOURCE_KEY, where=~F.col("protected")).selectExpr(
-        *RESOURCE_KEY,
-        "CASE WHEN protected THEN 'locked' WHEN holder IS NULL THEN 'deletable' ELSE 'held' END"
-        " AS status",
-        "holder.origin AS blocked_by",
-        "holder.hops",
+    status = (
+        F.when(F.col("protected"), "locked")
+        .when(F.col("blocked_by").isNotNull(), "held")
+        .otherwise("deletable")
+    )
+    return lookup(flags, holders, RESOURCE_KEY, where=~F.col("protected")).select(
+        *RESOURCE_KEY, status.alias("status"), "blocked_by", "hops"
     )
 
 

@@ -17,7 +17,7 @@ from cloud_estate.conventions import (
 )
 from cloud_estate.functions.addresses import can_split, format_block, parse_block, sub_block
 from cloud_estate.functions.maps import empty_map, overlay, present
-from cloud_estate.functions.text import ascii_lower, compile_template, fill_template
+from cloud_estate.functions.text import as_literal, ascii_lower, compile_template, fill_template
 from cloud_estate.operators.keyed import broadcast_if_small, lookup
 
 Domains = Mapping[str, Sequence[str]]
@@ -116,28 +116,29 @@ def expand_resources(valid: DataFrame, catalog: DataFrame, stage: str = "platfor
     The deployment's columns are kept, except that `tags` becomes the resource's own. Added are
     resource_key, resource_type, name, resource_group, properties, depends_on and subnet_slot.
     """
-    entries = catalog.where(F.col("stage") == stage).withColumns(
-        {
-            "name_template": compile_template(F.col("name_template")),
-            "group_template": compile_template(F.col("group_template")),
-            "property_templates": F.transform_values(
-                "property_templates", lambda _, template: compile_template(template)
-            ),
-        }
+    properties = overlay(
+        F.transform_values("settings", lambda _, value: as_literal(value)),
+        F.transform_values("property_templates", lambda _, template: compile_template(template)),
     )
-    filled = F.transform_values("property_templates", lambda _, template: fill_template(template))
-    return (
-        _with_entries(valid, entries, "stage", [stage])
-        .withColumns(
-            {
-                "name": fill_template(F.col("name_template")),
-                "resource_group": fill_template(F.col("group_template")),
-                "tags": F.when(F.col("resource_type") == TAGGED_TYPE, F.col("tags")),
-                "properties": present(overlay(F.col("settings"), filled)),
-            }
-        )
-        .drop("stage", "name_template", "group_template", "settings", "property_templates")
+    entries = catalog.where(F.col("stage") == stage).select(
+        "stage",
+        "resource_key",
+        "resource_type",
+        "depends_on",
+        "subnet_slot",
+        compile_template(F.col("name_template")).alias("name"),
+        compile_template(F.col("group_template")).alias("resource_group"),
+        present(properties).alias("properties"),
     )
+    filled = {
+        "name": fill_template(F.col("name")),
+        "resource_group": fill_template(F.col("resource_group")),
+        "properties": F.transform_values("properties", lambda _, value: fill_template(value)),
+        "tags": F.when(F.col("resource_type") == TAGGED_TYPE, F.col("tags")),
+    }
+    # The deployments are few and about to multiply, so they are spread over the cluster first.
+    spread = valid.repartition("deployment_id")
+    return _with_entries(spread, entries, "stage", [stage]).withColumns(filled).drop("stage")
 
 
 def name_collisions(valid: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -21,12 +21,7 @@ RECORD_FIELDS = (
 
 
 def scan_inventory(feed: DataFrame) -> DataFrame:
-    """Each feed line once, parsed."""
-    return parse_lines(feed.dropDuplicates(["line_id"]))
-
-
-def parse_lines(feed: DataFrame) -> DataFrame:
-    """Turn feed lines, stored or streaming, into flat rows with `tags` and dotted `properties`.
+    """Each feed line once, as a flat row with `tags` and dotted `properties` as maps.
 
     A bad line has an error (malformed, missing_key or bad_op) and keeps its raw `payload` instead.
     """
@@ -45,7 +40,8 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
     parsed = F.explode_outer(F.array(parse_object(F.col("payload"))))
     return (
-        feed.withColumn("members", parsed)
+        feed.dropDuplicates(["line_id"])
+        .withColumn("members", parsed)
         .withColumn("error", error)
         .select(
             "line_id",
@@ -66,6 +62,13 @@ def bad_lines(scanned: DataFrame) -> DataFrame:
     return scanned.where("error IS NOT NULL").select("line_id", "deployment_id", "error", "payload")
 
 
+def reported_deletions(feed: DataFrame) -> DataFrame:
+    """The good lines that delete a resource. Only payloads that could spell the word are parsed."""
+    payload = F.col("payload")
+    candidates = feed.where(payload.contains("delete") | payload.contains("\\u00"))
+    return good_lines(scan_inventory(candidates)).where("op = 'delete'")
+
+
 def superseding_lines(lines: DataFrame, applied: DataFrame) -> DataFrame:
     """Each resource's latest line, unless the line already applied to it is at least as late.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cloud_estate.functions.addresses import parse_address
 from cloud_estate.operators.keyed import first_per, lookup
-from cloud_estate.operators.rules import RuleIndex
+from cloud_estate.operators.rule_index import RuleIndex
 
 
 def distinct_flows(flows: DataFrame, *columns: str | Column) -> DataFrame:

@@ -1,13 +1,13 @@
 """Who should hold which role, who does, and what that gives them access to."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloud_estate.conventions import LOGIN_TYPES, STATE_ROLE, SUBSCRIPTION_ROLE
-from cloud_estate.functions.scopes import enclosing_scopes, storage_scope, subscription_scope
+from cloud_estate.functions.scopes import scope_at, scope_depth, storage_scope, subscription_scope
 from cloud_estate.functions.text import is_given
 from cloud_estate.operators.inventory import RESOURCE_KEY, current_resources, current_rows
-from cloud_estate.operators.keyed import first_per, flag_matches, lookup
+from cloud_estate.operators.keyed import first_per, flag_matches, lookup, never_broadcast
 
 GRANT = ("object_id", "role", "scope")
 
@@ -88,31 +88,36 @@ def effective_access(resources: DataFrame, role_grants: DataFrame) -> DataFrame:
     """
     holders = (
         _with_cover(role_grants)
-        .groupBy(F.col("scope").alias("enclosing"), "role")
+        .groupBy("scope", "role")
         .agg(F.count("*").alias("holders"), F.count_if(F.isnull("covered_by")).alias("widest_here"))
     )
     located = current_resources(resources).select(*RESOURCE_KEY, "scope")
-    reached = (
-        lookup(_per_enclosing_scope(located), holders, ["enclosing"], "inner")
+    # A resource's own scope is kept even without a grant, for the resources that nothing reaches.
+    return (
+        _join_enclosing(_per_enclosing_scope(located, role_grants), holders, "left")
+        .where("role IS NOT NULL OR is_own")
         .groupBy(*RESOURCE_KEY, "role")
         .agg(
             F.sum("widest_here").alias("holder_count"),
-            F.sum(F.expr("if(enclosing = scope, holders, 0)")).alias("direct_count"),
+            F.sum(F.expr("if(is_own, holders, 0)")).alias("direct_count"),
         )
+        .withColumn("roles", F.count("role").over(Window.partitionBy(*RESOURCE_KEY)))
+        .where("role IS NOT NULL OR roles = 0")
+        .drop("roles")
+        .fillna(0, ["holder_count", "direct_count"])
     )
-    everything = located.drop("scope").join(reached, list(RESOURCE_KEY), "left")
-    return everything.fillna(0, ["holder_count", "direct_count"])
 
 
 def grant_review(role_grants: DataFrame, identities: DataFrame, resources: DataFrame) -> DataFrame:
     """The grants that can go: of deleted identities, on nothing, or implied by a wider grant."""
-    live_scopes = current_rows(resources).select(
-        F.explode(enclosing_scopes(F.col("scope"))).alias("scope")
-    )
+    above_resources = _per_enclosing_scope(current_rows(resources), role_grants)
+    live = above_resources.selectExpr("enclosing AS scope").distinct()
     known = flag_matches(_with_cover(role_grants), identities, ["object_id"], "known")
     return (
-        flag_matches(known, live_scopes, ["scope"], "live")
-        .selectExpr(*GRANT, "NOT known AS unknown_identity", "NOT live AS dead_scope", "covered_by")
+        _join_on_scope(known, live.withColumn("live", F.lit(True)), "scope", "left")
+        .selectExpr(
+            *GRANT, "NOT known AS unknown_identity", "live IS NULL AS dead_scope", "covered_by"
+        )
         .where("unknown_identity OR dead_scope OR covered_by IS NOT NULL")
     )
 
@@ -127,9 +132,9 @@ def state_access_audit(
     pair = ["account", "object_id"]
     storage = current_rows(resources).where("resource_type = 'storage' AND name IS NOT NULL")
     accounts = first_per(storage, ["name"], *RESOURCE_KEY).selectExpr("name AS account", "scope")
-    grants = role_grants.where(F.col("role") == STATE_ROLE).selectExpr("object_id", "scope AS enclosing")
+    grants = role_grants.where(F.col("role") == STATE_ROLE).select("object_id", "scope")
     holders = (
-        lookup(_per_enclosing_scope(accounts), grants.distinct(), ["enclosing"], "inner")
+        _join_enclosing(_per_enclosing_scope(accounts, grants), grants.distinct(), "inner")
         .select(*pair)
         .distinct()
         .withColumn("holds", F.lit(True))
@@ -161,17 +166,46 @@ def _targets(rows: DataFrame, account_types: list[str], role: str, scope: Column
     )
 
 
-def _per_enclosing_scope(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("enclosing", F.explode(enclosing_scopes(F.col("scope"))))
-
-
 def _with_cover(role_grants: DataFrame) -> DataFrame:
     """Distinct grants with `covered_by`: the widest scope above where the same role is held."""
     grants = role_grants.where("role IS NOT NULL").select(*GRANT).distinct()
-    wider = grants.withColumnRenamed("scope", "enclosing")
-    # Every grant matches itself, and of two scopes on one path the shorter sorts first.
+    per_scope = _per_enclosing_scope(grants, role_grants)
+    widest = scope_at(F.col("scope"), F.min("depth"))
     return (
-        lookup(_per_enclosing_scope(grants), wider, ["object_id", "role", "enclosing"], "inner")
+        _join_enclosing(per_scope, grants, "inner", "object_id", "role")
         .groupBy(*GRANT)
-        .agg(F.nullif(F.min("enclosing"), F.col("scope")).alias("covered_by"))
+        .agg(F.nullif(widest, F.col("scope")).alias("covered_by"))
+    )
+
+
+def _per_enclosing_scope(rows: DataFrame, grants: DataFrame) -> DataFrame:
+    """Repeat each row for its own scope and each `enclosing` one that a grant could name.
+
+    Grants come in a handful of shapes, by depth and final slash. Most starts of a path have none of
+    those shapes and are left out before any shuffle.
+    """
+
+    def shape(depth: Column, path: Column) -> Column:
+        return 2 * depth + path.endswith("/").cast("int")
+
+    scope, depth = F.col("scope"), F.col("depth")
+    shapes = grants.agg(F.collect_set(shape(scope_depth(scope), scope))).scalar()
+    return (
+        rows.withColumn("own_depth", F.coalesce(scope_depth(scope), F.lit(1)))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), "own_depth")))
+        .withColumns({"enclosing": scope_at(scope, depth), "is_own": depth == F.col("own_depth")})
+        .where(F.col("is_own") | F.array_contains(shapes, shape(depth, F.col("enclosing"))))
     )
+
+
+def _join_enclosing(rows: DataFrame, table: DataFrame, how: str, *also_on: str) -> DataFrame:
+    above = table.withColumnRenamed("scope", "enclosing")
+    return _join_on_scope(rows, above, "enclosing", how, *also_on)
+
+
+def _join_on_scope(
+    rows: DataFrame, table: DataFrame, column: str, how: str, *also_on: str
+) -> DataFrame:
+    """Scopes all begin alike and so sort slowly. A hash as the first join key sorts them fast."""
+    left, right = (side.withColumn("_hash", F.xxhash64(column, *also_on)) for side in (rows, table))
+    return lookup(never_broadcast(left), right, ["_hash", column, *also_on], how).drop("_hash")

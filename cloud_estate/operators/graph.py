@@ -6,17 +6,19 @@ one shuffle. Larger graphs are walked with one join per step, however many steps
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloud_estate.operators.keyed import lookup
+from cloud_estate.operators.keyed import first_per, lookup
 from cloud_estate.settings import SMALL_GRAPH_EDGES
 from cloud_estate.sources.scratch import materialize
 
 Walk = Callable[[DataFrame], DataFrame]
 
+_MERGE_RADIUS = 3
+
 
 def shortest_paths(edges: DataFrame, from_origin: Column | None = None) -> DataFrame:
     """Rows (graph, origin, node, hops) for every node that an origin reaches by at least one edge.
@@ -25,7 +27,15 @@ def shortest_paths(edges: DataFrame, from_origin: Column | None = None) -> DataF
     """
     starts = F.lit(True) if from_origin is None else from_origin
     marked = edges.select("graph", "node", "target", starts.alias("starts"))
-    return _by_graph_size(marked, _paths_in_row, _paths_by_joins)
+    by_joins = partial(_paths_by_joins, visit=["graph", "origin", "node"])
+    return _by_graph_size(marked, _paths_in_row, by_joins)
+
+
+def paths_from_nearest(edges: DataFrame, from_origin: Column) -> DataFrame:
+    """Like `shortest_paths`, but each node keeps only the lowest of its nearest origins."""
+    marked = edges.select("graph", "node", "target", from_origin.alias("starts"))
+    paths = _by_graph_size(marked, _paths_in_row, partial(_paths_by_joins, visit=["graph", "node"]))
+    return first_per(paths, ["graph", "node"], "hops", "origin")
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -36,28 +46,24 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     return _by_graph_size(edges.select("graph", "node", "target"), _depths_in_row, _depths_by_joins)
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Rows (node, origin, hops) for every reachable node: the lowest of its nearest origins."""
-    start = origins.select("node").distinct().selectExpr("node", "node AS origin")
+def reachable_nodes(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """In one graph, rows (node, origin, hops) with the lowest of each node's nearest origins."""
+    start = origins.selectExpr("node", "node AS origin")
     return _breadth_first(materialize(edges, "edges"), start, 0, ["node"], ["node"])
 
 
 def component_labels(links: DataFrame) -> DataFrame:
     """Rows (node, label) in which connected nodes, and only those, share a label.
 
-    `links` must hold each link in both directions. Every pass lets each node join the neighbour
-    that comes first in a fresh pseudo-random order and merges the groups into single nodes. The
-    graph is expected to shrink by a constant factor per pass, whatever its diameter
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    `links` must hold each link in both directions. Every pass puts the nodes in a fresh
+    pseudo-random order, labels each with the first node within a few links of it, and merges the
+    nodes of one label. The graph is expected to shrink by a constant factor per pass, whatever its
+    diameter (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via local
+    contractions", 2018).
     """
     passes = []
     while not passes or not links.isEmpty():
-        seed = F.lit(len(passes))
-        choices = links.select("node", F.explode(F.array("node", "target")).alias("label"))
-        groups = choices.groupBy("node").agg(
-            F.min_by("label", F.xxhash64(seed, "label")).alias("label")
-        )
-        passes.append(materialize(groups, "groups"))
+        passes.append(materialize(_first_nearby(links, seed=len(passes)), "groups"))
         links = materialize(_contracted(links, passes[-1]), "links")
 
     labels = passes.pop()
@@ -67,6 +73,16 @@ def component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _first_nearby(links: DataFrame, seed: int) -> DataFrame:
+    first = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
+    steps = links.select("node", F.explode(F.array("node", "target")).alias("target"))
+    labels = steps.withColumnRenamed("target", "label").groupBy("node").agg(first)
+    for _ in range(_MERGE_RADIUS - 1):
+        offered = lookup(steps, labels.toDF("target", "label"), ["target"])
+        labels = offered.groupBy("node").agg(first)
+    return labels
+
+
 def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
     for end in ("node", "target"):
         relabelled = lookup(links, groups.toDF(end, "label"), [end])
@@ -119,9 +135,9 @@ def _paths_in_row(graphs: DataFrame) -> DataFrame:
     )
 
 
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
-    start = edges.where("starts").selectExpr("graph", "node AS origin", "target AS node").distinct()
-    return _breadth_first(edges, start, 1, ["graph", "node"], ["graph", "origin", "node"])
+def _paths_by_joins(edges: DataFrame, visit: Sequence[str]) -> DataFrame:
+    start = edges.where("starts").selectExpr("graph", "node AS origin", "target AS node")
+    return _breadth_first(edges, start, 1, ["graph", "node"], visit)
 
 
 def _breadth_first(
@@ -133,16 +149,18 @@ def _breadth_first(
     node, and the lowest of the first to arrive wins.
     """
     steps = edges.select(*edge_key, "target")
-    layers = [materialize(start.withColumn("hops", F.lit(hops)), "frontier")]
-    while not layers[-1].isEmpty():
-        moved = lookup(layers[-1], steps, edge_key, "inner").withColumn("node", F.col("target"))
-        arrivals = moved.groupBy(*visit).agg(F.min("origin").alias("lowest"))
-        visited = reduce(DataFrame.unionByName, layers).select(*visit)
-        frontier = arrivals.join(visited, list(visit), "left_anti").withColumns(
-            {"origin": F.col("lowest"), "hops": F.lit(hops + len(layers))}
-        )
-        layers.append(materialize(frontier.drop("lowest"), "frontier"))
-    return reduce(DataFrame.unionByName, layers)
+    layers = []
+    arrivals = start
+    while True:
+        frontier = first_per(arrivals, visit, "origin").withColumn("hops", F.lit(hops + len(layers)))
+        if layers:
+            visited = reduce(DataFrame.unionByName, layers)
+            frontier = frontier.join(visited, list(visit), "left_anti")
+        layers.append(materialize(frontier, "frontier"))
+        if layers[-1].isEmpty():
+            return reduce(DataFrame.unionByName, layers)
+        moved = lookup(layers[-1], steps, edge_key, "inner")
+        arrivals = moved.withColumn("node", F.col("target")).select(start.columns)
 
 
 def _depths_in_row(graphs: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Dat
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows, which Spark would size as before their explosion."""
+    return exploded.hint("merge")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark the table for broadcast if it proves to be small; otherwise leave it to be shuffled."""
     limit = BROADCAST_ROWS.get(table.sparkSession)

@@ -80,16 +80,14 @@ def lock_gaps(control_events: DataFrame) -> DataFrame:
     )
 
 
-def deletes_against_locks(lines: DataFrame, control_events: DataFrame) -> DataFrame:
+def deletes_against_locks(deletions: DataFrame, control_events: DataFrame) -> DataFrame:
     """Check each deletion in the feed against its group's locks at that moment.
 
     The finding is under_lock, after_unlock or never_locked.
     """
     events = lock_events(control_events)
     counts = _lock_counts(events, Timeline.fitted_to(events, GROUP, _ORDER))
-    deletes = lines.where("op = 'delete'").select(
-        "line_id", "deployment_id", "resource_key", *GROUP, "ts"
-    )
+    deletes = deletions.select("line_id", "deployment_id", "resource_key", *GROUP, "ts")
     return state_as_of(
         materialize(deletes, "deletes"),
         materialize(counts.selectExpr(*GROUP, *_ORDER, "lock_count AS state"), "lock-counts"),

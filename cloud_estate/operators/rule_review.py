@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cloud_estate.conventions import ADMIN_PORTS, BASTION_SUBNET
 from cloud_estate.operators.keyed import lookup
-from cloud_estate.operators.rules import RULE_CONTENT, RuleIndex, readable_intervals, selects
+from cloud_estate.operators.rule_index import RuleIndex, selects
+from cloud_estate.operators.rules import RULE_CONTENT, readable_intervals
 
 # The connection with which exposure is tested, on every destination port.
 INTERNET_PROBE = {
@@ -24,7 +25,7 @@ def shadowed_rules(rules: DataFrame) -> DataFrame:
     """
     index = RuleIndex(rules)
     return (
-        index.join_covering(index.intervals)
+        index.join_covering()
         .where("rule < struct(priority, rule_name, access)")
         .groupBy("rule_set", "rule_name", "port_spec", "access")
         .agg(F.min("rule").alias("rule"))

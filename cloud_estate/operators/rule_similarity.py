@@ -12,7 +12,7 @@ large for that meet on their rarest rules (prefix filtering; Chaudhuri, Ganti an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloud_estate.operators.keyed import first_per, lookup
+from cloud_estate.operators.keyed import first_per, lookup, never_broadcast
 from cloud_estate.operators.rules import RULE_CONTENT, readable_intervals
 from cloud_estate.operators.timeline import Timeline
 from cloud_estate.sources.scratch import materialize
@@ -75,7 +75,7 @@ def _pairs_sharing_a_core(members: DataFrame) -> DataFrame:
     )
     close = F.expr("rule_set != partner") & _similar_enough("core_size")
     return (
-        lookup(cores, smallest_holders, ["core"], "inner", close)
+        lookup(never_broadcast(cores), smallest_holders, ["core"], "inner", close)
         .selectExpr("stack(2, rule_set, partner, partner, rule_set) AS (rule_set, partner)")
         .groupBy("rule_set")
         .agg(F.min("partner").alias("partner"))

@@ -1,11 +1,9 @@
-"""Traffic rules as port intervals, and an index for finding the rules that match a connection."""
+"""Traffic rules as port intervals."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloud_estate.functions.ports import MAX_PORT, parse_port_range
-from cloud_estate.operators.keyed import lookup
-from cloud_estate.settings import RULES_PER_SLICE
+from cloud_estate.functions.ports import parse_port_range
 
 SELECTORS = ("protocol", "src_prefix", "dst_prefix")
 PORT_BOUNDS = ("src_first", "src_last", "dst_first", "dst_last")
@@ -13,13 +11,6 @@ PORT_BOUNDS = ("src_first", "src_last", "dst_first", "dst_last")
 # What a rule does, regardless of its name and priority.
 RULE_CONTENT = ("direction", "access", *SELECTORS, *PORT_BOUNDS)
 
-# Stands in for an absent port. Only intervals that hold every port are stretched to reach it.
-_NO_PORT = MAX_PORT + 1
-
-# A slice holds 2 ** slice_bits ports. The narrowest width limits the copies made of a wide rule.
-_WIDEST_SLICE_BITS = _NO_PORT.bit_length()
-_NARROWEST_SLICE_BITS = 6
-
 
 def normalize_rules(rules: DataFrame) -> DataFrame:
     """One row per rule and distinct destination `port_spec`, with inclusive port bounds.
@@ -32,114 +23,17 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
         .when(F.col("port_spec").isNull(), "no_ports")
         .when(F.col("dst").isNull(), "bad_destination")
     )
-    bounds = [f"if(error IS NULL, {name.replace('_', '.')}, NULL) AS {name}" for name in PORT_BOUNDS]
-    rule_columns = ["rule_set", "rule_name", "priority", "direction", "access", *SELECTORS]
+    readable = F.col("error").isNull()
+    bounds = {name: F.when(readable, F.col(name.replace("_", "."))) for name in PORT_BOUNDS}
     return (
         rules.withColumn("src", parse_port_range(F.col("src_port_range")))
-        .withColumn("port_spec", F.explode_outer(F.array_compact(specs)))
+        .withColumn("port_spec", F.explode_outer(F.array_except(specs, F.array(F.lit(None)))))
         .withColumn("dst", parse_port_range(F.col("port_spec")))
         .withColumn("error", error)
-        .selectExpr(*rule_columns, "port_spec", *bounds, "error")
+        .withColumns(bounds)
+        .drop("src", "dst", "src_port_range", "dst_port_range", "dst_port_ranges")
     )
 
 
 def readable_intervals(rules: DataFrame) -> DataFrame:
     return normalize_rules(rules).where("error IS NULL").drop("error")
-
-
-def selects(selector: Column, value: Column) -> Column:
-    """Whether a rule's protocol or prefix accepts the value. `*` accepts even null."""
-    return (selector == "*") | (selector == value)
-
-
-class RuleIndex:
-    """Joins rows to the rules of their rule set without comparing them to a whole large set.
-
-    Rules are keyed by set, direction and slice of the destination ports. An ordinary set has one
-    slice; a larger set gets more and narrower ones. Of the rules with identical conditions only
-    the earliest is kept, since no other can ever decide.
-
-    Rows must get their set's slice width from `with_slice_bits` before they are joined. Each join
-    adds `rule`, a struct of priority, rule_name and access that sorts in order of precedence.
-    """
-
-    _KEY = ("rule_set", "direction", "port_slice")
-
-    def __init__(self, rules: DataFrame):
-        per_slice = RULES_PER_SLICE.get(rules.sparkSession)
-        interval_count = F.sum(F.coalesce(F.array_size("dst_port_ranges"), F.lit(1)))
-        bits = _WIDEST_SLICE_BITS - 1 - F.ceil(F.log2(F.col("interval_count") / per_slice))
-        bits = F.greatest(bits.cast("int"), F.lit(_NARROWEST_SLICE_BITS))
-        self._large_sets = (
-            rules.groupBy("rule_set")
-            .agg(interval_count.alias("interval_count"))
-            .where(F.col("interval_count") > per_slice)
-            .select("rule_set", bits.alias("slice_bits"))
-        )
-        self.intervals = self.with_slice_bits(
-            readable_intervals(rules).where("src_prefix IS NOT NULL AND dst_prefix IS NOT NULL")
-        )
-
-    def with_slice_bits(self, rows: DataFrame) -> DataFrame:
-        widths = lookup(rows, self._large_sets, ["rule_set"])
-        return widths.fillna(_WIDEST_SLICE_BITS, ["slice_bits"])
-
-    def join_matching(self, connections: DataFrame) -> DataFrame:
-        """One row per connection and rule that matches it, or one with a null rule."""
-        probes = connections.withColumns(
-            {"src_at": _port_place(F.col("src_port")), "dst_at": _port_place(F.col("dst_port"))}
-        ).withColumn("port_slice", F.expr("shiftright(dst_at, slice_bits)"))
-        stretched = self.intervals.withColumns(
-            {"src_last": _stretched_last("src"), "dst_last": _stretched_last("dst")}
-        )
-        # Clipping makes all rules that span a slice alike, so that they collapse to the earliest.
-        clipped = _per_slice(stretched).withColumns(
-            {
-                "dst_first": F.expr("greatest(dst_first, shiftleft(port_slice, slice_bits))"),
-                "dst_last": F.expr("least(dst_last, shiftleft(port_slice + 1, slice_bits) - 1)"),
-            }
-        )
-        matches = _selects_all("protocol", "src_tag", "dst_tag") & F.expr(
-            "dst_at BETWEEN rule_dst_first AND rule_dst_last"
-            " AND src_at BETWEEN rule_src_first AND rule_src_last"
-        )
-        joined = lookup(probes, self._earliest_rules(clipped), self._KEY, where=matches)
-        return joined.drop("src_at", "dst_at", "port_slice", "slice_bits")
-
-    def join_covering(self, intervals: DataFrame) -> DataFrame:
-        """One row per interval and rule that matches everything the interval matches."""
-        probes = intervals.withColumn("port_slice", F.expr("shiftright(dst_first, slice_bits)"))
-        covers = _selects_all(*SELECTORS) & F.expr(
-            "rule_dst_first <= dst_first AND dst_last <= rule_dst_last"
-            " AND rule_src_first <= src_first AND src_last <= rule_src_last"
-        )
-        table = self._earliest_rules(_per_slice(self.intervals))
-        return lookup(probes, table, self._KEY, "inner", covers).drop("port_slice", "slice_bits")
-
-    def _earliest_rules(self, sliced: DataFrame) -> DataFrame:
-        conditions = [F.col(name).alias(f"rule_{name}") for name in (*SELECTORS, *PORT_BOUNDS)]
-        return sliced.groupBy(*self._KEY, *conditions).agg(
-            F.min(F.struct("priority", "rule_name", "access")).alias("rule")
-        )
-
-
-def _per_slice(intervals: DataFrame) -> DataFrame:
-    slices = F.expr("sequence(shiftright(dst_first, slice_bits), shiftright(dst_last, slice_bits))")
-    return intervals.withColumn("port_slice", F.explode(slices))
-
-
-def _selects_all(protocol: str, source: str, destination: str) -> Column:
-    return (
-        selects(F.col("rule_protocol"), F.col(protocol))
-        & selects(F.col("rule_src_prefix"), F.col(source))
-        & selects(F.col("rule_dst_prefix"), F.col(destination))
-    )
-
-
-def _port_place(port: Column) -> Column:
-    return F.when(port.isNull(), _NO_PORT).when(port.between(0, MAX_PORT), port)
-
-
-def _stretched_last(side: str) -> Column:
-    first, last = F.col(f"{side}_first"), F.col(f"{side}_last")
-    return F.when((first == 0) & (last == MAX_PORT), _NO_PORT).otherwise(last)

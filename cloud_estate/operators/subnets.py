@@ -18,7 +18,7 @@ from cloud_estate.functions.addresses import (
     parse_block,
     sub_block,
 )
-from cloud_estate.operators.keyed import first_per, lookup
+from cloud_estate.operators.keyed import first_per, lookup, never_broadcast
 
 
 def primary_block() -> Column:
@@ -202,7 +202,8 @@ def _overlapping_subnets(networks: DataFrame) -> DataFrame:
     )
     # Equal blocks enclose each other, so only one of their two matches is kept.
     once = F.expr("outer_length < prefix_length OR enclosing.position < position")
-    pairs = lookup(inner, outer, ["network_id", "outer_length", "outer_start"], "inner", once)
+    outer_key = ["network_id", "outer_length", "outer_start"]
+    pairs = lookup(never_broadcast(inner), outer, outer_key, "inner", once)
     return pairs.withColumns(
         {
             "pair": F.expr("sort_array(array(struct(position, subnet_name), enclosing))"),
@@ -230,7 +231,7 @@ def _nested_totals(blocks: DataFrame) -> DataFrame:
     )
     outer = blocks.select("prefix_length", "first_ip", whole_row.alias("large"))
     return (
-        lookup(inner, outer, ["prefix_length", "first_ip"], "inner")
+        lookup(never_broadcast(inner), outer, ["first_ip", "prefix_length"], "inner")
         .selectExpr("stack(2, small, large, large, small) AS (own, other)")
         .groupBy("own.prefix_length", "own.first_ip")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.operators.flows import classify_flows
-from cloud_estate.operators.graph import component_labels, nearest_origins
+from cloud_estate.operators.graph import component_labels, reachable_nodes
 from cloud_estate.operators.keyed import lookup
 from cloud_estate.operators.rule_review import internet_exposure
 from cloud_estate.operators.subnets import usable_subnets
@@ -50,7 +50,7 @@ def lateral_reach(flows: DataFrame, networks: DataFrame, rules: DataFrame) -> Da
             "if(direction = 'Outbound', peer_network_id, network_id) AS target",
         )
     )
-    return nearest_origins(_between_known_networks(calls, networks), entries).selectExpr(
+    return reachable_nodes(_between_known_networks(calls, networks), entries).selectExpr(
         "node AS network_id", "hops", "origin AS entry_network_id"
     )
 

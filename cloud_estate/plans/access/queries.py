@@ -6,7 +6,7 @@ from cloud_estate.jobs import access as jobs
 from cloud_estate.jobs.reports import write_caller_summaries
 from cloud_estate.operators import allowlists, grants, locks, requests
 from cloud_estate.operators.estimates import weekly_callers
-from cloud_estate.operators.feed import good_lines, parse_lines
+from cloud_estate.operators.feed import reported_deletions
 from cloud_estate.operators.inventory import RESOURCE_KEY, current_resources
 from cloud_estate.plans.period import end_of_week
 from cloud_estate.sources.scratch import scratch_folder
@@ -77,7 +77,7 @@ def lock_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def deletes_against_locks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported deletion checked against the locks its group carried at that moment."""
     feed, control_events = read_tables(spark, data_dir, "inventory_feed", "control_events")
-    return locks.deletes_against_locks(good_lines(parse_lines(feed)), control_events)
+    return locks.deletes_against_locks(reported_deletions(feed), control_events)
 
 
 def resolve_principals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file-system calls that the library needs, on any file system Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -47,13 +49,19 @@ class Folder:
         if not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"cannot rename {source} to {target} in {self.path}")
 
-    def create_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends; return its path."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._files.mkdirs(self._at(name))
-        self._files.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
-
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._files.mkdirs(self._at(""))
+        self._files.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._files.cancelDeleteOnExit(self._at(""))
+        self._files.delete(self._at(""), True)

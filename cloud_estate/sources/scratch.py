@@ -1,15 +1,19 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloud_estate.sources.folders import Folder
+from cloud_estate.sources.folders import TemporaryFolder
 from cloud_estate.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -17,8 +21,22 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the session's checkpoint folder, which lasts as long as the application."""
-    return Folder(spark, _checkpoint_root(spark)).create_temporary(f"{purpose}-{uuid4().hex}")
+    """A new folder under the session's checkpoint folder.
+
+    It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, _checkpoint_root(spark), purpose)
+    if (cleanup := _scope.get(None)) is not None:
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as long-running jobs must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cloud_estate.sources import schemas
+from cloud_estate.sources.folders import Folder
 
 # A skipped file would look like missing resources or idle rules, so a bad file fails the job.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
@@ -40,6 +41,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
+    if not Folder(spark, table_path(folder, name)).exists():
+        raise FileNotFoundError(table_path(folder, name))
     reader = spark.readStream.schema(schemas.BY_TABLE[name]).options(**STRICT_READ)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cloud_estate.jobs.inventory import BAD_LINES
 from cloud_estate.operators.audits import audit_settings, setting_checks
-from cloud_estate.operators.feed import bad_lines, good_lines, parse_lines, superseding_lines
+from cloud_estate.operators.feed import bad_lines, good_lines, scan_inventory, superseding_lines
 from cloud_estate.operators.inventory import RESOURCE_KEY
 from cloud_estate.operators.keyed import with_keys_of
+from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Commit, Table
 from cloud_estate.sources.tables import read_table
 from cloud_estate.streaming.runner import ALL_AT_ONCE, Pace, start_merging
@@ -36,18 +37,18 @@ def start_setting_violations(
     A newer line replaces all of a resource's violations; an older one changes nothing, however
     late it arrives.
     """
-    lines = parse_lines(pace.read(spark, input_dir, "inventory_feed"))
 
     def audit(batch: DataFrame, commit: Commit) -> None:
         stored = commit.store.read
         checks = setting_checks(read_table(spark, input_dir, "resource_catalog"))
-        newer = superseding_lines(good_lines(batch), stored(DECIDING_LINES))
+        scanned = materialize(scan_inventory(batch), "scanned")
+        newer = superseding_lines(good_lines(scanned), stored(DECIDING_LINES))
         newer = commit.merge(DECIDING_LINES, newer)
         commit.merge(
             VIOLATIONS,
             audit_settings(newer.where("op = 'upsert'"), checks).where("status != 'pass'"),
             deletes=with_keys_of(stored(VIOLATIONS), newer, RESOURCE_KEY),
         )
-        commit.insert_new(BAD_LINES, bad_lines(batch))
+        commit.insert_new(BAD_LINES, bad_lines(scanned))
 
-    return start_merging(lines, state_dir, audit, pace)
+    return start_merging(pace.read(spark, input_dir, "inventory_feed"), state_dir, audit, pace)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cloud_estate.sources.scratch import scratch_scope
 from cloud_estate.sources.store import Commit, Store, Table
 from cloud_estate.sources.tables import stream_table
 
@@ -76,7 +77,8 @@ def _start(
 ) -> StreamingQuery:
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.position.get("batch_id", -1):
-            handle(batch, batch_id)
+            with scratch_scope():
+                handle(batch, batch_id)
         else:
             # Already stored, but the stateful operators still have to see the batch through.
             batch.count()
