@@ -13,7 +13,7 @@ from cloud_estate.operators.inventory import current_rows
 from cloud_estate.sources import schemas
 from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Store, Table
-from cloud_estate.sources.tables import read_tables
+from cloud_estate.sources.tables import read_table, read_tables, read_verified_table
 
 INVENTORY = Table(
     "inventory",
@@ -40,14 +40,17 @@ def bootstrap_backends(spark: SparkSession, input_dir: str, state_dir: str) -> D
 
     A resource or grant exists if the input tables have it or an earlier run stored it.
     """
-    requested, identities, resources, role_grants, catalog = read_tables(
-        spark, input_dir, "backend_runs", "identities", "resources", "role_grants", "resource_catalog"
+    requested, identities, role_grants = read_tables(
+        spark, input_dir, "backend_runs", "identities", "role_grants"
     )
+    resources = read_verified_table(spark, input_dir, "resources")
+    catalog = read_table(spark, input_dir, "resource_catalog")
     store = Store(spark, state_dir)
     pending = requested.join(store.read(OUTCOMES), "run_id", "left_anti")
     runs = materialize(check_runs(pending, identities), "runs")
     if not runs.isEmpty():
-        inventory = current_rows(resources).unionByName(store.read(INVENTORY), True)
+        observed = current_rows(resources)
+        inventory = observed.unionByName(store.read(INVENTORY), allowMissingColumns=True)
         held = role_grants.unionByName(store.read(GRANTS).drop("run_id"))
         with store.commit() as commit:
             created = commit.append(INVENTORY, resources_to_create(runs, inventory, catalog))

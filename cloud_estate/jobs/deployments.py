@@ -12,7 +12,9 @@ from cloud_estate.sources.store import Store, Table
 from cloud_estate.sources.tables import read_table, read_tables, read_verified_table, write_table
 
 INVENTORY = Table(
-    "resources", f"{schemas.RESOURCES}, state_environment STRING", partition_by=["state_environment"]
+    "resources",
+    f"{schemas.RESOURCES}, state_environment STRING",
+    partition_by=["state_environment"],
 )
 UNDEPLOYABLE = Table("quarantine", "deployment_id BIGINT, environment STRING, reason STRING")
 

@@ -58,16 +58,19 @@ def merge_feed(spark: SparkSession, input_dir: str, state_dir: str) -> DataFrame
     store = Store(spark, state_dir)
     if not store.holds(INVENTORY):
         current = current_resources(read_verified_table(spark, input_dir, "resources"))
-        imported = current.withColumn("in_snapshot", F.lit(True))
+        imported = current.withColumn("in_snapshot", F.lit(True)).to(store.read(INVENTORY).schema)
         with store.commit() as commit:
-            commit.replace(INVENTORY, imported.unionByName(store.read(INVENTORY), True))
+            commit.replace(INVENTORY, imported)
 
     scanned = materialize(scan_inventory(read_table(spark, input_dir, "inventory_feed")), "scanned")
     changes = superseding_lines(good_lines(scanned), store.read(INVENTORY))
+    in_snapshot = F.expr("before.in_snapshot IS TRUE")
     with store.commit() as commit:
-        commit.merge(INVENTORY, changes.withColumn("in_snapshot", F.expr("before.in_snapshot IS TRUE")))
+        commit.merge(INVENTORY, changes.withColumn("in_snapshot", in_snapshot))
         commit.insert_new(BAD_LINES, bad_lines(scanned))
 
-    origin = F.when(F.isnull("op"), "kept").when(F.col("in_snapshot"), "updated").otherwise("inserted")
+    origin = (
+        F.when(F.isnull("op"), "kept").when(F.col("in_snapshot"), "updated").otherwise("inserted")
+    )
     remaining = store.read(INVENTORY).where("op IS DISTINCT FROM 'delete'")
     return remaining.withColumn("origin", origin).drop("op", "in_snapshot")

@@ -28,12 +28,14 @@ def register_subnets(spark: SparkSession, input_dir: str, state_dir: str) -> Dat
     A hand-made subnet takes the place of a planned one of the same name.
     """
     networks = read_table(spark, input_dir, "networks")
-    planned = allocate_subnets(networks).where("error IS NULL").withColumn("origin", F.lit("planned"))
+    planned = allocate_subnets(networks).where("error IS NULL")
     accepted, rejected = manual_subnets(networks)
     manual = flag_matches(accepted, planned, REGISTER.key, "was_planned").withColumn(
         "origin", F.expr("if(was_planned, 'replaced', 'added')")
     )
-    untouched = planned.join(accepted, REGISTER.key, "left_anti")
+    untouched = planned.join(accepted, REGISTER.key, "left_anti").withColumn(
+        "origin", F.lit("planned")
+    )
     subnets = untouched.select(REGISTER.columns).union(manual.select(REGISTER.columns))
 
     store = Store(spark, state_dir)

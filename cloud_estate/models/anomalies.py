@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.times import HOUR, period_number, utc_date
-from cloud_estate.operators.keyed import flag_matches, lookup
+from cloud_estate.operators.keyed import first_per, lookup
 
-HABITS = ("account", "address", "hour", "operation")
+HABITS = ("project", "account", "address", "hour", "operation")
 
 # How often a value that no other day has is taken to have occurred.
 UNSEEN_COUNT = 0.25
@@ -24,52 +24,52 @@ def access_anomaly_scores(
 ) -> DataFrame:
     """One row per identity and UTC date with requests; day_rank 1 is its most unusual day.
 
-    A habit's surprise is the mean negative log-probability of the day's values, less what is normal
-    for the identity, and at least 0. So a build agent whose address changes daily is not suspected
-    for that. volume_surprise is the log of how much busier the day is than the identity's others.
-    The score adds all of them up, and top_factor names the largest.
+    The score adds up a surprise for each habit and one for the day's volume; top_factor names the
+    largest. Callers of doubtful standing get a penalty on all their days.
     """
-    identity = Window.partitionBy("object_id")
-    own = F.col("request_count")
-    elsewhere = F.sum("request_count").over(identity) - own
-    other_days = F.count("*").over(identity) - 1
-    raw = {habit: F.log(elsewhere + UNSEEN_COUNT) - F.col(habit) / own for habit in HABITS}
-    excess = {habit: F.col(habit) - F.avg(habit).over(identity) for habit in HABITS}
-    excess["volume"] = F.log(F.try_divide(own * other_days, elsewhere))
-    surprises = {
-        f"{factor}_surprise": F.round(F.greatest(value, F.lit(0.0)), 6)
-        for factor, value in excess.items()
-    }
-    largest = F.greatest(
-        *[F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name).alias("name")) for name in excess]
-    )
-    days = (
-        _familiarity(requests)
-        .withColumns(raw)
-        .withColumns(surprises)
-        .withColumn("surprise", sum(map(F.col, surprises)))
-        .withColumn("day_rank", F.row_number().over(identity.orderBy(F.desc("surprise"), "activity_date")))
-    )
-    named = lookup(days, identities.select("object_id", "account_type"), ["object_id"])
-    standing = flag_matches(named, role_grants.where("role IS NOT NULL"), ["object_id"], "holds_role")
-    faults = F.isnull("account_type").cast("int") + (~F.col("holds_role")).cast("int")
-    return standing.select(
-        "object_id",
-        "activity_date",
-        "account_type",
-        "holds_role",
-        "request_count",
-        *surprises,
-        F.when(largest["size"] > 0, largest["name"]).alias("top_factor"),
-        (F.col("surprise") + faults * STANDING_PENALTY).alias("score"),
-        "day_rank",
+    surprises = {factor: F.col(f"{factor}_surprise") for factor in (*HABITS, "volume")}
+    largest = F.greatest(*surprises.values())
+    top_factor = F.coalesce(*[F.when(size == largest, name) for name, size in surprises.items()])
+    total = sum(surprises.values())
+    oddest_first = Window.partitionBy("object_id").orderBy(total.desc(), "activity_date")
+    days = _with_surprises(_familiarity(_with_project(requests, identities)))
+    ranked = days.withColumn("day_rank", F.row_number().over(oddest_first))
+
+    holders = role_grants.groupBy("object_id").agg((F.count("role") > 0).alias("holds_role"))
+    standing = identities.select("object_id", "account_type").join(holders, "object_id", "full")
+    doubts = F.isnull("account_type").cast("int") + (~F.col("holds_role")).cast("int")
+    return (
+        lookup(ranked, standing, ["object_id"])
+        .fillna(False, ["holds_role"])
+        .select(
+            "object_id",
+            "activity_date",
+            "account_type",
+            "holds_role",
+            "request_count",
+            *surprises.values(),
+            F.when(largest > 0, top_factor).alias("top_factor"),
+            (total + doubts * STANDING_PENALTY).alias("score"),
+            "day_rank",
+        )
     )
 
 
+def _with_project(requests: DataFrame, identities: DataFrame) -> DataFrame:
+    """Add the project that each account serves: the one whose identities use it on most days.
+
+    This tells a first visit to a sister environment from a first visit to a stranger's account.
+    """
+    visits = requests.select("account", "object_id", utc_date(F.col("ts")).alias("day")).distinct()
+    members = identities.selectExpr("object_id", "license_plate AS project").dropna()
+    usage = lookup(visits, members, ["object_id"], "inner").groupBy("account", "project").count()
+    owners = first_per(usage, ["account"], F.desc("count"), "project").drop("count")
+    return lookup(requests, owners, ["account"])
+
+
 def _familiarity(requests: DataFrame) -> DataFrame:
-    """Per identity, date and habit: summed over the requests, log(uses of its value on other days)."""
+    """Per identity, date and habit, the mean log of how often other days have the same value."""
     values = {
-        "account": F.col("account"),
         "address": F.col("ip"),
         "hour": F.pmod(period_number(F.col("ts"), 4 * HOUR), F.lit(6)).cast("string"),
         "operation": F.col("operation"),
@@ -84,16 +84,39 @@ def _familiarity(requests: DataFrame) -> DataFrame:
         .groupBy(*day, "habit", "value")
         .agg(F.count("*").alias("uses"))
     )
-    on_other_days = F.sum("uses").over(Window.partitionBy("object_id", "habit", "value")) - F.col("uses")
+    on_all_days = F.sum("uses").over(Window.partitionBy("object_id", "habit", "value"))
+    familiarity = F.col("uses") * F.log(on_all_days - F.col("uses") + UNSEEN_COUNT)
 
     def total(column: str, habit: str) -> Column:
         return F.sum(F.when(F.col("habit") == habit, F.col(column)))
 
     return (
-        uses.withColumn("familiarity", F.col("uses") * F.log(on_other_days + UNSEEN_COUNT))
+        uses.withColumn("familiarity", familiarity)
         .groupBy(*day)
         .agg(
             total("uses", HABITS[0]).alias("request_count"),
-            *[total("familiarity", habit).alias(habit) for habit in HABITS],
+            *[(total("familiarity", name) / total("uses", name)).alias(name) for name in HABITS],
         )
     )
+
+
+def _with_surprises(days: DataFrame) -> DataFrame:
+    """A habit's surprise is the negative log-probability of the day's values above the usual.
+
+    So a build agent whose address changes daily is not suspected for that. It is scaled down for
+    days with few requests, which prove little. The volume's is the log of how much busier the day
+    is than the identity's others.
+    """
+    identity = Window.partitionBy("object_id")
+    own = F.col("request_count")
+    elsewhere = F.sum("request_count").over(identity) - own
+    other_days = F.count("*").over(identity) - 1
+    improbability = {habit: F.log(elsewhere + UNSEEN_COUNT) - F.col(habit) for habit in HABITS}
+    evidence = own / (own + 1)
+    excess = {habit: evidence * (F.col(habit) - F.avg(habit).over(identity)) for habit in HABITS}
+    excess["volume"] = F.log(F.try_divide(own * other_days, elsewhere))
+    surprises = {
+        f"{factor}_surprise": F.round(F.greatest(value, F.lit(0.0)), 6)
+        for factor, value in excess.items()
+    }
+    return days.withColumns(improbability).withColumns(surprises)

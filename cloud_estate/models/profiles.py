@@ -27,22 +27,36 @@ def network_profiles(flows: DataFrame, min_flows: int = 20) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
-    """Add each profile's k-means `cluster` and its `distance` to that cluster's mean profile.
-
-    K-means can settle on a poor grouping, so the best of several starts is kept.
-    """
+    """Add each profile's k-means `cluster` and its `distance` to that cluster's mean profile."""
     shares = list(SHARES.values())
-    features = array_to_vector(F.array(*shares))
-    points = materialize(profiles, "profiles").withColumn("features", features)
-    if points.isEmpty():
-        labelled = points.withColumn("cluster", F.lit(0))
-    else:
-        means = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=100)
-        models = [means.setSeed(seed).fit(points) for seed in range(attempts)]
-        labelled = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    centres = labelled.groupBy("cluster").agg(*[F.avg(name).alias(f"mean_{name}") for name in shares])
+    labelled = _with_clusters(materialize(profiles, "profiles"), clusters, attempts)
+    centres = labelled.groupBy("cluster").agg(
+        *[F.avg(name).alias(f"mean_{name}") for name in shares]
+    )
     squared = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in shares)
     # There is one centre per cluster, which bounds the broadcast.
     return lookup(labelled, F.broadcast(centres), ["cluster"]).select(
         *profiles.columns, "cluster", F.sqrt(squared).alias("distance")
     )
+
+
+def _with_clusters(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
+    """K-means can settle on a poor grouping, so the best of several starts is kept.
+
+    It also needs more distinct profiles than clusters. With no more, each is a cluster itself.
+    """
+    points = profiles.withColumn("point", F.array(*SHARES.values()))
+    weighted = points.groupBy("point").count()
+    few = sorted(row["point"] for row in weighted.take(clusters + 1))
+    if len(few) <= clusters:
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
+        return points.withColumn("cluster", place.cast("int") - 1)
+
+    features = array_to_vector(F.col("point"))
+    examples = materialize(weighted, "distinct-profiles").withColumn("features", features)
+    means = KMeans(
+        k=clusters, weightCol="count", predictionCol="cluster", initSteps=clusters, maxIter=100
+    )
+    models = [means.setSeed(seed).fit(examples) for seed in range(attempts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points.withColumn("features", features))

@@ -77,8 +77,8 @@ def propose_rule_sets(
 def benign_flows(flows: DataFrame) -> DataFrame:
     """The flows that a rule could name and that give no ground for suspicion.
 
-    Few flows are reviewed, and reviews can be wrong. So a flow is left out not only if it was called
-    hostile itself, but also if most reviewed flows with the same traits were, anywhere in the estate.
+    Few flows are reviewed. So a flow is left out not only if it was called hostile itself, but also
+    if most reviewed flows with the same traits were, anywhere in the estate.
     """
     suspect_traits = (
         review_counts(flows)

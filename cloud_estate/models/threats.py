@@ -72,7 +72,9 @@ def score_quality(scored: DataFrame) -> DataFrame:
     """One row on the reviewed ones among scored flows: precision, recall and area under the ROC."""
     reviewed = scored.where(_IS_REVIEWED).withColumn("hostile", F.expr("review_label = 'hostile'"))
     tallies = materialize(reviewed.groupBy("score", "flagged", "hostile").count(), "tallies")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", weightCol="count", numBins=0
+    )
     has_both_labels = tallies.select("hostile").distinct().count() == 2
     labelled = tallies.withColumn("label", F.col("hostile").cast("double"))
     area = evaluator.evaluate(labelled) if has_both_labels else None

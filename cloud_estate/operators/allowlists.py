@@ -32,7 +32,9 @@ def latest_entries(events: DataFrame, *also_by: str) -> DataFrame:
 
     This is a plain aggregation, so it works on a stream too.
     """
-    event = F.expr("struct(ts AS changed_at, seq, action = 'add' AS active, actor_id AS changed_by)")
+    event = F.expr(
+        "struct(ts AS changed_at, seq, action = 'add' AS active, actor_id AS changed_by)"
+    )
     latest = events.groupBy(*ENTRY, *also_by).agg(F.max(event).alias("latest"))
     return latest.select(*ENTRY, *also_by, "latest.*")
 
@@ -53,7 +55,8 @@ def daily_entry_states(events: DataFrame, stored: DataFrame) -> DataFrame:
     out in one pass. `was_active` is the state before the date; `is_final` marks an entry's last.
     """
     state = F.struct("changed_at", "seq", "active").alias("state")
-    loads = latest_entries(events.withColumn("load_date", utc_date(F.col("received_at"))), "load_date")
+    dated = events.withColumn("load_date", utc_date(F.col("received_at")))
+    loads = latest_entries(dated, "load_date")
     before = with_keys_of(stored, events, ENTRY)
     # The stored state has no date and so sorts first. An entry has at most one row per date.
     by_date = Window.partitionBy(*ENTRY).orderBy("load_date")
@@ -114,7 +117,9 @@ def check_access(requests: DataFrame, events: DataFrame, firewalls: DataFrame) -
 
 def allowlist_intervals(control_events: DataFrame, requests: DataFrame) -> DataFrame:
     """The periods for which each entry was open, with the number of requests made in them."""
-    events = allowlist_events(control_events).selectExpr(*ENTRY, "ts", "seq", "action = 'add' AS opens")
+    events = allowlist_events(control_events).selectExpr(
+        *ENTRY, "ts", "seq", "action = 'add' AS opens"
+    )
     timeline = Timeline.fitted_to(events, ENTRY, ["ts", "seq"])
     turns = timeline.with_previous(events.distinct(), was_open=F.col("opens")).where(
         "opens != coalesce(was_open, false)"

@@ -115,7 +115,8 @@ def run_outcomes(
         .unionByName(granted.selectExpr("run_id", "'grant' AS deed"))
         .unionByName(allowlisted.selectExpr("run_id", "'allowlist' AS deed"))
     )
-    flags = [F.bool_or(F.col("deed").eqNullSafe(deed)).alias(flag) for deed, flag in _OUTCOMES.items()]
+    done = F.col("deed")
+    flags = [F.bool_or(done.eqNullSafe(deed)).alias(flag) for deed, flag in _OUTCOMES.items()]
     return runs.join(deeds, "run_id", "left").groupBy("run_id", "status").agg(*flags)
 
 
@@ -132,5 +133,5 @@ def _identity() -> Column:
 
 def _settings(catalog: DataFrame) -> DataFrame:
     one_value_each = first_per(setting_checks(catalog), ["resource_type", "property"], "expected")
-    entries = F.collect_list(F.struct("property", "expected"))
-    return one_value_each.groupBy("resource_type").agg(F.map_from_entries(entries).alias("settings"))
+    settings = F.map_from_entries(F.collect_list(F.struct("property", "expected")))
+    return one_value_each.groupBy("resource_type").agg(settings.alias("settings"))

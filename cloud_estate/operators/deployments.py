@@ -68,7 +68,7 @@ def resolve_networks(deployments: DataFrame, networks: DataFrame) -> DataFrame:
 
 
 def address_prefixes(block: Column, subnet_names: Column) -> Column:
-    """One piece of the block per name, in list order. A repeated name gets its first piece again."""
+    """One piece of the block per name, in list order. Repeated names share a piece."""
     return F.transform(
         _slots(subnet_names), lambda slot: format_block(sub_block(block, SUBNET_BITS, slot))
     )

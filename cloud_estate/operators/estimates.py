@@ -52,7 +52,9 @@ def heavy_sources(flows: DataFrame, one_in: int = 200) -> DataFrame:
     The counts are exact: once repeated deliveries are dropped, counting per address moves less data
     than that step did, so a sketch would save nothing.
     """
-    inbound = flows.where("direction = 'Inbound' AND src_tag = 'Internet' AND remote_ip IS NOT NULL")
+    inbound = flows.where(
+        "direction = 'Inbound' AND src_tag = 'Internet' AND remote_ip IS NOT NULL"
+    )
     counts = (
         distinct_flows(inbound, "remote_ip")
         .groupBy("remote_ip")

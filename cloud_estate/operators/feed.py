@@ -1,6 +1,6 @@
 """The raw inventory feed: JSON records of resources that were changed or deleted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.documents import flatten_object, nesting_bound, parse_object
@@ -25,14 +25,17 @@ def scan_inventory(feed: DataFrame) -> DataFrame:
 
     A bad line has an error (malformed, missing_key or bad_op) and keeps its raw `payload` instead.
     """
-    members = F.col("members")
-    text = {name: F.try_element_at(members, F.lit(name)).try_cast("string") for name in RECORD_FIELDS}
+
+    def member(name: str) -> Column:
+        return F.try_element_at("members", F.lit(name))
+
+    text = {name: member(name).try_cast("string") for name in RECORD_FIELDS}
     maps = {
-        name: flatten_object(F.try_element_at(members, F.lit(name)), depth)
-        for name, depth in (("tags", F.lit(1)), ("properties", nesting_bound(F.col("payload")) - 1))
+        "tags": flatten_object(member("tags"), F.lit(1)),
+        "properties": flatten_object(member("properties"), nesting_bound(F.col("payload")) - 1),
     }
     error = (
-        F.when(members.isNull(), "malformed")
+        F.when(F.isnull("members"), "malformed")
         .when(~is_given(text["resource_key"]), "missing_key")
         .when(text["op"].isNull() | ~text["op"].isin("upsert", "delete"), "bad_op")
     )

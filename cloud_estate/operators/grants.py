@@ -16,7 +16,9 @@ def resolve_principals(logins: DataFrame, identities: DataFrame) -> DataFrame:
     """Add each login's object_id and a status: ok, not_logged_in, unsupported_type or not_found."""
     login = ["account_type", "login_name"]
     can_log_in = F.col("account_type").isin(*LOGIN_TYPES)
-    directory = identities.where(can_log_in).groupBy(*login).agg(F.min("object_id").alias("object_id"))
+    directory = (
+        identities.where(can_log_in).groupBy(*login).agg(F.min("object_id").alias("object_id"))
+    )
     status = (
         F.when(~is_given(F.col("account_type")), "not_logged_in")
         .when(~can_log_in, "unsupported_type")
@@ -36,7 +38,7 @@ def subscription_targets(deployments: DataFrame, role: str = SUBSCRIPTION_ROLE)
 def state_targets(deployments: DataFrame, resources: DataFrame) -> DataFrame:
     """What each project's logins should hold: the data role on each of its state accounts."""
     parts = [F.col(name) for name in ("subscription_id", "resource_group", "name")]
-    accounts = current_rows(resources).where((F.col("resource_key") == "storage") & is_given(*parts))
+    accounts = current_rows(resources).where("resource_key = 'storage'").where(is_given(*parts))
     plates = deployments.select("deployment_id", "license_plate")
     owned = lookup(accounts, plates, ["deployment_id"], "inner")
     return _targets(owned, list(LOGIN_TYPES), STATE_ROLE, storage_scope(*parts))

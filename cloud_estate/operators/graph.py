@@ -7,6 +7,7 @@ one shuffle. Larger graphs are walked with one join per step, however many steps
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,7 +142,11 @@ def _paths_by_joins(edges: DataFrame, visit: Sequence[str]) -> DataFrame:
 
 
 def _breadth_first(
-    edges: DataFrame, start: DataFrame, hops: int, edge_key: Sequence[str], visit: Sequence[str]
+    edges: DataFrame,
+    start: DataFrame,
+    first_hops: int,
+    edge_key: Sequence[str],
+    visit: Sequence[str],
 ) -> DataFrame:
     """Follow the edges from `start` until nothing new is reached.
 
@@ -151,16 +156,17 @@ def _breadth_first(
     steps = edges.select(*edge_key, "target")
     layers = []
     arrivals = start
-    while True:
-        frontier = first_per(arrivals, visit, "origin").withColumn("hops", F.lit(hops + len(layers)))
+    for hops in count(first_hops):
+        frontier = first_per(arrivals, visit, "origin").withColumn("hops", F.lit(hops))
         if layers:
             visited = reduce(DataFrame.unionByName, layers)
             frontier = frontier.join(visited, list(visit), "left_anti")
         layers.append(materialize(frontier, "frontier"))
         if layers[-1].isEmpty():
-            return reduce(DataFrame.unionByName, layers)
+            break
         moved = lookup(layers[-1], steps, edge_key, "inner")
         arrivals = moved.withColumn("node", F.col("target")).select(start.columns)
+    return reduce(DataFrame.unionByName, layers)
 
 
 def _depths_in_row(graphs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One line per deployment, drawn from the plan, the audits, the rules, the traffic and the locks."""
+"""One line per deployment, drawn from the plan, audits, rules, traffic and locks."""
 
 from functools import reduce
 
@@ -28,8 +28,8 @@ def deployment_health(
         exposed_subnets=(exposure.where("admin_port"), F.count_distinct("position")),
         denied_flows=(classified.where("verdict = 'Deny'"), F.count("*")),
     )
-    report = lookup(prepared.join(per_deployment, "deployment_id", "left"), per_network, ["network_id"])
-    return report.selectExpr(
+    report = prepared.join(per_deployment, "deployment_id", "left")
+    return lookup(report, per_network, ["network_id"]).selectExpr(
         "deployment_id",
         "status",
         "network_id",

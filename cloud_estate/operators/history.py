@@ -67,7 +67,9 @@ def setting_fix_rates(resources: DataFrame, checks: DataFrame) -> DataFrame:
         audit_settings(sightings, checks)
         .where("status != 'pass'")
         .groupBy(*RESOURCE_KEY, *CHECK)
-        .agg(F.count("*").alias("snapshots"), *[count.alias(name) for name, count in counts.items()])
+        .agg(
+            F.count("*").alias("snapshots"), *[count.alias(name) for name, count in counts.items()]
+        )
     )
     per_check = per_resource.groupBy(*CHECK).agg(
         *[F.sum(name).alias(name) for name in counts],

@@ -148,7 +148,9 @@ def environment_parity(
     )
     settings = catalog.select("resource_key", F.map_keys("settings").alias("compared"))
     paired = lookup(side_by_side(left, right, keys), broadcast_if_small(settings), ["resource_key"])
-    differing = differing_keys(F.col("compared"), F.col("left.properties"), F.col("right.properties"))
+    differing = differing_keys(
+        F.col("compared"), F.col("left.properties"), F.col("right.properties")
+    )
     return with_outcome(
         paired, differing, f"only_{source}", f"only_{target}", "differs", "same"
     ).selectExpr(*keys, "outcome AS status", "differences AS differing_settings")
@@ -162,9 +164,10 @@ def orphaned_resources(resources: DataFrame, deployments: DataFrame) -> DataFram
         return rows.select(*RESOURCE_KEY, F.lit(name).alias("finding"), detail.alias("detail"))
 
     unowned = lookup(current, deployments.select("deployment_id"), ["deployment_id"], "left_anti")
+    groups = current.where("resource_type = 'rg'")
     homeless = lookup(
         current.where("resource_type NOT IN ('rg', 'subnet') AND resource_group IS NOT NULL"),
-        current.where("resource_type = 'rg'").selectExpr("subscription_id", "name AS resource_group"),
+        groups.selectExpr("subscription_id", "name AS resource_group"),
         ["subscription_id", "resource_group"],
         "left_anti",
     )

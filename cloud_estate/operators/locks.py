@@ -75,7 +75,9 @@ def lock_gaps(control_events: DataFrame) -> DataFrame:
     return (
         timeline.with_next(turns, ended_at=F.col("ts"))
         .where("lock_count = 0")
-        .selectExpr(*GROUP, "seq AS start_seq", "ts AS started_at", "actor_id AS lifted_by", "ended_at")
+        .selectExpr(
+            *GROUP, "seq AS start_seq", "ts AS started_at", "actor_id AS lifted_by", "ended_at"
+        )
         .withColumn("gap_seconds", whole_periods(F.col("started_at"), F.col("ended_at"), SECOND))
     )
 
@@ -124,7 +126,7 @@ def _protects() -> Column:
 
 
 def _lock_counts(events: DataFrame, by_group: Timeline) -> DataFrame:
-    """The events that change how many locks protect their group, with that count before and after."""
+    """The events that change a group's number of protecting locks, with it before and after."""
     states = events.distinct().withColumn("protects", _protects().cast("int"))
     steps = (
         by_group.subdivided("lock_name")

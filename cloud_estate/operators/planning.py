@@ -67,7 +67,8 @@ def next_snapshots(reconciled: DataFrame) -> DataFrame:
         return F.when(F.col("action").isin(actions), value).otherwise(held[field]).alias(field)
 
     written = ["create", "update"]
-    return lookup(reconciled.where("action != 'delete'"), changing, ["deployment_id"], "inner").select(
+    remaining = reconciled.where("action != 'delete'")
+    return lookup(remaining, changing, ["deployment_id"], "inner").select(
         *RESOURCE_KEY,
         "snapshot_id",
         F.current_timestamp().alias("taken_at"),
@@ -113,11 +114,10 @@ def _scope() -> Column:
 
 
 def _changes(held: Column, wanted: Column) -> Column:
+    asked_for = F.map_keys(wanted["properties"])
     tags_differ = sorted_entries(held["tags"]) != sorted_entries(wanted["tags"])
     return F.concat(
         differing_fields(_MANAGED_FIELDS, held, wanted),
         F.when(tags_differ, F.array(F.lit("tags"))).otherwise(F.array()),
-        differing_keys(
-            F.map_keys(wanted["properties"]), held["properties"], wanted["properties"], "properties."
-        ),
+        differing_keys(asked_for, held["properties"], wanted["properties"], "properties."),
     )

@@ -126,8 +126,8 @@ def _entries_per_kind(probes: DataFrame, entries: DataFrame, fits_kind: Column)
         .select(*_SET_KEY, "port_slice", *_KIND)
         .distinct()
     )
-    slice_key = [*_SET_KEY, "port_slice"]
-    found = lookup(never_broadcast(kinds), _entries_per_slice(entries), slice_key, "inner", fits_kind)
+    slices = never_broadcast(_entries_per_slice(entries))
+    found = lookup(kinds, slices, [*_SET_KEY, "port_slice"], "inner", fits_kind)
     earliest = first_per(found, [*_SET_KEY, *_KIND, "rule_src_first", "rule_src_last"], "rule")
     return earliest.withColumn("kind", _kind())
 

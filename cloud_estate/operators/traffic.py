@@ -92,7 +92,9 @@ def subnet_utilization(flows: DataFrame, subnets: DataFrame) -> DataFrame:
 def subnet_traffic_matrix(flows: DataFrame, subnets: DataFrame) -> DataFrame:
     """Traffic between the standard zones, within and across networks, to check segmentation."""
     name = F.col("subnet_name")
-    zone = F.when(name.isNull(), "unlocated").when(name.isin(*SUBNET_LAYOUT), name).otherwise("other")
+    zone = (
+        F.when(name.isNull(), "unlocated").when(name.isin(*SUBNET_LAYOUT), name).otherwise("other")
+    )
 
     def with_zone(rows: DataFrame, column: str, network: str, address: str) -> DataFrame:
         located = locate_addresses(rows, subnets, network, address)

@@ -65,7 +65,8 @@ def apply_lock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def protected_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each resource's group carried a deletion lock after the third week."""
     resources, control_events = read_tables(spark, data_dir, "resources", "control_events")
-    flagged = locks.protected_resources(current_resources(resources), control_events, end_of_week(3))
+    current = current_resources(resources)
+    flagged = locks.protected_resources(current, control_events, end_of_week(3))
     return flagged.select(*RESOURCE_KEY, "resource_group", "lock_count", "protected")
 
 
@@ -82,7 +83,8 @@ def deletes_against_locks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory object behind each set-up run's login, or why there is none."""
-    resolved = grants.resolve_principals(*read_tables(spark, data_dir, "backend_runs", "identities"))
+    runs, identities = read_tables(spark, data_dir, "backend_runs", "identities")
+    resolved = grants.resolve_principals(runs, identities)
     return resolved.select("run_id", "account_type", "login_name", "status", "object_id")
 
 

@@ -39,7 +39,8 @@ def validate_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment's network by naming convention, showing failed and ambiguous lookups."""
-    resolved = deployments.resolve_networks(*read_tables(spark, data_dir, "deployments", "networks"))
+    filed, networks = read_tables(spark, data_dir, "deployments", "networks")
+    resolved = deployments.resolve_networks(filed, networks)
     found = F.col("match_count") > 0
     return resolved.select(
         "deployment_id",

@@ -52,7 +52,7 @@ def bastion_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def internet_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The port ranges that each subnet leaves open to the Internet, after priorities and denials."""
+    """The port ranges each subnet leaves open to the Internet, after priorities and denials."""
     networks, traffic_rules = read_tables(spark, data_dir, "networks", "traffic_rules")
     return rule_review.internet_exposure(subnets.usable_subnets(networks), traffic_rules)
 

@@ -55,7 +55,9 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = """flow_id BIGINT, network_id BIGINT, event_time TIMESTAMP, source_ip STRING,
         target_ip STRING, target_port INT, byte_count BIGINT"""
     flows = Files(table_path(data_dir, "flows"), schema=schemas.FLOWS)
-    csv, json, parquet = (Files(f"{folder}/{kind}", kind, schema) for kind in ("csv", "json", "parquet"))
+    csv, json, parquet = (
+        Files(f"{folder}/{kind}", kind, schema) for kind in ("csv", "json", "parquet")
+    )
     from_internet = "direction = 'Inbound' AND src_tag = 'Internet'"
     transfers.copy_table(spark, flows, csv, columns, from_internet, mode="overwrite")
     transfers.copy_table(spark, csv, json, mode="overwrite")

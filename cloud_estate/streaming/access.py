@@ -75,7 +75,8 @@ def start_denied_requests(
     arrivals = changes.select(ALLOWLIST_EVENTS.columns).unionByName(
         requests.select(REQUESTS.columns), allowMissingColumns=True
     )
-    firewalls = materialize(account_firewalls(read_table(spark, input_dir, "resources")), "firewalls")
+    resources = read_table(spark, input_dir, "resources")
+    firewalls = materialize(account_firewalls(resources), "firewalls")
 
     def judge(batch: DataFrame, commit: Commit) -> None:
         # Neither a repeated delivery nor a request to judge again is older than the whole batch.
@@ -86,9 +87,9 @@ def start_denied_requests(
         stored = commit.store.read(REQUESTS).where(recent)
         reopened = lookup(stored, changed_from, ENTRY, "left_semi", F.expr("ts >= changed_from"))
         due = new_requests.unionByName(reopened)
-        history = with_keys_of(commit.store.read(ALLOWLIST_EVENTS), due, ENTRY).unionByName(new_changes)
-        denials = check_access(due, history, firewalls).where("NOT allowed")
-        commit.merge(DENIALS, denials, deletes=reopened)
+        old_changes = with_keys_of(commit.store.read(ALLOWLIST_EVENTS), due, ENTRY)
+        judged = check_access(due, old_changes.unionByName(new_changes), firewalls)
+        commit.merge(DENIALS, judged.where("NOT allowed"), deletes=reopened)
 
     return start_merging(arrivals, state_dir, judge, pace)
 
@@ -117,7 +118,8 @@ def start_unlock_alerts(
         history = with_keys_of(stored(LOCK_EVENTS), unseen, LOCK).unionByName(unseen)
         pending = stored(WATCHED_LIFTS).where(F.unix_micros("deadline") >= clock_before)
         untouched = lookup(pending, unseen.select(*LOCK).distinct(), LOCK, "left_anti")
-        watched = commit.replace(WATCHED_LIFTS, unrestored_lifts(history, grace).unionByName(untouched))
+        lifts = unrestored_lifts(history, grace).unionByName(untouched)
+        watched = commit.replace(WATCHED_LIFTS, lifts)
         commit.merge(
             UNLOCK_ALERTS,
             watched.where(F.unix_micros("deadline") < clock),

@@ -18,6 +18,7 @@ GROUPS = ["g", "g2", "rg-app-dev-ca"]
 ACCOUNTS = ["st1", "st2", "kv1", "ST1", "g"]
 CALLER_IPS = ["192.0.2.1", "192.0.2.2", " 192.0.2.1", ""]
 OBJECT_IDS = [f"id{number}" for number in range(10)]
+ACCOUNT_TYPES = ["user", "servicePrincipal"] * 2 + ["managedIdentity"]
 TAGS = ["Internet", "VirtualNetwork"]
 RULE_SETS = ["AzureBastionSubnet", "core", "web", "db", "legacy"]
 SUBNET_NAMES = ["core", "data", "security", "AzureBastionSubnet", "AzureBastionSubnet", "Core", "é"]
@@ -119,7 +120,8 @@ class AwkwardEstate:
         return self.repeated(rows)
 
     def address(self) -> str | None:
-        return self.pick([f"10.0.0.{host}" for host in (0, 31, 32, 64, 127, 200, 255)], BAD_ADDRESSES)
+        hosts = (0, 31, 32, 64, 127, 200, 255)
+        return self.pick([f"10.0.0.{host}" for host in hosts], BAD_ADDRESSES)
 
     def block(self) -> str | None:
         host = self.random.choice([0, 7, 32, 64, 128, 192, 255])
@@ -142,7 +144,8 @@ class AwkwardEstate:
             f"/resourceGroups/{choice(GROUPS[:2])}",
             f"/providers/Microsoft.Storage/storageAccounts/{choice(ACCOUNTS[:2])}",
         ]
-        return "".join(parts[: choice([0, 1, 1, 2, 2, 3, 3, 3, 3])]) + choice([""] * 8 + ["/", "//x"])
+        depth = choice([0, 1, 1, 2, 2, 3, 3, 3, 3])
+        return "".join(parts[:depth]) + choice([""] * 8 + ["/", "//x"])
 
     def deployment(self, number: int) -> dict:
         return {
@@ -199,7 +202,8 @@ class AwkwardEstate:
         }
         record["resource_key"] = self.pick([record["resource_key"]], [""])
         members = self.random.sample(list(record.items()), len(record) - self.random.randint(0, 1))
-        text = json.dumps(dict(members), indent=self.pick([None, 1]), ensure_ascii=self.pick([True]))
+        style = {"indent": self.pick([None, 1]), "ensure_ascii": self.pick([True])}
+        text = json.dumps(dict(members), **style)
         broken = ["", "[]", "null", "17", text[:-1], f"{text} x", f"{text},{text}", f"{text}]"]
         return {"deployment_id": self.random.randrange(8), "payload": self.pick([text], broken)}
 
@@ -301,7 +305,7 @@ class AwkwardEstate:
     def identity(self, object_id: str) -> dict:
         return {
             "object_id": object_id,
-            "account_type": self.random.choice(["user", "servicePrincipal"] * 2 + ["managedIdentity"]),
+            "account_type": self.random.choice(ACCOUNT_TYPES),
             "login_name": self.pick(["ann", "bot"]),
             "license_plate": self.pick(PLATES),
         }

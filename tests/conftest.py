@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from cloud_estate.session import build_session
+from cloud_estate.sources.folders import Folder
 from tests.awkward import AwkwardEstate
 from tests.support import add_files
 
@@ -16,6 +18,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,6 +30,11 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables() -> dict[str, list[dict]]:
     return AwkwardEstate(seed=1).tables()
@@ -35,3 +43,19 @@ def awkward_tables() -> dict[str, list[dict]]:
 @pytest.fixture(scope="session")
 def awkward_dir(spark, awkward_tables, tmp_path_factory) -> str:
     return add_files(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """A context in which a job has written all of a commit's files but stops before publishing."""
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    @contextmanager
+    def crashing():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "rename", stop)
+            yield
+
+    return crashing

@@ -45,7 +45,9 @@ def add_files(folder: Path, **tables: Iterable[Mapping]) -> str:
         directory = folder / f"{name}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
         number = len(list(directory.iterdir()))
-        pq.write_table(arrow_table(BY_TABLE[name], rows), directory / f"part-{number}.parquet")
+        # A running stream must not see a file before it is complete.
+        pq.write_table(arrow_table(BY_TABLE[name], rows), directory / "_arriving")
+        (directory / "_arriving").rename(directory / f"part-{number}.parquet")
     return str(folder)
 
 
