@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from cloud_estate.conventions import ENVIRONMENTS
 from cloud_estate.operators.deployments import deployment_outputs, prepare_deployments
-from cloud_estate.operators.planning import next_snapshots, plan_of, reconcile
+from cloud_estate.operators.planning import next_snapshots, plan_changes
 from cloud_estate.sources import schemas
-from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Store, Table
 from cloud_estate.sources.tables import read_table, read_tables, read_verified_table, write_table
 
@@ -36,8 +35,8 @@ def write_plan(
     """
     inventory = read_verified_table(spark, input_dir, "resources")
     prepared = _prepared(spark, input_dir)
-    reconciled = reconcile(prepared, read_table(spark, input_dir, "resource_catalog"), inventory)
-    plan = write_table(plan_of(reconciled), f"{output_dir}/plan", mode, ["environment"])
+    changes = plan_changes(prepared, read_table(spark, input_dir, "resource_catalog"), inventory)
+    plan = write_table(changes, f"{output_dir}/plan", mode, ["environment"])
     write_table(_undeployable(prepared), f"{output_dir}/quarantine", mode)
     return plan
 
@@ -55,9 +54,9 @@ def apply_plan(spark: SparkSession, input_dir: str, state_dir: str) -> DataFrame
 
     prepared = _prepared(spark, input_dir)
     catalog = read_table(spark, input_dir, "resource_catalog")
-    reconciled = materialize(reconcile(prepared, catalog, store.read(INVENTORY)), "reconciled")
+    snapshots = next_snapshots(prepared, catalog, store.read(INVENTORY))
     with store.commit() as commit:
-        commit.append(INVENTORY, _filed(next_snapshots(reconciled)))
+        commit.append(INVENTORY, _filed(snapshots))
         commit.replace(UNDEPLOYABLE, _undeployable(prepared))
     return store.read(INVENTORY).drop("state_environment")
 

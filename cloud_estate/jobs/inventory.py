@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cloud_estate.operators.feed import bad_lines, good_lines, scan_inventory, superseding_lines
 from cloud_estate.operators.inventory import RESOURCE_KEY, current_resources
 from cloud_estate.sources import schemas
+from cloud_estate.sources.endpoints import Files
 from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Store, Table
 from cloud_estate.sources.tables import read_table, read_verified_table, write_table
@@ -30,22 +31,18 @@ BAD_LINES = Table(
 def ingest_feed(
     spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Flatten a folder of JSON-lines feed files into `records` and `quarantine`; return both.
+    """Flatten a folder of JSON-lines feed files into the table `lines`, and return that table.
 
-    Each line is an object with line_id, deployment_id, ts, received_at and the payload text. A line
-    that is not even that is quarantined whole.
+    Good records go to its folder `status=accepted`, and bad ones with their raw payload to
+    `status=quarantined`. Each line is an object with line_id, deployment_id, ts, received_at and
+    the payload text; a line that is not even that is quarantined whole.
     """
     schema = f"{schemas.INVENTORY_FEED}, raw_line STRING"
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_line"}
-    lines = materialize(spark.read.json(input_dir, schema, **options), "feed-lines")
-    is_whole = F.expr("raw_line IS NULL AND line_id IS NOT NULL")
-    scanned = materialize(scan_inventory(lines.where(is_whole)), "scanned")
-    broken = lines.where(~is_whole).selectExpr(
-        "line_id", "deployment_id", "'malformed' AS error", "coalesce(raw_line, payload) AS payload"
-    )
-    records = write_table(good_lines(scanned), f"{output_dir}/records", mode)
-    rejected = write_table(bad_lines(scanned).union(broken), f"{output_dir}/quarantine", mode)
-    return records.unionByName(rejected, allowMissingColumns=True)
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_line"}
+    lines = Files(input_dir, "json", schema, lenient).read(spark)
+    scanned = scan_inventory(lines.withColumn("payload", F.coalesce("raw_line", "payload")))
+    filed = scanned.withColumn("status", F.expr("if(error IS NULL, 'accepted', 'quarantined')"))
+    return write_table(filed, f"{output_dir}/lines", mode, ["status"])
 
 
 def merge_feed(spark: SparkSession, input_dir: str, state_dir: str) -> DataFrame:

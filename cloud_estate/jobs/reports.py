@@ -12,7 +12,7 @@ from cloud_estate.operators.health import deployment_health
 from cloud_estate.operators.history import resource_history
 from cloud_estate.operators.inventory import current_resources
 from cloud_estate.operators.locks import protected_resources
-from cloud_estate.operators.planning import plan_of, reconcile
+from cloud_estate.operators.planning import plan_changes
 from cloud_estate.operators.rule_review import internet_exposure
 from cloud_estate.operators.rules import normalize_rules
 from cloud_estate.operators.subnets import usable_subnets
@@ -68,7 +68,7 @@ def write_deployment_health(
     subnets = usable_subnets(networks)
     health = deployment_health(
         prepared,
-        plan=plan_of(reconcile(prepared, catalog, resources)),
+        plan=plan_changes(prepared, catalog, resources),
         audited=audit_settings(current, setting_checks(catalog)),
         protected=protected_resources(current, control_events, locks_as_of),
         exposure=internet_exposure(subnets, rules),

@@ -35,7 +35,7 @@ def scan_inventory(feed: DataFrame) -> DataFrame:
         "properties": flatten_object(member("properties"), nesting_bound(F.col("payload")) - 1),
     }
     error = (
-        F.when(F.isnull("members"), "malformed")
+        F.when(F.isnull("members") | F.isnull("line_id"), "malformed")
         .when(~is_given(text["resource_key"]), "missing_key")
         .when(text["op"].isNull() | ~text["op"].isin("upsert", "delete"), "bad_op")
     )
@@ -43,7 +43,7 @@ def scan_inventory(feed: DataFrame) -> DataFrame:
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
     parsed = F.explode_outer(F.array(parse_object(F.col("payload"))))
     return (
-        feed.dropDuplicates(["line_id"])
+        feed.dropDuplicates(["line_id", "payload"])
         .withColumn("members", parsed)
         .withColumn("error", error)
         .select(

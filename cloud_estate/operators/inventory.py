@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cloud_estate.conventions import NETWORK_DEPENDENCY
 from cloud_estate.functions.maps import all_keys, differing_keys
-from cloud_estate.functions.text import differing_fields, sorted_list
-from cloud_estate.operators.keyed import broadcast_if_small, lookup
+from cloud_estate.functions.text import differing_fields
+from cloud_estate.operators.comparison import side_by_side, split_side_by_side, with_outcome
+from cloud_estate.operators.keyed import broadcast_if_small, lookup, without_keys_of
 
 RESOURCE_KEY = ("deployment_id", "resource_key")
 SNAPSHOT_KEY = ("deployment_id", "snapshot_id")
@@ -33,21 +34,6 @@ def current_resources(resources: DataFrame) -> DataFrame:
     return current_rows(resources).dropDuplicates([*RESOURCE_KEY, "resource_type"])
 
 
-def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key of either table, with each table's other columns as `left` and `right`.
-
-    A side is null where its table lacks the key. Repeated rows count once.
-    """
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(side))
-
-    both = packed(left, "left").unionByName(packed(right, "right"), allowMissingColumns=True)
-    return both.groupBy(*keys).agg(
-        *[F.first(side, ignorenulls=True).alias(side) for side in ("left", "right")]
-    )
-
-
 def ensure_resources(
     desired: DataFrame, observed: DataFrame, keys: Sequence[str] = RESOURCE_KEY
 ) -> DataFrame:
@@ -64,35 +50,7 @@ def diff_inventories(
 ) -> DataFrame:
     """Label each resource added, removed, changed or same, and name the fields that changed."""
     tracked = [*keys, *TRACKED_FIELDS, *TRACKED_MAPS]
-    left, right = F.col("left"), F.col("right")
-    changes = F.concat(
-        differing_fields(TRACKED_FIELDS, left, right),
-        *[
-            differing_keys(all_keys(left[name], right[name]), left[name], right[name], f"{name}.")
-            for name in TRACKED_MAPS
-        ],
-    )
-    paired = side_by_side(old.select(tracked), new.select(tracked), keys)
-    return with_outcome(paired, changes, "removed", "added", "changed", "same").selectExpr(
-        *keys, "outcome AS status", "differences AS changed_fields"
-    )
-
-
-def with_outcome(
-    paired: DataFrame, differences: Column, only_left: str, only_right: str, differs: str, same: str
-) -> DataFrame:
-    """Label the rows of `side_by_side` with an `outcome`, and list their `differences` as text."""
-    in_both = F.expr("left IS NOT NULL AND right IS NOT NULL")
-    outcome = (
-        F.when(F.col("right").isNull(), only_left)
-        .when(F.col("left").isNull(), only_right)
-        .when(F.size("differences") > 0, differs)
-        .otherwise(same)
-    )
-    listed = F.coalesce(sorted_list(F.col("differences")), F.lit(""))
-    return paired.withColumn("differences", F.when(in_both, differences)).withColumns(
-        {"outcome": outcome, "differences": listed}
-    )
+    return _diff(side_by_side(old.select(tracked), new.select(tracked), keys), keys)
 
 
 def diff_snapshots(resources: DataFrame) -> DataFrame:
@@ -111,9 +69,11 @@ def diff_snapshots(resources: DataFrame) -> DataFrame:
         .where("age = 1")
         .withColumn("snapshot_id", F.explode(F.array(*ids)))
     )
-    rows = lookup(resources, compared, SNAPSHOT_KEY, "inner")
-    old, new = (rows.where(f"snapshot_id = {chosen}") for chosen in ids)
-    return diff_inventories(old, new, [*RESOURCE_KEY, *ids])
+    keys = [*RESOURCE_KEY, *ids]
+    rows = lookup(resources, compared, SNAPSHOT_KEY, "inner").select(
+        *keys, "snapshot_id", *TRACKED_FIELDS, *TRACKED_MAPS
+    )
+    return _diff(split_side_by_side(rows, keys, F.expr("snapshot_id < new_snapshot_id")), keys)
 
 
 def environment_parity(
@@ -142,17 +102,19 @@ def environment_parity(
         .select("license_plate", F.inline("sides"))
     )
     keys = ["license_plate", "resource_key"]
-    rows = lookup(resources, sides, SNAPSHOT_KEY, "inner")
-    left, right = (
-        rows.where(F.col("side") == name).select(*keys, "properties") for name in (source, target)
-    )
+    rows = lookup(resources, sides, SNAPSHOT_KEY, "inner").select(*keys, "side", "properties")
+    paired = split_side_by_side(rows, keys, F.col("side") == source)
     settings = catalog.select("resource_key", F.map_keys("settings").alias("compared"))
-    paired = lookup(side_by_side(left, right, keys), broadcast_if_small(settings), ["resource_key"])
     differing = differing_keys(
         F.col("compared"), F.col("left.properties"), F.col("right.properties")
     )
     return with_outcome(
-        paired, differing, f"only_{source}", f"only_{target}", "differs", "same"
+        lookup(paired, broadcast_if_small(settings), ["resource_key"]),
+        differing,
+        only_left=f"only_{source}",
+        only_right=f"only_{target}",
+        differs="differs",
+        same="same",
     ).selectExpr(*keys, "outcome AS status", "differences AS differing_settings")
 
 
@@ -165,18 +127,16 @@ def orphaned_resources(resources: DataFrame, deployments: DataFrame) -> DataFram
 
     unowned = lookup(current, deployments.select("deployment_id"), ["deployment_id"], "left_anti")
     groups = current.where("resource_type = 'rg'")
-    homeless = lookup(
+    homeless = without_keys_of(
         current.where("resource_type NOT IN ('rg', 'subnet') AND resource_group IS NOT NULL"),
         groups.selectExpr("subscription_id", "name AS resource_group"),
         ["subscription_id", "resource_group"],
-        "left_anti",
     )
     needs = current.select(*RESOURCE_KEY, F.explode("depends_on").alias("needed"))
-    dangling = lookup(
+    dangling = without_keys_of(
         needs.where(F.col("needed") != NETWORK_DEPENDENCY),
         current.selectExpr("deployment_id", "resource_key AS needed"),
         ["deployment_id", "needed"],
-        "left_anti",
     )
     return (
         finding(unowned, "unknown_deployment", F.lit(""))
@@ -184,3 +144,17 @@ def orphaned_resources(resources: DataFrame, deployments: DataFrame) -> DataFram
         .unionByName(finding(dangling, "dangling_dependency", F.col("needed")))
         .distinct()
     )
+
+
+def _diff(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
+    old, new = F.col("left"), F.col("right")
+    changes = F.concat(
+        differing_fields(TRACKED_FIELDS, old, new),
+        *[
+            differing_keys(all_keys(old[name], new[name]), old[name], new[name], f"{name}.")
+            for name in TRACKED_MAPS
+        ],
+    )
+    return with_outcome(
+        paired, changes, only_left="removed", only_right="added", differs="changed", same="same"
+    ).selectExpr(*keys, "outcome AS status", "differences AS changed_fields")

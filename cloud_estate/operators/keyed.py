@@ -35,6 +35,11 @@ def with_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, table.select(*keys).distinct(), keys, "left_semi")
 
 
+def without_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys `table` lacks."""
+    return lookup(rows, table.select(*keys).distinct(), keys, "left_anti")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that says whether `table` has the row's keys."""
     found = table.select(*keys).distinct().withColumn(flag, F.lit(True))

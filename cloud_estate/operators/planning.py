@@ -8,50 +8,37 @@ from cloud_estate.functions.addresses import format_block, sub_block
 from cloud_estate.functions.maps import differing_keys, overlay, sorted_entries
 from cloud_estate.functions.scopes import group_scope, resource_scope
 from cloud_estate.functions.text import differing_fields
+from cloud_estate.operators.comparison import side_by_side, with_outcome
 from cloud_estate.operators.deployments import expand_resources
-from cloud_estate.operators.inventory import RESOURCE_KEY, current_rows, side_by_side, with_outcome
+from cloud_estate.operators.inventory import RESOURCE_KEY, current_rows
 from cloud_estate.operators.keyed import broadcast_if_small, lookup
+from cloud_estate.sources.scratch import materialize
 
 _MANAGED_FIELDS = ("name", "resource_group", "location")
 
 
-def reconcile(prepared: DataFrame, catalog: DataFrame, resources: DataFrame) -> DataFrame:
-    """Per resource of each deployable deployment, its `held` and `wanted` state and an action.
+def plan_changes(prepared: DataFrame, catalog: DataFrame, resources: DataFrame) -> DataFrame:
+    """One action per resource of each deployable deployment: create, update, delete or none.
 
-    The action is create, update, delete or none. It is `backend` for the resources that hold the
-    deployment's state, which a plan leaves alone. Properties that nobody asked for are ignored.
+    An update names the fields it changes. Properties that nobody asked for are ignored, and so are
+    the backend resources that hold a deployment's state.
     """
-    deployable = prepared.where("status = 'ok'")
-    paired = side_by_side(current_rows(resources), _wanted(deployable, catalog), RESOURCE_KEY)
-    owned = lookup(
-        paired, deployable.select("deployment_id", "environment"), ["deployment_id"], "inner"
-    )
-    backend = catalog.where("stage = 'backend'").select("resource_key", "stage")
-    staged = lookup(owned, broadcast_if_small(backend), ["resource_key"])
-    changes = _changes(F.col("left"), F.col("right"))
-    return with_outcome(staged, changes, "delete", "create", "update", "none").selectExpr(
-        *RESOURCE_KEY,
-        "environment",
-        "left AS held",
-        "right AS wanted",
-        "coalesce(stage, outcome) AS action",
-        "differences AS changed_fields",
-    )
-
-
-def plan_of(reconciled: DataFrame) -> DataFrame:
-    """The plan as people read it: one action per resource, with the fields an update changes."""
-    return reconciled.where("action != 'backend'").selectExpr(
-        *RESOURCE_KEY,
-        "environment",
-        "coalesce(wanted.name, held.name) AS name",
-        "action",
-        "changed_fields",
+    compared = [*RESOURCE_KEY, *_MANAGED_FIELDS, "tags", "properties"]
+    held, wanted = current_rows(resources), _wanted(prepared, catalog)
+    return (
+        _reconcile(prepared, catalog, held.select(compared), wanted.select(compared))
+        .where("NOT is_backend")
+        .withColumn("name", F.coalesce("wanted.name", "held.name"))
+        .select(*RESOURCE_KEY, "environment", "name", "action", "changed_fields")
     )
 
 
-def next_snapshots(reconciled: DataFrame) -> DataFrame:
+def next_snapshots(prepared: DataFrame, catalog: DataFrame, resources: DataFrame) -> DataFrame:
     """The inventory rows of a new snapshot for every deployment whose plan changes something."""
+    reconciled = materialize(
+        _reconcile(prepared, catalog, current_rows(resources), _wanted(prepared, catalog)),
+        "reconciled",
+    )
     changing = (
         reconciled.groupBy("deployment_id")
         .agg(
@@ -81,7 +68,32 @@ def next_snapshots(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def _wanted(deployable: DataFrame, catalog: DataFrame) -> DataFrame:
+def _reconcile(
+    prepared: DataFrame, catalog: DataFrame, held: DataFrame, wanted: DataFrame
+) -> DataFrame:
+    deployable = prepared.where("status = 'ok'").select("deployment_id", "environment")
+    backend = catalog.where("stage = 'backend'").select("resource_key", "stage")
+    paired = side_by_side(held, wanted, RESOURCE_KEY)
+    owned = lookup(paired, deployable, ["deployment_id"], "inner")
+    return with_outcome(
+        lookup(owned, broadcast_if_small(backend), ["resource_key"]),
+        _changes(F.col("left"), F.col("right")),
+        only_left="delete",
+        only_right="create",
+        differs="update",
+        same="none",
+    ).selectExpr(
+        *RESOURCE_KEY,
+        "environment",
+        "left AS held",
+        "right AS wanted",
+        "stage IS NOT NULL AS is_backend",
+        "if(stage IS NULL, outcome, 'none') AS action",
+        "differences AS changed_fields",
+    )
+
+
+def _wanted(prepared: DataFrame, catalog: DataFrame) -> DataFrame:
     slot = F.col("subnet_slot")
     prefix = F.create_map(
         F.lit("address_prefix"), format_block(sub_block(F.col("block"), SUBNET_BITS, slot))
@@ -89,7 +101,7 @@ def _wanted(deployable: DataFrame, catalog: DataFrame) -> DataFrame:
     properties = F.when(
         slot.between(0, len(SUBNET_LAYOUT) - 1), overlay(F.col("properties"), prefix)
     ).otherwise(F.col("properties"))
-    return expand_resources(deployable, catalog).select(
+    return expand_resources(prepared.where("status = 'ok'"), catalog).select(
         *RESOURCE_KEY,
         *_MANAGED_FIELDS,
         "resource_type",

@@ -109,7 +109,7 @@ def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "deployments", "networks", "resource_catalog", "resources"
     )
     prepared = deployments.prepare_deployments(filed, networks)
-    plan = planning.plan_of(planning.reconcile(prepared, catalog, resources))
+    plan = planning.plan_changes(prepared, catalog, resources)
     return dependencies.change_impact(plan, inventory.current_resources(resources))
 
 

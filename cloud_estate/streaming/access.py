@@ -18,7 +18,7 @@ from cloud_estate.operators.allowlists import (
     check_access,
     latest_entries,
 )
-from cloud_estate.operators.keyed import lookup, with_keys_of
+from cloud_estate.operators.keyed import lookup, with_keys_of, without_keys_of
 from cloud_estate.operators.locks import LOCK, lock_events, unrestored_lifts
 from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Commit, Table
@@ -117,7 +117,7 @@ def start_unlock_alerts(
         unseen = commit.insert_new(LOCK_EVENTS, batch)
         history = with_keys_of(stored(LOCK_EVENTS), unseen, LOCK).unionByName(unseen)
         pending = stored(WATCHED_LIFTS).where(F.unix_micros("deadline") >= clock_before)
-        untouched = lookup(pending, unseen.select(*LOCK).distinct(), LOCK, "left_anti")
+        untouched = without_keys_of(pending, unseen, LOCK)
         lifts = unrestored_lifts(history, grace).unionByName(untouched)
         watched = commit.replace(WATCHED_LIFTS, lifts)
         commit.merge(

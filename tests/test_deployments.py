@@ -15,7 +15,7 @@ from cloud_estate.operators.deployments import (
     validate_deployments,
 )
 from cloud_estate.operators.inventory import diff_inventories, ensure_resources
-from cloud_estate.operators.planning import plan_of, reconcile
+from cloud_estate.operators.planning import plan_changes
 from cloud_estate.sources.store import Store
 from cloud_estate.sources.tables import read_table, read_tables
 from tests.support import add_files, defined_rows, frame, rows_of, table
@@ -138,6 +138,6 @@ def test_applying_converges_and_survives_a_stop(
         spark, awkward_dir, "deployments", "networks", "resource_catalog"
     )
     prepared = prepare_deployments(filed, networks)
-    assert set(rows_of(plan_of(reconcile(prepared, catalog, applied)), "action")) == {("none",)}
+    assert set(rows_of(plan_changes(prepared, catalog, applied), "action")) == {("none",)}
     quarantine = Store(spark, state).read(UNDEPLOYABLE)
     assert quarantine.count() == prepared.where("status != 'ok'").count()

@@ -122,9 +122,9 @@ def test_ingestion_keeps_bad_records_as_they_came(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "feed.json").write_text("\n".join(lines))
     inventory.ingest_feed(spark, str(tmp_path / "in"), tmp_path)
-    records = spark.read.parquet(str(tmp_path / "records"))
+    records = spark.read.parquet(str(tmp_path / "lines" / "status=accepted"))
     assert records.select("line_id", "properties").collect() == [(1, {"acl.open": "false"})]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "lines" / "status=quarantined"))
     assert rows_of(quarantine, "payload") == [("nor this",), ("not a record",), ('{"op": "ups',)]
 
 
