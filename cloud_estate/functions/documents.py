@@ -1,29 +1,38 @@
 """JSON documents of unknown shape, read through Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.maps import empty_map
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 _OBJECT = "map<string,variant>"
 _LIST = "array<variant>"
+_LEVELS = "array<array<struct<key:string,value:variant>>>"
 
 
-def parse_object(text: Column) -> Column:
-    """The members of a JSON object as a map of variants; null unless the text is one object.
+def parse_object(text: Column, members: str) -> Column:
+    """The declared members of a JSON object; null unless the text is exactly one object.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the list `[text, checksum]`, which ends in that checksum only if nothing follows.
+    parsed inside a list whose second item holds its checksum, and is accepted only if that arrives.
     """
-    checksum = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    checksum = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), checksum, F.lit('"}]}'))
+    schema = f"items ARRAY<STRUCT<{members}, _end STRING>>, unreadable STRING"
 
-    def members(items: Column) -> Column:
-        whole = (F.size(items) == 2) & (F.get(items, 1).try_cast("long") == checksum)
-        return F.when(whole, F.get(items, 0).try_cast(_OBJECT))
+    def first_item(frame: Column) -> Column:
+        items = frame["items"]
+        whole = frame["unreadable"].isNull() & (F.get(items, 1)["_end"] == checksum)
+        return F.when(whole, F.get(items, 0).dropFields("_end"))
 
-    # Passing the list through a lambda parses the text once, however often `members` uses it.
-    return F.get(F.transform(F.array(F.try_parse_json(framed).try_cast(_LIST)), members), 0)
+    return _let(F.from_json(framed, schema, _STRICT), first_item)
 
 
 def nesting_bound(text: Column) -> Column:
@@ -37,27 +46,41 @@ def flatten_object(value: Column, max_depth: Column) -> Column:
     Nulls and lists are dropped. If two members spell the same path, the first one is kept.
     Anything but an object gives an empty map.
     """
+    top_level = F.map_entries(value.try_cast(_OBJECT))
+
+    def descend(levels: Column, _: Column) -> Column:
+        deepest = F.element_at(levels, -1)
+        below = F.flatten(F.transform(deepest, _children))
+        return F.when(F.size(deepest) > 0, F.array_append(levels, below)).otherwise(levels)
+
+    levels = F.aggregate(
+        F.array_repeat(F.lit(0), max_depth - 1), F.array(top_level).cast(_LEVELS), descend
+    )
+    texts = F.transform(F.flatten(levels), _as_text)
+    scalars = F.filter(texts, lambda entry: entry["value"].isNotNull())
+    return F.coalesce(F.map_from_entries(_let(scalars, _first_per_key)), empty_map())
 
-    def children(entry: Column) -> Column:
-        nested = F.transform(
-            F.map_entries(entry["value"].try_cast(_OBJECT)),
-            lambda child: child.withField("key", F.concat_ws(".", entry["key"], child["key"])),
-        )
-        return F.coalesce(nested, F.array(entry))
-
-    flattened = F.aggregate(
-        F.array_repeat(F.lit(0), max_depth - 1),
-        F.map_entries(value.try_cast(_OBJECT)).cast("array<struct<key:string,value:variant>>"),
-        lambda entries, _: F.flatten(F.transform(entries, children)),
-        _scalars_by_path,
+
+def _children(entry: Column) -> Column:
+    children = F.transform(
+        F.map_entries(entry["value"].try_cast(_OBJECT)),
+        lambda child: child.withField("key", F.concat_ws(".", entry["key"], child["key"])),
     )
-    return F.coalesce(flattened, empty_map())
+    return F.coalesce(children, F.array())
+
+
+def _as_text(entry: Column) -> Column:
+    value = entry["value"]
+    is_scalar = value.try_cast(_OBJECT).isNull() & value.try_cast(_LIST).isNull()
+    return entry.withField("value", F.when(is_scalar, value.try_cast("string")))
+
 
+def _first_per_key(entries: Column) -> Column:
+    keys = entries["key"]
+    firsts = F.filter(entries, lambda entry, i: F.array_position(keys, entry["key"]) == i + 1)
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), firsts).otherwise(entries)
 
-def _scalars_by_path(entries: Column) -> Column:
-    def entry(path: Column) -> Column:
-        value = F.get(entries, (F.array_position(entries["key"], path) - 1).cast("int"))["value"]
-        return F.struct(path, F.when(value.try_cast(_LIST).isNull(), value.try_cast("string")))
 
-    scalars = F.map_from_entries(F.transform(F.array_distinct(entries["key"]), entry))
-    return F.map_filter(scalars, lambda _, text: text.isNotNull())
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)

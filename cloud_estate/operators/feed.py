@@ -1,12 +1,12 @@
 """The raw inventory feed: JSON records of resources that were changed or deleted."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.documents import flatten_object, nesting_bound, parse_object
 from cloud_estate.functions.text import is_given
 from cloud_estate.operators.inventory import RESOURCE_KEY
-from cloud_estate.operators.keyed import first_per
+from cloud_estate.operators.keyed import drop_copies, first_per
 
 RECORD_FIELDS = (
     "op",
@@ -18,6 +18,9 @@ RECORD_FIELDS = (
     "environment",
     "location",
 )
+_RECORD_SCHEMA = "".join(f"{name} STRING, " for name in RECORD_FIELDS) + (
+    "tags VARIANT, properties VARIANT"
+)
 
 
 def scan_inventory(feed: DataFrame) -> DataFrame:
@@ -25,25 +28,20 @@ def scan_inventory(feed: DataFrame) -> DataFrame:
 
     A bad line has an error (malformed, missing_key or bad_op) and keeps its raw `payload` instead.
     """
-
-    def member(name: str) -> Column:
-        return F.try_element_at("members", F.lit(name))
-
-    text = {name: member(name).try_cast("string") for name in RECORD_FIELDS}
-    maps = {
-        "tags": flatten_object(member("tags"), F.lit(1)),
-        "properties": flatten_object(member("properties"), nesting_bound(F.col("payload")) - 1),
-    }
+    members = F.col("members")
+    depth = nesting_bound(F.col("payload")) - 1
+    text = {name: members[name] for name in RECORD_FIELDS}
+    maps = {name: flatten_object(members[name], depth) for name in ("tags", "properties")}
     error = (
-        F.when(F.isnull("members") | F.isnull("line_id"), "malformed")
+        F.when(members.isNull() | F.isnull("line_id"), "malformed")
         .when(~is_given(text["resource_key"]), "missing_key")
         .when(text["op"].isNull() | ~text["op"].isin("upsert", "delete"), "bad_op")
     )
     is_good = F.col("error").isNull()
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    parsed = F.explode_outer(F.array(parse_object(F.col("payload"))))
+    parsed = F.explode_outer(F.array(parse_object(F.col("payload"), _RECORD_SCHEMA)))
     return (
-        feed.dropDuplicates(["line_id", "payload"])
+        drop_copies(feed, ["line_id", "payload"])
         .withColumn("members", parsed)
         .withColumn("error", error)
         .select(

@@ -15,7 +15,7 @@ from cloud_estate.operators.inventory import (
     TRACKED_FIELDS,
     TRACKED_MAPS,
 )
-from cloud_estate.operators.keyed import broadcast_if_small, lookup
+from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, lookup
 
 
 def resource_history(resources: DataFrame) -> DataFrame:
@@ -93,8 +93,7 @@ def _sightings(rows: DataFrame, resources: DataFrame, state: Column) -> DataFram
     )
     is_in_next = F.lead("snapshot_id").over(_by_resource()) == F.col("next_snapshot_id")
     return (
-        lookup(rows, snapshots, SNAPSHOT_KEY)
+        drop_copies(lookup(rows, snapshots, SNAPSHOT_KEY), [*RESOURCE_KEY, "snapshot_id"])
         .withColumn("state", state)
-        .dropDuplicates([*RESOURCE_KEY, "snapshot_id"])
         .withColumn("next_state", F.when(is_in_next, F.lead("state").over(_by_resource())))
     )

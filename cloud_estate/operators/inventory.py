@@ -9,7 +9,7 @@ from cloud_estate.conventions import NETWORK_DEPENDENCY
 from cloud_estate.functions.maps import all_keys, differing_keys
 from cloud_estate.functions.text import differing_fields
 from cloud_estate.operators.comparison import side_by_side, split_side_by_side, with_outcome
-from cloud_estate.operators.keyed import broadcast_if_small, lookup, without_keys_of
+from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, lookup, without_keys_of
 
 RESOURCE_KEY = ("deployment_id", "resource_key")
 SNAPSHOT_KEY = ("deployment_id", "snapshot_id")
@@ -31,7 +31,7 @@ def current_rows(resources: DataFrame) -> DataFrame:
 def current_resources(resources: DataFrame) -> DataFrame:
     """The resources of each deployment's highest snapshot, once each."""
     # Repeated rows are equal throughout. Naming the type lets a filter on it reach the scan.
-    return current_rows(resources).dropDuplicates([*RESOURCE_KEY, "resource_type"])
+    return drop_copies(current_rows(resources), [*RESOURCE_KEY, "resource_type"])
 
 
 def ensure_resources(

@@ -55,6 +55,11 @@ def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Dat
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of the identical rows of each key. On wide rows this outruns `dropDuplicates`."""
+    return first_per(rows, keys, keys[0])
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Have the next join shuffle these rows, which Spark would size as before their explosion."""
     return exploded.hint("merge")

@@ -7,7 +7,7 @@ from cloud_estate.functions.maps import map_texts
 from cloud_estate.jobs import deployments as jobs
 from cloud_estate.jobs.backend import bootstrap_backends
 from cloud_estate.jobs.reports import write_deployment_health
-from cloud_estate.operators import dependencies, deployments, inventory, planning
+from cloud_estate.operators import dependencies, deployments, inventory, planning, preflight
 from cloud_estate.operators.inventory import RESOURCE_KEY, TRACKED_FIELDS
 from cloud_estate.plans.period import end_of_week
 from cloud_estate.sources.scratch import scratch_folder
@@ -85,6 +85,17 @@ def deploy_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_outputs(spark, data_dir, scratch_folder(spark, "outputs"))
 
 
+def misreported_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subnet names for which a deployment's outputs give another block than it really deploys."""
+    return preflight.misreported_prefixes(_prepared(spark, data_dir))
+
+
+def obstructed_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned subnets that cannot be created while other subnets occupy part of their block."""
+    networks = read_table(spark, data_dir, "networks")
+    return preflight.obstructed_subnets(_prepared(spark, data_dir), networks)
+
+
 def deploy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resources that every deployable deployment must create, update or delete."""
     return jobs.write_plan(spark, data_dir, scratch_folder(spark, "plan"))
@@ -105,11 +116,8 @@ def deploy_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every planned update or deletion, the existing resources that it could affect."""
-    filed, networks, catalog, resources = read_tables(
-        spark, data_dir, "deployments", "networks", "resource_catalog", "resources"
-    )
-    prepared = deployments.prepare_deployments(filed, networks)
-    plan = planning.plan_changes(prepared, catalog, resources)
+    catalog, resources = read_tables(spark, data_dir, "resource_catalog", "resources")
+    plan = planning.plan_changes(_prepared(spark, data_dir), catalog, resources)
     return dependencies.change_impact(plan, inventory.current_resources(resources))
 
 
@@ -124,6 +132,10 @@ def bootstrap_backend(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_backends(spark, data_dir, scratch_folder(spark, "backends"))
 
 
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deployments.prepare_deployments(*read_tables(spark, data_dir, "deployments", "networks"))
+
+
 def _desired(spark: SparkSession, data_dir: str) -> DataFrame:
     filed, catalog = read_tables(spark, data_dir, "deployments", "resource_catalog")
     return deployments.expand_resources(deployments.valid_deployments(filed), catalog)

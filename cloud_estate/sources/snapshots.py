@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloud_estate.conventions import ENVIRONMENTS
+from cloud_estate.operators.keyed import drop_copies
 from cloud_estate.sources import schemas
 from cloud_estate.sources.folders import Folder
 from cloud_estate.sources.tables import STRICT_READ, empty_table
@@ -22,7 +23,7 @@ def write_snapshot(resources: DataFrame, path: str, snapshot_id: int | None = No
         (resources.where(is_known), "snapshots", ["environment", "snapshot_id"]),
         (resources.where(~is_known), "quarantine", ["snapshot_id"]),
     ):
-        distinct = rows.dropDuplicates(["deployment_id", "snapshot_id", "resource_key"])
+        distinct = drop_copies(rows, ["deployment_id", "snapshot_id", "resource_key"])
         writer = distinct.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(f"{path}/{folder}")
 

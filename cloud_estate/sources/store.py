@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cloud_estate.operators.keyed import first_per
+from cloud_estate.operators.keyed import drop_copies, first_per
 from cloud_estate.sources.folders import Folder
 from cloud_estate.sources.tables import STRICT_READ, empty_table, write_table
 
@@ -134,7 +134,7 @@ class Commit:
         stored = self.store.read(table)
         if among is not None:
             stored = stored.where(among)
-        unseen = _without_keys(rows.dropDuplicates(list(table.key)), stored, table.key)
+        unseen = _without_keys(drop_copies(rows, table.key), stored, table.key)
         if table.partition_by:
             unseen = unseen.hint("rebalance", *table.partition_by)
         return self.append(table, unseen)

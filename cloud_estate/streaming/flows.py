@@ -77,7 +77,7 @@ def start_flow_verdicts(
         flow_count = F.expr("added + coalesce(flow_count, 0)")
         commit.merge(VERDICT_COUNTS, totals.withColumn("flow_count", flow_count))
 
-    return start_merging(flows, state_dir, add_counts, pace)
+    return start_merging(flows, state_dir, add_counts, pace, stateful=True)
 
 
 def start_port_scans(

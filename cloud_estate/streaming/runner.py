@@ -5,7 +5,7 @@ skipped. The stream's checkpoint lies inside the store, which keeps the two in s
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,14 +49,22 @@ def start_upserting(updates: DataFrame, state_dir: str, table: Table, pace: Pace
 
 
 def start_merging(
-    stream: DataFrame, state_dir: str, merge: Callable[[DataFrame, Commit], None], pace: Pace
+    stream: DataFrame,
+    state_dir: str,
+    merge: Callable[[DataFrame, Commit], None],
+    pace: Pace,
+    stateful: bool = False,
 ) -> StreamingQuery:
-    """Pass each micro-batch that has rows to `merge`, inside one commit of the store."""
+    """Pass each micro-batch that has rows to `merge`, inside one commit of the store.
+
+    The batches of a `stateful` stream are cached, as its state must see each row exactly once.
+    Those of a stateless one are simply read from their files again.
+    """
     store = Store(stream.sparkSession, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _reusable(batch):
-            if batch.count() > 0:
+        with _adaptive(batch.sparkSession), _cached(batch) if stateful else nullcontext():
+            if not batch.isEmpty():
                 with _commit_of(store, batch_id) as commit:
                     merge(batch, commit)
 
@@ -101,14 +109,20 @@ def _commit_of(store: Store, batch_id: int) -> Iterator[Commit]:
 
 
 @contextmanager
-def _reusable(batch: DataFrame) -> Iterator[None]:
-    """Cache the batch, and give work on it the skew handling that stateful streams turn off."""
-    settings = batch.sparkSession.conf
-    was_adaptive = settings.get(_ADAPTIVE)
-    settings.set(_ADAPTIVE, "true")
-    batch.persist()
+def _adaptive(session: SparkSession) -> Iterator[None]:
+    """Give the work on a batch the handling of skewed joins that streams turn off."""
+    before = session.conf.get(_ADAPTIVE)
+    session.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        session.conf.set(_ADAPTIVE, before)
+
+
+@contextmanager
+def _cached(batch: DataFrame) -> Iterator[None]:
     try:
+        batch.persist().count()
         yield
     finally:
         batch.unpersist()
-        settings.set(_ADAPTIVE, was_adaptive)

@@ -69,8 +69,14 @@ def test_dates_round_down_before_1970_too(spark):
 def test_only_one_whole_object_is_parsed(spark):
     # Corrupted on purpose for the test.
     broken = ['{"a": 1} x', "{}{}", "{},{}", "{},0]", "{'a': 1}", '{"a": 01}', "[{}]", '"{}"', ""]
-    parsed = evaluate(spark, lambda text: parse_object(text).isNotNull(), [" {}\n", *broken, None])
-    assert parsed == [True] + [False] * (len(broken) + 1)
+    broken += ['{"a": tru}', '{"b": {"c": NaN}}', '{"x": [1,]}', '{"x": "\\q"}', '""', "null", "1"]
+    sound = [" {}\n", '{"a": [1], "b": 2, "x": {"y": null}}', '{"a": "1", "a": "2"}']
+
+    def is_parsed(text):
+        return parse_object(text, "a STRING, b VARIANT").isNotNull()
+
+    assert evaluate(spark, is_parsed, sound) == [True] * len(sound)
+    assert evaluate(spark, is_parsed, [*broken, None]) == [False] * (len(broken) + 1)
 
 
 def flattened(text):
