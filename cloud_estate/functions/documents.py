@@ -1,10 +1,9 @@
 """JSON documents of unknown shape, read through Spark's variant type."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cloud_estate.functions.evaluation import let
 from cloud_estate.functions.maps import empty_map
 
 _STRICT = {
@@ -32,7 +31,7 @@ def parse_object(text: Column, members: str) -> Column:
         whole = frame["unreadable"].isNull() & (F.get(items, 1)["_end"] == checksum)
         return F.when(whole, F.get(items, 0).dropFields("_end"))
 
-    return _let(F.from_json(framed, schema, _STRICT), first_item)
+    return let(F.from_json(framed, schema, _STRICT), first_item)
 
 
 def nesting_bound(text: Column) -> Column:
@@ -58,7 +57,7 @@ def flatten_object(value: Column, max_depth: Column) -> Column:
     )
     texts = F.transform(F.flatten(levels), _as_text)
     scalars = F.filter(texts, lambda entry: entry["value"].isNotNull())
-    return F.coalesce(F.map_from_entries(_let(scalars, _first_per_key)), empty_map())
+    return F.coalesce(F.map_from_entries(let(scalars, _first_per_key)), empty_map())
 
 
 def _children(entry: Column) -> Column:
@@ -79,8 +78,3 @@ def _first_per_key(entries: Column) -> Column:
     keys = entries["key"]
     firsts = F.filter(entries, lambda entry, i: F.array_position(keys, entry["key"]) == i + 1)
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), firsts).otherwise(entries)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)

@@ -10,6 +10,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# The option for text formats that keeps microseconds. Spark's own format stops at milliseconds.
+EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 
 def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.text import sorted_list
-from cloud_estate.operators.graph import longest_paths, paths_from_nearest, shortest_paths
+from cloud_estate.operators.graph import (
+    cyclic_nodes,
+    longest_paths,
+    paths_from_nearest,
+    shortest_paths,
+)
 from cloud_estate.operators.inventory import RESOURCE_KEY
 from cloud_estate.operators.keyed import flag_matches, lookup
 from cloud_estate.sources.scratch import materialize
@@ -27,11 +32,8 @@ def rebuild_waves(current: DataFrame) -> DataFrame:
     nodes = lists.selectExpr("deployment_id AS graph", "resource_key AS node")
     edges = _leading_into(_edges(lists), nodes)
     depths = materialize(longest_paths(edges), "depths").withColumn("stuck", F.isnull("depth"))
-    cyclic = (
-        shortest_paths(_leading_into(edges, depths.where("stuck")))
-        .where("origin = node")
-        .select("graph", "node", F.lit(True).alias("cyclic"))
-    )
+    among_stuck = _leading_into(edges, depths.where("stuck"))
+    cyclic = cyclic_nodes(among_stuck).withColumn("cyclic", F.lit(True))
     return (
         nodes.join(depths, ["graph", "node"], "left")
         .join(cyclic, ["graph", "node"], "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.documents import flatten_object, nesting_bound, parse_object
+from cloud_estate.functions.evaluation import own_step
 from cloud_estate.functions.text import is_given
 from cloud_estate.operators.inventory import RESOURCE_KEY
 from cloud_estate.operators.keyed import drop_copies, first_per
@@ -18,8 +19,9 @@ RECORD_FIELDS = (
     "environment",
     "location",
 )
-_RECORD_SCHEMA = "".join(f"{name} STRING, " for name in RECORD_FIELDS) + (
-    "tags VARIANT, properties VARIANT"
+RECORD_MAPS = ("tags", "properties")
+_RECORD_SCHEMA = ", ".join(
+    [f"{name} STRING" for name in RECORD_FIELDS] + [f"{name} VARIANT" for name in RECORD_MAPS]
 )
 
 
@@ -31,18 +33,16 @@ def scan_inventory(feed: DataFrame) -> DataFrame:
     members = F.col("members")
     depth = nesting_bound(F.col("payload")) - 1
     text = {name: members[name] for name in RECORD_FIELDS}
-    maps = {name: flatten_object(members[name], depth) for name in ("tags", "properties")}
+    maps = {name: flatten_object(members[name], depth) for name in RECORD_MAPS}
     error = (
         F.when(members.isNull() | F.isnull("line_id"), "malformed")
         .when(~is_given(text["resource_key"]), "missing_key")
         .when(text["op"].isNull() | ~text["op"].isin("upsert", "delete"), "bad_op")
     )
     is_good = F.col("error").isNull()
-    # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    parsed = F.explode_outer(F.array(parse_object(F.col("payload"), _RECORD_SCHEMA)))
     return (
         drop_copies(feed, ["line_id", "payload"])
-        .withColumn("members", parsed)
+        .withColumn("members", own_step(parse_object(F.col("payload"), _RECORD_SCHEMA)))
         .withColumn("error", error)
         .select(
             "line_id",

@@ -85,12 +85,8 @@ def _pairs_sharing_a_core(members: DataFrame) -> DataFrame:
 def _rarest_rules(members: DataFrame) -> DataFrame:
     """One more of each set's rarest rules than a partner may lack, so that partners share one."""
     frequencies = members.groupBy("content").agg(F.count("*").alias("frequency"))
-    ranked = lookup(members, frequencies, ["content"]).withColumn(
-        "shard", F.pmod(F.xxhash64("content"), F.lit(256))
-    )
-    by_rarity = Timeline.fitted_to(
-        members, ["rule_set"], ["frequency", "shard", "content"], F.struct("frequency", "shard")
-    )
+    ranked = lookup(members, frequencies, ["content"])
+    by_rarity = Timeline.fitted_to(ranked, ["rule_set"], ["frequency", "content"])
     return (
         by_rarity.with_total_before(ranked, rarer=F.lit(1))
         .where(F.col("rarer") * RULES_PER_DIFFERENCE <= F.col("tuple_count"))

@@ -1,9 +1,10 @@
 """Looking back and ahead along each key's history without giving a hot key to one task.
 
-An ordinary key is handled by one window. The history of a hot key is cut into one-minute slices
-that are processed in parallel. Each slice is first reduced to one summary row; a window over those
-summaries finds what every slice inherits from the earlier ones; and that is put in front of the
-slice as one extra row. The results are the same whichever keys are treated as hot.
+An ordinary key is handled by one window. The history of a hot key is cut, at sampled rows, into
+slices that are processed in parallel, however its rows crowd together in time. Each slice is first
+reduced to one summary row; a window over those summaries finds what every slice inherits from the
+earlier ones; and that is put in front of the slice as one extra row. The results are the same
+whichever keys are treated as hot and wherever they are cut.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,50 +14,45 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cloud_estate.functions.times import MINUTE, period_number
+from cloud_estate.functions.evaluation import own_step
+from cloud_estate.functions.times import EXACT_TIMESTAMPS
 from cloud_estate.settings import HOT_KEY_ROWS
-from cloud_estate.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _MAX_LISTED_HOT_KEYS = 1000
 
+# The slices of a key that is only just hot, and the most there are of all keys together.
+_SLICES_PER_HOT_KEY = 10
+_MAX_SLICES = 2**14
+
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
     """Rows grouped by `keys` and sorted by `order`.
 
-    `slice_id` is null for ordinary keys and never decreases along the history of a hot one.
-    It is None when no key is hot.
+    `slice_number` never decreases along a key's history. It is None when no key is hot.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_id: Column | None = None
+    is_hot: Column | None = None
+    slice_number: Column | None = None
 
     @classmethod
-    def fitted_to(
-        cls,
-        log: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        slice_by: Column | None = None,
-    ) -> "Timeline":
-        """Find the hot keys of `log` from a sample of its key columns.
-
-        Unless `slice_by` is given, the first order column must be a timestamp.
-        """
+    def fitted_to(cls, log: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Find the hot keys of `log`, and where to cut them, from samples of bounded size."""
         hot_rows = HOT_KEY_ROWS.get(log.sparkSession)
+        key_hash = F.xxhash64(*keys).alias("key_hash")
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        key_hash = F.xxhash64(*keys)
-        counts = log.select(*keys).sample(fraction, seed=0).groupBy(key_hash).count()
+        counts = log.select(key_hash).sample(fraction, seed=0).groupBy("key_hash").count()
         hot = counts.where(F.col("count") >= hot_rows * fraction).take(_MAX_LISTED_HOT_KEYS + 1)
         if not hot:
             return cls(keys, order)
-        if slice_by is None:
-            slice_by = period_number(F.col(order[0]), MINUTE)
-        if len(hot) > _MAX_LISTED_HOT_KEYS:
-            return cls(keys, order, slice_by)
-        return cls(keys, order, F.when(key_hash.isin([row[0] for row in hot]), slice_by))
+        is_hot = key_hash.isin([row["key_hash"] for row in hot]) | (len(hot) > _MAX_LISTED_HOT_KEYS)
+        place = F.struct(key_hash, *order)
+        places = log.where(is_hot).select(place.alias("place"))
+        cuts = places.sample(min(1.0, _SLICES_PER_HOT_KEY / hot_rows), seed=0)
+        return cls(keys, order, is_hot, _slice_number(place, cuts))
 
     def subdivided(self, *keys: str) -> "Timeline":
         """The timeline of finer groups, sliced wherever the enclosing group is hot."""
@@ -91,12 +87,12 @@ class Timeline:
 
         order = [direction(name) for name in self.order]
         rows = rows.withColumns(dict(values))
-        if self.slice_id is None:
+        if self.slice_number is None:
             return folded(rows, Window.partitionBy(*self.keys).orderBy(*order))
 
-        rows = materialize(rows.withColumn("_slice", self.slice_id), "timeline")
+        rows = rows.withColumn("_slice", own_step(F.when(self.is_hot, self.slice_number)))
         summaries = (
-            rows.where("_slice IS NOT NULL")
+            rows.where(self.is_hot)
             .groupBy(*self.keys, "_slice")
             .agg(*[summarize(name).alias(name) for name in values])
         )
@@ -134,5 +130,19 @@ def state_as_of(
     )
 
 
+def _slice_number(place: Column, cuts: DataFrame) -> Column:
+    """How many of the cuts lie at or before the place, by binary search in a literal list."""
+    chosen = cuts.distinct().orderBy(F.xxhash64("place")).limit(_MAX_SLICES - 1)
+    listed = chosen.agg(F.sort_array(F.collect_list("place")).alias("cuts"))
+    text, size = listed.select(F.to_json("cuts", EXACT_TIMESTAMPS), F.size("cuts")).first()
+    in_order = F.from_json(F.lit(text), listed.schema["cuts"].dataType, EXACT_TIMESTAMPS)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get(in_order, passed + stride - 1) <= place, stride).otherwise(0)
+
+    strides = [2**power for power in range(size.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def _last_value(name: str) -> Column:
     return F.last(name, ignorenulls=True)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.operators.flows import classify_flows
-from cloud_estate.operators.graph import component_labels, reachable_nodes
+from cloud_estate.operators.graph import reachable_nodes
+from cloud_estate.operators.graph.components import component_labels
 from cloud_estate.operators.keyed import lookup
 from cloud_estate.operators.rule_review import internet_exposure
 from cloud_estate.operators.subnets import usable_subnets

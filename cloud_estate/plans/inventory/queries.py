@@ -7,7 +7,7 @@ from cloud_estate.functions.maps import map_text, map_texts
 from cloud_estate.jobs.inventory import ingest_feed, merge_feed
 from cloud_estate.jobs.reports import write_resource_history
 from cloud_estate.operators import audits, dependencies, history, inventory
-from cloud_estate.operators.feed import RECORD_FIELDS
+from cloud_estate.operators.feed import RECORD_FIELDS, RECORD_MAPS
 from cloud_estate.operators.inventory import RESOURCE_KEY, TRACKED_FIELDS
 from cloud_estate.operators.locks import protected_resources
 from cloud_estate.plans.period import end_of_week
@@ -24,7 +24,7 @@ def scan_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ingest_feed(spark, landing.path, folder)
     texts = [
         F.when(F.isnull("error"), map_text(F.col(name))).alias(f"{name}_text")
-        for name in ("tags", "properties")
+        for name in RECORD_MAPS
     ]
     return lines.select("line_id", "deployment_id", *RECORD_FIELDS, *texts, "error")
 

@@ -64,6 +64,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.max_parts = max_parts
+        self._last_seen = max(self.folder.numbered("commit"), default=0)
 
     @property
     def position(self) -> dict:
@@ -96,10 +97,13 @@ class Store:
         self.folder.rename(staging, f"commit={manifest.number}")
 
     def _manifest(self) -> _Manifest:
-        commits = self.folder.numbered("commit")
-        if not commits:
+        # Probing for newer commits stays cheap when a stream has made many thousands.
+        while self.folder.exists(f"commit={self._last_seen + 1}"):
+            self._last_seen += 1
+        if self._last_seen == 0:
             return _Manifest()
-        return _Manifest(**json.loads(self.folder.read_text(f"commit={commits[-1]}/{_MANIFEST}")))
+        text = self.folder.read_text(f"commit={self._last_seen}/{_MANIFEST}")
+        return _Manifest(**json.loads(text))
 
     def _scan(self, table: Table, parts: Sequence[int]) -> DataFrame:
         root = self.folder.path

@@ -4,11 +4,12 @@ from random import Random
 import pytest
 
 from cloud_estate.operators.graph import (
-    component_labels,
+    cyclic_nodes,
     longest_paths,
     reachable_nodes,
     shortest_paths,
 )
+from cloud_estate.operators.graph.components import component_labels
 from cloud_estate.settings import SMALL_GRAPH_EDGES
 from tests.support import configured, frame, rows_of
 
@@ -37,6 +38,16 @@ def test_depth_is_the_longest_path_unless_a_cycle_is_in_reach(spark, either_meth
     assert dict(rows_of(depths, "node", "depth")) == dict(a=3, b=2, c=1, x=None, y=None, z=None)
 
 
+def test_cyclic_nodes_agree_with_a_plain_search(spark, either_method):
+    random = Random(6)
+    edges = {(graph, *random.choices("abcdefg", k=2)) for graph in range(60) for _ in range(8)}
+    reach = set(edges)
+    for _ in range(7):
+        reach |= {(g, a, c) for g, a, b in reach for c in "abcdefg" if (g, b, c) in edges}
+    expected = sorted((graph, start) for graph, start, end in reach if start == end)
+    assert rows_of(cyclic_nodes(frame(spark, EDGES, *edges))) == expected
+
+
 def test_long_chains_are_followed_to_their_end(spark):
     chain = edges_of(spark, *[(str(number), str(number + 1)) for number in range(120)])
     assert shortest_paths(chain).count() == 120 * 121 // 2

@@ -80,10 +80,21 @@ def test_timeline_agrees_with_a_plain_loop(spark, hot_rows, is_sliced):
     result = timeline.with_previous(log, earlier=F.col("value"))
     result = timeline.with_next(result, later=F.col("value"))
     result = timeline.with_total_before(result, total=F.col("value"))
-    assert (timeline.slice_id is not None) == is_sliced
+    assert (timeline.slice_number is not None) == is_sliced
     assert rows_of(result, "seq", "earlier", "later", "total") == sorted(expected)
 
 
+def test_a_hot_key_is_sliced_even_if_all_its_rows_share_one_instant(spark):
+    log = spark.range(900_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "timestamp_micros(1234567) AS ts", "id AS seq"
+    )
+    timeline = Timeline.fitted_to(log, ["key"], ["ts", "seq"])
+    slices = log.where(timeline.is_hot).groupBy(timeline.slice_number.alias("slice")).count()
+    assert "from_json" not in physical_plan(slices), "the cuts must be parsed once, not per row"
+    sizes = [size for (size,) in rows_of(slices, "count")]
+    assert sum(sizes) == 300_000 and max(sizes) < HOT_KEY_ROWS.default
+
+
 @pytest.mark.parametrize(
     "name",
     [
