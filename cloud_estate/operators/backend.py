@@ -85,11 +85,8 @@ def grants_to_create(runs: DataFrame, held: DataFrame) -> DataFrame:
     wanted = runs.where("status = 'ok'").select(
         *_RUN_ORDER, "object_id", F.lit(STATE_ROLE).alias("role"), scope.alias("scope")
     )
-    return (
-        missing_grants(first_per(wanted, GRANT, *_RUN_ORDER), held)
-        .where("missing_by_substring")
-        .selectExpr("run_id", *GRANT, "ts AS granted_at")
-    )
+    lacking = missing_grants(first_per(wanted, GRANT, *_RUN_ORDER), held, match="contains")
+    return lacking.selectExpr("run_id", *GRANT, "ts AS granted_at")
 
 
 def allowlist_adds(runs: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Who should hold which role, who does, and what that gives them access to."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,22 +52,26 @@ def expand_grants(identities: DataFrame, targets: DataFrame) -> DataFrame:
     return matched.select(*GRANT)
 
 
-def missing_grants(wanted: DataFrame, held: DataFrame) -> DataFrame:
+def missing_grants(
+    wanted: DataFrame, held: DataFrame, match: Literal["exact", "contains"] = "exact"
+) -> DataFrame:
     """The wanted grants that are not held at exactly their scope, each once.
 
-    missing_by_substring is false if a role held there contains the wanted role's name.
+    With `contains`, any role whose name contains the wanted one will do. Either way,
+    missing_by_substring gives the answer under that looser test.
     """
+    is_missing = {"exact": "missing_exactly", "contains": "missing_by_substring"}[match]
     roles = held.selectExpr("object_id", "scope", "role AS held_role").distinct()
     similar = F.col("held_role").contains(F.col("role"))
     return (
         lookup(wanted, roles, ["object_id", "scope"], where=similar)
         .groupBy(*wanted.columns)
         .agg(
-            F.bool_or(F.expr("held_role <=> role")).alias("is_held"),
+            (F.count_if(F.expr("held_role = role")) == 0).alias("missing_exactly"),
             (F.count("held_role") == 0).alias("missing_by_substring"),
         )
-        .where("NOT is_held")
-        .drop("is_held")
+        .where(is_missing)
+        .drop("missing_exactly")
     )
 
 
