@@ -23,7 +23,7 @@ def map_text(mapping: Column) -> Column:
     pairs = F.transform(
         sorted_entries(mapping), lambda entry: F.concat_ws("=", entry["key"], entry["value"])
     )
-    return F.array_join(pairs, ";")
+    return F.when(F.size(mapping) > 0, F.array_join(pairs, ";")).otherwise("")
 
 
 def map_texts(*names: str) -> list[Column]:

@@ -50,7 +50,8 @@ class RuleIndex:
         """Add the slice width of each row's rule set, which is null for an ordinary set."""
         if self._large_sets is None:
             return rows.withColumn("slice_bits", F.lit(None).cast("int"))
-        return lookup(rows, self._large_sets, ["rule_set"])
+        # Written out, the result has a known size, so the flows are not shuffled for a small one.
+        return materialize(lookup(rows, self._large_sets, ["rule_set"]), "slice-widths")
 
     def join_matching(self, connections: DataFrame) -> DataFrame:
         """Each connection with rules that match it, the earliest among them, or a null rule."""
@@ -67,7 +68,7 @@ class RuleIndex:
             key.append("kind")
             ordinary = entries.where(~_is_large()).withColumn("kind", F.array())
             answers = _entries_per_kind(probes, entries, fits_kind)
-            entries = ordinary.unionByName(answers.select(ordinary.columns))
+            entries = materialize(ordinary.union(answers.select(ordinary.columns)), "rule-index")
             probes = probes.withColumn("kind", F.when(_is_large(), _kind()).otherwise(F.array()))
         matches = fits_kind & F.expr("src_at BETWEEN rule_src_first AND rule_src_last")
         joined = lookup(probes, entries.drop("slice_bits"), key, where=matches)
