@@ -44,6 +44,7 @@ def can_split(block: Column, new_bits: int) -> Column:
 
 
 def block_size(prefix_length: Column) -> Column:
+    """The number of addresses in a block."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), ADDRESS_BITS - prefix_length)
 
 
@@ -69,7 +70,7 @@ def _block(first_ip: Column, prefix_length: Column) -> Column:
 
 
 def _dotted_number(text: Column) -> Column:
-    # substring_index works on the stored bytes, which makes it about twice as fast as split.
+    # substring_index works on the stored bytes, which makes it faster than split.
     a, b, c, d = (
         F.substring_index(F.substring_index(text, ".", count), ".", -1).try_cast("long")
         for count in (1, 2, 3, 4)

@@ -24,6 +24,7 @@ def parse_port_range(text: Column) -> Column:
 
 
 def format_port_range(first: Column, last: Column) -> Column:
+    """The range written as `a-b`, or as `a` if it is one port."""
     return F.when(first == last, first.cast("string")).otherwise(F.concat_ws("-", first, last))
 
 

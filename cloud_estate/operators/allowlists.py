@@ -19,6 +19,7 @@ _NAMES_ENTRY = "account IS NOT NULL AND ip IS NOT NULL"
 
 
 def allowlist_events(control_events: DataFrame) -> DataFrame:
+    """The adds and removes that name both an account and an address."""
     return control_events.where(f"{_IS_CHANGE} AND {_NAMES_ENTRY}")
 
 

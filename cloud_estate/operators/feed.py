@@ -56,10 +56,12 @@ def scan_inventory(feed: DataFrame) -> DataFrame:
 
 
 def good_lines(scanned: DataFrame) -> DataFrame:
+    """The scanned lines without an error."""
     return scanned.where("error IS NULL").drop("error", "payload")
 
 
 def bad_lines(scanned: DataFrame) -> DataFrame:
+    """The scanned lines with an error, in the shape of a quarantine."""
     return scanned.where("error IS NOT NULL").select("line_id", "deployment_id", "error", "payload")
 
 

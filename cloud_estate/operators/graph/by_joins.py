@@ -12,6 +12,7 @@ from cloud_estate.sources.scratch import materialize
 
 
 def paths(edges: DataFrame, visit: Sequence[str]) -> DataFrame:
+    """A breadth-first search that starts along the edges marked `starts`."""
     start = edges.where("starts").selectExpr("graph", "node AS origin", "target AS node")
     return breadth_first(edges, start, 1, ["graph", "node"], visit)
 

@@ -51,6 +51,7 @@ def depths(graphs: DataFrame) -> DataFrame:
 
 
 def cyclic(graphs: DataFrame) -> DataFrame:
+    """The nodes that reach themselves."""
     return paths(graphs).where("origin = node").select("graph", "node")
 
 

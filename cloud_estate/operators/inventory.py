@@ -20,6 +20,7 @@ TRACKED_MAPS = ("tags", "properties")
 
 
 def latest_snapshots(resources: DataFrame) -> DataFrame:
+    """Each deployment's highest snapshot_id."""
     return resources.groupBy("deployment_id").agg(F.max("snapshot_id").alias("snapshot_id"))
 
 

@@ -20,6 +20,7 @@ _ORDER = ("ts", "seq")
 
 
 def lock_events(control_events: DataFrame) -> DataFrame:
+    """The creates and deletes that name a subscription, a group and a lock."""
     return control_events.where(f"{_IS_COMMAND} AND {_NAMES_LOCK}").select(
         *LOCK, *_ORDER, "action", "lock_type", "actor_id"
     )

@@ -43,7 +43,7 @@ def next_snapshots(prepared: DataFrame, catalog: DataFrame, resources: DataFrame
         reconciled.groupBy("deployment_id")
         .agg(
             F.expr("coalesce(max(held.snapshot_id), 0) + 1 AS snapshot_id"),
-            F.expr("bool_or(action IN ('create', 'update', 'delete')) AS changes"),
+            F.expr("bool_or(action != 'none') AS changes"),
         )
         .where("changes")
     )

@@ -36,4 +36,5 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
 
 
 def readable_intervals(rules: DataFrame) -> DataFrame:
+    """The rows of `normalize_rules` that have no error."""
     return normalize_rules(rules).where("error IS NULL").drop("error")

@@ -1,6 +1,7 @@
 """Round trips through files and databases, which show that every value survives."""
 
 from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def copy_table_database(spark: SparkSession, data_dir: str, url: str | None = No
         "object_id": "caller_id",
         "operation": "operation",
     }
-    url = url or spark.conf.get(DATABASE_URL, None) or _embedded_database(spark)
+    url = url or spark.conf.get(DATABASE_URL, None) or _embedded_database(spark, folder)
     database = Database(url, "request_copy", split_column="request_id", push_filters=True)
     log = Files(table_path(data_dir, "access_requests"), schema=schemas.ACCESS_REQUESTS)
     export = Files(f"{folder}/export")
@@ -105,9 +106,10 @@ def copy_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _embedded_database(spark: SparkSession) -> str:
-    """The address of a Derby database inside this process, which opens no port and keeps no log."""
+def _embedded_database(spark: SparkSession, folder: str) -> str:
+    """The address of a new Derby database that only this process sees. It opens no port."""
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {DATABASE_URL} to a database that all executors can reach")
+    # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return "jdbc:derby:memory:cloud_estate;create=true"
+    return f"jdbc:derby:{urlparse(folder).path}/derby;create=true"

@@ -18,7 +18,7 @@ class Threshold:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with about this many rows has its history processed in parallel time slices.
+# A key with about this many rows has its history processed in parallel slices.
 HOT_KEY_ROWS = Threshold("spark.cloud_estate.hotKeyRows", 100_000)
 
 # A dependency graph with more edges than this is walked with joins instead of inside one row.

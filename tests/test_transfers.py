@@ -42,8 +42,10 @@ def test_every_value_survives_a_database_copy_that_is_run_twice(spark, tmp_path)
         for number, text in enumerate(HARD_TEXTS)
     ]
     folder = add_files(tmp_path, access_requests=requests)
-    copy_table_database(spark, folder)
-    assert_matches_definition(copy_table_database(spark, folder), folder, "copy_table_database")
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    for _ in range(2):
+        copied = copy_table_database(spark, folder, "jdbc:derby:memory:copies;create=true")
+    assert_matches_definition(copied, folder, "copy_table_database")
 
 
 def test_incremental_copies_lose_and_repeat_nothing(spark, tmp_path, crash_before_publishing):
