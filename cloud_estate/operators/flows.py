@@ -1,6 +1,6 @@
 """Placing flows in subnets and judging them by those subnets' rules.
 
-Flows are joined to every subnet that holds them and every rule that matches. A single choice per
+Flows are joined to the subnets that hold them and to the rules that match. A single choice per
 flow_id then picks the subnet, picks the rule and drops repeated deliveries. `subnets` is always
 shaped like the result of `usable_subnets`.
 """
@@ -8,9 +8,9 @@ shaped like the result of `usable_subnets`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloud_estate.functions.addresses import parse_address
-from cloud_estate.operators.keyed import first_per, lookup
+from cloud_estate.operators.keyed import first_per
 from cloud_estate.operators.rule_index import RuleIndex
+from cloud_estate.operators.subnet_index import join_subnets, subnet_precedence
 
 
 def distinct_flows(flows: DataFrame, *columns: str | Column) -> DataFrame:
@@ -26,8 +26,8 @@ def locate_addresses(
     The narrowest subnet wins, then the smallest name, then the earliest position. The three
     columns are null if no subnet of the network holds the address.
     """
-    candidates = _join_subnets(flows, subnets, network, address)
-    return first_per(candidates, ["flow_id"], *_subnet_order()).drop("prefix_length")
+    candidates = join_subnets(flows, subnets, network, address)
+    return first_per(candidates, ["flow_id"], *subnet_precedence()).drop("prefix_length")
 
 
 def classify_flows(flows: DataFrame, subnets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -37,23 +37,10 @@ def classify_flows(flows: DataFrame, subnets: DataFrame, rules: DataFrame) -> Da
     and without a subnet it is NoSubnet.
     """
     index = RuleIndex(rules)
-    located = _join_subnets(flows, index.with_slice_bits(subnets), "network_id", "local_ip")
-    decided = first_per(index.join_matching(located), ["flow_id"], *_subnet_order(), "rule")
+    located = join_subnets(flows, index.with_slice_bits(subnets), "network_id", "local_ip")
+    decided = first_per(index.join_matching(located), ["flow_id"], *subnet_precedence(), "rule")
     verdict = F.when(F.col("position").isNull(), "NoSubnet").otherwise(
         F.coalesce("rule.access", F.lit("Unmatched"))
     )
     named = decided.withColumns({"rule_name": F.col("rule.rule_name"), "verdict": verdict})
     return named.drop("prefix_length", "rule")
-
-
-def _join_subnets(flows: DataFrame, subnets: DataFrame, network: str, address: str) -> DataFrame:
-    return lookup(
-        flows.withColumn("_address", parse_address(F.col(address))),
-        subnets.withColumnRenamed("network_id", network),
-        [network],
-        where=F.expr("_address BETWEEN first_ip AND last_ip"),
-    ).drop("_address", "first_ip", "last_ip")
-
-
-def _subnet_order() -> list[Column | str]:
-    return [F.desc("prefix_length"), "subnet_name", "position"]

@@ -1,10 +1,6 @@
-"""How resources and their settings developed over all snapshots.
+"""How resources and their settings developed over all snapshots."""
 
-The windows here follow one deployment or one resource from snapshot to snapshot, so none holds
-more rows than there have been sweeps.
-"""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.maps import sorted_entries
@@ -14,8 +10,10 @@ from cloud_estate.operators.inventory import (
     SNAPSHOT_KEY,
     TRACKED_FIELDS,
     TRACKED_MAPS,
+    snapshots_of,
 )
 from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, lookup
+from cloud_estate.operators.timeline import Timeline
 
 
 def resource_history(resources: DataFrame) -> DataFrame:
@@ -24,16 +22,18 @@ def resource_history(resources: DataFrame) -> DataFrame:
     ended_by is changed or removed, or null for a version that is still current.
     """
     maps = [sorted_entries(F.col(name)).alias(name) for name in TRACKED_MAPS]
-    sightings = _sightings(resources, resources, F.struct(*TRACKED_FIELDS, *maps))
+    timeline = _by_deployment(resources)
+    sightings = _sightings(resources, resources, F.struct(*TRACKED_FIELDS, *maps), timeline)
     ended_by = (
         F.when(F.col("next_snapshot_id").isNull(), None)
         .when(F.col("next_state").isNull(), "removed")
         .when(F.col("next_state") != F.col("state"), "changed")
     )
-    earlier = _by_resource().rowsBetween(Window.unboundedPreceding, -1)
+    numbered = timeline.subdivided("resource_key").with_total_before(
+        sightings.withColumn("ended_by", ended_by), ended=F.isnotnull("ended_by").cast("int")
+    )
     return (
-        sightings.withColumn("ended_by", ended_by)
-        .withColumn("version", (F.count("ended_by").over(earlier) + 1).cast("int"))
+        numbered.withColumn("version", (F.col("ended") + 1).cast("int"))
         .groupBy(*RESOURCE_KEY, "version")
         .agg(
             F.min("snapshot_id").alias("first_snapshot_id"),
@@ -53,7 +53,8 @@ def setting_fix_rates(resources: DataFrame, checks: DataFrame) -> DataFrame:
     """
     types = broadcast_if_small(checks.select("resource_type"))
     checked = lookup(resources, types, ["resource_type"], "left_semi")
-    sightings = _sightings(checked, resources, F.struct("resource_type", "properties"))
+    state = F.struct("resource_type", "properties")
+    sightings = _sightings(checked, resources, state, _by_deployment(resources))
     ending = (
         F.when(F.col("next_snapshot_id").isNull(), "open")
         .when(~F.col("next_state.resource_type").eqNullSafe(F.col("resource_type")), "gone")
@@ -79,21 +80,19 @@ def setting_fix_rates(resources: DataFrame, checks: DataFrame) -> DataFrame:
     return checks.join(per_check, list(CHECK), "left").fillna(0, [*counts, "relapsed_resources"])
 
 
-def _by_resource() -> WindowSpec:
-    return Window.partitionBy(*RESOURCE_KEY).orderBy("snapshot_id")
+def _by_deployment(resources: DataFrame) -> Timeline:
+    """A deployment is hot here if it has very many snapshots, whatever their size."""
+    return Timeline.fitted_to(snapshots_of(resources), ["deployment_id"], ["snapshot_id"])
 
 
-def _sightings(rows: DataFrame, resources: DataFrame, state: Column) -> DataFrame:
+def _sightings(
+    rows: DataFrame, resources: DataFrame, state: Column, timeline: Timeline
+) -> DataFrame:
     """Each row once, with its `state` and the state in its deployment's next snapshot, if any."""
-    in_order = Window.partitionBy("deployment_id").orderBy("snapshot_id")
-    snapshots = (
-        resources.select(*SNAPSHOT_KEY)
-        .distinct()
-        .withColumn("next_snapshot_id", F.lead("snapshot_id").over(in_order))
-    )
-    is_in_next = F.lead("snapshot_id").over(_by_resource()) == F.col("next_snapshot_id")
-    return (
-        drop_copies(lookup(rows, snapshots, SNAPSHOT_KEY), [*RESOURCE_KEY, "snapshot_id"])
-        .withColumn("state", state)
-        .withColumn("next_state", F.when(is_in_next, F.lead("state").over(_by_resource())))
+    snapshots = timeline.with_next(snapshots_of(resources), next_snapshot_id=F.col("snapshot_id"))
+    distinct = drop_copies(lookup(rows, snapshots, SNAPSHOT_KEY), [*RESOURCE_KEY, "snapshot_id"])
+    followed = timeline.subdivided("resource_key").with_next(
+        distinct.withColumn("state", state), seen_next=F.struct("snapshot_id", "state")
     )
+    next_state = F.expr("if(seen_next.snapshot_id = next_snapshot_id, seen_next.state, NULL)")
+    return followed.withColumn("next_state", next_state)

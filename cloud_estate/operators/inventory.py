@@ -19,6 +19,11 @@ TRACKED_FIELDS = ("resource_type", "name", "resource_group", "location")
 TRACKED_MAPS = ("tags", "properties")
 
 
+def snapshots_of(resources: DataFrame) -> DataFrame:
+    """Every deployment_id and snapshot_id, once."""
+    return resources.select(*SNAPSHOT_KEY).distinct()
+
+
 def latest_snapshots(resources: DataFrame) -> DataFrame:
     """Each deployment's highest snapshot_id."""
     return resources.groupBy("deployment_id").agg(F.max("snapshot_id").alias("snapshot_id"))
@@ -59,15 +64,14 @@ def diff_snapshots(resources: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("deployment_id").orderBy(F.desc("snapshot_id"))
     ids = ["old_snapshot_id", "new_snapshot_id"]
     compared = (
-        resources.select(*SNAPSHOT_KEY)
-        .distinct()
-        .select(
-            "deployment_id",
-            F.lead("snapshot_id").over(newest_first).alias("old_snapshot_id"),
-            F.col("snapshot_id").alias("new_snapshot_id"),
-            F.row_number().over(newest_first).alias("age"),
+        snapshots_of(resources)
+        .withColumn("age", F.row_number().over(newest_first))
+        .where("age <= 2")
+        .groupBy("deployment_id")
+        .agg(
+            F.expr("max(if(age = 2, snapshot_id, NULL)) AS old_snapshot_id"),
+            F.max("snapshot_id").alias("new_snapshot_id"),
         )
-        .where("age = 1")
         .withColumn("snapshot_id", F.explode(F.array(*ids)))
     )
     keys = [*RESOURCE_KEY, *ids]

@@ -1,12 +1,12 @@
 """Joining connections to the rules that match them, however large a rule set is.
 
 An ordinary set is joined by name and direction, and a row is compared with its few rules. A large
-set is indexed first: of its rules with identical conditions only the earliest is kept, and the rest
-are filed under slices of the destination ports, more and narrower the larger the set. Each distinct
-kind of connection then searches its slice once, on behalf of all connections of that kind.
+set is indexed first: its rules are filed under slices of the destination ports, more and narrower
+the larger the set, and each slice keeps only those that can still win there. Each distinct kind of
+connection then searches its slice once, on behalf of all connections of that kind.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.ports import MAX_PORT
@@ -81,7 +81,8 @@ class RuleIndex:
             key.append("port_slice")
             probes = probes.withColumn("port_slice", F.coalesce(_slice_of("dst_first"), F.lit(0)))
             ordinary = entries.where(~_is_large()).withColumn("port_slice", F.lit(0))
-            entries = never_broadcast(ordinary.unionByName(_entries_per_slice(entries)))
+            sliced = _entries_per_slice(entries, reach=F.col("rule_dst_last"))
+            entries = never_broadcast(ordinary.unionByName(sliced))
         covers = _selects_all(*SELECTORS) & F.expr(
             "rule_dst_first <= dst_first AND dst_last <= rule_dst_last"
             " AND rule_src_first <= src_first AND src_last <= rule_src_last"
@@ -109,13 +110,29 @@ def _entries(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _entries_per_slice(entries: DataFrame) -> DataFrame:
+def _entries_per_slice(entries: DataFrame, reach: Column) -> DataFrame:
+    """File the entries of large sets under every slice they touch, unless they are outdone there.
+
+    Wide ranges all start at the slice's first port. Of those with the same other conditions, one
+    matters only if its `reach` is greater than that of every earlier one.
+    """
     slices = F.sequence(_slice_of("rule_dst_first"), _slice_of("rule_dst_last"))
+    first_in_slice = F.expr("greatest(rule_dst_first, shiftleft(port_slice, slice_bits))")
+    alike = [name for name in _CONDITIONS if name != "rule_dst_last"]
+    earlier = (
+        Window.partitionBy("port_slice", *_SET_KEY, *alike)
+        .orderBy("rule")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
         entries.where(_is_large())
         .groupBy(*_SET_KEY, "slice_bits", *_CONDITIONS)
         .agg(F.min("rule").alias("rule"))
         .withColumn("port_slice", F.explode(slices))
+        .withColumn("rule_dst_first", first_in_slice)
+        .withColumn("outdone", reach <= F.max(reach).over(earlier))
+        .where("outdone IS NOT TRUE")
+        .drop("outdone")
     )
 
 
@@ -127,7 +144,8 @@ def _entries_per_kind(probes: DataFrame, entries: DataFrame, fits_kind: Column)
         .select(*_SET_KEY, "port_slice", *_KIND)
         .distinct()
     )
-    slices = never_broadcast(_entries_per_slice(entries))
+    last_in_slice = F.expr("least(rule_dst_last, shiftleft(port_slice + 1, slice_bits) - 1)")
+    slices = never_broadcast(_entries_per_slice(entries, reach=last_in_slice))
     found = lookup(kinds, slices, [*_SET_KEY, "port_slice"], "inner", fits_kind)
     earliest = first_per(found, [*_SET_KEY, *_KIND, "rule_src_first", "rule_src_last"], "rule")
     return earliest.withColumn("kind", _kind())

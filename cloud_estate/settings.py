@@ -27,5 +27,8 @@ SMALL_GRAPH_EDGES = Threshold("spark.cloud_estate.smallGraphEdges", 500)
 # A rule set with more port intervals than this is indexed by destination port.
 RULES_PER_SLICE = Threshold("spark.cloud_estate.rulesPerSlice", 128)
 
+# A network with more subnets than this has its addresses located by prefix.
+CROWDED_NETWORK_SUBNETS = Threshold("spark.cloud_estate.crowdedNetworkSubnets", 256)
+
 # A catalog with more rows than this is joined like any other table instead of being broadcast.
 BROADCAST_ROWS = Threshold("spark.cloud_estate.broadcastRows", 10_000)

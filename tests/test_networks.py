@@ -9,9 +9,17 @@ from cloud_estate.operators.rule_review import open_port_ranges
 from cloud_estate.operators.rules import normalize_rules
 from cloud_estate.operators.subnets import allocate_subnets, standard_subnets, subnet_conflicts
 from cloud_estate.plans.networks.queries import similar_rule_sets
+from cloud_estate.plans.registry import all_queries
 from cloud_estate.settings import HOT_KEY_ROWS, RULES_PER_SLICE
 from cloud_estate.sources.tables import read_table
-from tests.support import add_files, configured, defined_rows, rows_of, table
+from tests.support import (
+    add_files,
+    assert_matches_definition,
+    configured,
+    defined_rows,
+    rows_of,
+    table,
+)
 
 NETWORK = {"network_id": 1, "address_space": ["10.0.0.0/16", "172.16.0.0/24"]}
 QUARTERS = [
@@ -79,6 +87,50 @@ def test_absent_and_impossible_ports_in_a_set_of_thousands(spark, rules_per_slic
     assert dict(rows_of(classified, "dst_port", "rule_name")) == winners
 
 
+@pytest.fixture(scope="module")
+def tangled_dir(spark, tmp_path_factory):
+    """One network with hundreds of nested subnets, and one set of overlapping port ranges."""
+    random = Random(7)
+
+    def address():
+        return f"10.0.{random.randrange(32)}.{random.randrange(256)}"
+
+    def ports():
+        first = random.randrange(65536)
+        return f"{first}-{min(first + random.choice([0, 50, 900, 4095, 20000]), 65535)}"
+
+    subnets = [
+        {
+            "subnet_name": random.choice("ab"),
+            "cidr": f"{address()}/{random.randint(25, 32)}",
+            "rule_set": "core",
+        }
+        for _ in range(400)
+    ]
+    rules = [
+        rule(f"r{number}", ports(), priority=random.randrange(300))
+        | {"access": random.choice(["Allow", "Deny"]), "dst_port_ranges": [ports()]}
+        for number in range(2000)
+    ]
+    flow = {"network_id": 1, "direction": "Inbound"}
+    flows = [
+        flow | {"flow_id": number, "local_ip": address(), "dst_port": random.randrange(65536)}
+        for number in range(3000)
+    ]
+    return add_files(
+        tmp_path_factory.mktemp("tangled"),
+        networks=[NETWORK | {"subnets": subnets}],
+        traffic_rules=rules,
+        flows=flows,
+        backend_runs=[],
+    )
+
+
+@pytest.mark.parametrize("name", ["classify_flows", "internet_exposure", "shadowed_rules"])
+def test_indexed_networks_and_rule_sets_give_the_defined_result(spark, tangled_dir, name):
+    assert_matches_definition(all_queries()[name](spark, tangled_dir), tangled_dir, name)
+
+
 def test_an_earlier_deny_cuts_a_hole_and_touching_ranges_merge(spark):
     rules = table(
         spark,
