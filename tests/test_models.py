@@ -2,22 +2,24 @@
 
 from collections import Counter
 from datetime import timedelta
+from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cloud_estate.models.anomalies import access_anomaly_scores
+from cloud_estate.models.anomalies import UNSEEN_COUNT, access_anomaly_scores
 from cloud_estate.models.forecast import forecast_traffic
 from cloud_estate.models.profiles import SHARES, cluster_profiles, network_profiles
 from cloud_estate.models.proposals import propose_rule_sets
 from cloud_estate.models.threats import score_flows, train_threat_model, write_threat_scores
 from cloud_estate.operators.flows import classify_flows
 from cloud_estate.operators.subnets import standard_subnets, usable_subnets
+from cloud_estate.operators.traffic import TRAFFIC_KIND
 from cloud_estate.plans.learning import queries
 from cloud_estate.plans.period import PERIOD_START, end_of_week
 from cloud_estate.sources.tables import read_table, read_tables
-from tests.support import add_files, at, rows_of, table
+from tests.support import add_files, at, defined_rows, rows_of, table
 
 HELD_OUT_FROM = end_of_week(3)
 
@@ -128,6 +130,29 @@ def test_a_planted_intrusion_outranks_habits_however_restless(spark):
     assert len(rest) == 24 and {row.score for row in rest} == {0}
 
 
+def test_address_surprise_agrees_with_a_plain_loop(spark, awkward_tables, awkward_dir):
+    history = {}
+    for call in {row["request_id"]: row for row in awkward_tables["access_requests"]}.values():
+        days = history.setdefault(call["object_id"], {})
+        days.setdefault(call["ts"].date(), []).append(call["ip"])
+    del history[None]
+    expected = {}
+    for caller, days in history.items():
+        raw = {}
+        for day, addresses in days.items():
+            others = [ip for other in days if other != day for ip in days[other]]
+            raw[day] = fmean(
+                -np.log((others.count(ip) + UNSEEN_COUNT) / (len(others) + UNSEEN_COUNT))
+                for ip in addresses
+            )
+        for day, addresses in days.items():
+            evidence = len(addresses) / (len(addresses) + 1)
+            expected[caller, day] = max(0, raw[day] - fmean(raw.values())) * evidence
+    scores = queries.access_anomaly_scores(spark, awkward_dir)
+    rows = rows_of(scores, "object_id", "activity_date", "address_surprise")
+    assert {row[:2]: row[2] for row in rows} == pytest.approx(expected, abs=1e-5)
+
+
 def test_borrowed_days_are_found_among_real_ones(spark, sample_dir):
     requests, identities, grants = read_tables(
         spark, sample_dir, "access_requests", "identities", "role_grants"
@@ -166,6 +191,24 @@ def test_proposed_rules_pass_held_out_benign_traffic_and_stop_hostile(spark, lar
     assert shares["hostile"] <= 0.2
 
 
+def test_no_proposed_rule_opens_a_port_without_benign_traffic(spark, awkward_tables, awkward_dir):
+    positions = {row[0]: row[3] for row in defined_rows(awkward_dir, "locate_addresses")}
+    seen = {
+        (flow["network_id"], positions[flow["flow_id"]], *[flow[name] for name in TRAFFIC_KIND])
+        for flow in awkward_tables["flows"]
+        if flow["review_label"] != "hostile"
+    }
+    allows = queries.propose_rule_sets(spark, awkward_dir).where("access = 'Allow'")
+    route = ("network_id", "position", "direction", "protocol", "src_prefix", "dst_prefix")
+    opened = {
+        (*row[:-1], port)
+        for row in rows_of(allows, *route, "dst_port_ranges")
+        for ends in (spec.split("-") for spec in row[-1].split(","))
+        for port in range(int(ends[0]), int(ends[-1]) + 1)
+    }
+    assert opened and opened <= seen
+
+
 def test_a_proposal_merges_ports_and_leaves_out_strays_and_attacks(spark):
     usual = {
         "network_id": 1,

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from cloud_estate.operators.keyed import broadcast_if_small, lookup
+from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, lookup
 from cloud_estate.operators.timeline import Timeline
 from cloud_estate.plans.registry import all_queries
 from cloud_estate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -40,6 +40,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):
     assert "SortMergeJoin(skew=true)" in physical_plan(result)
 
 
+def test_copies_are_dropped_before_they_are_shuffled(spark):
+    copies = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "map(1, 2) AS tags")
+    distinct = drop_copies(copies, ["key"])
+    assert "row_number(), 1, Partial" in physical_plan(distinct)
+    assert rows_of(distinct, "key") == [(0,), (1,)]
+
+
 def test_null_keys_match_nothing(spark):
     rows = frame(spark, "key STRING", (None,), ("",))
     names = frame(spark, "key STRING, name STRING", (None, "null"), ("", "empty"))
