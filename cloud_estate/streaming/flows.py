@@ -90,7 +90,8 @@ def start_port_scans(
 ) -> StreamingQuery:
     """Alert when one remote address tries many ports of a network within ten minutes.
 
-    An alert is stored as soon as the threshold is reached and updated while its window is open.
+    An alert is stored as soon as the threshold is reached, and updated as more flows come in. A
+    flow is dropped once the stream has seen a time `delay` past the end of its five minutes.
     The state per window and address is a set of ports, so it cannot outgrow the port range.
     """
     inbound = pace.read(spark, input_dir, "flows").where(
@@ -99,11 +100,11 @@ def start_port_scans(
     )
     probes = _distinct_per_window(
         inbound.withWatermark("ts", delay),
-        F.window("ts", "10 minutes", "5 minutes"),
+        F.window("ts", "5 minutes"),
         ["network_id", "remote_ip", "dst_port"],
     )
     alerts = (
-        probes.groupBy("window", "network_id", "remote_ip")
+        probes.groupBy(F.window("window", "10 minutes", "5 minutes"), "network_id", "remote_ip")
         .agg(
             F.size(F.collect_set("dst_port")).cast("long").alias("port_count"),
             F.count("*").alias("flow_count"),
