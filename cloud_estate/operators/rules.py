@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloud_estate.functions.evaluation import own_step
 from cloud_estate.functions.ports import parse_port_range
 
 SELECTORS = ("protocol", "src_prefix", "dst_prefix")
@@ -28,7 +29,7 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
     return (
         rules.withColumn("src", parse_port_range(F.col("src_port_range")))
         .withColumn("port_spec", F.explode_outer(F.array_except(specs, F.array(F.lit(None)))))
-        .withColumn("dst", parse_port_range(F.col("port_spec")))
+        .withColumn("dst", own_step(parse_port_range(F.col("port_spec"))))
         .withColumn("error", error)
         .withColumns(bounds)
         .drop("src", "dst", "src_port_range", "dst_port_range", "dst_port_ranges")

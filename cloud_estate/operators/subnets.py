@@ -18,6 +18,7 @@ from cloud_estate.functions.addresses import (
     parse_block,
     sub_block,
 )
+from cloud_estate.functions.evaluation import own_step
 from cloud_estate.operators.keyed import first_per, lookup, never_broadcast
 
 
@@ -32,7 +33,7 @@ def subnet_entries(networks: DataFrame, *kept: str | Column) -> DataFrame:
         "*", F.posexplode("subnets").alias("position", "entry")
     )
     return (
-        entries.select("*", "entry.*", parse_block(F.col("entry.cidr")).alias("block"))
+        entries.select("*", "entry.*", own_step(parse_block(F.col("entry.cidr"))).alias("block"))
         .drop("subnets", "entry")
         .withColumn("usable", F.expr("subnet_name IS NOT NULL AND block IS NOT NULL"))
     )
