@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,19 @@ def build_session(
     """Get or create a session. The master and resources are left to `settings` or spark-submit."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

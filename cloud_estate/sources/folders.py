@@ -13,6 +13,13 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._at(""))
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -35,10 +42,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._files.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -58,7 +68,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(self._at(""))
+        self.create()
         self._files.deleteOnExit(self._at(""))
 
     def remove(self) -> None:

@@ -1,17 +1,20 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cloud_estate.session import configured
 from cloud_estate.sources.folders import TemporaryFolder
 from cloud_estate.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
@@ -21,16 +24,21 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the session's checkpoint folder.
+    """A new folder under the session's checkpoint folder, or in its warehouse if it has none.
 
     It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
     """
-    folder = TemporaryFolder(spark, _checkpoint_root(spark), purpose)
+    folder = application_folder(spark, purpose)
     if (cleanup := _scope.get(None)) is not None:
         cleanup.callback(folder.remove)
     return folder.path
 
 
+def application_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A scratch folder that lasts as long as the application, whatever the enclosing scope."""
+    return TemporaryFolder(spark, _checkpoint_root(spark), purpose)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as long-running jobs must."""
@@ -45,14 +53,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     A written table is preferred to `DataFrame.checkpoint` because it gives later steps its true
     size, whereas a checkpoint inherits estimates that grow with every pass of a loop.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    with configured(rows.sparkSession, _FREE_SHUFFLES):
+        return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not runs_on_one_machine(spark):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cloud-estate-"))
-    return spark.sparkContext.getCheckpointDir()
+    return root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"

@@ -1,8 +1,7 @@
 """Building input folders, and comparing results with their SQL definitions."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -81,21 +80,6 @@ def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None
     )
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _plain_rows(rows: pa.Table) -> list[tuple]:
     return [tuple(map(_plain, row.values())) for row in rows.to_pylist()]
 

@@ -10,8 +10,9 @@ from cloud_estate.operators.graph import (
     shortest_paths,
 )
 from cloud_estate.operators.graph.components import component_labels
+from cloud_estate.session import configured
 from cloud_estate.settings import SMALL_GRAPH_EDGES
-from tests.support import configured, frame, rows_of
+from tests.support import frame, rows_of
 
 EDGES = "graph BIGINT, node STRING, target STRING"
 LINKS = "node BIGINT, target BIGINT"

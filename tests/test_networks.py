@@ -10,12 +10,12 @@ from cloud_estate.operators.rules import normalize_rules
 from cloud_estate.operators.subnets import allocate_subnets, standard_subnets, subnet_conflicts
 from cloud_estate.plans.networks.queries import similar_rule_sets
 from cloud_estate.plans.registry import all_queries
+from cloud_estate.session import configured
 from cloud_estate.settings import HOT_KEY_ROWS, RULES_PER_SLICE
 from cloud_estate.sources.tables import read_table
 from tests.support import (
     add_files,
     assert_matches_definition,
-    configured,
     defined_rows,
     rows_of,
     table,

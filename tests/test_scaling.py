@@ -3,7 +3,6 @@
 from itertools import groupby
 from pathlib import Path
 from random import Random
-from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -12,9 +11,11 @@ from pyspark.sql import functions as F
 from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, lookup
 from cloud_estate.operators.timeline import Timeline
 from cloud_estate.plans.registry import all_queries
+from cloud_estate.session import configured
 from cloud_estate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from cloud_estate.sources import scratch
 from cloud_estate.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
-from tests.support import at, configured, frame, rows_of
+from tests.support import at, frame, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -142,7 +143,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert lasting.is_relative_to(urlparse(root).path)
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+def test_without_a_checkpoint_folder_scratch_tables_lie_in_the_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.cloud_estate.neverSet")
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda _: None)
+    assert scratch_folder(spark, "anything").startswith(spark.conf.get("spark.sql.warehouse.dir"))
