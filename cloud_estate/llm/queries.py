@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloud_estate.llm import extraction, packing, warc
+from cloud_estate.llm import extraction, language, packing, warc
+from cloud_estate.llm.decontamination import find_leaks
+from cloud_estate.llm.jaccard_join import jaccard_components
+from cloud_estate.llm.range_join import cosine_components
 from cloud_estate.llm.sharding import HilbertShards
 from cloud_estate.llm.tables import read_table
 from cloud_estate.llm.token_store import TokenStore
@@ -37,6 +40,35 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_components(read_table(spark, folder, "documents"))
+
+
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and every page; a row has either a doc_id or a page_id.
+
+    The text model is learnt from the labelled documents. A document's source serves as its host,
+    and a page also has its address suffix and its declared language.
+    """
+    docs, pages = read_table(spark, folder, "documents"), read_table(spark, folder, "pages")
+    declared = pages.withColumn("declared", language.declared_language("html"))
+    articles = extraction.extract_main_text(declared, extraction.TokenWeights())
+    texts = docs.selectExpr("doc_id", "text", "source AS url").unionByName(articles, allowMissingColumns=True)
+    model = language.fit_language_model(docs)
+    return language.identify_languages(texts, model, ("doc_id", "page_id"), "url", "declared")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95, and whether it is the one to keep."""
+    return cosine_components(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds, with the place of the passage."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as shards with equal row counts, and report where each one was stored."""
     docs = read_table(spark, folder, "documents")
