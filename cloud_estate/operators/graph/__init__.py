@@ -2,7 +2,7 @@
 
 Dependency graphs are many and nearly all tiny, and carry a further column `graph`. A graph of
 proven small size is gathered into one row and walked there with array functions, at the price of
-one shuffle. Larger graphs are walked with one join per step, however many steps that takes.
+one shuffle. Larger graphs are walked with joins, to any depth, while their chains are contracted.
 """
 
 from collections.abc import Callable
@@ -52,8 +52,9 @@ def cyclic_nodes(edges: DataFrame) -> DataFrame:
 
 def reachable_nodes(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """In one graph, rows (node, origin, hops) with the lowest of each node's nearest origins."""
-    start = origins.selectExpr("node", "node AS origin")
-    return by_joins.breadth_first(materialize(edges, "edges"), start, 0, ["node"], ["node"])
+    start = origins.selectExpr("0 AS graph", "node", "node AS origin", "0 AS hops").distinct()
+    edges = materialize(edges.withColumn("graph", F.lit(0)), "edges")
+    return by_joins.fewest_hops(edges, materialize(start, "origins"), ["node"]).drop("graph")
 
 
 def _by_graph_size(edges: DataFrame, walk_small: Walk, walk_large: Walk) -> DataFrame:

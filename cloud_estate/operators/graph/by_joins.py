@@ -1,65 +1,56 @@
-"""Walks over graphs of any size, with one join and one written table per step."""
+"""Walks over graphs of any size, by passing labels along weighted links.
+
+A link (node, source, length) says that whatever label `source` has reaches `node`, that many edges
+later. Between rounds, links skip over the nodes that merely relay labels (`_contracted`). Chains
+thereby halve in every round, so the rounds grow with the logarithm of their length.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.operators.keyed import first_per, lookup
 from cloud_estate.sources.scratch import materialize
 
+# Links around a cycle double their length forever. No real path is this long.
+_ENDLESS = 1 << 40
+
 
 def paths(edges: DataFrame, visit: Sequence[str]) -> DataFrame:
-    """A breadth-first search that starts along the edges marked `starts`."""
-    start = edges.where("starts").selectExpr("graph", "node AS origin", "target AS node")
-    return breadth_first(edges, start, 1, ["graph", "node"], visit)
+    """The shortest paths that start along the edges marked `starts`."""
+    start = edges.where("starts").selectExpr(
+        "graph", "node AS origin", "target AS node", "1 AS hops"
+    )
+    return fewest_hops(edges, start, visit)
 
 
-def breadth_first(
-    edges: DataFrame,
-    start: DataFrame,
-    first_hops: int,
-    edge_key: Sequence[str],
-    visit: Sequence[str],
-) -> DataFrame:
-    """Follow the edges from `start` until nothing new is reached.
+def fewest_hops(edges: DataFrame, start: DataFrame, visit: Sequence[str]) -> DataFrame:
+    """Follow the edges from `start` (graph, origin, node, hops) until nothing gets any nearer.
 
     `visit` says what counts as reached before. If it leaves out the origin, origins compete for a
-    node, and the lowest of the first to arrive wins.
+    node, and the lowest of the nearest wins.
     """
-    steps = edges.select(*edge_key, "target")
-    layers = []
-    arrivals = start
-    for hops in count(first_hops):
-        frontier = first_per(arrivals, visit, "origin").withColumn("hops", F.lit(hops))
-        if layers:
-            visited = reduce(DataFrame.unionByName, layers)
-            frontier = frontier.join(visited, list(visit), "left_anti")
-        layers.append(materialize(frontier, "frontier"))
-        if layers[-1].isEmpty():
-            break
-        moved = lookup(layers[-1], steps, edge_key, "inner")
-        arrivals = moved.withColumn("node", F.col("target")).select(start.columns)
-    return reduce(DataFrame.unionByName, layers)
+    links = edges.selectExpr("graph", "target AS node", "node AS source")
+    return _settled(links, start, visit, "hops", "origin").withColumn(
+        "hops", F.col("hops").cast("int")
+    )
 
 
 def depths(edges: DataFrame) -> DataFrame:
-    """Repeatedly keep only the edges whose target still has an edge itself."""
-    layers = [edges]
-    sizes = [None, edges.count()]
-    while sizes[-1] != sizes[-2]:
-        continuing = layers[-1].selectExpr("graph", "node AS target").distinct()
-        kept = lookup(layers[-1], continuing, ["graph", "target"], "left_semi")
-        layers.append(materialize(kept, "edges"))
-        sizes.append(layers[-1].count())
-    numbered = [layer.withColumn("depth", F.lit(k)) for k, layer in enumerate(layers, start=1)]
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .groupBy("graph", "node")
-        .agg(F.nullif(F.max("depth"), F.lit(len(layers))).alias("depth"))
-    )
+    """A node's depth is final once contraction has used up its links. The rest reach a cycle."""
+    links = _unit_links(edges.selectExpr("graph", "node", "target AS source"))
+    ends = edges.selectExpr("graph", "explode(array(node, target)) AS node")
+    labels = ends.distinct().selectExpr("*", "0L AS hops", "true AS is_new")
+    open_before = None
+    while (still_open := links.select("graph", "node").distinct().count()) not in (0, open_before):
+        labels = _relaxed(labels, links, ["graph", "node"], F.desc("hops"))
+        links, open_before = _contracted(links, longest=True), still_open
+
+    endless = links.selectExpr("graph", "node", "true AS endless").distinct()
+    found = labels.where("hops > 0").join(endless, ["graph", "node"], "left")
+    return found.selectExpr("graph", "node", "cast(if(endless, NULL, hops) AS int) AS depth")
 
 
 def cyclic(edges: DataFrame) -> DataFrame:
@@ -69,8 +60,11 @@ def cyclic(edges: DataFrame) -> DataFrame:
     cycle have equal marks, so edges between unequal ones are dropped. An edge whose marks all name
     one node lies on a cycle through that node. The other edges are tried again in a new order.
     """
-    found = []
-    while not found or not edges.isEmpty():
+    # No cycle leads to a node whose paths backwards all end, which rules out long tails at once.
+    backwards = depths(edges.selectExpr("graph", "target AS node", "node AS target"))
+    edges = lookup(edges, backwards.where("depth IS NULL"), ["graph", "node"], "left_semi")
+    edges, found = materialize(edges, "edges"), [edges.select("graph", "node").limit(0)]
+    while not edges.isEmpty():
         marks = _first_ahead_and_behind(edges, seed=len(found))
         marked = lookup(edges.select("graph", "node", "target"), marks, ["graph", "node"])
         at_target = marks.withColumnRenamed("node", "target")
@@ -82,18 +76,71 @@ def cyclic(edges: DataFrame) -> DataFrame:
 
 def _first_ahead_and_behind(edges: DataFrame, seed: int) -> DataFrame:
     """In a pseudo-random order, the first node that each reaches and that reaches it, or itself."""
-    key = ["graph", "forward", "node"]
-    steps = edges.selectExpr(
-        "graph", "stack(2, true, node, target, false, target, node) AS (forward, node, target)"
+    links = edges.selectExpr(
+        "graph", "stack(2, true, node, target, false, target, node) AS (forward, node, source)"
+    ).selectExpr("struct(graph AS id, forward) AS graph", "node", "source")
+    ends = links.selectExpr("graph", "explode(array(node, source)) AS node").distinct()
+    start = ends.selectExpr("*", "node AS label", "0 AS hops")
+    labels = _settled(links, start, ["graph", "node"], F.xxhash64(F.lit(seed), "label"), "label")
+    return labels.groupBy(F.col("graph.id").alias("graph"), "node").agg(
+        F.max_by("label", "graph.forward").alias("ahead"),
+        F.min_by("label", "graph.forward").alias("behind"),
+    )
+
+
+def _settled(
+    links: DataFrame, start: DataFrame, visit: Sequence[str], *order: Column | str
+) -> DataFrame:
+    """Pass labels along the links until no node is offered one that comes earlier in the order."""
+    links, labels = _unit_links(links), start.withColumn("is_new", F.lit(True))
+    contracting = True
+    while True:
+        labels = _relaxed(labels, links, visit, *order)
+        if labels.where("is_new").isEmpty():
+            return labels.drop("is_new")
+        if contracting:
+            links = _contracted(links, longest=False)
+            contracting = not links.where("is_fresh").isEmpty()
+
+
+def _unit_links(links: DataFrame) -> DataFrame:
+    return links.selectExpr("graph", "node", "source", "1L AS length", "true AS is_fresh")
+
+
+def _relaxed(
+    labels: DataFrame, links: DataFrame, visit: Sequence[str], *order: Column | str
+) -> DataFrame:
+    """One round. A label crosses a link only if one of the two is new since the last round."""
+    at_source = labels.withColumnRenamed("node", "source")
+    offers = lookup(links, at_source, ["graph", "source"], "inner", F.expr("is_new OR is_fresh"))
+    offers = offers.withColumns({"hops": F.expr("hops + length"), "is_new": F.lit(True)})
+    choices = labels.withColumn("is_new", F.lit(False)).union(offers.select(labels.columns))
+    return materialize(first_per(choices, visit, *order, "is_new"), "labels")
+
+
+def _contracted(links: DataFrame, longest: bool) -> DataFrame:
+    """Replace each link from a relay, which has just been used, by the relay's own links.
+
+    A relay has at most one link, or two if the receiving node has at most two as well. So no node
+    ever has more links than it started with, or four.
+    """
+    degrees = links.groupBy("graph", "node").agg(F.count("*").alias("degree"))
+    ranked = lookup(links, degrees, ["graph", "node"])
+    onward = F.collect_list(F.expr("if(degree <= 2, struct(source, length), NULL)"))
+    sources = ranked.groupBy("graph", F.col("node").alias("source")).agg(
+        F.max("degree").alias("source_degree"), onward.alias("onward")
+    )
+    relays = "source_degree = 1 OR greatest(source_degree, degree) <= 2"
+    steps = f"if({relays}, onward, array(struct(source, 0L AS length)))"
+    skipping = (
+        lookup(ranked, sources, ["graph", "source"], "inner")
+        .selectExpr("graph", "node", "length", f"{relays} AS is_fresh", f"explode({steps}) AS step")
+        .withColumns({"source": F.col("step.source"), "length": F.expr("length + step.length")})
     )
-    labels = steps.selectExpr("graph", "forward", "explode(array(node, target)) AS node").distinct()
-    labels = labels.withColumns({"label": F.col("node"), "is_new": F.lit(True)})
-    while not (news := labels.where("is_new")).isEmpty():
-        at_target = news.withColumnRenamed("node", "target")
-        offers = lookup(steps, at_target, ["graph", "forward", "target"], "inner").drop("target")
-        choices = labels.withColumn("is_new", F.lit(False)).unionByName(offers)
-        best = first_per(choices, key, F.xxhash64(F.lit(seed), "label"), "label", "is_new")
-        labels = materialize(best, "labels")
-    return labels.groupBy("graph", "node").agg(
-        F.max_by("label", "forward").alias("ahead"), F.min_by("label", "forward").alias("behind")
+    if not longest:
+        skipping = skipping.where("node != source")
+    length = F.least(F.max("length"), F.lit(_ENDLESS)) if longest else F.min("length")
+    merged = skipping.groupBy("graph", "node", "source").agg(
+        length.alias("length"), F.max("is_fresh").alias("is_fresh")
     )
+    return materialize(merged, "links")

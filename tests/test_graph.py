@@ -3,19 +3,23 @@ from random import Random
 
 import pytest
 
+from cloud_estate.operators import dependencies
 from cloud_estate.operators.graph import (
+    by_joins,
     cyclic_nodes,
     longest_paths,
     reachable_nodes,
     shortest_paths,
 )
 from cloud_estate.operators.graph.components import component_labels
+from cloud_estate.operators.topology import lateral_reach
 from cloud_estate.session import configured
 from cloud_estate.settings import SMALL_GRAPH_EDGES
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, table
 
 EDGES = "graph BIGINT, node STRING, target STRING"
 LINKS = "node BIGINT, target BIGINT"
+CHAIN = 600
 
 
 @pytest.fixture(params=["0", "500"], ids=["by_joins", "in_row"])
@@ -71,3 +75,109 @@ def test_components_of_a_long_path_a_star_and_many_pairs(spark):
     for node, label in rows_of(component_labels(both_ways)):
         members.setdefault(label, []).append(node)
     assert sorted(members.values()) == sorted(map(sorted, [path, star, *pairs]))
+
+
+def test_contraction_keeps_all_distances_and_depths(spark):
+    random = Random(7)
+    pairs = [
+        (g, random.randrange(12), random.choice([-2, -1, 0, 1, 1, 1, 1, 2, 3][g % 4 :]))
+        for g in range(80)
+        for _ in range(18)
+    ]
+    edges = frame(spark, EDGES, *{(g, str(node), str(node + step)) for g, node, step in pairs})
+    in_row = rows_of(shortest_paths(edges)), rows_of(longest_paths(edges))
+    with configured(spark, {SMALL_GRAPH_EDGES.key: "0"}):
+        assert (rows_of(shortest_paths(edges)), rows_of(longest_paths(edges))) == in_row
+
+
+@pytest.fixture
+def few_rounds(monkeypatch):
+    """Fail as soon as a walk by joins takes far more rounds than the logarithm of the chain."""
+    rounds, relaxed = iter(range(30)), by_joins._relaxed
+
+    def counted(*arguments):
+        assert next(rounds, None) is not None, "too many rounds"
+        return relaxed(*arguments)
+
+    monkeypatch.setattr(by_joins, "_relaxed", counted)
+
+
+@pytest.fixture
+def chain(spark, few_rounds):
+    """Resource 0 is locked and depends on 1, which depends on 2, and so on."""
+    rows = [
+        (1, str(number), [str(number + 1)] * (number < CHAIN), number == 0)
+        for number in range(CHAIN + 1)
+    ]
+    return frame(
+        spark,
+        "deployment_id BIGINT, resource_key STRING, depends_on ARRAY<STRING>, protected BOOLEAN",
+        *rows,
+    )
+
+
+def test_the_closure_of_a_deep_chain(chain):
+    closure = dependencies.dependency_closure(chain)
+    right = closure.selectExpr("count(*)", "count_if(int(ancestor) - int(resource_key) = hops)")
+    assert rows_of(right) == [(CHAIN * (CHAIN + 1) // 2,) * 2]
+
+
+def test_the_rebuild_waves_of_a_deep_chain(chain):
+    waves = rows_of(dependencies.rebuild_waves(chain), "wave", "resource_key")
+    assert waves == [(wave, str(CHAIN - wave)) for wave in range(CHAIN + 1)]
+
+
+def test_the_impact_of_changing_the_end_of_a_deep_chain(spark, chain):
+    plan = frame(
+        spark, "deployment_id BIGINT, resource_key STRING, action STRING", (1, str(CHAIN), "delete")
+    )
+    assert rows_of(dependencies.change_impact(plan, chain), "dependent_count", "max_hops") == [
+        (CHAIN, CHAIN)
+    ]
+
+
+def test_one_lock_holds_a_deep_chain(chain):
+    held = dependencies.teardown_blockers(chain).where("status = 'held'")
+    assert rows_of(held, "hops", "resource_key", "blocked_by") == [
+        (n, str(n), "0") for n in range(1, CHAIN + 1)
+    ]
+
+
+def test_an_intruder_follows_a_deep_chain_of_networks_that_call_both_ways(spark, few_rounds):
+    anything = dict.fromkeys(
+        ["protocol", "src_prefix", "dst_prefix", "src_port_range", "dst_port_range"], "*"
+    )
+    rules = [
+        anything
+        | {
+            "rule_set": name,
+            "rule_name": direction,
+            "priority": 1,
+            "direction": direction,
+            "access": "Allow",
+        }
+        for name, direction in (("open", "Inbound"), ("open", "Outbound"), ("inner", "Outbound"))
+    ]
+    networks = [
+        {
+            "network_id": n,
+            "subnets": [
+                {"subnet_name": "s", "cidr": "10.0.0.0/24", "rule_set": "inner" if n else "open"}
+            ],
+        }
+        for n in range(CHAIN + 1)
+    ]
+    calls = [(n, n + step) for n in range(CHAIN + 1) for step in (-1, 1)]
+    flows = [
+        {
+            "flow_id": number,
+            "network_id": own,
+            "peer_network_id": peer,
+            "local_ip": "10.0.0.1",
+            "direction": "Outbound",
+        }
+        for number, (own, peer) in enumerate(calls)
+    ]
+    tables = {"flows": flows, "networks": networks, "traffic_rules": rules}
+    reach = lateral_reach(*(table(spark, name, *rows) for name, rows in tables.items()))
+    assert rows_of(reach) == [(n, n, 0) for n in range(CHAIN + 1)]
