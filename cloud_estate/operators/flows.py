@@ -1,16 +1,20 @@
 """Placing flows in subnets and judging them by those subnets' rules.
 
-Flows are joined to the subnets that hold them and to the rules that match. A single choice per
-flow_id then picks the subnet, picks the rule and drops repeated deliveries. `subnets` is always
+Flows are joined once, to the subnets that hold them, and each subnet brings its rules along. A
+single choice per flow_id then picks the subnet and drops repeated deliveries. `subnets` is always
 shaped like the result of `usable_subnets`.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.operators.keyed import first_per
 from cloud_estate.operators.rule_index import RuleIndex
 from cloud_estate.operators.subnet_index import join_subnets, subnet_precedence
+from cloud_estate.sources.scratch import materialize
 
 
 def distinct_flows(flows: DataFrame, *columns: str | Column) -> DataFrame:
@@ -34,13 +38,40 @@ def classify_flows(flows: DataFrame, subnets: DataFrame, rules: DataFrame) -> Da
     """Each flow once, located, with the rule_name and verdict of the first rule that matches.
 
     The verdict is that rule's access. Without a rule it is Unmatched, which does not mean blocked,
-    and without a subnet it is NoSubnet.
+    and without a subnet it is NoSubnet. src_tag and dst_tag may be single tags or lists of them.
     """
+    judged = _judged_candidates(flows, subnets, rules)
+    decided = first_per(judged, ["flow_id"], *subnet_precedence(), "priority", "rule_name")
+    return decided.drop("prefix_length", "priority")
+
+
+def verdicts_by_layout(
+    flows: DataFrame, layouts: Mapping[str, DataFrame], rules: DataFrame
+) -> DataFrame:
+    """Each flow once, with a `<name>_verdict` for each named table of subnets, all in one pass."""
+    tagged = [subnets.withColumn("layout", F.lit(name)) for name, subnets in layouts.items()]
+    judged = _judged_candidates(flows, reduce(DataFrame.unionByName, tagged), rules, ["layout"])
+    choice = F.struct(*subnet_precedence(), "priority", "rule_name", "verdict")
+
+    def verdict(name: str) -> Column:
+        first = F.min(F.when(F.col("layout") == name, choice))
+        return F.coalesce(first["verdict"], F.lit("NoSubnet")).alias(f"{name}_verdict")
+
+    carried = [F.any_value(name).alias(name) for name in flows.columns if name != "flow_id"]
+    return judged.groupBy("flow_id").agg(*carried, *map(verdict, layouts))
+
+
+def _judged_candidates(
+    flows: DataFrame, subnets: DataFrame, rules: DataFrame, apart_by: Sequence[str] = ()
+) -> DataFrame:
     index = RuleIndex(rules)
-    located = join_subnets(flows, index.with_slice_bits(subnets), "network_id", "local_ip")
-    decided = first_per(index.join_matching(located), ["flow_id"], *subnet_precedence(), "rule")
+    # Written out, the subnets have a known size, so the flows are not shuffled for a few of them.
+    guarded = materialize(index.with_rules(subnets), "guarded-subnets")
+    located = join_subnets(flows, guarded, "network_id", "local_ip", apart_by)
     verdict = F.when(F.col("position").isNull(), "NoSubnet").otherwise(
         F.coalesce("rule.access", F.lit("Unmatched"))
     )
-    named = decided.withColumns({"rule_name": F.col("rule.rule_name"), "verdict": verdict})
-    return named.drop("prefix_length", "rule")
+    matched = index.join_matching(located)
+    return matched.select(
+        "*", "rule.priority", "rule.rule_name", verdict.alias("verdict")
+    ).drop("rule")

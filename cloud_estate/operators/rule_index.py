@@ -1,13 +1,16 @@
 """Joining connections to the rules that match them, however large a rule set is.
 
-An ordinary set is joined by name and direction, and a row is compared with its few rules. A large
+An ordinary set travels with its subnet as a sorted array, which is searched inside the row. A large
 set is indexed first: its rules are filed under slices of the destination ports, more and narrower
 the larger the set, and each slice keeps only those that can still win there. Each distinct kind of
 connection then searches its slice once, on behalf of all connections of that kind.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cloud_estate.functions.ports import MAX_PORT
 from cloud_estate.operators.keyed import first_per, lookup, never_broadcast
@@ -35,44 +38,60 @@ def selects(selector: Column, value: Column) -> Column:
 class RuleIndex:
     """The rules of all sets, ready to be joined.
 
-    Rows must pass through `with_slice_bits` before they are joined; `intervals` already has. Each
-    join adds `rule`, a struct of priority, rule_name and access that sorts by precedence.
+    Connections get their columns from `with_rules` before they are matched. Each join adds `rule`,
+    a struct of priority, rule_name and access that sorts by precedence.
     """
 
     def __init__(self, rules: DataFrame):
         large_sets = _large_sets(rules)
         self._large_sets = None if large_sets.isEmpty() else materialize(large_sets, "large-sets")
         self.intervals = readable_intervals(
-            self.with_slice_bits(rules.where("src_prefix IS NOT NULL AND dst_prefix IS NOT NULL"))
+            self._with_slice_bits(rules.where("src_prefix IS NOT NULL AND dst_prefix IS NOT NULL"))
         )
+        stretched = {f"{side}_last": _stretched_last(side) for side in ("src", "dst")}
+        self._matchable = _entries(self.intervals.withColumns(stretched))
 
-    def with_slice_bits(self, rows: DataFrame) -> DataFrame:
-        """Add the slice width of each row's rule set, which is null for an ordinary set."""
-        if self._large_sets is None:
-            return rows.withColumn("slice_bits", F.lit(None).cast("int"))
-        # Written out, the result has a known size, so the flows are not shuffled for a small one.
-        return materialize(lookup(rows, self._large_sets, ["rule_set"]), "slice-widths")
+    def with_rules(self, rows: DataFrame) -> DataFrame:
+        """Add the `rules` of each row's set if that is ordinary, or else its slice width."""
+        entry = F.struct("rule", "direction", *_CONDITIONS)
+        ordinary = self._matchable.where(~_is_large()).groupBy("rule_set")
+        arrays = ordinary.agg(F.sort_array(F.collect_list(entry)).alias("rules"))
+        return lookup(self._with_slice_bits(rows), arrays, ["rule_set"])
 
     def join_matching(self, connections: DataFrame) -> DataFrame:
         """Each connection with rules that match it, the earliest among them, or a null rule."""
+        kept = [*connections.drop("rules", "slice_bits").columns, "rule"]
         probes = connections.withColumns(
             {"src_at": _port_place(F.col("src_port")), "dst_at": _port_place(F.col("dst_port"))}
         )
-        stretched = {f"{side}_last": _stretched_last(side) for side in ("src", "dst")}
-        entries = _entries(self.intervals.withColumns(stretched))
-        fits_kind = _selects_all("protocol", "src_tag", "dst_tag") & F.expr(
-            "dst_at BETWEEN rule_dst_first AND rule_dst_last"
+        has_tag_lists = isinstance(connections.schema["src_tag"].dataType, ArrayType)
+        selects_tag = _selects_any if has_tag_lists else selects
+
+        def fits_kind(field: Callable[[str], Column]) -> Column:
+            return (
+                F.col("dst_at").between(field("rule_dst_first"), field("rule_dst_last"))
+                & selects(field("rule_protocol"), F.col("protocol"))
+                & selects_tag(field("rule_src_prefix"), F.col("src_tag"))
+                & selects_tag(field("rule_dst_prefix"), F.col("dst_tag"))
+            )
+
+        def matches(field: Callable[[str], Column]) -> Column:
+            fits_source = F.col("src_at").between(field("rule_src_first"), field("rule_src_last"))
+            return fits_kind(field) & fits_source
+
+        matching = F.filter(
+            "rules",
+            lambda entry: (entry["direction"] == F.col("direction")) & matches(entry.getField),
         )
-        key = list(_SET_KEY)
-        if self._large_sets is not None:
-            key.append("kind")
-            ordinary = entries.where(~_is_large()).withColumn("kind", F.array())
-            answers = _entries_per_kind(probes, entries, fits_kind)
-            entries = materialize(ordinary.union(answers.select(ordinary.columns)), "rule-index")
-            probes = probes.withColumn("kind", F.when(_is_large(), _kind()).otherwise(F.array()))
-        matches = fits_kind & F.expr("src_at BETWEEN rule_src_first AND rule_src_last")
-        joined = lookup(probes, entries.drop("slice_bits"), key, where=matches)
-        return joined.select(*connections.drop("slice_bits").columns, "rule")
+        in_row = probes.withColumn("rule", F.get(matching, 0)["rule"])
+        if self._large_sets is None:
+            return in_row.select(kept)
+        answers = materialize(
+            _entries_per_kind(probes, self._matchable, fits_kind(F.col)), "rule-index"
+        )
+        asking = probes.where(_is_large()).withColumn("kind", _kind())
+        indexed = lookup(asking, answers, [*_SET_KEY, "kind"], where=matches(F.col))
+        return in_row.where(~_is_large()).select(kept).union(indexed.select(kept))
 
     def join_covering(self) -> DataFrame:
         """Each interval with rules that match all it matches, the earliest among them."""
@@ -90,6 +109,11 @@ class RuleIndex:
         joined = lookup(probes, entries.drop("slice_bits"), key, "inner", covers)
         return joined.select(*self.intervals.drop("slice_bits").columns, "rule")
 
+    def _with_slice_bits(self, rows: DataFrame) -> DataFrame:
+        if self._large_sets is None:
+            return rows.withColumn("slice_bits", F.lit(None).cast("int"))
+        return lookup(rows, self._large_sets, ["rule_set"])
+
 
 def _large_sets(rules: DataFrame) -> DataFrame:
     per_slice = RULES_PER_SLICE.get(rules.sparkSession)
@@ -148,11 +172,11 @@ def _entries_per_kind(probes: DataFrame, entries: DataFrame, fits_kind: Column)
     slices = never_broadcast(_entries_per_slice(entries, reach=last_in_slice))
     found = lookup(kinds, slices, [*_SET_KEY, "port_slice"], "inner", fits_kind)
     earliest = first_per(found, [*_SET_KEY, *_KIND, "rule_src_first", "rule_src_last"], "rule")
-    return earliest.withColumn("kind", _kind())
+    return earliest.select(*_SET_KEY, _kind().alias("kind"), *_CONDITIONS, "rule")
 
 
 def _kind() -> Column:
-    return F.array(*[F.col(name).cast("string") for name in _KIND])
+    return F.struct(*_KIND)
 
 
 def _is_large() -> Column:
@@ -163,6 +187,10 @@ def _slice_of(port: str) -> Column:
     return F.expr(f"shiftright({port}, slice_bits)")
 
 
+def _selects_any(selector: Column, values: Column) -> Column:
+    return (selector == "*") | F.array_contains(values, selector)
+
+
 def _selects_all(protocol: str, source: str, destination: str) -> Column:
     return (
         selects(F.col("rule_protocol"), F.col(protocol))

@@ -50,11 +50,9 @@ def open_port_ranges(rules: DataFrame) -> DataFrame:
     relevant = index.intervals.where(
         (F.col("direction") == probe["direction"]) & selects(F.col("src_prefix"), probe["src_tag"])
     )
-    edges = relevant.selectExpr(
-        "rule_set", "slice_bits", "explode(array(dst_first, dst_last + 1)) AS dst_port"
-    )
+    edges = relevant.selectExpr("rule_set", "explode(array(dst_first, dst_last + 1)) AS dst_port")
     verdicts = (
-        index.join_matching(edges.distinct().withColumns(probe))
+        index.join_matching(index.with_rules(edges.distinct()).withColumns(probe))
         .groupBy("rule_set", "dst_port")
         .agg(F.min("rule")["access"].eqNullSafe("Allow").alias("is_open"))
     )

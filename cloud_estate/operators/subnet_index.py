@@ -5,6 +5,8 @@ distinct address finds its subnet once, by an equality join on the prefix length
 the rows are then joined on the address itself.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,16 @@ _ANY_ADDRESS = -1
 
 def subnet_precedence() -> list[Column | str]:
     """The narrowest subnet wins, then the smallest name, then the earliest position."""
-    return [F.desc("prefix_length"), "subnet_name", "position"]
+    return [-F.col("prefix_length"), "subnet_name", "position"]
 
 
-def join_subnets(rows: DataFrame, subnets: DataFrame, network: str, address: str) -> DataFrame:
+def join_subnets(
+    rows: DataFrame, subnets: DataFrame, network: str, address: str, apart_by: Sequence[str] = ()
+) -> DataFrame:
     """Each row with subnets that hold its address, the winning one among them, or with nulls.
 
-    `network` and `address` name the columns of `rows` to locate.
+    `network` and `address` name the columns of `rows` to locate. Subnets that differ in the
+    columns `apart_by` do not compete, so there is a winner for each of their values.
     """
     numbered = rows.withColumn("_address", parse_address(F.col(address)))
     table, key = subnets.withColumnRenamed("network_id", network), [network]
@@ -38,14 +43,16 @@ def join_subnets(rows: DataFrame, subnets: DataFrame, network: str, address: str
         sought = F.when(F.isnull("_count"), _ANY_ADDRESS).otherwise(F.col("_address"))
         numbered = lookup(numbered, crowded, [network]).withColumn("_sought", sought)
         ordinary = lookup(table, crowded, [network], "left_anti")
-        homes = _homes(numbered, table, network)
+        homes = _homes(numbered, table, network, apart_by)
         table = homes.unionByName(ordinary.withColumn("_sought", F.lit(_ANY_ADDRESS)))
         table, key = materialize(table, "subnet-index"), [network, "_sought"]
     joined = lookup(numbered, table, key, where=F.expr("_address BETWEEN first_ip AND last_ip"))
     return joined.select(*rows.columns, *subnets.drop("network_id", "first_ip", "last_ip").columns)
 
 
-def _homes(numbered: DataFrame, subnets: DataFrame, network: str) -> DataFrame:
+def _homes(
+    numbered: DataFrame, subnets: DataFrame, network: str, apart_by: Sequence[str]
+) -> DataFrame:
     """The winning subnet of every distinct address in a crowded network."""
     block = [network, "first_ip", "prefix_length"]
     enclosing_blocks = (
@@ -55,6 +62,6 @@ def _homes(numbered: DataFrame, subnets: DataFrame, network: str) -> DataFrame:
         .select(network, "_sought", F.explode("_lengths").alias("prefix_length"))
         .withColumn("first_ip", block_start(F.col("_sought"), F.col("prefix_length")))
     )
-    one_per_block = first_per(subnets, block, *subnet_precedence())
+    one_per_block = first_per(subnets, [*block, *apart_by], *subnet_precedence())
     holding = lookup(enclosing_blocks, one_per_block, block, "inner")
-    return first_per(holding, [network, "_sought"], *subnet_precedence())
+    return first_per(holding, [network, "_sought", *apart_by], *subnet_precedence())

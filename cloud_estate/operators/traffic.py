@@ -15,7 +15,7 @@ from cloud_estate.functions.times import (
     period_number,
     utc_date,
 )
-from cloud_estate.operators.flows import classify_flows, distinct_flows, locate_addresses
+from cloud_estate.operators.flows import distinct_flows, locate_addresses, verdicts_by_layout
 from cloud_estate.operators.keyed import lookup
 
 TRAFFIC_KIND = ("direction", "protocol", "src_tag", "dst_tag", "dst_port")
@@ -117,13 +117,10 @@ def layout_impact(
     flows: DataFrame, current: DataFrame, planned: DataFrame, rules: DataFrame
 ) -> DataFrame:
     """The traffic whose verdict would differ if the planned subnets replaced the current ones."""
-    before = classify_flows(flows, current, rules).selectExpr(
-        *flows.columns, "verdict AS current_verdict"
-    )
     return (
-        classify_flows(before, planned, rules)
-        .where("current_verdict != verdict")
-        .groupBy("network_id", "current_verdict", F.col("verdict").alias("planned_verdict"))
+        verdicts_by_layout(flows, {"current": current, "planned": planned}, rules)
+        .where("current_verdict != planned_verdict")
+        .groupBy("network_id", "current_verdict", "planned_verdict")
         .agg(*flow_totals())
     )
 
