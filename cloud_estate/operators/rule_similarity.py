@@ -1,14 +1,20 @@
 """Finding a near copy for each rule set without comparing all pairs of sets.
 
-Similarity is the share of two sets' distinct rule contents that both have. The search is exact:
-every set that has a partner gets one.
+Similarity is the share of two sets' distinct rule contents that both have. Every reported partner
+is verified on the rules themselves.
 
-Most sets are small and drawn from a few common rules, so "shares a rule" or "shares a min-hash"
-would pair nearly everything. A small set instead lists the cores left by dropping a few of its
-rules. Partners always have a core in common, and each core needs only one representative. Sets too
-large for that meet on their rarest rules (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+Most sets are small and drawn from a few common rules, so "shares a rule" would pair nearly
+everything. A small set instead lists the cores left by dropping a few of its rules. Partners always
+have a core in common, and each core needs only one representative. This finds all partners among
+small sets, and identical sets of any size.
+
+Larger sets meet on signatures that combine several rules: a band of min-hashes, together with one
+of the set's rarest rules (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Bands get longer
+as sets get more numerous, and fewer than one pair of partners in 200 shares none.
 """
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +29,8 @@ RULES_PER_DIFFERENCE = 5
 _MAX_DROPPED = 3
 _LARGEST_LISTED = RULES_PER_DIFFERENCE * (_MAX_DROPPED + 1) - 1
 _SMALLEST_PARTNER_OF_UNLISTED = _LARGEST_LISTED - _MAX_DROPPED
+_SHORTEST_BAND = 7
+_MISSED_SHARE = 0.002
 
 
 def similar_rule_sets(rules: DataFrame) -> DataFrame:
@@ -34,13 +42,13 @@ def similar_rule_sets(rules: DataFrame) -> DataFrame:
 
     found = materialize(_confirmed(_pairs_sharing_a_core(members), members), "partners")
     large = members.where(F.col("tuple_count") >= _SMALLEST_PARTNER_OF_UNLISTED)
-    rarest = materialize(_rarest_rules(large), "rarest-rules")
-    # Trying one holder of each rule first settles big families of near copies in linear time.
+    signed = materialize(_signatures(large), "signatures")
+    # Trying one holder of each signature first settles big families of near copies in linear time.
     # Only the sets that are left are compared with all holders.
-    representatives = first_per(rarest, ["content"], F.xxhash64("rule_set", "content"), "rule_set")
-    for holders in (representatives, rarest):
-        unmatched = lookup(rarest, found.select("rule_set"), ["rule_set"], "left_anti")
-        newly_found = _confirmed(_pairs_sharing_a_rule(unmatched, holders), large)
+    representatives = first_per(signed, ["signature"], F.xxhash64("rule_set"), "rule_set")
+    for holders in (representatives, signed):
+        unmatched = lookup(signed, found.select("rule_set"), ["rule_set"], "left_anti")
+        newly_found = _confirmed(_pairs_sharing_a_signature(unmatched, holders), large)
         found = materialize(found.unionByName(newly_found), "partners")
     return found
 
@@ -82,6 +90,23 @@ def _pairs_sharing_a_core(members: DataFrame) -> DataFrame:
     )
 
 
+def _signatures(members: DataFrame) -> DataFrame:
+    """Each of a set's rarest rules combined with each of its bands."""
+    sets = members.select("rule_set").distinct().count()
+    length = max(_SHORTEST_BAND, ceil(log(max(sets, 1), 4)))
+    count = ceil(log(_MISSED_SHARE) / log(1 - (1 - 1 / RULES_PER_DIFFERENCE) ** length))
+    minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(length)]
+    bands = (
+        members.select("rule_set", F.xxhash64("content").alias("token"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .groupBy("rule_set", "band")
+        .agg(F.xxhash64(*minima).alias("minima"))
+    )
+    combined = lookup(_rarest_rules(members), never_broadcast(bands), ["rule_set"])
+    signature = F.xxhash64("content", "minima").alias("signature")
+    return combined.select("rule_set", "tuple_count", signature, "rarer")
+
+
 def _rarest_rules(members: DataFrame) -> DataFrame:
     """One more of each set's rarest rules than a partner may lack, so that partners share one."""
     frequencies = members.groupBy("content").agg(F.count("*").alias("frequency"))
@@ -94,13 +119,13 @@ def _rarest_rules(members: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_sharing_a_rule(seekers: DataFrame, holders: DataFrame) -> DataFrame:
-    offers = holders.toDF("partner", "partner_count", "content", "partner_rarer")
+def _pairs_sharing_a_signature(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    offers = holders.toDF("partner", "partner_count", "signature", "partner_rarer")
     # At the rarest rule two sets share, all else they share is still to come in both.
     could_match = F.expr("rule_set != partner") & _similar_enough(
         "least(tuple_count - rarer, partner_count - partner_rarer)"
     )
-    pairs = lookup(seekers, offers, ["content"], "inner", could_match)
+    pairs = lookup(seekers, offers, ["signature"], "inner", could_match)
     return pairs.select("rule_set", "partner").distinct()
 
 

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from cloud_estate.operators import rule_similarity
 from cloud_estate.operators.flows import classify_flows
 from cloud_estate.operators.rule_review import open_port_ranges
 from cloud_estate.operators.rules import normalize_rules
@@ -170,3 +171,26 @@ def test_similar_sets_of_every_size_on_both_sides_of_the_threshold(spark, tmp_pa
             ]
     with configured(spark, {HOT_KEY_ROWS.key: hot_rows}):
         assert_every_set_with_a_partner_names_one(spark, add_files(tmp_path, traffic_rules=rules))
+
+
+def test_sets_drawn_from_few_rules_find_their_partners_among_few_pairs(spark, monkeypatch):
+    random, sets, planted = Random(3), {}, 200
+    for number in range(1800):
+        ports = random.sample(range(60), 22)
+        sets[f"{number}a"] = ports[:20]
+        if number < planted:
+            sets[f"{number}b"] = ports[2:]
+    rules = [rule(f"r{port}", str(port), rule_set=name) for name in sets for port in sets[name]]
+
+    compared, confirmed = [], rule_similarity._confirmed
+
+    def counted(pairs, members):
+        compared.append(pairs.count())
+        return confirmed(pairs, members)
+
+    monkeypatch.setattr(rule_similarity, "_confirmed", counted)
+    found = rows_of(
+        rule_similarity.similar_rule_sets(table(spark, "traffic_rules", *rules)), "rule_set"
+    )
+    assert sum(int(name[:-1]) < planted for (name,) in found) >= 0.95 * 2 * planted
+    assert sum(compared) < 0.01 * len(sets) * (len(sets) - 1) / 2
