@@ -25,22 +25,28 @@ def propose_rule_sets(
     ports in benign use, and one closing Deny rule per direction. Allow rules never overlap, so they
     share a priority. flow_count is the evidence behind a rule.
 
-    A port of a known service needs one benign flow, any other port `min_flows`, so that a stray
-    probe opens nothing.
+    One flow opens a port if an analyst called it benign or the port is that of a known service.
+    Any other port needs `min_flows`, so that a stray probe opens nothing. A protocol without ports,
+    such as Icmp, is allowed by name with the port `*`.
     """
     unguarded = flag_matches(subnets, rules, ["rule_set"], "has_rules")
     located = locate_addresses(benign_flows(flows), unguarded).where("NOT has_rules")
-    is_known = service_name(F.col("dst_port")) != OTHER_SERVICE
+    port = F.col("dst_port")
+    is_known = port.isNull() | (service_name(port) != OTHER_SERVICE)
+    vouched_for = F.bool_or(F.col("review_label") == "benign").alias("vouched_for")
     ports = (
         located.groupBy(*SUBNET, "subnet_name", *ROUTE, "dst_port")
-        .agg(F.count("*").alias("flow_count"))
-        .where(is_known | (F.col("flow_count") >= min_flows))
+        .agg(F.count("*").alias("flow_count"), vouched_for)
+        .where(is_known | F.col("vouched_for") | (F.col("flow_count") >= min_flows))
     )
     # A route has at most one row per port, which bounds the list.
+    listed = _as_ranges(F.sort_array(F.collect_list(port)))
     allows = (
         ports.groupBy(*SUBNET, "subnet_name", *ROUTE)
         .agg(
-            _as_ranges(F.sort_array(F.collect_list("dst_port"))).alias("dst_port_ranges"),
+            F.when(F.bool_or(port.isNull()), F.lit(["*"]))
+            .otherwise(listed)
+            .alias("dst_port_ranges"),
             F.sum("flow_count").alias("flow_count"),
         )
         .withColumns({"access": F.lit("Allow"), "priority": F.lit(ALLOW_PRIORITY)})
@@ -86,12 +92,12 @@ def benign_flows(flows: DataFrame) -> DataFrame:
         .agg(F.expr("sum(reviews * label) / sum(reviews) AS hostile_share"))
         .where("hostile_share > 0.5")
     )
-    tags = F.col("src_tag"), F.col("dst_tag")
+    is_portless = F.expr("dst_port IS NULL AND upper(protocol) NOT IN ('TCP', 'UDP')")
     nameable = flows.where(
-        F.expr("direction IN ('Inbound', 'Outbound') AND protocol IN ('Tcp', 'Udp')")
-        & F.expr("review_label IS DISTINCT FROM 'hostile' AND '*' NOT IN (src_tag, dst_tag)")
-        & F.col("dst_port").between(0, MAX_PORT)
-        & is_given(*tags)
+        F.expr("direction IN ('Inbound', 'Outbound') AND review_label IS DISTINCT FROM 'hostile'")
+        & F.expr("'*' NOT IN (protocol, src_tag, dst_tag)")
+        & is_given(*map(F.col, ROUTE))
+        & (F.col("dst_port").between(0, MAX_PORT) | is_portless)
     )
     return lookup(with_traits(nameable), suspect_traits, TRAITS, "left_anti").drop(*TRAITS)
 

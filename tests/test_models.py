@@ -232,3 +232,29 @@ def test_a_proposal_merges_ports_and_leaves_out_strays_and_attacks(spark):
         ("core", "Deny", "Inbound", ("*",)),
         ("core", "Deny", "Outbound", ("*",)),
     ]
+
+
+def test_a_protocol_without_ports_and_a_port_with_one_benign_review_are_allowed(spark):
+    usual = {
+        "network_id": 1,
+        "local_ip": "10.0.0.1",
+        "direction": "Outbound",
+        "src_tag": "a",
+        "dst_tag": "b",
+    }
+    flows = [
+        usual | {"protocol": "Icmp"},
+        usual | {"protocol": "Tcp", "dst_port": 7777, "review_label": "benign"},
+        usual | {"protocol": "Tcp", "dst_port": 8888},
+        usual | {"protocol": "Udp"},
+    ]
+    network = {"network_id": 1, "address_space": ["10.0.0.0/24"]}
+    proposal = propose_rule_sets(
+        table(spark, "flows", *numbered("flow_id", flows)),
+        standard_subnets(table(spark, "networks", network)),
+        table(spark, "traffic_rules"),
+    )
+    assert rows_of(proposal.where("access = 'Allow'"), "protocol", "dst_port_ranges") == [
+        ("Icmp", ("*",)),
+        ("Tcp", ("7777",)),
+    ]
