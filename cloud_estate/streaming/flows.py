@@ -52,12 +52,12 @@ def start_flow_verdicts(
 ) -> StreamingQuery:
     """Classify flows as they arrive and count them per window, rule set and verdict.
 
-    Counts are stored while their window is still open. It closes once the stream has seen a time
-    `delay` past its end, and later rows for it are dropped. Networks and rules are read afresh for
-    every batch.
+    Counts are stored while their window is still open. It closes once the stream has read the files
+    it started with and has seen a time `delay` past its end. Later rows for it are dropped, which
+    `runner.follow` records. Networks and rules are read afresh for every batch.
     """
     flows = _distinct_per_window(
-        pace.read(spark, input_dir, "flows").withWatermark("ts", delay),
+        pace.read_with_watermark(spark, input_dir, "flows", delay),
         F.window("ts", window),
         ["network_id", "local_ip", "src_port", *TRAFFIC_KIND],
     )
@@ -94,14 +94,13 @@ def start_port_scans(
     flow is dropped once the stream has seen a time `delay` past the end of its five minutes.
     The state per window and address is a set of ports, so it cannot outgrow the port range.
     """
-    inbound = pace.read(spark, input_dir, "flows").where(
+    is_probe = (
         "direction = 'Inbound' AND network_id IS NOT NULL AND remote_ip IS NOT NULL"
         " AND dst_port IS NOT NULL"
     )
+    inbound = pace.read_with_watermark(spark, input_dir, "flows", delay, is_probe)
     probes = _distinct_per_window(
-        inbound.withWatermark("ts", delay),
-        F.window("ts", "5 minutes"),
-        ["network_id", "remote_ip", "dst_port"],
+        inbound, F.window("ts", "5 minutes"), ["network_id", "remote_ip", "dst_port"]
     )
     alerts = (
         probes.groupBy(F.window("window", "10 minutes", "5 minutes"), "network_id", "remote_ip")

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cloud_estate.sources.folders import Folder
 from cloud_estate.sources.scratch import scratch_scope
 from cloud_estate.sources.store import Commit, Store, Table
-from cloud_estate.sources.tables import stream_table
+from cloud_estate.sources.tables import stream_table, table_path
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_LATE_ROWS = "_late_rows"
+_FOLLOW_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,31 @@ class Pace:
     def read(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
         return stream_table(spark, folder, table, self.max_files_per_batch)
 
+    def read_with_watermark(
+        self, spark: SparkSession, folder: str, table: str, delay: str, where: str = "true"
+    ) -> DataFrame:
+        """The matching rows, with a watermark on `ts` that waits until the backlog is read.
+
+        The files that are there at the start may hold their times in any order. Spark follows the
+        slowest of a query's watermarks, so a second one, which sees only the newest of those files
+        and later ones, keeps every window open while capped batches work through the others.
+        """
+        # Filtering any later would let Spark prune the second watermark and never close a window.
+        rows = self.read(spark, folder, table).where(where)
+        if self.max_files_per_batch is None:
+            return rows.withWatermark("ts", delay)
+        files = spark.read.format("binaryFile").load(table_path(folder, table))
+        newest = (
+            files.select(F.unix_micros("modificationTime").alias("at"))
+            .orderBy(F.desc("at"))
+            .take(2)
+        )
+        arrival = F.unix_micros("_metadata.file_modification_time")
+        last_files = rows.where(arrival > newest[1].at) if len(newest) > 1 else rows
+        # A filter on ts stays above the watermark, so this branch moves it but adds no rows.
+        brake = last_files.select("ts").withWatermark("ts", delay).where("unix_micros(ts) % 1 != 0")
+        return rows.withWatermark("ts", delay).unionByName(brake, allowMissingColumns=True)
+
 
 ALL_AT_ONCE = Pace()
 
@@ -71,6 +99,25 @@ def start_merging(
     return _start(stream, "append", store, handle, pace)
 
 
+def follow(query: StreamingQuery, store: Store) -> None:
+    """Wait for a stream to end, and meanwhile record how many rows each batch dropped as late."""
+    log, ended = Folder(store.spark, f"{store.folder.path}/{_LATE_ROWS}"), False
+    while not ended:
+        try:
+            ended = query.awaitTermination(_FOLLOW_SECONDS)
+        finally:
+            for progress in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if dropped and not log.exists(name := f"batch={progress.batchId}"):
+                    log.write_text(name, str(dropped))
+
+
+def late_rows(store: Store) -> dict[int, int]:
+    """What `follow` has recorded: the number of dropped rows of every batch that had any."""
+    log = Folder(store.spark, f"{store.folder.path}/{_LATE_ROWS}")
+    return {batch: int(log.read_text(f"batch={batch}")) for batch in log.numbered("batch")}
+
+
 def earliest(batch: DataFrame, column: str) -> Column:
     """The batch's least timestamp in a column, as a literal that scans can skip files by."""
     return F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.min(column))).first()[0]))

@@ -5,7 +5,7 @@ from cloud_estate.jobs.access import ALLOWLIST
 from cloud_estate.sources.store import Store
 from cloud_estate.sources.tables import read_table
 from cloud_estate.streaming import access, flows, inventory
-from cloud_estate.streaming.runner import Pace
+from cloud_estate.streaming.runner import Pace, follow, late_rows
 from tests.support import add_files, assert_matches_definition, at, rows_of
 
 LOGS = ("flows", "control_events", "access_requests", "inventory_feed")
@@ -30,7 +30,7 @@ class Feeder:
 
     def deliver(self, **tables):
         add_files(self.input, **tables)
-        self.start().awaitTermination()
+        follow(self.start(), self.store)
 
     def deliver_in_pieces(self, tables):
         """Deliver the logs out of order, with one batch replayed after it was stored."""
@@ -76,6 +76,26 @@ def test_only_rows_of_closed_windows_are_dropped(spark, tmp_path, crash_before_p
     feeder.deliver(flows=[flow(5, 59), flow(6, 60)])
     counts = rows_of(feeder.store.read(flows.VERDICT_COUNTS), "window_start", "flow_count")
     assert counts == [(at(hours=0), 2), (at(hours=1), 3)]
+    assert list(late_rows(feeder.store).values()) == [1]
+
+
+@pytest.mark.parametrize("name", ["stream_flow_verdicts", "stream_port_scans"])
+def test_no_window_closes_while_capped_batches_read_the_backlog(
+    spark, awkward_tables, tmp_path, name
+):
+    start, table, _ = STREAMS[name]
+    feeder = Feeder(spark, tmp_path, start, pace=Pace(max_files_per_batch=1))
+    for piece in range(1, 4):
+        add_files(feeder.input, flows=awkward_tables["flows"][piece::4])
+    feeder.deliver(**awkward_tables | {"flows": awkward_tables["flows"][::4]})
+    assert_matches_definition(feeder.store.read(table), str(feeder.input), name)
+    assert feeder.store.position["batch_id"] >= 3 and not late_rows(feeder.store)
+
+    caught_up = rows_of(feeder.store.read(table))
+    probe = {"network_id": 1, "remote_ip": "198.51.100.7", "direction": "Inbound", "dst_port": 99}
+    feeder.deliver(flows=[probe | {"flow_id": -99, "ts": at(minutes=5)}])
+    assert rows_of(feeder.store.read(table)) == caught_up
+    assert list(late_rows(feeder.store).values()) == [1]
 
 
 def test_late_changes_withdraw_and_add_denials(spark, tmp_path):
