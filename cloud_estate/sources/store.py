@@ -22,22 +22,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cloud_estate.operators.keyed import drop_copies, first_per
+from cloud_estate.operators.keyed import drop_copies, first_per, with_keys_of
 from cloud_estate.sources.folders import Folder
+from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.tables import STRICT_READ, empty_table, write_table
 
 _MANIFEST = "_manifest.json"
+_CLUSTERS = 4096
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows of an updatable table can be replaced or deleted by key."""
+    """A stored table. Rows of an updatable table can be replaced or deleted by key.
+
+    With `cluster_by`, files are sorted by a hash of those columns, so that a read for a few of
+    their values can skip the rest (see `Store.read`).
+    """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     updatable: bool = False
+    cluster_by: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -56,8 +63,8 @@ class _Manifest:
 class Store:
     """A folder of tables that change together.
 
-    An updatable table that has gathered `max_parts` commits is written out whole by its next merge,
-    which keeps reads short.
+    No table is ever read from more than `max_parts` folders. At that limit, an updatable table is
+    written out whole by its next merge, and an append takes in the table's newest folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_parts: int = 32):
@@ -74,17 +81,32 @@ class Store:
     def holds(self, table: Table) -> bool:
         return table.name in self._manifest().parts
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last commit; empty if it was never written."""
+    def read(self, table: Table, like: DataFrame | None = None) -> DataFrame:
+        """The table as of the last commit; empty if it was never written.
+
+        With `like`, only the rows that share their `cluster_by` values with one of its rows.
+        """
         parts = self._manifest().parts.get(table.name)
         if not parts:
             return empty_table(self.spark, table.schema)
+        wanted = F.lit(True) if like is None else _in_clusters_of(like, table)
         if not table.updatable:
-            return self._scan(table, parts).select(table.columns)
-        base = self._scan(table, parts[:1]).where("NOT _deleted").select(table.columns)
-        if len(parts) == 1:
-            return base
-        return _with_changes(table, base, self._scan(table, parts[1:]))
+            rows = self.scan(table, parts).where(wanted).select(table.columns)
+        else:
+            base = self.scan(table, parts[:1]).where(wanted)
+            rows = base.where("NOT _deleted").select(table.columns)
+            if len(parts) > 1:
+                rows = _with_changes(table, rows, self.scan(table, parts[1:]).where(wanted))
+        return rows if like is None else with_keys_of(rows, like, table.cluster_by)
+
+    def scan(self, table: Table, parts: Sequence[int]) -> DataFrame:
+        """What the given commits wrote to a table, with the store's own columns."""
+        root = self.folder.path
+        return (
+            self.spark.read.schema(f"{table.schema}, _deleted BOOLEAN, _cluster INT, commit INT")
+            .options(basePath=root, **STRICT_READ)
+            .parquet(*[f"{root}/commit={part}/table={table.name}" for part in parts])
+        )
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -105,14 +127,6 @@ class Store:
         text = self.folder.read_text(f"commit={self._last_seen}/{_MANIFEST}")
         return _Manifest(**json.loads(text))
 
-    def _scan(self, table: Table, parts: Sequence[int]) -> DataFrame:
-        root = self.folder.path
-        return (
-            self.spark.read.schema(f"{table.schema}, _deleted BOOLEAN, commit INT")
-            .options(basePath=root, **STRICT_READ)
-            .parquet(*[f"{root}/commit={part}/table={table.name}" for part in parts])
-        )
-
 
 class Commit:
     """Changes on their way into a store; at most one call per table.
@@ -128,7 +142,15 @@ class Commit:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is not updatable."""
-        return self._write(table, rows.select(table.columns), keep_earlier=True)
+        rows = rows.select(table.columns)
+        parts = self._manifest.parts.get(table.name, [])
+        if len(parts) < self.store.max_parts:
+            return self._write(table, rows, keep_earlier=True)
+        rows, kept = materialize(rows, "appended"), _parts_to_keep(parts)
+        self._manifest.parts[table.name] = parts[:kept]
+        merged = self.store.scan(table, parts[kept:]).select(table.columns).union(rows)
+        self._write(table, merged.hint("rebalance", *table.partition_by), keep_earlier=True)
+        return rows
 
     def insert_new(self, table: Table, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """Append one row for each key that the table does not have yet.
@@ -168,12 +190,37 @@ class Commit:
 
     def _write(self, table: Table, rows: DataFrame, keep_earlier: bool) -> DataFrame:
         path = f"{self._staging}/table={table.name}"
-        written = write_table(rows, path, partition_by=table.partition_by)
+        if table.cluster_by:
+            clustered = rows.withColumn("_cluster", _cluster(table))
+            rows = clustered.hint("rebalance", "_cluster").sortWithinPartitions("_cluster")
+        written = write_table(rows, path, partition_by=table.partition_by).drop("_cluster")
         earlier = self._manifest.parts.get(table.name, []) if keep_earlier else []
         self._manifest.parts[table.name] = [*earlier, self._manifest.number]
         return written
 
 
+def _parts_to_keep(parts: Sequence[int]) -> int:
+    """How many of a table's oldest folders a compaction leaves alone.
+
+    A folder is rewritten once the newer ones cover as many commits as it does, so its rows are
+    rewritten only each time that their folder doubles.
+    """
+    starts, kept = [0, *parts], len(parts) - 1
+    while kept and starts[kept] - starts[kept - 1] <= parts[-1] - starts[kept]:
+        kept -= 1
+    return kept
+
+
+def _cluster(table: Table) -> Column:
+    return F.pmod(F.xxhash64(*table.cluster_by), F.lit(_CLUSTERS)).cast("int")
+
+
+def _in_clusters_of(rows: DataFrame, table: Table) -> Column:
+    """A filter of literals, by which the scan skips the row groups of all other clusters."""
+    clusters = [str(row[0]) for row in rows.select(_cluster(table)).distinct().take(_CLUSTERS)]
+    return F.expr(f"_cluster IN ({', '.join(clusters) or 'NULL'}) OR _cluster IS NULL")
+
+
 def _with_changes(table: Table, base: DataFrame, changes: DataFrame) -> DataFrame:
     latest = first_per(changes, table.key, F.desc("commit"), "_deleted")
     survivors = latest.where("NOT _deleted").select(base.columns)

@@ -18,7 +18,7 @@ from cloud_estate.operators.allowlists import (
     check_access,
     latest_entries,
 )
-from cloud_estate.operators.keyed import lookup, with_keys_of, without_keys_of
+from cloud_estate.operators.keyed import lookup, without_keys_of
 from cloud_estate.operators.locks import LOCK, lock_events, unrestored_lifts
 from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Commit, Table
@@ -35,6 +35,7 @@ ALLOWLIST_EVENTS = Table(
     "allowlist_events",
     "seq BIGINT, ts TIMESTAMP, account STRING, ip STRING, action STRING",
     key=["seq"],
+    cluster_by=ENTRY,
 )
 REQUESTS = Table(
     "requests",
@@ -51,7 +52,7 @@ DENIALS = Table(
 _LIFT = """seq BIGINT, subscription_id STRING, resource_group STRING, lock_name STRING,
     lifted_at TIMESTAMP, lifted_by STRING, deadline TIMESTAMP"""
 WATCHED_LIFTS = Table("watched_lifts", _LIFT)
-UNLOCK_ALERTS = Table("unlock_alerts", _LIFT, key=["seq"], updatable=True)
+UNLOCK_ALERTS = Table("unlock_alerts", _LIFT, key=["seq"], updatable=True, cluster_by=LOCK)
 
 
 def start_allowlist(
@@ -87,7 +88,7 @@ def start_denied_requests(
         stored = commit.store.read(REQUESTS).where(recent)
         reopened = lookup(stored, changed_from, ENTRY, "left_semi", F.expr("ts >= changed_from"))
         due = new_requests.unionByName(reopened)
-        old_changes = with_keys_of(commit.store.read(ALLOWLIST_EVENTS), due, ENTRY)
+        old_changes = commit.store.read(ALLOWLIST_EVENTS, like=due)
         judged = check_access(due, old_changes.unionByName(new_changes), firewalls)
         commit.merge(DENIALS, judged.where("NOT allowed"), deletes=reopened)
 
@@ -114,8 +115,8 @@ def start_unlock_alerts(
         clock_before = commit.position.get("clock", latest)
         clock = commit.position["clock"] = max(clock_before, latest)
 
-        unseen = commit.insert_new(LOCK_EVENTS, batch)
-        history = with_keys_of(stored(LOCK_EVENTS), unseen, LOCK).unionByName(unseen)
+        unseen = commit.insert_new(LOCK_EVENTS, batch, among=F.col("ts") >= earliest(batch, "ts"))
+        history = stored(LOCK_EVENTS, like=unseen).unionByName(unseen)
         pending = stored(WATCHED_LIFTS).where(F.unix_micros("deadline") >= clock_before)
         untouched = without_keys_of(pending, unseen, LOCK)
         lifts = unrestored_lifts(history, grace).unionByName(untouched)
@@ -123,7 +124,7 @@ def start_unlock_alerts(
         commit.merge(
             UNLOCK_ALERTS,
             watched.where(F.unix_micros("deadline") < clock),
-            deletes=with_keys_of(stored(UNLOCK_ALERTS), unseen, LOCK),
+            deletes=stored(UNLOCK_ALERTS, like=unseen),
         )
 
     return start_merging(events, state_dir, watch, pace)

@@ -1,13 +1,13 @@
 """Streams over the raw inventory feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloud_estate.jobs.inventory import BAD_LINES
 from cloud_estate.operators.audits import audit_settings, setting_checks
 from cloud_estate.operators.feed import bad_lines, good_lines, scan_inventory, superseding_lines
 from cloud_estate.operators.inventory import RESOURCE_KEY
-from cloud_estate.operators.keyed import with_keys_of
 from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Commit, Table
 from cloud_estate.sources.tables import read_table
@@ -19,6 +19,7 @@ DECIDING_LINES = Table(
     resource_type STRING, properties MAP<STRING, STRING>""",
     key=RESOURCE_KEY,
     updatable=True,
+    cluster_by=RESOURCE_KEY,
 )
 VIOLATIONS = Table(
     "violations",
@@ -26,6 +27,7 @@ VIOLATIONS = Table(
     status STRING, line_id BIGINT""",
     key=[*RESOURCE_KEY, "property", "expected"],
     updatable=True,
+    cluster_by=RESOURCE_KEY,
 )
 
 
@@ -42,13 +44,14 @@ def start_setting_violations(
         stored = commit.store.read
         checks = setting_checks(read_table(spark, input_dir, "resource_catalog"))
         scanned = materialize(scan_inventory(batch), "scanned")
-        newer = superseding_lines(good_lines(scanned), stored(DECIDING_LINES))
+        newer = superseding_lines(good_lines(scanned), stored(DECIDING_LINES, like=scanned))
         newer = commit.merge(DECIDING_LINES, newer)
         commit.merge(
             VIOLATIONS,
             audit_settings(newer.where("op = 'upsert'"), checks).where("status != 'pass'"),
-            deletes=with_keys_of(stored(VIOLATIONS), newer, RESOURCE_KEY),
+            deletes=stored(VIOLATIONS, like=newer),
         )
-        commit.insert_new(BAD_LINES, bad_lines(scanned))
+        first_line = scanned.agg(F.min("line_id")).first()[0]
+        commit.insert_new(BAD_LINES, bad_lines(scanned), among=F.col("line_id") >= first_line)
 
     return start_merging(pace.read(spark, input_dir, "inventory_feed"), state_dir, audit, pace)

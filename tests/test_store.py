@@ -1,5 +1,8 @@
+from dataclasses import replace
+
 import pytest
 
+from cloud_estate.session import configured
 from cloud_estate.sources.store import Store, Table
 from tests.support import frame, rows_of
 
@@ -44,6 +47,28 @@ def test_merges_apply_in_order_with_or_without_compaction(spark, tmp_path, max_p
     assert len(parts_read) <= max_parts
 
 
+def test_a_table_is_read_from_few_folders_however_often_it_is_appended_to(spark, tmp_path):
+    store = Store(spark, tmp_path, max_parts=4)
+    rows = [(f"key {number:02}", number % 2) for number in range(20)]
+    for row in rows:
+        with store.commit() as commit:
+            assert rows_of(commit.append(LOG, frame(spark, SCHEMA, row))) == [row]
+        assert len({file.split("/table=")[0] for file in store.read(LOG).inputFiles()}) <= 4
+    assert rows_of(store.read(LOG)) == rows
+    assert store.scan(LOG, range(1, 21)).count() <= 3 * len(rows)
+
+
+def test_a_read_for_a_few_keys_tells_the_scan_which_clusters_it_needs(spark, tmp_path):
+    store, table = Store(spark, tmp_path), replace(STATE, cluster_by=["key"])
+    for rows in ([("a", 1), ("b", 1), ("c", 1)], [("a", 2), ("c", 2)]):
+        with store.commit() as commit:
+            commit.merge(table, frame(spark, SCHEMA, *rows))
+    found = store.read(table, like=frame(spark, "key STRING", ("a",), ("b",), ("z",)))
+    assert rows_of(found) == [("a", 2), ("b", 1)]
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "In(_cluster" in found.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failed_commit_leaves_no_trace_for_readers(spark, tmp_path, crash_before_publishing):
     store = Store(spark, tmp_path)
     with crash_before_publishing(), store.commit() as commit:
