@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloud_estate.conventions import SUBSCRIPTION_ROLE
-from cloud_estate.functions.times import DAY, utc_date
+from cloud_estate.functions.times import utc_date
 from cloud_estate.operators.allowlists import (
     ENTRY,
     allowlist_events,
@@ -14,6 +14,7 @@ from cloud_estate.operators.allowlists import (
     incomplete_allowlist_events,
 )
 from cloud_estate.operators.grants import GRANT, expand_grants, merged_grants, subscription_targets
+from cloud_estate.operators.keyed import flag_matches
 from cloud_estate.operators.locks import LOCK, incomplete_lock_events, lock_events, merged_locks
 from cloud_estate.sources import schemas
 from cloud_estate.sources.scratch import materialize
@@ -34,7 +35,9 @@ ALLOWLIST = Table(
 ALLOWLIST_CHANGES = Table(
     "allowlist_changes",
     "load_date DATE, account STRING, ip STRING, change STRING, seq BIGINT, event_ts TIMESTAMP",
+    key=["load_date", *ENTRY],
     partition_by=["load_date"],
+    updatable=True,
 )
 LOCKS = Table(
     "locks",
@@ -48,6 +51,7 @@ LOCK_EVENTS = Table(
     """subscription_id STRING, resource_group STRING, lock_name STRING, ts TIMESTAMP, seq BIGINT,
     action STRING, lock_type STRING, actor_id STRING""",
     key=["seq"],
+    cluster_by=LOCK,
 )
 INCOMPLETE_EVENTS = Table("quarantine", schemas.CONTROL_EVENTS, key=["seq"])
 
@@ -71,8 +75,8 @@ def load_allowlist_changes(
 ) -> DataFrame:
     """Load every arrival date that is not loaded yet into the allowlist; return the change log.
 
-    A date is loaded once. While the log is still being written, pass today's UTC date as `before`
-    so that only complete dates are.
+    The last date loaded may have been incomplete, so the next run takes it up again and revises its
+    changes. To log a date's changes only once they are final, pass today's UTC date as `before`.
     """
     store = Store(spark, state_dir)
     next_date = store.position.get("next_load_date")
@@ -84,15 +88,22 @@ def load_allowlist_changes(
     last_date = log.agg(utc_date(F.max("received_at"))).first()[0]
     if last_date is not None:
         states = daily_entry_states(allowlist_events(log), store.read(ALLOWLIST))
-        states = materialize(states, "entry-states")
-        changes = states.where("active != was_active").selectExpr(
+        logged = store.read(ALLOWLIST_CHANGES).where(F.col("load_date") == next_date)
+        states = materialize(
+            flag_matches(states, logged, ALLOWLIST_CHANGES.key, "logged"), "states"
+        )
+        # Where the date has logged a change already, it began with the opposite of the stored
+        # state.
+        changes = states.where("active != if(logged, NOT was_active, was_active)").selectExpr(
             "*", "if(active, 'opened', 'closed') AS change", "changed_at AS event_ts"
         )
         with store.commit() as commit:
             commit.merge(ALLOWLIST, states.where("is_final"))
-            commit.append(ALLOWLIST_CHANGES, changes.hint("rebalance", "load_date"))
+            commit.merge(
+                ALLOWLIST_CHANGES, changes.hint("rebalance", "load_date"), states.where("logged")
+            )
             commit.insert_new(INCOMPLETE_EVENTS, incomplete_allowlist_events(log))
-            commit.position["next_load_date"] = (last_date + DAY).isoformat()
+            commit.position["next_load_date"] = last_date.isoformat()
     return store.read(ALLOWLIST_CHANGES)
 
 
