@@ -9,20 +9,27 @@ from pyspark.sql import SparkSession
 
 from cloud_estate.conventions import SUBSCRIPTION_ROLE
 from cloud_estate.jobs import access, backend, deployments, inventory, reports, subnets
+from cloud_estate.jobs.migration import migrate_tables
+from cloud_estate.jobs.restores import restore_environment
+from cloud_estate.jobs.sweeps import reconcile_sweeps
+from cloud_estate.jobs.transfers import copy_table
 from cloud_estate.models.threats import write_threat_scores
 from cloud_estate.plans.registry import all_queries
 from cloud_estate.session import build_session
+from cloud_estate.sources.endpoints import Files
+from cloud_estate.sources.store import Store
 from cloud_estate.sources.tables import write_table
 from cloud_estate.streaming import access as access_streams
 from cloud_estate.streaming import flows as flow_streams
 from cloud_estate.streaming import inventory as inventory_streams
-from cloud_estate.streaming.runner import Pace
+from cloud_estate.streaming.runner import Pace, follow
 
 REPORTS = {
     "outputs": deployments.write_outputs,
     "plan": deployments.write_plan,
     "health": reports.write_deployment_health,
     "rule-usage": reports.write_rule_usage,
+    "judge-flows": reports.write_flows_judged_by_address,
     "resource-history": reports.write_resource_history,
     "caller-summaries": reports.write_caller_summaries,
     "ingest-feed": inventory.ingest_feed,
@@ -30,11 +37,15 @@ REPORTS = {
 UPDATES = {
     "apply": deployments.apply_plan,
     "bootstrap": backend.bootstrap_backends,
+    "bootstrap-access": backend.bootstrap_access,
     "grant-role": access.grant_subscription_role,
     "load-allowlists": access.load_allowlist_changes,
     "load-locks": access.load_lock_changes,
     "merge-feed": inventory.merge_feed,
+    "reconcile-sweeps": reconcile_sweeps,
     "register-subnets": subnets.register_subnets,
+    "restore": restore_environment,
+    "write-snapshots": deployments.store_snapshots,
 }
 STREAMS = {
     "flow-verdicts": flow_streams.start_flow_verdicts,
@@ -60,7 +71,33 @@ def run_query(
 
 def run_stream(spark: SparkSession, name: str, input_dir: str, state_dir: str, **pace) -> None:
     """Run a stream over what is there, or continuously if an interval is given."""
-    STREAMS[name](spark, input_dir, state_dir, Pace(**pace)).awaitTermination()
+    follow(STREAMS[name](spark, input_dir, state_dir, Pace(**pace)), Store(spark, state_dir))
+
+
+def run_copy(
+    spark: SparkSession,
+    source: str,
+    source_format: str,
+    schema: str | None,
+    target: str,
+    format: str,
+    columns: list[tuple[str, str]] | None,
+    where: str | None,
+) -> None:
+    """Copy a table of your own to another folder or format, filtered and with renamed columns."""
+    mapping = dict(columns) if columns else None
+    copy_table(spark, Files(source, source_format, schema), Files(target, format), mapping, where)
+
+
+def run_migration(
+    spark: SparkSession, tables: list[tuple[str, str]], source_format: str, target: str, format: str
+) -> None:
+    """Move tables of your own to another store, and publish the copies that match their source."""
+    sources = {name: Files(path, source_format) for name, path in tables}
+    report = migrate_tables(spark, sources, target, format)
+    problems = report.where("problem IS NOT NULL").select("table_name", "problem").distinct()
+    if unpublished := problems.take(len(sources)):
+        raise SystemExit("\n".join(f"{name}: {problem}" for name, problem in unpublished))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -100,6 +137,9 @@ def _parser() -> ArgumentParser:
     )
     added["load-locks"].add_argument("--since", type=_instant)
     added["load-locks"].add_argument("--before", type=_instant)
+    added["restore"].add_argument("--environment", required=True)
+    added["restore"].add_argument("--time", type=_instant, required=True)
+    _add_transfer_commands(commands)
 
     scores = commands.add_parser("threat-scores", help=_summary(write_threat_scores))
     scores.set_defaults(run=write_threat_scores)
@@ -109,6 +149,35 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_transfer_commands(commands) -> None:
+    runs = {
+        "copy": run_copy,
+        "migrate": run_migration,
+        "read-snapshot": deployments.export_snapshot,
+    }
+    copy, migrate, export = (commands.add_parser(name, help=_summary(runs[name])) for name in runs)
+    for command, run in zip((copy, migrate, export), runs.values(), strict=True):
+        command.set_defaults(run=run)
+    for command in (copy, migrate):
+        command.add_argument("--source-format", default="parquet")
+        command.add_argument("--target", required=True)
+        command.add_argument("--format", default="parquet")
+    copy.add_argument("--source", required=True)
+    copy.add_argument("--schema", help='needed for CSV and JSON, such as "id BIGINT, name STRING"')
+    copy.add_argument("--columns", nargs="+", type=_pair, metavar="OLD[=NEW]")
+    copy.add_argument("--where")
+    migrate.add_argument("tables", nargs="+", type=_pair, metavar="NAME=PATH")
+    export.add_argument("--state", dest="state_dir", required=True)
+    export.add_argument("--output", dest="output_dir", required=True)
+    export.add_argument("--environment")
+    export.add_argument("--snapshot-id", type=int)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    left, _, right = text.partition("=")
+    return left, right or left
+
+
 def _summary(function: Callable) -> str:
     return getdoc(function).splitlines()[0]
 

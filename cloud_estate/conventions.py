@@ -78,6 +78,14 @@ STATE_ROLE = "Storage Blob Data Contributor"
 
 BACKEND_LOCATION = "canadacentral"
 
+# The names that make up a state backend, the catalog keys of their templates, and the state's file.
+BACKEND_NAME_KEYS = {"resource_group": "rg.state", "account": "storage", "container": "container"}
+STATE_KEY = "terraform.tfstate"
+
+# The service tags that are not published, but follow from where an address lies.
+NETWORK_TAG = "VirtualNetwork"
+INTERNET_TAG = "Internet"
+
 # The provider segment in the scope of each resource type.
 PROVIDERS = {
     "adf": "Microsoft.DataFactory/factories",

@@ -1,8 +1,11 @@
 """Replaying requests to set up state backends into stored tables, which only ever grow."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cloud_estate.operators.allowlists import account_firewalls, allowlist_events
 from cloud_estate.operators.backend import (
+    access_before_and_after,
     allowlist_adds,
     check_runs,
     grants_to_create,
@@ -22,10 +25,12 @@ INVENTORY = Table(
     properties MAP<STRING, STRING>""",
 )
 GRANTS = Table("grants", f"run_id BIGINT, {schemas.ROLE_GRANTS}")
-ALLOWLIST_ADDS = Table(
-    "allowlist_adds",
-    """run_id BIGINT, ts TIMESTAMP, action STRING, actor_id STRING, subscription_id STRING,
-    resource_group STRING, account STRING, ip STRING""",
+# The runs' adds, which have a run_id, and the logged allowlist events, which have none.
+ALLOWLIST_LOG = Table(
+    "allowlist_log",
+    """run_id BIGINT, seq BIGINT, ts TIMESTAMP, received_at TIMESTAMP, action STRING,
+    actor_id STRING, subscription_id STRING, resource_group STRING, account STRING, ip STRING""",
+    key=["run_id", "seq"],
 )
 QUARANTINE = Table("quarantine", f"{schemas.BACKEND_RUNS}, status STRING")
 OUTCOMES = Table(
@@ -55,7 +60,26 @@ def bootstrap_backends(spark: SparkSession, input_dir: str, state_dir: str) -> D
         with store.commit() as commit:
             created = commit.append(INVENTORY, resources_to_create(runs, inventory, catalog))
             granted = commit.append(GRANTS, grants_to_create(runs, held))
-            allowlisted = commit.append(ALLOWLIST_ADDS, allowlist_adds(runs))
+            allowlisted = commit.append(ALLOWLIST_LOG, allowlist_adds(runs))
             commit.append(QUARANTINE, runs.where("NOT proceeds"))
             commit.append(OUTCOMES, run_outcomes(runs, created, granted, allowlisted))
     return store.read(OUTCOMES)
+
+
+def bootstrap_access(spark: SparkSession, input_dir: str, state_dir: str) -> DataFrame:
+    """Set up the backends, merge the allowlist log with their adds, and return who now gets in.
+
+    The stored log can be given to `allowlist_state` and `check_access` as it is.
+    """
+    bootstrap_backends(spark, input_dir, state_dir)
+    requests, control_events, resources = read_tables(
+        spark, input_dir, "access_requests", "control_events", "resources"
+    )
+    store = Store(spark, state_dir)
+    logged = allowlist_events(control_events).withColumn("run_id", F.lit(None).cast("long"))
+    with store.commit() as commit:
+        commit.insert_new(ALLOWLIST_LOG, logged)
+    firewalls = materialize(account_firewalls(resources), "firewalls")
+    return access_before_and_after(
+        requests, store.read(ALLOWLIST_LOG), firewalls, store.read(INVENTORY)
+    )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cloud_estate.conventions import ENVIRONMENTS
 from cloud_estate.operators.deployments import deployment_outputs, prepare_deployments
+from cloud_estate.operators.inventory import current_resources, latest_snapshots
+from cloud_estate.operators.keyed import lookup
 from cloud_estate.operators.planning import next_snapshots, plan_changes
 from cloud_estate.sources import schemas
 from cloud_estate.sources.store import Store, Table
@@ -22,7 +24,7 @@ def write_outputs(
     spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists"
 ) -> DataFrame:
     """Write each deployment's network and address prefixes, or why it has none."""
-    outputs = deployment_outputs(_prepared(spark, input_dir))
+    outputs = deployment_outputs(prepared_deployments(spark, input_dir))
     return write_table(outputs, f"{output_dir}/outputs", mode)
 
 
@@ -34,43 +36,81 @@ def write_plan(
     An unreadable inventory fails the job, since it would otherwise plan to create everything.
     """
     inventory = read_verified_table(spark, input_dir, "resources")
-    prepared = _prepared(spark, input_dir)
+    prepared = prepared_deployments(spark, input_dir)
     changes = plan_changes(prepared, read_table(spark, input_dir, "resource_catalog"), inventory)
     plan = write_table(changes, f"{output_dir}/plan", mode, ["environment"])
-    write_table(_undeployable(prepared), f"{output_dir}/quarantine", mode)
+    write_table(undeployable(prepared), f"{output_dir}/quarantine", mode)
     return plan
 
 
 def apply_plan(spark: SparkSession, input_dir: str, state_dir: str) -> DataFrame:
     """Carry out every deployment's plan on the stored inventory; return all its snapshots.
 
-    The first run imports the observed inventory. Each deployment with changes then gets one new
-    snapshot, and all of them appear at once. Running again finds nothing to change.
+    New sweeps are stored first, so the plan sees the drift that they show. Each deployment with
+    changes then gets one new snapshot, and all of them appear at once. Running again finds nothing
+    to change.
     """
+    stored = store_snapshots(spark, input_dir, state_dir)
+    prepared = prepared_deployments(spark, input_dir)
+    snapshots = next_snapshots(prepared, read_table(spark, input_dir, "resource_catalog"), stored)
     store = Store(spark, state_dir)
-    if not store.holds(INVENTORY):
-        with store.commit() as commit:
-            commit.append(INVENTORY, _filed(read_verified_table(spark, input_dir, "resources")))
-
-    prepared = _prepared(spark, input_dir)
-    catalog = read_table(spark, input_dir, "resource_catalog")
-    snapshots = next_snapshots(prepared, catalog, store.read(INVENTORY))
     with store.commit() as commit:
-        commit.append(INVENTORY, _filed(snapshots))
-        commit.replace(UNDEPLOYABLE, _undeployable(prepared))
+        commit.append(INVENTORY, filed(snapshots))
+        commit.replace(UNDEPLOYABLE, undeployable(prepared))
+    return store.read(INVENTORY).drop("state_environment")
+
+
+def store_snapshots(spark: SparkSession, input_dir: str, state_dir: str) -> DataFrame:
+    """Store the sweeps that are newer than the last one stored; return all stored snapshots.
+
+    Applying and restoring number snapshots too. Where they have overtaken a deployment's new
+    sweeps, those are renumbered to follow its highest stored snapshot.
+    """
+    store = Store(spark, state_dir)
+    swept = read_verified_table(spark, input_dir, "resources")
+    if "sweep_id" in store.position:
+        swept = swept.where(F.col("snapshot_id") > store.position["sweep_id"])
+    if (last := swept.agg(F.max("snapshot_id")).first()[0]) is not None:
+        firsts = swept.groupBy("deployment_id").agg(F.min("snapshot_id").alias("first_id"))
+        shifts = latest_snapshots(store.read(INVENTORY)).join(firsts, "deployment_id")
+        shifts = shifts.selectExpr("deployment_id", "snapshot_id + 1 - first_id AS shift")
+        renumbered = F.expr("snapshot_id + greatest(shift, 0)")
+        rows = lookup(swept, shifts, ["deployment_id"]).withColumn("snapshot_id", renumbered)
+        with store.commit() as commit:
+            commit.append(INVENTORY, filed(rows))
+            commit.position["sweep_id"] = last
     return store.read(INVENTORY).drop("state_environment")
 
 
-def _prepared(spark: SparkSession, input_dir: str) -> DataFrame:
+def export_snapshot(
+    spark: SparkSession,
+    state_dir: str,
+    output_dir: str,
+    environment: str | None = None,
+    snapshot_id: int | None = None,
+) -> DataFrame:
+    """Write out one stored snapshot, by default each deployment's highest."""
+    stored = Store(spark, state_dir).read(INVENTORY).drop("state_environment")
+    if snapshot_id is not None:
+        stored = stored.where(F.col("snapshot_id") == snapshot_id)
+    resources = current_resources(stored)
+    if environment is not None:
+        resources = resources.where(F.col("environment") == environment)
+    return write_table(resources, output_dir)
+
+
+def prepared_deployments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The folder's deployments with their defaults, networks and status."""
     return prepare_deployments(*read_tables(spark, input_dir, "deployments", "networks"))
 
 
-def _undeployable(prepared: DataFrame) -> DataFrame:
+def undeployable(prepared: DataFrame) -> DataFrame:
+    """The rows of the quarantine."""
     failed = prepared.where("status != 'ok'")
     return failed.selectExpr("deployment_id", "environment", "status AS reason")
 
 
-def _filed(resources: DataFrame) -> DataFrame:
+def filed(resources: DataFrame) -> DataFrame:
     """Name each row's folder. Its own column stays, as folder names cannot hold every value."""
     environment = F.col("environment")
     folder = F.when(environment.isin(*ENVIRONMENTS), environment).otherwise("unassigned")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from cloud_estate.operators.feed import bad_lines, good_lines, scan_inventory, superseding_lines
 from cloud_estate.operators.inventory import RESOURCE_KEY, current_resources
+from cloud_estate.operators.keyed import lookup
 from cloud_estate.sources import schemas
 from cloud_estate.sources.endpoints import Files
+from cloud_estate.sources.folders import Folder
 from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.store import Store, Table
-from cloud_estate.sources.tables import read_table, read_verified_table, write_table
+from cloud_estate.sources.tables import read_table, read_verified_table, table_path, write_table
 
 # A deleted resource keeps its row, with op `delete`, so that a late upsert cannot bring it back.
 INVENTORY = Table(
@@ -48,16 +50,13 @@ def ingest_feed(
 def merge_feed(spark: SparkSession, input_dir: str, state_dir: str) -> DataFrame:
     """Merge the feed's upserts and deletes into the stored inventory; return what remains.
 
-    The first run imports the current inventory. Per resource the latest line by (ts, line_id)
-    decides, so the feed may be merged in pieces, in any order and more than once. The origin of a
-    resource is kept, updated or inserted.
+    The first run imports the current inventory, and later runs take in newer sweeps if the folder
+    has any. Per resource the latest line by (ts, line_id) decides, so the feed may be merged in
+    pieces, in any order and more than once. The origin of a resource is kept, updated or inserted.
     """
     store = Store(spark, state_dir)
-    if not store.holds(INVENTORY):
-        current = current_resources(read_verified_table(spark, input_dir, "resources"))
-        imported = current.withColumn("in_snapshot", F.lit(True)).to(store.read(INVENTORY).schema)
-        with store.commit() as commit:
-            commit.replace(INVENTORY, imported)
+    if not store.holds(INVENTORY) or Folder(spark, table_path(input_dir, "resources")).exists():
+        _take_in_sweeps(store, read_verified_table(spark, input_dir, "resources"))
 
     scanned = materialize(scan_inventory(read_table(spark, input_dir, "inventory_feed")), "scanned")
     changes = superseding_lines(good_lines(scanned), store.read(INVENTORY))
@@ -71,3 +70,24 @@ def merge_feed(spark: SparkSession, input_dir: str, state_dir: str) -> DataFrame
     )
     remaining = store.read(INVENTORY).where("op IS DISTINCT FROM 'delete'")
     return remaining.withColumn("origin", origin).drop("op", "in_snapshot")
+
+
+def _take_in_sweeps(store: Store, swept: DataFrame) -> None:
+    """The first inventory is the feed's base. A later sweep overrides the lines that precede it."""
+    if "sweep_id" in store.position:
+        swept = swept.where(F.col("snapshot_id") > store.position["sweep_id"])
+    if (last := swept.agg(F.max("snapshot_id")).first()[0]) is None:
+        return
+    stored = store.read(INVENTORY)
+    rows = current_resources(swept).withColumn("in_snapshot", F.lit(True))
+    if store.holds(INVENTORY):
+        ends = swept.groupBy("deployment_id").agg(F.max("taken_at").alias("taken_at"))
+        absent = stored.select(*RESOURCE_KEY).join(rows, list(RESOURCE_KEY), "left_anti")
+        gone = lookup(absent, ends, ["deployment_id"], "inner").withColumn("op", F.lit("delete"))
+        found = rows.unionByName(gone, allowMissingColumns=True)
+        later_lines = stored.select(*RESOURCE_KEY, "ts")
+        rows = lookup(found, later_lines, RESOURCE_KEY, "left_anti", F.expr("ts > taken_at"))
+        rows = rows.withColumn("ts", F.col("taken_at"))
+    with store.commit() as commit:
+        commit.merge(INVENTORY, rows.to(stored.schema))
+        commit.position["sweep_id"] = last

@@ -15,8 +15,10 @@ from cloud_estate.operators.locks import protected_resources
 from cloud_estate.operators.planning import plan_changes
 from cloud_estate.operators.rule_review import internet_exposure
 from cloud_estate.operators.rules import normalize_rules
+from cloud_estate.operators.service_tags import unusable_ranges, with_derived_tags
 from cloud_estate.operators.subnets import usable_subnets
 from cloud_estate.operators.traffic import rule_usage
+from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.tables import read_table, read_tables, write_table
 
 
@@ -35,6 +37,27 @@ def write_rule_usage(
     return write_table(rule_usage(classified, rules), f"{output_dir}/rule_usage", mode)
 
 
+def write_flows_judged_by_address(
+    spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Judge flows by the tags that their addresses had, and report the unusable published ranges.
+
+    The flows need no tag columns, and any that they have are ignored.
+    """
+    flows, networks, rules = read_tables(spark, input_dir, "flows", "networks", "traffic_rules")
+    ranges = read_table(spark, input_dir, "service_tags")
+    write_table(unusable_ranges(ranges), f"{output_dir}/unusable_ranges", mode)
+    tagged = with_derived_tags(flows, ranges, networks)
+    judged = classify_flows(tagged, usable_subnets(networks), rules).selectExpr(
+        "flow_id",
+        "array_join(src_tag, ',') AS src_tags",
+        "array_join(dst_tag, ',') AS dst_tags",
+        "rule_name",
+        "verdict",
+    )
+    return write_table(judged, f"{output_dir}/judged_flows", mode)
+
+
 def write_resource_history(
     spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists"
 ) -> DataFrame:
@@ -63,12 +86,12 @@ def write_deployment_health(
         spark, input_dir, "deployments", "resource_catalog", "resources", "control_events"
     )
     flows, networks, rules = read_tables(spark, input_dir, "flows", "networks", "traffic_rules")
-    prepared = prepare_deployments(deployments, networks)
-    current = current_resources(resources)
-    subnets = usable_subnets(networks)
+    prepared = materialize(prepare_deployments(deployments, networks), "prepared")
+    current = materialize(current_resources(resources), "current")
+    subnets = materialize(usable_subnets(networks), "subnets")
     health = deployment_health(
         prepared,
-        plan=plan_changes(prepared, catalog, resources),
+        plan=plan_changes(prepared, catalog, current),
         audited=audit_settings(current, setting_checks(catalog)),
         protected=protected_resources(current, control_events, locks_as_of),
         exposure=internet_exposure(subnets, rules),

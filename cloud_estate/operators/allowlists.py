@@ -93,14 +93,18 @@ def account_firewalls(resources: DataFrame) -> DataFrame:
     return first_per(firewalls, ["name"], *RESOURCE_KEY).selectExpr("name AS account", "firewall.*")
 
 
-def check_access(requests: DataFrame, events: DataFrame, firewalls: DataFrame) -> DataFrame:
+def check_access(
+    requests: DataFrame, events: DataFrame, firewalls: DataFrame, *kept: str
+) -> DataFrame:
     """Judge each request, once, by its account's firewall as it stood at the request's time.
 
     The reason is the first that holds of unknown_account, bypass, allowlisted, default_allow and
-    default_deny. An allowlist event at the very instant of a request applies first.
+    default_deny. An allowlist event at the very instant of a request applies first. If `firewalls`
+    has a column `created_at`, an account is unknown before that time.
     """
     changes = events.selectExpr(*ENTRY, "ts", "seq", "action = 'add' AS state")
-    listed = _state_at_requests(requests, changes, "service_tag")
+    exists = F.expr("(ts < created_at) IS NOT TRUE") if "created_at" in firewalls.columns else None
+    listed = _state_at_requests(requests, changes, "service_tag", *kept)
     trusted = (F.col("service_tag") == TRUSTED_SERVICES) & (F.col("bypass") == TRUSTED_SERVICES)
     reason = (
         F.when(F.col("known").isNull(), "unknown_account")
@@ -110,8 +114,8 @@ def check_access(requests: DataFrame, events: DataFrame, firewalls: DataFrame) -
         .otherwise("default_deny")
     )
     return (
-        lookup(listed, firewalls.withColumn("known", F.lit(True)), ["account"])
-        .select("request_id", "ts", *ENTRY, reason.alias("reason"))
+        lookup(listed, firewalls.withColumn("known", F.lit(True)), ["account"], where=exists)
+        .select("request_id", "ts", *ENTRY, *kept, reason.alias("reason"))
         .withColumn("allowed", ~F.col("reason").isin("unknown_account", "default_deny"))
     )
 

@@ -7,11 +7,13 @@ earliest run that needs it, and the replay is an aggregation rather than a loop.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloud_estate.conventions import BACKEND_LOCATION, STATE_ROLE
+from cloud_estate.conventions import BACKEND_LOCATION, STATE_ROLE, TRUSTED_SERVICES
 from cloud_estate.functions.addresses import is_address
 from cloud_estate.functions.maps import overlay
 from cloud_estate.functions.scopes import group_scope, storage_scope
 from cloud_estate.functions.text import is_given
+from cloud_estate.functions.times import SECOND, shifted
+from cloud_estate.operators.allowlists import ENTRY, check_access
 from cloud_estate.operators.audits import setting_checks
 from cloud_estate.operators.grants import GRANT, missing_grants, resolve_principals
 from cloud_estate.operators.keyed import broadcast_if_small, first_per, lookup
@@ -26,6 +28,10 @@ _OUTCOMES = {
 }
 _RUN_ORDER = ("ts", "run_id")
 
+# A run's add follows all logged events of its instant, and its first call comes this much later.
+_LAST_SEQ = 2**63 - 1
+_FIRST_CALL_AFTER = 5 * SECOND
+
 
 def check_runs(runs: DataFrame, identities: DataFrame) -> DataFrame:
     """Add each run's object_id and status, and whether it `proceeds` with login and all inputs."""
@@ -90,10 +96,12 @@ def grants_to_create(runs: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def allowlist_adds(runs: DataFrame) -> DataFrame:
-    """One allowlist event per run that proceeds from a valid address."""
+    """One allowlist event per run that proceeds from a valid address, shaped like a logged one."""
     return runs.where(F.col("proceeds") & is_address(F.col("caller_ip"))).selectExpr(
         "run_id",
+        f"{_LAST_SEQ} AS seq",
         "ts",
+        "ts AS received_at",
         "'add' AS action",
         "object_id AS actor_id",
         "subscription_id",
@@ -117,6 +125,42 @@ def run_outcomes(
     return runs.join(deeds, "run_id", "left").groupBy("run_id", "status").agg(*flags)
 
 
+def access_before_and_after(
+    requests: DataFrame, log: DataFrame, firewalls: DataFrame, created: DataFrame
+) -> DataFrame:
+    """Judge the requests, and each allowlisted run's first call, without and with the set-up.
+
+    `log` holds the runs' adds, which have a run_id, among the other allowlist events. A `created`
+    account denies by default and lets trusted services by.
+    """
+    first_calls = log.where("run_id IS NOT NULL").select(
+        F.col("run_id").alias("request_id"),
+        shifted(F.col("ts"), _FIRST_CALL_AFTER).alias("ts"),
+        *ENTRY,
+    )
+    calls = requests.withColumn("source", F.lit("request")).unionByName(
+        first_calls.withColumn("source", F.lit("run")), allowMissingColumns=True
+    )
+    accounts = created.where("resource_type = 'storage'").groupBy(F.col("name").alias("account"))
+    new_firewalls = (
+        accounts.agg(F.min("created_at").alias("created_at"))
+        .join(firewalls, "account", "left_anti")
+        .withColumns({"default_action": F.lit("Deny"), "bypass": F.lit(TRUSTED_SERVICES)})
+    )
+    all_firewalls = firewalls.unionByName(new_firewalls, allowMissingColumns=True)
+    before = check_access(calls, log.where("run_id IS NULL"), firewalls, "source")
+    after = check_access(calls, log, all_firewalls, "source")
+    call = ["source", "request_id"]
+    return after.join(before.selectExpr(*call, "reason AS reason_before"), call).selectExpr(
+        "source",
+        "request_id AS call_id",
+        *ENTRY,
+        "reason_before",
+        "reason AS reason_after",
+        "allowed",
+    )
+
+
 def _identity() -> Column:
     """What makes two backend resources the same one."""
     return F.expr(

@@ -163,6 +163,18 @@ def name_collisions(valid: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(claims, contested, ["resource_type", "name"], "inner")
 
 
+def conventional_names(
+    deployments: DataFrame, catalog: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Per deployment and given resource_key, the `name` it should have; null without a template."""
+    templates = catalog.select(
+        "resource_key", compile_template(F.col("name_template")).alias("name")
+    )
+    asked = apply_defaults(deployments).withColumn("resource_key", F.explode(F.lit(list(keys))))
+    found = lookup(asked, broadcast_if_small(templates), ["resource_key"])
+    return found.withColumn("name", fill_template(F.col("name")))
+
+
 def _with_entries(
     deployments: DataFrame, entries: DataFrame, column: str, wanted: Sequence[str]
 ) -> DataFrame:

@@ -26,9 +26,10 @@ def flow_size_quantiles(flows: DataFrame) -> DataFrame:
     sized = flows.where(
         "network_id IS NOT NULL AND byte_count IS NOT NULL AND direction IN ('Inbound', 'Outbound')"
     )
-    return (
-        distinct_flows(sized, "network_id", "direction", "byte_count")
-        .groupBy("network_id", "direction")
+    group = ["network_id", "direction"]
+    quantiles = (
+        distinct_flows(sized, *group, "byte_count")
+        .groupBy(group)
         .agg(
             F.count("*").alias("flow_count"),
             F.percentile_approx("byte_count", [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("sizes"),
@@ -44,6 +45,16 @@ def flow_size_quantiles(flows: DataFrame) -> DataFrame:
             "max_bytes",
         )
     )
+    # The summary holds doubles, so an estimate beyond their whole numbers is mapped back to a size.
+    rounded = sized.where(~F.col("byte_count").between(-(2**53), 2**53)).groupBy(
+        *group, F.col("byte_count").cast("double").alias("rounded")
+    )
+    real_sizes = rounded.agg(F.min("byte_count").alias("real"))
+    for name in ("p50_bytes", "p95_bytes", "p99_bytes"):
+        asking = quantiles.withColumn("rounded", F.col(name).cast("double"))
+        found = asking.join(real_sizes, [*group, "rounded"], "left")
+        quantiles = found.withColumn(name, F.coalesce("real", name)).drop("rounded", "real")
+    return quantiles
 
 
 def heavy_sources(flows: DataFrame, one_in: int = 200) -> DataFrame:

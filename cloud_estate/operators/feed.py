@@ -75,11 +75,11 @@ def reported_deletions(feed: DataFrame) -> DataFrame:
 def superseding_lines(lines: DataFrame, applied: DataFrame) -> DataFrame:
     """Each resource's latest line, unless the line already applied to it is at least as late.
 
-    `applied` has one row per resource, with a null line_id where no line was applied yet. That row
-    is added as `before`.
+    `applied` has one row per resource, with a null ts where any line would be news. That row is
+    added as `before`.
     """
     latest = first_per(lines, RESOURCE_KEY, F.desc("ts"), F.desc("line_id"))
     stored = applied.select(*RESOURCE_KEY, F.struct(*applied.columns).alias("before"))
     return latest.join(stored, list(RESOURCE_KEY), "left").where(
-        "before.line_id IS NULL OR (ts, line_id) > (before.ts, before.line_id)"
+        "before.ts IS NULL OR (ts, line_id) > (before.ts, before.line_id)"
     )

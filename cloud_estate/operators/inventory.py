@@ -10,6 +10,7 @@ from cloud_estate.functions.maps import all_keys, differing_keys
 from cloud_estate.functions.text import differing_fields
 from cloud_estate.operators.comparison import side_by_side, split_side_by_side, with_outcome
 from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, lookup, without_keys_of
+from cloud_estate.sources.scratch import materialize
 
 RESOURCE_KEY = ("deployment_id", "resource_key")
 SNAPSHOT_KEY = ("deployment_id", "snapshot_id")
@@ -125,7 +126,15 @@ def environment_parity(
 
 def orphaned_resources(resources: DataFrame, deployments: DataFrame) -> DataFrame:
     """The current resources whose deployment, group or dependency no longer exists."""
-    current = current_rows(resources)
+    needed = [
+        *RESOURCE_KEY,
+        "resource_type",
+        "name",
+        "resource_group",
+        "subscription_id",
+        "depends_on",
+    ]
+    current = materialize(current_rows(resources).select(needed), "current")
 
     def finding(rows: DataFrame, name: str, detail: Column) -> DataFrame:
         return rows.select(*RESOURCE_KEY, F.lit(name).alias("finding"), detail.alias("detail"))

@@ -1,5 +1,7 @@
 """Reconciling the desired inventory with the observed one, and carrying the difference out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from cloud_estate.functions.scopes import group_scope, resource_scope
 from cloud_estate.functions.text import differing_fields
 from cloud_estate.operators.comparison import side_by_side, with_outcome
 from cloud_estate.operators.deployments import expand_resources
-from cloud_estate.operators.inventory import RESOURCE_KEY, current_rows
-from cloud_estate.operators.keyed import broadcast_if_small, lookup
+from cloud_estate.operators.inventory import RESOURCE_KEY, SNAPSHOT_KEY, current_rows
+from cloud_estate.operators.keyed import broadcast_if_small, lookup, with_keys_of
 from cloud_estate.sources.scratch import materialize
 
 _MANAGED_FIELDS = ("name", "resource_group", "location")
@@ -47,6 +49,24 @@ def next_snapshots(prepared: DataFrame, catalog: DataFrame, resources: DataFrame
         )
         .where("changes")
     )
+    return _carried_out(lookup(reconciled, changing, ["deployment_id"], "inner"))
+
+
+def repair_snapshots(
+    prepared: DataFrame, catalog: DataFrame, resources: DataFrame, due: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Plan each `due` pair of deployment_id and snapshot_id against that snapshot's resources.
+
+    Returns the actions other than none, and the repaired rows of the snapshots that have any.
+    """
+    key = [*SNAPSHOT_KEY, "resource_key"]
+    wanted = lookup(_wanted(prepared, catalog), due, ["deployment_id"], "inner")
+    reconciled = materialize(_reconcile(prepared, catalog, resources, wanted, key), "reconciled")
+    repairs = reconciled.where("action != 'none'").select(*key, "action", "changed_fields")
+    return repairs, _carried_out(with_keys_of(reconciled, repairs, SNAPSHOT_KEY))
+
+
+def _carried_out(reconciled: DataFrame) -> DataFrame:
     held, wanted = F.col("held"), F.col("wanted")
 
     def set_by(actions: list[str], field: str, value: Column | None = None) -> Column:
@@ -54,8 +74,7 @@ def next_snapshots(prepared: DataFrame, catalog: DataFrame, resources: DataFrame
         return F.when(F.col("action").isin(actions), value).otherwise(held[field]).alias(field)
 
     written = ["create", "update"]
-    remaining = reconciled.where("action != 'delete'")
-    return lookup(remaining, changing, ["deployment_id"], "inner").select(
+    return reconciled.where("action != 'delete'").select(
         *RESOURCE_KEY,
         "snapshot_id",
         F.current_timestamp().alias("taken_at"),
@@ -69,11 +88,15 @@ def next_snapshots(prepared: DataFrame, catalog: DataFrame, resources: DataFrame
 
 
 def _reconcile(
-    prepared: DataFrame, catalog: DataFrame, held: DataFrame, wanted: DataFrame
+    prepared: DataFrame,
+    catalog: DataFrame,
+    held: DataFrame,
+    wanted: DataFrame,
+    key: Sequence[str] = RESOURCE_KEY,
 ) -> DataFrame:
     deployable = prepared.where("status = 'ok'").select("deployment_id", "environment")
     backend = catalog.where("stage = 'backend'").select("resource_key", "stage")
-    paired = side_by_side(held, wanted, RESOURCE_KEY)
+    paired = side_by_side(held, wanted, key)
     owned = lookup(paired, deployable, ["deployment_id"], "inner")
     return with_outcome(
         lookup(owned, broadcast_if_small(backend), ["resource_key"]),
@@ -83,7 +106,7 @@ def _reconcile(
         differs="update",
         same="none",
     ).selectExpr(
-        *RESOURCE_KEY,
+        *key,
         "environment",
         "left AS held",
         "right AS wanted",

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.maps import map_texts
+from cloud_estate.functions.times import DAY
+from cloud_estate.jobs import backend, restores, sweeps
 from cloud_estate.jobs import deployments as jobs
-from cloud_estate.jobs.backend import bootstrap_backends
 from cloud_estate.jobs.reports import write_deployment_health
-from cloud_estate.operators import dependencies, deployments, inventory, planning, preflight
+from cloud_estate.operators import (
+    backend_audits,
+    dependencies,
+    deployments,
+    inventory,
+    planning,
+    preflight,
+)
 from cloud_estate.operators.inventory import RESOURCE_KEY, TRACKED_FIELDS
-from cloud_estate.plans.period import end_of_week
+from cloud_estate.plans.period import PERIOD_START, end_of_week
 from cloud_estate.sources.scratch import scratch_folder
 from cloud_estate.sources.tables import read_table, read_tables
 
@@ -114,6 +122,19 @@ def deploy_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repairs that each sweep called for, when all are taken into an empty store in turn."""
+    return sweeps.reconcile_sweeps(spark, data_dir, scratch_folder(spark, "sweeps"))
+
+
+def restore_environment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rolling a stored copy of prod back to the twelfth day's end does to each resource."""
+    state_dir = scratch_folder(spark, "restore")
+    jobs.store_snapshots(spark, data_dir, state_dir)
+    done = restores.restore_environment(spark, data_dir, state_dir, "prod", PERIOD_START + 12 * DAY)
+    return done.select("*", *map_texts("tags", "properties")).drop("tags", "properties")
+
+
 def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every planned update or deletion, the existing resources that it could affect."""
     catalog, resources = read_tables(spark, data_dir, "resource_catalog", "resources")
@@ -129,7 +150,24 @@ def deployment_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_backend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each request to set up a state backend created, allowlisted and granted."""
-    return bootstrap_backends(spark, data_dir, scratch_folder(spark, "backends"))
+    return backend.bootstrap_backends(spark, data_dir, scratch_folder(spark, "backends"))
+
+
+def bootstrap_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request, and each set-up run's first call, judged before and after the set-up."""
+    return backend.bootstrap_access(spark, data_dir, scratch_folder(spark, "backends"))
+
+
+def audit_backend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested state backend checked against the names its subscription should use."""
+    tables = read_tables(spark, data_dir, "backend_runs", "deployments", "resource_catalog")
+    return backend_audits.audit_backend_runs(*tables)
+
+
+def audit_backend_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each deployment keeps its state, whether that place exists, and who else uses it."""
+    names = "backend_configs", "deployments", "resource_catalog", "resources"
+    return backend_audits.audit_backend_configs(*read_tables(spark, data_dir, *names))
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:

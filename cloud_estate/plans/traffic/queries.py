@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloud_estate.jobs.reports import write_rule_usage
+from cloud_estate.jobs.reports import write_flows_judged_by_address, write_rule_usage
 from cloud_estate.operators import estimates, flows, topology, traffic
 from cloud_estate.operators.subnets import standard_subnets, usable_subnets
 from cloud_estate.sources.scratch import scratch_folder
@@ -22,6 +22,11 @@ def classify_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("flow_id", "subnet_name", "rule_set", "rule_name", "verdict")
 
 
+def match_flows_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flow judged by the service tags that its two addresses had at the time."""
+    return write_flows_judged_by_address(spark, data_dir, scratch_folder(spark, "judged-flows"))
+
+
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which traffic rules are in use, and how much traffic matches none."""
     return write_rule_usage(spark, data_dir, scratch_folder(spark, "rule-usage"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cloud_estate.conventions import ENVIRONMENTS
 from cloud_estate.functions.maps import map_texts
-from cloud_estate.jobs import transfers
+from cloud_estate.jobs import migration, transfers
 from cloud_estate.plans.period import end_of_week
 from cloud_estate.sources import schemas
 from cloud_estate.sources.endpoints import Database, Files
@@ -17,6 +17,15 @@ from cloud_estate.sources.snapshots import read_snapshot, snapshot_ids, write_sn
 from cloud_estate.sources.tables import read_table, table_path
 
 DATABASE_URL = "spark.cloud_estate.databaseUrl"
+MIGRATED_TABLES = (
+    "deployments",
+    "networks",
+    "resources",
+    "traffic_rules",
+    "role_grants",
+    "inventory_feed",
+    "flows",
+)
 
 
 def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +115,13 @@ def copy_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def migrate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven tables moved to ORC, with each column measured and each copy compared to its source."""
+    sources = {name: Files(table_path(data_dir, name)) for name in MIGRATED_TABLES}
+    target_dir = scratch_folder(spark, "migration")
+    return migration.migrate_tables(spark, sources, target_dir, "orc").drop("problem")
+
+
 def _embedded_database(spark: SparkSession, folder: str) -> str:
     """The address of a new Derby database that only this process sees. It opens no port."""
     if not runs_on_one_machine(spark):

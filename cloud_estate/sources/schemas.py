@@ -65,6 +65,13 @@ IDENTITIES = """
 
 ROLE_GRANTS = "object_id STRING, role STRING, scope STRING, granted_at TIMESTAMP"
 
+BACKEND_CONFIGS = """
+    config_id BIGINT, deployment_id BIGINT, layer STRING, resource_group STRING, account STRING,
+    container STRING, state_key STRING, directory_auth BOOLEAN
+"""
+
+SERVICE_TAGS = "range_id BIGINT, published_at TIMESTAMP, tag STRING, cidr STRING"
+
 BY_TABLE = {
     "deployments": DEPLOYMENTS,
     "resource_catalog": RESOURCE_CATALOG,
@@ -78,4 +85,6 @@ BY_TABLE = {
     "backend_runs": BACKEND_RUNS,
     "identities": IDENTITIES,
     "role_grants": ROLE_GRANTS,
+    "backend_configs": BACKEND_CONFIGS,
+    "service_tags": SERVICE_TAGS,
 }

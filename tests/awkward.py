@@ -88,6 +88,8 @@ class AwkwardEstate:
             "backend_runs": [self.backend_run(number) for number in range(150)],
             "identities": [self.identity(object_id) for object_id in OBJECT_IDS[:-2]],
             "role_grants": self.repeated([self.grant() for _ in range(90)]),
+            "backend_configs": [self.backend_config(number) for number in range(110)],
+            "service_tags": [self.published_range(number) for number in range(20)],
         }
 
     def pick(self, values: list, rare: list | None = None):
@@ -317,3 +319,24 @@ class AwkwardEstate:
             "scope": self.scope(),
             "granted_at": self.pick([self.instant()]),
         }
+
+    def backend_config(self, number: int) -> dict:
+        return {
+            "config_id": number,
+            "deployment_id": self.random.randrange(43),
+            "layer": self.pick(["module", "environment"], ["Module"]),
+            "resource_group": self.pick(GROUPS, [""]),
+            "account": self.pick([*ACCOUNTS, "stapp"], [""]),
+            "container": self.pick(["tfstate", "tfstate", "logs"]),
+            "state_key": self.pick(["terraform.tfstate"], ODD_TEXTS),
+            "directory_auth": self.pick([True, False]),
+        }
+
+    def published_range(self, number: int) -> dict:
+        times = [at(minutes=10), at(minutes=30), at(days=10), at(days=21)]
+        return {
+            "range_id": number,
+            "published_at": self.random.choice(times),
+            "tag": self.pick(["Storage", "storage", *TAGS], ["", "*"]),
+            "cidr": self.block(),
+        }

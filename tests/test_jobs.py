@@ -1,6 +1,7 @@
 """Jobs with stored state give the same result in pieces, after a stop and when run twice."""
 
 import json
+from itertools import pairwise
 
 from cloud_estate.functions.maps import map_texts
 from cloud_estate.jobs import access, backend, inventory, subnets
@@ -34,6 +35,22 @@ def test_allowlist_loads(spark, awkward_tables, awkward_dir, tmp_path, crash_bef
     )
 
 
+def test_a_load_in_the_middle_of_a_day_is_completed_by_the_next(
+    spark, awkward_tables, awkward_dir, tmp_path
+):
+    cuts = [at(days=-1), at(days=21, minutes=5), at(days=21, minutes=45), at(days=99)]
+    for since, before in pairwise(cuts):
+        arrived = [
+            row for row in awkward_tables["control_events"] if since <= row["received_at"] < before
+        ]
+        changes = access.load_allowlist_changes(
+            spark, add_files(tmp_path, control_events=arrived), tmp_path / "state"
+        )
+    assert_matches_definition(changes, awkward_dir, "apply_allowlist_changes")
+    stored = Store(spark, tmp_path / "state").read(access.ALLOWLIST)
+    assert_matches_definition(stored, awkward_dir, "stream_allowlist")
+
+
 def test_lock_loads_may_overlap_and_come_in_any_order(spark, awkward_tables, awkward_dir, tmp_path):
     access.load_lock_changes(spark, awkward_dir, tmp_path, since=at(days=14))
     locks = access.load_lock_changes(spark, awkward_dir, tmp_path, before=at(days=22))
@@ -71,7 +88,7 @@ def test_backend_runs_see_what_earlier_loads_created(
         (created.where("resource_type = 'rg'"), "group_created"),
         (created.where("properties['default-action'] = 'Deny'"), "account_created"),
         (created.where("properties['public-access'] = 'off'"), "container_created"),
-        (stored(backend.ALLOWLIST_ADDS), "ip_allowlisted"),
+        (stored(backend.ALLOWLIST_LOG), "ip_allowlisted"),
         (stored(backend.GRANTS), "role_granted"),
         (stored(backend.QUARANTINE), "status IN ('not_logged_in', 'bad_input')"),
     ):

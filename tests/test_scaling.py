@@ -1,11 +1,13 @@
 """The properties that let the operators run on a cluster."""
 
+import re
 from itertools import groupby
 from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, lookup
@@ -130,6 +132,35 @@ def test_classification_shuffles_flows_once_and_thins_them_first(spark, sample_d
     assert "byte_count" not in plan
 
 
+@pytest.mark.parametrize("name", ["classify_flows", "planned_layout_impact"])
+def test_without_broadcasts_flows_are_shuffled_by_network_and_by_id_only(spark, sample_dir, name):
+    with configured(spark, NO_BROADCASTS):
+        plan = physical_plan(all_queries()[name](spark, sample_dir))
+    above_flows, _, rest = plan.partition("FileScan parquet [flow_id")
+    keys = re.findall(
+        r"Exchange hashpartitioning\((?:coalesce\()?(\w+)#(?!.*_verdict)", above_flows
+    )
+    assert keys == ["flow_id", "network_id"]
+    assert "flow_id" not in rest.partition("\n")[2]
+
+
+@pytest.mark.parametrize("name", ["deployment_health", "orphaned_resources"])
+def test_the_inventory_is_scanned_twice_at_most(spark, awkward_dir, monkeypatch, name):
+    scans, write = [], DataFrameWriter.parquet
+
+    def count_scans(rows):
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            scans.append(physical_plan(rows.select("*")).count("resources.parquet"))
+
+    def counting_write(writer, path):
+        count_scans(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    count_scans(all_queries()[name](spark, awkward_dir))
+    assert sum(scans) == 2
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     def scratch_file():
         return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
