@@ -10,7 +10,8 @@ from cloud_estate.operators.keyed import lookup
 from cloud_estate.settings import Threshold
 from cloud_estate.sources.scratch import materialize
 
-# A graph is contracted with joins until it has at most this many links. Results do not depend on it.
+# A graph is contracted with joins until it has at most this many links. Results do not depend on
+# it.
 FINAL_LINKS = Threshold("spark.cloud_estate.finalLinks", 250_000)
 
 
@@ -74,6 +75,8 @@ def _label_remainder(batches) -> list[Columns]:
     if not (batches := list(batches)):
         return []
     links = pa.concat_batches(batches)
-    nodes, ends = np.unique([links["node"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique(
+        [links["node"].to_numpy(), links["other"].to_numpy()], return_inverse=True
+    )
     labels = merge_labels(np.arange(len(nodes)), *ends.reshape(2, -1))
     return [{"node": nodes, "component": nodes[labels]}]

@@ -28,7 +28,8 @@ from cloud_estate.sources.scratch import materialize
 HAMMING_RADIUS = 7
 MIN_SIMILARITY = 0.75
 
-# The most item text that is indexed and broadcast at once; more takes further passes over the corpus.
+# The most item text that is indexed and broadcast at once; more takes further passes over the
+# corpus.
 INDEXED_BYTES = Threshold("spark.cloud_estate.indexedItemBytes", 8 << 20)
 
 _WINDOWS_AT_ONCE = 1 << 14
@@ -53,7 +54,9 @@ def find_leaks(
     keyed = items.select("item_id", "text", F.sha2("text", 256).alias("item"))
     texts = keyed.select("item", "text").dropna().distinct()
     texts = with_total_before(texts, ["item"], F.octet_length("text"), "bytes_before")
-    texts = texts.withColumn("pass", F.expr(f"bytes_before div {INDEXED_BYTES.get(docs.sparkSession)}"))
+    texts = texts.withColumn(
+        "pass", F.expr(f"bytes_before div {INDEXED_BYTES.get(docs.sparkSession)}")
+    )
     texts = materialize(texts, "items")
     passes = range((texts.agg(F.max("pass")).first()[0] or 0) + 1)
     found = (_candidates(docs, texts.where(F.col("pass") == number), radius) for number in passes)
@@ -81,7 +84,7 @@ def window_size(words: int) -> int:
 
 
 class _ItemIndex:
-    """For each window size: the items' fingerprints, and the item and offset that each came from."""
+    """Per window size: the items' fingerprints, and the item and offset that each came from."""
 
     def __init__(self, items: pa.Table, radius: int):
         self._keys = items["item"].combine_chunks()
@@ -100,7 +103,9 @@ class _ItemIndex:
         words = Words.without_punctuation(docs["text"])
         hashes, longest = words.hashes().values, self._lengths.max(initial=1)
         for start in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            hits = self._hits(hashes[start : start + _WINDOWS_AT_ONCE + longest], start, words.offsets)
+            hits = self._hits(
+                hashes[start : start + _WINDOWS_AT_ONCE + longest], start, words.offsets
+            )
             step = max(1, _PASSAGE_WORDS_AT_ONCE // longest)
             for doc, item, first in (hits[at : at + step].T for at in range(0, len(hits), step)):
                 end = np.minimum(first + self._lengths[item], words.offsets[doc + 1])
@@ -142,7 +147,9 @@ def _verified(candidates: DataFrame, items: DataFrame, width: int) -> DataFrame:
     def add_shared(total, level):
         return total + level["weight"] * F.size(F.array_intersect("held", level["shingles"]))
 
-    passages = candidates.withColumns({"n_words": F.size("words"), "held": _shingles(F.col("words"), width)})
+    passages = candidates.withColumns(
+        {"n_words": F.size("words"), "held": _shingles(F.col("words"), width)}
+    )
     weights = materialize(_shingle_weights(items, width), "item-shingles")
     paired = lookup(passages.drop("words"), weights, ["item"], "inner")
     shared = F.aggregate("levels", F.lit(0.0), add_shared)
@@ -154,7 +161,10 @@ def _shingle_weights(items: DataFrame, width: int) -> DataFrame:
 
     def split(batch):
         words = Words.without_punctuation(batch["text"])
-        return {"item": batch["item"], "words": words.lists(words.offsets[:-1], np.diff(words.offsets))}
+        return {
+            "item": batch["item"],
+            "words": words.lists(words.offsets[:-1], np.diff(words.offsets)),
+        }
 
     worded = map_batches(items.select("item", "text"), split, "item string, words array<string>")
     shingles = worded.select("item", F.explode(_shingles(F.col("words"), width)).alias("shingle"))
@@ -169,4 +179,6 @@ def _shingle_weights(items: DataFrame, width: int) -> DataFrame:
 
 def _shingles(words: Column, width: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(words, at, width), " ")))
+    return F.array_distinct(
+        F.transform(starts, lambda at: F.array_join(F.slice(words, at, width), " "))
+    )

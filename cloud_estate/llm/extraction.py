@@ -102,7 +102,8 @@ def fit_weights(labelled: DataFrame) -> TokenWeights:
         columns = {name: [key[place] for key in seen] for place, name in enumerate(names)}
         return columns | {"tokens": list(seen.values())}
 
-    schema = "is_word boolean, element string, role string, place string, in_content boolean, tokens long"
+    schema = """is_word boolean, element string, role string, place string, in_content boolean,
+        tokens long"""
     counts = map_batches(labelled.select("html", "main_text").dropna(), count, schema)
     sums = F.sum(F.expr("if(in_content, tokens, 0)")), F.sum("tokens")
     totals = counts.groupBy(*Feature._fields).agg(*sums).collect()
@@ -123,11 +124,13 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
         return dict(zip(batch.schema.names, batch.columns)) | {"text": texts}
 
     source = pages.drop("text")
-    return map_batches(source, extract, source.withColumn("text", F.col("html")).drop("html").schema)
+    return map_batches(
+        source, extract, source.withColumn("text", F.col("html")).drop("html").schema
+    )
 
 
 def best_region(scores: Iterable[float]) -> range:
-    """The contiguous positions with the highest sum, the earliest of equals; none if it is not positive."""
+    """The first run of positions with the highest sum; empty if no sum is positive."""
     best, best_sum, start, running = range(0), 0.0, 0, 0.0
     for position, score in enumerate(scores):
         if running <= 0:
@@ -152,7 +155,9 @@ def _main_text(html: str, scores: _Scores) -> str:
         scores[feature] * _size(token) for token, feature in zip(tokens, _features(tokens))
     )
     # A block that the region touches is taken whole, so that no sentence is cut at a link.
-    touched = (text for first, end, text in blocks(tokens) if first < region.stop and end > region.start)
+    touched = (
+        text for first, end, text in blocks(tokens) if first < region.stop and end > region.start
+    )
     return "\n".join(touched)
 
 

@@ -44,9 +44,10 @@ def jaccard_components(
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
 
     Two documents link when their sets of shingles (see `words.shingle_sets`) have a similarity of
-    `percent` or more. component_id is the smallest id that links reach, the document's own included.
-    A null or blank text links with nothing. Repeated rows are each reported, and rows without an id
-    are left out. An id names one document: different texts under it may join their components.
+    `percent` or more. component_id is the smallest id that links reach, the document's own
+    included. A null or blank text links with nothing. Repeated rows are each reported, and rows
+    without an id are left out. An id names one document: different texts under it may join their
+    components.
     """
     scheme = PartEnum(percent)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
@@ -65,7 +66,7 @@ def jaccard_components(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Keep one row, with all its columns, of the document with the smallest id in each component."""
+    """Keep one row, with all its columns, of each component's document with the smallest id."""
     firsts = jaccard_components(docs, percent).where("doc_id = component_id").select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
@@ -83,7 +84,9 @@ def _components(postings: DataFrame, texts: DataFrame, link_tile) -> DataFrame:
     rest = materialize(_unsettled(with_component(postings, labels)), "unsettled")
     if not rest.count():
         return labels
-    merges = verified(lookup(_crossing_tiles(rest), suspects.select("node", "text"), ["node"], "inner"))
+    merges = verified(
+        lookup(_crossing_tiles(rest), suspects.select("node", "text"), ["node"], "inner")
+    )
     return with_component(labels, merges, "component").unionByName(merges).distinct()
 
 
@@ -109,7 +112,7 @@ def _block(family: str, deal: int = 0) -> Column:
 
 
 def _neighbourhood_tiles(sets: DataFrame) -> DataFrame:
-    """Each anchor's sets are dealt into its blocks twice, so that the blocks overlap and connect."""
+    """Deal each anchor's sets into its blocks twice, so that the blocks overlap and connect."""
     tiles = F.array_distinct(F.array(_block("anchor", 0), _block("anchor", 1)))
     return _with_block_count(sets, "anchor").withColumn("tile", F.explode(tiles))
 
@@ -131,7 +134,9 @@ def _crossing_tiles(sets: DataFrame) -> DataFrame:
     answering = present.where("connected").groupBy("bucket").agg(largest)
     asking = without_keys_of(present, answering, ["bucket", "family"])
     others = present.selectExpr("bucket", "block AS other_block", "family AS other_family")
-    pairs = lookup(asking, others, ["bucket"], "inner", F.expr("NOT connected OR family != other_family"))
+    pairs = lookup(
+        asking, others, ["bucket"], "inner", F.expr("NOT connected OR family != other_family")
+    )
 
     ends = F.sort_array(F.array_distinct(F.array("block", "other_block")))
     sides = pairs.select("bucket", F.xxhash64(ends).alias("tile"), F.explode(ends).alias("block"))
@@ -151,7 +156,9 @@ def _link_tile(scheme: PartEnum, width: int, tile: pa.RecordBatch) -> Columns:
         at_most = np.minimum(shareable[others], shareable[row])
         others = others[scheme.is_similar(at_most, sizes[others] + sizes[row])]
         if len(others) and len(others := others[buckets.common(row, others) > 0]):
-            linked = others[scheme.is_similar(shingles.common(row, others), sizes[others] + sizes[row])]
+            linked = others[
+                scheme.is_similar(shingles.common(row, others), sizes[others] + sizes[row])
+            ]
             labels[np.isin(labels, labels[linked])] = labels[row]
     moved = labels != start
     return {"node": components[start[moved]], "other": components[labels[moved]]}

@@ -119,7 +119,7 @@ def fit_language_model(
 
 
 def declared_language(html: Column | str) -> Column:
-    """The primary language code on a page's `html` element, in lower case; null if there is none."""
+    """The primary language code on a page's `html` element, in lower case, or null."""
     return F.nullif(F.lower(F.regexp_extract(html, _DECLARED, 1)), F.lit(""))
 
 
@@ -168,7 +168,9 @@ def identify_languages(
     fused = lookup(scored, hosts, ["host"]).withColumn("fused", F.zip_with("scores", context, _add))
 
     def best(column):
-        name = F.element_at(F.lit(list(classes)), F.array_position(column, F.array_max(column)).cast("int"))
+        name = F.element_at(
+            F.lit(list(classes)), F.array_position(column, F.array_max(column)).cast("int")
+        )
         return F.when(F.col("readable"), name).otherwise(UNDETERMINED)
 
     confidence = F.when(F.col("readable"), F.array_max("posterior")).otherwise(0.0)
@@ -177,11 +179,15 @@ def identify_languages(
         best("posterior").alias("language"),
         confidence.alias("confidence"),
         best("scores").alias("text_language"),
-        ((best("posterior") != UNDETERMINED) & (confidence >= fusion.min_confidence)).alias("accepted"),
+        (
+            (best("posterior") != UNDETERMINED) & (confidence >= fusion.min_confidence)
+        ).alias("accepted"),
     )
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, address: str | None = None) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, address: str | None = None
+) -> DataFrame:
     """Keep, with all their columns, the rows of the ids that have an accepted text."""
     accepted = identify_languages(docs, model, address=address).where("accepted").select("doc_id")
     return docs.join(accepted, "doc_id", "left_semi")
@@ -201,9 +207,13 @@ def _host_priors(scored: DataFrame, classes: tuple[str, ...], fusion: Fusion) ->
     levels = {"domain": domain, "suffix": F.regexp_extract("host", r"\.([^.]+)$", 1)}
     hosts = materialize(hosts.withColumns(levels), "hosts")
 
-    corpus = [(votes or 0.0) + 1 for votes in hosts.agg(summed("host_votes", "votes")).first().votes]
+    corpus = [
+        (votes or 0.0) + 1 for votes in hosts.agg(summed("host_votes", "votes")).first().votes
+    ]
     home = _literal_map({suffix: name for name, own in _SUFFIXES.items() for suffix in own.split()})
-    tilted = F.zip_with(F.lit(corpus), _tilt(classes, home[F.col("suffix")], fusion.suffix_odds), _times)
+    tilted = F.zip_with(
+        F.lit(corpus), _tilt(classes, home[F.col("suffix")], fusion.suffix_odds), _times
+    )
 
     priors = hosts.withColumn("prior", _normalised(tilted))
     for level in levels:
@@ -221,7 +231,9 @@ def _smoothed(votes: str, left_out: str, parent: Column, fusion: Fusion) -> Colu
 
 
 def _tilt(classes: tuple[str, ...], named: Column, odds: float) -> Column:
-    return F.transform(F.lit(list(classes)), lambda name: F.when(name == named, odds).otherwise(1.0))
+    return F.transform(
+        F.lit(list(classes)), lambda name: F.when(name == named, odds).otherwise(1.0)
+    )
 
 
 def _with_softmax(rows: DataFrame, scores: str, name: str) -> DataFrame:
@@ -230,7 +242,9 @@ def _with_softmax(rows: DataFrame, scores: str, name: str) -> DataFrame:
 
 
 def _normalised(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), _add, lambda total: F.transform(weights, lambda w: w / total))
+    return F.aggregate(
+        weights, F.lit(0.0), _add, lambda total: F.transform(weights, lambda w: w / total)
+    )
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -246,7 +260,7 @@ def _literal_map(entries: dict) -> Column:
 
 
 def _trigrams(texts: pa.Array) -> Ragged:
-    """The bucket of the trigram around each byte. Only letters have one; other bytes get bucket 0."""
+    """The bucket of the trigram around each byte of a letter, and bucket 0 for other bytes."""
     data = Ragged.from_binary(padded(fold_case(texts), " "))
     letters = is_letter(data.values)
     plain = (data.values * letters).astype(np.uint32)

@@ -18,12 +18,24 @@ MIN_COSINE = 0.7
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib|mit|bsd))?$"
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "warrant", "redistribut")
+# Word stems of which every notice has one. A phrase would be missed where a line break parts it.
+_CUES = (
+    "licens",
+    "licenc",
+    "copyright",
+    "reserved",
+    "unencumbered",
+    "cc0",
+    "warrant",
+    "redistribut",
+)
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = MIN_COSINE
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_cosine: float = MIN_COSINE,
 ) -> DataFrame:
     """For every row of `files` (doc_id, repo, path, text), the licence that applies to it.
 
@@ -39,7 +51,9 @@ def scan_licenses(
     matches = _best_matches(files, templates, min_cosine)
 
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
-    listed = files.drop("text").withColumn("directory", F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))))
+    listed = files.drop("text").withColumn(
+        "directory", F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+    )
     scanned = materialize(lookup(listed, matches, ["content"]).drop("content"), "notices")
 
     found = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
@@ -57,20 +71,30 @@ def scan_licenses(
         .when(F.col("is_license_file"), "license_file")
         .otherwise("header")
     )
-    decided = resolved.withColumn("decision", F.when(inherits, F.col("above")).otherwise(F.col("own")))
+    decided = resolved.withColumn(
+        "decision", F.when(inherits, F.col("above")).otherwise(F.col("own"))
+    )
     return decided.select("doc_id", "repo", "path", "decision.*", basis.alias("basis"))
 
 
-def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
+def _best_matches(
+    files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
+) -> DataFrame:
     """(content, license, cosine) for each distinct text that holds a notice."""
     passages = materialize(_passages(files), "passages")
     wordings = [
-        F.struct(F.lit(str(number)).alias("key"), F.lit(name).alias("license"), F.lit(text).alias("wording"))
+        F.struct(
+            F.lit(str(number)).alias("key"),
+            F.lit(name).alias("license"),
+            F.lit(text).alias("wording"),
+        )
         for number, (name, text) in enumerate(templates)
     ]
     known = files.sparkSession.range(1).select(F.inline(F.array(*wordings)))
     distinct = passages.select("key", "wording").distinct()
-    vectors = materialize(_unit_vectors(distinct.unionByName(known, allowMissingColumns=True), files), "vectors")
+    vectors = materialize(
+        _unit_vectors(distinct.unionByName(known, allowMissingColumns=True), files), "vectors"
+    )
 
     # The templates are a list that the caller holds in memory, which bounds their vectors.
     stated = vectors.where("license IS NOT NULL")
@@ -102,9 +126,13 @@ def _passages(files: DataFrame) -> DataFrame:
     lower = files.select("content", "is_license_file", F.lower("text").alias("text"))
     cued = lower.where(F.col("is_license_file") | has_cue(F.col("text")))
     cued = cued.withColumn("paragraphs", F.filter(F.split("text", _LINE_WITHOUT_WORDS), has_cue))
-    wholes = F.array(F.array_join("paragraphs", " "), F.when(F.col("is_license_file"), F.col("text")))
+    wholes = F.array(
+        F.array_join("paragraphs", " "), F.when(F.col("is_license_file"), F.col("text"))
+    )
     candidates = F.concat(F.filter(F.split("text", "\n"), has_cue), "paragraphs", wholes)
-    wordings = cued.select("content", F.explode(F.array_distinct(F.array_compact(candidates))).alias("wording"))
+    wordings = cued.select(
+        "content", F.explode(F.array_distinct(F.array_compact(candidates))).alias("wording")
+    )
     return wordings.withColumn("key", F.sha2("wording", 256))
 
 

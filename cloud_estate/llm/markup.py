@@ -26,10 +26,10 @@ _FURNITURE_ELEMENTS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead header
-    footer contentinfo copyright sidebar aside complementary widget related recommended share sharing
-    social ad ads advert adverts advertisement banner promo sponsor sponsored notice alert cookie
-    cookies consent popup modal newsletter subscribe signup login search comment comments reply
-    replies""".split()
+    footer contentinfo copyright sidebar aside complementary widget related recommended share
+    sharing social ad ads advert adverts advertisement banner promo sponsor sponsored notice alert
+    cookie cookies consent popup modal newsletter subscribe signup login search comment comments
+    reply replies""".split()
 )
 _STATE_WORDS = frozenset("has with without no is tag category".split())
 
@@ -55,6 +55,9 @@ class Context(NamedTuple):
     marked: int = 0
 
 
+_HIDDEN = Context(role="hidden")
+
+
 class Token(NamedTuple):
     """A tag, such as `p` or `/p`, or else a run of decoded text."""
 
@@ -64,7 +67,7 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str) -> list[Token]:
-    """Comments, scripts, styles and the title leave no tokens."""
+    """Comments, scripts, styles, the title and hidden elements leave no tokens."""
     tokens, elements, position = [], _OpenElements(), 0
     for found in _MARKUP.finditer(html):
         if found.start() > position:
@@ -77,7 +80,7 @@ def tokenize(html: str) -> list[Token]:
             tokens.append(Token(slash + name, "", context))
     if position < len(html):
         tokens.append(Token("", _decoded(html[position:]), elements.context))
-    return tokens
+    return [token for token in tokens if token.context is not _HIDDEN]
 
 
 def blocks(tokens: Iterable[Token]) -> Iterator[tuple[int, int, str]]:
@@ -125,6 +128,9 @@ class _OpenElements:
 @lru_cache(maxsize=1024)
 def _context_inside(outer: Context, name: str, attributes: str) -> Context:
     stated = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    is_hidden = "hidden" in stated or "display:none" in stated.get("style", "").replace(" ", "")
+    if outer == _HIDDEN or is_hidden and name not in ("html", "body"):
+        return _HIDDEN
     block = name if name in BLOCKS else outer.block
     if name == "main" or stated.get("role") == "main":
         return Context(block, "prose", max(outer.marked, 1))
@@ -137,8 +143,6 @@ def _context_inside(outer: Context, name: str, attributes: str) -> Context:
 def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
     if name in ("html", "body"):
         return False
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
     marks = {name} & _FURNITURE_ELEMENTS
     for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}

@@ -63,7 +63,9 @@ class PartEnum:
         projections = _projections(sets.take(rows), partitions)
         slots = np.repeat(bands, partitions)[:, None] * len(_SUBSETS) + np.arange(len(_SUBSETS))
         salted = (projections + slots.view(np.uint64)).ravel()
-        filled = Ragged(salted, offsets_of(partitions * len(_SUBSETS))).where(projections.ravel() != 0)
+        filled = Ragged(salted, offsets_of(partitions * len(_SUBSETS))).where(
+            projections.ravel() != 0
+        )
 
         limit = self._most_differences(np.minimum(sizes[rows], _BAND_TOPS[bands]))
         shared = np.maximum(3 * partitions - 2 * limit, 2 * partitions - limit)

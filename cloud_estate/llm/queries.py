@@ -19,7 +19,7 @@ ROW_OVERHEAD_BYTES = 16
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     pieces = packing.cut_documents(read_table(spark, folder, "documents"), TextEncoder.load(spark))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -41,7 +41,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 0.75 on five-word shingles."""
+    """Each document's group of near copies: a Jaccard similarity of 0.75 on five-word shingles."""
     return jaccard_components(read_table(spark, folder, "documents"))
 
 
@@ -54,7 +54,9 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, pages = read_table(spark, folder, "documents"), read_table(spark, folder, "pages")
     declared = pages.withColumn("declared", language.declared_language("html"))
     articles = extraction.extract_main_text(declared, extraction.TokenWeights())
-    texts = docs.selectExpr("doc_id", "text", "source AS url").unionByName(articles, allowMissingColumns=True)
+    texts = docs.selectExpr("doc_id", "text", "source AS url").unionByName(
+        articles, allowMissingColumns=True
+    )
     model = language.fit_language_model(docs)
     return language.identify_languages(texts, model, ("doc_id", "page_id"), "url", "declared")
 
@@ -65,8 +67,10 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pair of a document and a benchmark item that it holds, with the place of the passage."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """Every pair of a document and a benchmark item that it holds, with the passage's place."""
+    return find_leaks(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,8 @@ from cloud_estate.sources.scratch import materialize
 MIN_COSINE = 0.95
 MAX_PIVOTS = 2048
 
-# The vectors per cell that pivots are chosen for, and per side of a tile. Results do not depend on it.
+# The vectors per cell that pivots are chosen for, and per side of a tile. Results do not depend on
+# it.
 CELL_VECTORS = Threshold("spark.cloud_estate.cellVectors", 4096)
 
 _SAMPLE_PER_PIVOT = 4
@@ -40,14 +41,14 @@ _ROWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Pivots:
-    """Unit vectors of one length. Pivot p has two zones: its core, 2p + 1, and the rest of its cell, 2p."""
+    """Unit vectors of one length. The cell of pivot p has two zones: 2p, and its core, 2p + 1."""
 
     vectors: np.ndarray
     radius: float
 
     @classmethod
     def choose(cls, sample: np.ndarray, count: int, radius: float) -> "Pivots":
-        """Take sampled vectors more than the radius apart, so that none splits a group of copies."""
+        """Take sampled vectors more than the radius apart, so that no group of copies is split."""
         chosen = []
         while len(sample) and len(chosen) < count:
             is_near = _distances(sample @ sample[0]) <= radius + 1000 * _ROUNDING
@@ -59,9 +60,10 @@ class Pivots:
         """Each vector's own zone, and the zones that it must be compared with.
 
         Let x be nearest to pivot i and y to pivot j. By the triangle inequality, their detours
-        d(x, j) - d(x, i) and d(y, i) - d(y, j) add up to at most 2 d(x, y). So if they link, one has
-        a detour of at most the radius, and only that one needs to travel. In Euclidean space this
-        still holds after stretching the detour by (d(x, j) + d(x, i)) / d(i, j), which is at least 1.
+        d(x, j) - d(x, i) and d(y, i) - d(y, j) add up to at most 2 d(x, y). So if they link, one
+        has a detour of at most the radius, and only that one needs to travel. In Euclidean space
+        this still holds after stretching the detour by (d(x, j) + d(x, i)) / d(i, j), which is at
+        least 1.
         """
         distances = _distances(vectors @ self.vectors.T)
         home = distances.argmin(axis=1)
@@ -90,7 +92,9 @@ def cosine_components(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Dat
     rows = first_per(named, ["vec_id"], F.asc_nulls_last("embedding"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
-    merged = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    merged = usable.groupBy("embedding").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies")
+    )
     points = materialize(_placed(materialize(merged, "vectors"), min_cosine), "cells")
 
     schema = "node long, other long, links long"
@@ -115,7 +119,8 @@ def _placed(points: DataFrame, min_cosine: float) -> DataFrame:
     drawn = points.where(is_sampled("node", 2 * most / max(total, 1)))
     sample = drawn.orderBy(F.xxhash64("node")).limit(most).toArrow()["embedding"].combine_chunks()
     pivots = {
-        vectors.shape[1]: Pivots.choose(vectors, wanted, radius) for _, vectors in _by_length(sample)
+        vectors.shape[1]: Pivots.choose(vectors, wanted, radius)
+        for _, vectors in _by_length(sample)
     }
     shared = points.sparkSession.sparkContext.broadcast(pivots)
 
@@ -126,11 +131,19 @@ def _placed(points: DataFrame, min_cosine: float) -> DataFrame:
                 for rows, vectors in _by_length(some["embedding"]):
                     length = vectors.shape[1]
                     # A length too rare to be sampled makes do with a single cell.
-                    zones, probes = shared.value.get(length, Pivots(np.eye(1, length), radius)).place(vectors)
-                    places = {"length": [length] * len(rows), "zone": zones, "probes": probes.to_lists()}
+                    zones, probes = shared.value.get(
+                        length, Pivots(np.eye(1, length), radius)
+                    ).place(vectors)
+                    places = {
+                        "length": [length] * len(rows),
+                        "zone": zones,
+                        "probes": probes.to_lists(),
+                    }
                     yield dict(zip(some.schema.names, some.take(rows).columns)) | places
 
-    return map_partitions(points, place, f"{points.schema.toDDL()}, length int, zone int, probes array<int>")
+    return map_partitions(
+        points, place, f"{points.schema.toDDL()}, length int, zone int, probes array<int>"
+    )
 
 
 def _tiles(points: DataFrame) -> DataFrame:
@@ -146,14 +159,14 @@ def _tiles(points: DataFrame) -> DataFrame:
     across = F.explode(F.expr("sequence(0, if(resident, columns, rows) - 1)")).alias("across")
     own = "pmod(xxhash64(node), if(resident, rows, columns))"
     return dealt.select("*", across).selectExpr(
-        f"xxhash64(length, place, if(resident, {own}, across), if(resident, across, {own})) AS tile",
+        f"xxhash64(length, place, if(resident, array({own}, across), array(across, {own}))) tile",
         "if(resident, probes, NULL) AS probes",
         *("resident", "node", "copies", "zone", "embedding"),
     )
 
 
 def _join_tile(min_cosine: float, tile: pa.RecordBatch) -> Columns:
-    """For each linked vector: how many links the tile adds, and a vector that it is connected to."""
+    """For each linked vector: how many links the tile adds, and one that it is connected to."""
     [(_, vectors)] = _by_length(tile["embedding"])
     nodes, copies, zones = (tile[name].to_numpy() for name in ("node", "copies", "zone"))
     is_resident = tile["resident"].to_numpy(zero_copy_only=False)
@@ -179,8 +192,12 @@ def _join_tile(min_cosine: float, tile: pa.RecordBatch) -> Columns:
 
 def _core_links(points: DataFrame) -> DataFrame:
     members = points.where("zone % 2 = 1").select("length", "zone", "node", "copies")
-    cores = members.groupBy("length", "zone").agg(F.min("node").alias("other"), F.sum("copies").alias("all"))
-    return lookup(members, cores, ["length", "zone"]).selectExpr("node", "other", "`all` - copies AS links")
+    cores = members.groupBy("length", "zone").agg(
+        F.min("node").alias("other"), F.sum("copies").alias("all")
+    )
+    return lookup(members, cores, ["length", "zone"]).selectExpr(
+        "node", "other", "`all` - copies AS links"
+    )
 
 
 def _by_length(embeddings: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:

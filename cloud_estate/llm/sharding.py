@@ -137,7 +137,8 @@ def _curve_index(dimensions: Sequence[str], edges: Sequence[pa.Table], bits: int
         cells = np.zeros(len(values), np.int64)
         present = values.drop_null().to_numpy(zero_copy_only=False)
         found = np.searchsorted(cell_edges["low"].to_numpy(), present, side="right") - 1
-        cells[values.is_valid().to_numpy(zero_copy_only=False)] = cell_edges["cell"].to_numpy()[found]
+        is_present = values.is_valid().to_numpy(zero_copy_only=False)
+        cells[is_present] = cell_edges["cell"].to_numpy()[found]
         return cells
 
     @F.arrow_udf("long")

@@ -29,7 +29,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 def describe_sets(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, a 128-bit `content` digest of its set, and its `entries`."""
+    """Per document: doc_id, n_shingles, its set's 128-bit `content` digest, and its `entries`."""
 
     def describe(batch):
         sets = shingle_sets(batch["text"], width)
@@ -54,8 +54,8 @@ def candidate_buckets(docs: DataFrame, sets: DataFrame, scheme: PartEnum, width:
     """Rows (node, n_shingles, bucket) such that any two similar `sets` have a bucket in common.
 
     `sets` has one row (node, n_shingles, entries) per distinct set. Each one gives up its
-    `needed - 1` most common signatures. The rarest signature of a similar pair survives that on both
-    sides, whereas sets that only share boilerplate lose all their buckets.
+    `needed - 1` most common signatures. The rarest signature of a similar pair survives that on
+    both sides, whereas sets that only share boilerplate lose all their buckets.
     """
     entries = sets.select("node", "n_shingles", F.inline("entries"))
     ranges = (entries.agg(F.sum("signatures")).first()[0] or 0) // _SIGNATURES_PER_RANGE + 1
@@ -142,6 +142,8 @@ def _shared(packed: pa.RecordBatch) -> Columns:
 
     group = members.row_numbers()[~is_mark]
     rows = {"owner": members.values[~is_mark], "bucket": buckets[group], "own": ~is_crowded[group]}
-    counts = pa.table(rows).group_by(["owner", "bucket"], use_threads=False).aggregate([("own", "sum")])
+    counts = (
+        pa.table(rows).group_by(["owner", "bucket"], use_threads=False).aggregate([("own", "sum")])
+    )
     names = {"owner": "owner", "bucket": "bucket", "signatures": "own_sum"}
     return {name: counts[column].combine_chunks() for name, column in names.items()}

@@ -12,7 +12,9 @@ _BLOCK_VALUES = np.arange(1 << _BITS // _BLOCKS, dtype=np.uint16)
 _CANDIDATES_AT_ONCE = 1 << 20
 
 
-def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+def window_fingerprints(
+    hashes: np.ndarray, sizes: Sequence[int]
+) -> Iterator[tuple[int, np.ndarray]]:
     """For each size that fits, the fingerprint of the window that starts at each word.
 
     A bit is set if it is set in most of the window's word hashes (Charikar, 2002). The 64 counters
@@ -58,7 +60,9 @@ class HammingIndex:
                 asking = np.flatnonzero(is_listed.take(block))
                 listed = table.take(block[asking].astype(np.intp))
                 asking = np.repeat(asking, listed.lengths)
-                near = np.bitwise_count(some[asking] ^ self._fingerprints[listed.values]) <= self._radius
+                near = np.bitwise_count(
+                    some[asking] ^ self._fingerprints[listed.values]
+                ) <= self._radius
                 pairs.append((start + asking[near]) * stored + listed.values[near])
         return np.divmod(np.unique(np.concatenate(pairs)), stored)
 

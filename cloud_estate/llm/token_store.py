@@ -59,7 +59,9 @@ class TokenStore:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         schema = "file string, documents long, tokens long"
-        files = materialize(map_partitions(ordered, write_range, schema, encoder.batch_bytes), "files")
+        files = materialize(
+            map_partitions(ordered, write_range, schema, encoder.batch_bytes), "files"
+        )
         manifest = with_total_before(files, ["file"], F.col("tokens"), "first_position")
         manifest.write.parquet(f"{path}/manifest")
         return cls(docs.sparkSession, path)
@@ -76,7 +78,9 @@ class TokenStore:
                 "ids": ids.to_binary(),
             }
             for row in range(0, len(shard.doc_ids), _DOCUMENTS_PER_BATCH):
-                yield {name: part[row : row + _DOCUMENTS_PER_BATCH] for name, part in columns.items()}
+                yield {
+                    name: part[row : row + _DOCUMENTS_PER_BATCH] for name, part in columns.items()
+                }
 
         return self._per_shard(read, "doc_id long, start long, n_tokens long, ids binary")
 

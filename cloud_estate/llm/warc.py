@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from cloud_estate.llm.batches import BATCH_BYTES, Columns, map_partitions
 from cloud_estate.llm.files import empty_folder, open_file, publishing, spread_files
-from cloud_estate.llm.warc_records import MAX_RECORD_BYTES, Gap, Record, digest, record_bytes, salvage
+from cloud_estate.llm.warc_records import (
+    MAX_RECORD_BYTES,
+    Gap,
+    Record,
+    digest,
+    record_bytes,
+    salvage,
+)
 from cloud_estate.operators.keyed import lookup
 from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.tables import write_table
@@ -21,7 +28,9 @@ from cloud_estate.sources.tables import write_table
 ARCHIVE_BYTES = 1 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _SCAN_COLUMNS = {
     "file": "string",
     "offset": "long",
@@ -94,7 +103,9 @@ def scan_archives(
     def scan(batches):
         for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
             with open_file(uri) as file:
-                yield from _in_batches(_scan_row(uri, item) for item in salvage(file, max_record_bytes))
+                yield from _in_batches(
+                    _scan_row(uri, item) for item in salvage(file, max_record_bytes)
+                )
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     listing = spread_files(files.select(F.col("_metadata.file_path").alias("file")))
@@ -134,7 +145,9 @@ def _page_record(page: dict, date: str) -> tuple[dict, bytes]:
     payload, original = page["payload"], page["original"]
 
     def target(capture):
-        return re.sub(r"[\s\x00-\x1f\x7f]", lambda bad: quote(bad[0]), capture["url"] or "about:blank")
+        return re.sub(
+            r"[\s\x00-\x1f\x7f]", lambda bad: quote(bad[0]), capture["url"] or "about:blank"
+        )
 
     def record_id(capture):
         name = f"{date} {capture['page_id']} {page['content'].hex()} {target(capture)}"
@@ -167,7 +180,9 @@ def _scan_row(uri: str, item: Record | Gap) -> dict:
     row |= {
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
-        "refers_to_record": fields.get("warc-refers-to") if fields["warc-type"] == "revisit" else None,
+        "refers_to_record": fields.get("warc-refers-to")
+        if fields["warc-type"] == "revisit"
+        else None,
         "page_id": int(page_id[0]) if page_id and -(2**63) <= int(page_id[0]) < 2**63 else None,
         "url": fields.get("warc-target-uri"),
         "date": fields["warc-date"],
@@ -177,7 +192,11 @@ def _scan_row(uri: str, item: Record | Gap) -> dict:
     if fields.get("content-type", "").startswith("application/http"):
         head_end = re.search(rb"\r?\n\r?\n", payload)
         payload = payload[head_end.end() :] if head_end else b""
-    return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest(payload)}
+    return row | {
+        "payload": payload,
+        "payload_bytes": len(payload),
+        "payload_digest": digest(payload),
+    }
 
 
 def _in_batches(rows: Iterator[dict]) -> Iterator[Columns]:

@@ -62,7 +62,9 @@ def record_bytes(fields: Mapping[str, object], block: bytes, compress: bool) ->
     return zlib.compress(record, level=3, wbits=_GZIP_FORMAT) if compress else record
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[Record | Gap]:
     """Account for every byte of an archive as part of an intact record or of a gap.
 
     After a failed check, the scan tries each later gzip member or version line until one passes all
@@ -97,7 +99,9 @@ class _Source:
     def read(self, position: int, length: int) -> bytes:
         length = max(0, min(length, self.size - position))
         if not 0 <= position - self._window_start <= len(self._window) - length:
-            self._window = self._file.read_at(max(length, _WINDOW_BYTES), position) if length else b""
+            self._window = (
+                self._file.read_at(max(length, _WINDOW_BYTES), position) if length else b""
+            )
             self._window_start = position
         start = position - self._window_start
         return self._window[start : start + length]
@@ -176,4 +180,7 @@ def _digest_holds(stated: str, block: bytes) -> bool:
     if algorithm not in _DIGESTS:
         return True
     actual = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
+    return value.rstrip("=") in (
+        base64.b32encode(actual).decode().lower().rstrip("="),
+        actual.hex(),
+    )

@@ -46,7 +46,9 @@ class Words:
 
     def hashes(self) -> Ragged:
         """Each text's words, hashed whole."""
-        chunk_at = np.ndarray(max(len(self.data) - _CHUNK_BYTES + 1, 0), "<u8", self.data, strides=1)
+        chunk_at = np.ndarray(
+            max(len(self.data) - _CHUNK_BYTES + 1, 0), "<u8", self.data, strides=1
+        )
 
         def chunk_hashes(starts, ends):
             remaining = ends - starts
@@ -57,7 +59,9 @@ class Words:
         long = np.flatnonzero(self.ends - self.starts > _CHUNK_BYTES)
         further = (self.ends[long] - self.starts[long] - 1) // _CHUNK_BYTES
         owners = np.repeat(long, further)
-        tails = chunk_hashes(self.starts[owners] + spans(1, further) * _CHUNK_BYTES, self.ends[owners])
+        tails = chunk_hashes(
+            self.starts[owners] + spans(1, further) * _CHUNK_BYTES, self.ends[owners]
+        )
         hashes[long] += Ragged(tails, offsets_of(further)).sums()
         return Ragged(hashes, self.offsets)
 
@@ -70,7 +74,7 @@ class Words:
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Ragged:
-    """Each text's distinct shingles, ascending. A shorter text is one shingle; no words are none."""
+    """Each text's distinct shingles. A text of fewer words is one shingle, unless it has none."""
     words = Words.between_spaces(texts).hashes()
     counts = np.maximum(words.lengths - width + 1, np.minimum(words.lengths, 1))
     # Zeros after every text keep a short text's only shingle from reaching into the next text.

@@ -31,7 +31,10 @@ def test_fingerprints_are_the_bitwise_majority_of_each_window(sizes):
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     random = Random(radius)
     stored = [random.getrandbits(64) for _ in range(200)] * 2
-    flips = (sum(1 << bit for bit in random.sample(range(64), random.randint(0, 13))) for _ in range(5000))
+    flips = (
+        sum(1 << bit for bit in random.sample(range(64), random.randint(0, 13)))
+        for _ in range(5000)
+    )
     asked = np.array([random.choice(stored) ^ flip for flip in flips], np.uint64)
     stored = np.array(stored, np.uint64)
     expected = np.nonzero(np.bitwise_count(asked[:, None] ^ stored) <= radius)
@@ -49,7 +52,11 @@ def test_items_are_found_wherever_they_stand_and_clean_documents_are_not(spark,
             rows.append((len(rows), f"{prose(random, before)} {dressed}!! {prose(random, after)}"))
             expected.append((rows[-1][0], number, 1.0, before, len(item.split())))
     words = items[7].split()
-    rows += [(100, " ".join(words[:30])), (101, " ".join(words[30:])), (102, " ".join(reversed(words)))]
+    rows += [
+        (100, " ".join(words[:30])),
+        (101, " ".join(words[30:])),
+        (102, " ".join(reversed(words))),
+    ]
     rows += [(103, None), (104, ""), rows[0]]
     listed = [*enumerate(items), (0, items[0]), (50, None), (51, "?!")]
     with configured(spark, {INDEXED_BYTES.key: str(indexed_bytes)}):
@@ -60,7 +67,9 @@ def test_nearly_all_items_with_a_changed_word_are_found(spark):
     random = Random(2)
     items = [prose(random, random.randint(25, 80)) for _ in range(200)]
     texts = [f"{prose(random, 40)} {edited(random, item, 1)} {prose(random, 40)}" for item in items]
-    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))).collect()
+    leaks = find_leaks(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    ).collect()
     assert all(row.doc_id == row.item_id and 0.75 <= row.similarity < 1 for row in leaks)
     assert len(leaks) >= 190
 
@@ -70,7 +79,9 @@ def test_wording_that_many_items_share_weighs_little(spark):
     template = prose(random, 40)
     items = [f"{template} {prose(random, 4)}" for _ in range(50)]
     docs = documents(spark, [(1, f"{template} {prose(random, 4)}"), (None, items[7])])
-    assert rows_of(find_leaks(docs, benchmark(spark, enumerate(items))), "doc_id", "item_id") == [(None, 7)]
+    assert rows_of(
+        find_leaks(docs, benchmark(spark, enumerate(items))), "doc_id", "item_id"
+    ) == [(None, 7)]
 
 
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
@@ -81,5 +92,7 @@ def test_an_empty_table_on_either_side_gives_no_leaks(spark):
 def test_the_leaks_of_the_sample_corpus_are_its_verbatim_items(spark, sample_dir):
     items = sql_rows(sample_dir, "benchmark", "SELECT item_id, lower(text) FROM benchmark")
     docs = sql_rows(sample_dir, "documents", "SELECT doc_id, lower(text) FROM documents")
-    expected = [(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text]
+    expected = [
+        (doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text
+    ]
     assert rows_of(queries.benchmark_leaks(spark, sample_dir), "doc_id", "item_id") == expected

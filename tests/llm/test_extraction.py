@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cloud_estate.llm import queries
-from cloud_estate.llm.extraction import Feature, TokenWeights, best_region, extract_main_text, fit_weights, label_by_markup
+from cloud_estate.llm.extraction import (
+    Feature,
+    TokenWeights,
+    best_region,
+    extract_main_text,
+    fit_weights,
+    label_by_markup,
+)
 from cloud_estate.llm.markup import blocks, tokenize
 from cloud_estate.llm.tables import read_table
 from tests.llm.support import prose, with_clashing_columns
@@ -19,7 +26,9 @@ from tests.support import frame, rows_of
 
 @pytest.fixture(scope="module")
 def weights(spark, sample_dir):
-    return fit_weights(label_by_markup(read_table(spark, sample_dir, "pages").where("page_id % 2 = 0")))
+    return fit_weights(
+        label_by_markup(read_table(spark, sample_dir, "pages").where("page_id % 2 = 0"))
+    )
 
 
 def extracted(spark, weights, *pages) -> list[str]:
@@ -40,7 +49,11 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' a&#;!-", "<p", "</p>", "<script", "<!--", "<article>", "<a"])))
+@given(
+    st.lists(
+        st.sampled_from([*"<>/=\"' a&#;!-", "<p", "</p>", "<script", "<!--", "<article>", "<a"])
+    )
+)
 def test_any_soup_of_markup_gives_trimmed_blocks(parts):
     assert all(text == text.strip() != "" for _, _, text in blocks(tokenize("".join(parts))))
 
@@ -50,12 +63,18 @@ def test_the_article_is_kept_and_its_surroundings_are_not(spark, weights, contai
     random = Random(1)
     first, second, other = prose(random, 60), prose(random, 60), prose(random, 150)
     page = f"""<!doctype html><html><head><title>Title</title><style>p {{}}</style></head>
-        <body class="has-sidebar"><header><p>{other}</header><div class="cookie-notice">{other}</div>
+        <body class="has-sidebar"><header><p>{other}</header><div class="cookie-notice">{
+            other
+        }</div>
         <ul><li><a href="/a>b">Home</a><li><a href=/>About us</a></ul>
-        <{container}><h1>Fish &amp;amp; chips&nbsp;&#233;</h1><p>{first} un<b>usual</b>\n <a href=x>link</a>.
+        <{container}><h1>Fish &amp;amp; chips&nbsp;&#233;</h1><p>{
+            first
+        } un<b>usual</b>\n <a href=x>link</a>.
         <div class="adSlot">{other}</div><script>var p = "</p>";</script><!-- <p>no</p> -->
         <P>{second}<br>1 < 2<p hidden>no<p>End.</p></{container}>
-        <aside><p>{other}</p></aside><section id="comments"><article><p>{other}</p></article></section>
+        <aside><p>{other}</p></aside><section id="comments"><article><p>{
+            other
+        }</p></article></section>
         <form><p>{other}</p></form><footer>{other}</footer>"""
     expected = f"Fish &amp; chips é\n{first} unusual link.\n{second}\n1 < 2\nEnd."
     assert extracted(spark, weights, page) == [expected]
@@ -92,7 +111,9 @@ def test_odd_and_hostile_pages_take_linear_time(spark):
         (f"<p>&#{'9' * 5000};&#0000000065;", "�A"),
         (f"<article>{long_text}", long_text),
     ]
-    assert extracted(spark, TokenWeights(), *(page for page, _ in cases)) == [text for _, text in cases]
+    assert extracted(spark, TokenWeights(), *(page for page, _ in cases)) == [
+        text for _, text in cases
+    ]
 
 
 def test_an_empty_table_teaches_nothing_and_gives_nothing(spark):
@@ -101,8 +122,13 @@ def test_an_empty_table_teaches_nothing_and_gives_nothing(spark):
 
 
 def test_held_out_pages_are_extracted_without_their_telling_markup(spark, sample_dir, weights):
-    pages = [row.html for row in read_table(spark, sample_dir, "pages").where("page_id % 2 = 1").collect()]
-    plain = [re.sub(r'<(/?)(article|nav|footer|div class="ad")>', r"<\1div>", page) for page in pages]
+    pages = [
+        row.html
+        for row in read_table(spark, sample_dir, "pages").where("page_id % 2 = 1").collect()
+    ]
+    plain = [
+        re.sub(r'<(/?)(article|nav|footer|div class="ad")>', r"<\1div>", page) for page in pages
+    ]
     found = [set(text.split("\n")) for text in extracted(spark, weights, *plain)]
     wanted = [set(article_of(page).split("\n")) for page in pages]
     right = sum(len(line) for got, own in zip(found, wanted) for line in got & own)
@@ -112,5 +138,7 @@ def test_held_out_pages_are_extracted_without_their_telling_markup(spark, sample
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     pages = rows_of(read_table(spark, sample_dir, "pages"))
-    expected = [(page_id, url, article_of(page), len(article_of(page))) for page_id, url, page in pages]
+    expected = [
+        (page_id, url, article_of(page), len(article_of(page))) for page_id, url, page in pages
+    ]
     assert rows_of(queries.main_texts(spark, sample_dir)) == expected

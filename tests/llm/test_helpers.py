@@ -30,7 +30,9 @@ def test_shingle_sets_overlap_as_the_words_themselves_do(texts):
     hashed = shingle_sets(pa.array(texts, pa.string()))
     sets = [set(hashed.row(row).tolist()) for row in range(len(texts))]
     assert hashed.lengths.tolist() == [len(plain(text)) for text in texts]
-    assert [len(sets[0] & other) for other in sets] == [len(plain(texts[0]) & plain(t)) for t in texts]
+    assert [len(sets[0] & other) for other in sets] == [
+        len(plain(texts[0]) & plain(t)) for t in texts
+    ]
 
 
 def test_words_without_punctuation_ignore_case_and_typographic_marks():

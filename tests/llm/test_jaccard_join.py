@@ -33,7 +33,20 @@ def by_all_pairs(rows: list[tuple], percent: int) -> list[tuple]:
 def borderline_corpus(seed: int) -> list[tuple]:
     """Crowds, chains and shared passages, with many pairs close to the threshold."""
     random = Random(seed)
-    texts = [None, "", " \n", "a", "A", "a b c d", "a  b\tc d", "a b c d e", "É", "é", "x " * 500, "x " * 5]
+    texts = [
+        None,
+        "",
+        " \n",
+        "a",
+        "A",
+        "a b c d",
+        "a  b\tc d",
+        "a b c d e",
+        "É",
+        "é",
+        "x " * 500,
+        "x " * 5,
+    ]
     for size in (30, 37, 70, 130, 400):
         base = prose(random, size)
         texts += [edited(random, base, random.randint(0, size // 25 + 1)) for _ in range(40)]
@@ -74,7 +87,14 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_reported(spark):
     random = Random(1)
     words, long_text = prose(random, 14).split(), prose(random, 60_000)
     rows = [(1, " ".join(words[:10])), (2, " ".join(words[:12])), (3, " ".join(words[2:]))]
-    rows += [(4, None), (4, None), (5, None), (None, "no id"), (6, long_text), (7, long_text + " end")]
+    rows += [
+        (4, None),
+        (4, None),
+        (5, None),
+        (None, "no id"),
+        (6, long_text),
+        (7, long_text + " end"),
+    ]
     assert rows_of(jaccard_components(documents(spark, rows))) == [
         (1, 6, 1),
         (2, 8, 1),

@@ -7,7 +7,7 @@ from cloud_estate.llm import queries
 from cloud_estate.llm.language import declared_language, fit_language_model, identify_languages
 from cloud_estate.llm.tables import read_table
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame
 
 # Every made-up language uses this word equally often, so it tells them apart no better than chance.
 COMMON_WORD = "taxi"
@@ -17,7 +17,11 @@ COMMON_WORD = "taxi"
 def model(spark):
     random = Random(1)
     rows = [
-        (number, f"{prose(random, 60, lang).encode()[:300].decode(errors='ignore')} {COMMON_WORD}", lang)
+        (
+            number,
+            f"{prose(random, 60, lang).encode()[:300].decode(errors='ignore')} {COMMON_WORD}",
+            lang,
+        )
         for number, lang in enumerate(["de", "en", "fr"] * 40)
     ]
     rows += [(200, None, "en"), (201, "unlabelled", None)]
@@ -26,15 +30,21 @@ def model(spark):
 
 def identified(spark, model, rows) -> dict:
     table = frame(spark, "doc_id long, text string, url string, declared string", *rows)
-    found = identify_languages(with_clashing_columns(table), model, address="url", declared="declared")
+    found = identify_languages(
+        with_clashing_columns(table), model, address="url", declared="declared"
+    )
     assert found.count() == len(rows)
     return {row.doc_id: row.language if row.accepted else None for row in found.collect()}
 
 
 def test_each_kind_of_evidence_settles_a_text_that_cannot_settle_itself(spark, model):
     random = Random(2)
-    rows = [(100 + n, prose(random, 50, "fr"), "https://www.one.example.com/a", None) for n in range(40)]
-    rows += [(200 + n, prose(random, 50, "de"), "http://shop.two.co.test:80/", None) for n in range(40)]
+    rows = [
+        (100 + n, prose(random, 50, "fr"), "https://www.one.example.com/a", None) for n in range(40)
+    ]
+    rows += [
+        (200 + n, prose(random, 50, "de"), "http://shop.two.co.test:80/", None) for n in range(40)
+    ]
     rows += [(300 + n, prose(random, 50, "en"), f"site{n}.org", None) for n in range(40)]
     cases = {
         1: (COMMON_WORD, None, None, None),
@@ -67,7 +77,9 @@ def test_without_rows_or_labels_nothing_is_accepted(spark, model):
 def test_the_declared_language_is_that_of_the_html_element(spark):
     markup = ["<HTML class=a LANG='pt-BR'>", "<html xml:lang=de>", "<html><p lang='fr'>", None]
     pages = frame(spark, "html string", *((html,) for html in markup))
-    assert [row[0] for row in pages.select(declared_language("html")).collect()] == ["pt", "de", None, None]
+    assert [
+        row[0] for row in pages.select(declared_language("html")).collect()
+    ] == ["pt", "de", None, None]
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
@@ -79,5 +91,7 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 
 
 def test_pages_are_identified_as_their_addresses_say(spark, sample_dir):
-    found = queries.corpus_languages(spark, sample_dir).join(read_table(spark, sample_dir, "pages"), "page_id")
+    found = queries.corpus_languages(spark, sample_dir).join(
+        read_table(spark, sample_dir, "pages"), "page_id"
+    )
     assert found.selectExpr("avg(int(language = split(url, '/')[3]))").first()[0] >= 0.98

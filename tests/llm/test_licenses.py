@@ -17,13 +17,18 @@ FULL_TEXT = dict(reversed(TEMPLATES))
 
 def files(spark, *rows):
     numbered = [(number, *row) for number, row in enumerate(rows)]
-    return with_clashing_columns(frame(spark, "doc_id long, repo string, path string, text string", *numbered))
+    return with_clashing_columns(
+        frame(spark, "doc_id long, repo string, path string, text string", *numbered)
+    )
 
 
 def with_header(name: str) -> str:
     """A made-up source file under the named licence."""
-    notice = textwrap.fill(" ".join(FULL_TEXT[name].split()), 70, initial_indent="# ", subsequent_indent="# ")
-    return f"# Copyright 2020 Example Ltd. All rights reserved.\n#\n{notice}\n\n{prose(Random(1), 300)}"
+    notice = textwrap.fill(
+        " ".join(FULL_TEXT[name].split()), 70, initial_indent="# ", subsequent_indent="# "
+    )
+    body = prose(Random(1), 300)
+    return f"# Copyright 2020 Example Ltd. All rights reserved.\n#\n{notice}\n\n{body}"
 
 
 def test_a_file_takes_its_own_notice_or_else_the_nearest_one_above(spark):
@@ -31,7 +36,14 @@ def test_a_file_takes_its_own_notice_or_else_the_nearest_one_above(spark):
         ("a", "LICENSE", FULL_TEXT["MIT"], "MIT", "license_file", "LICENSE"),
         ("a", "main.c", "code", "MIT", "inherited", "LICENSE"),
         ("a", "main.c", "code", "MIT", "inherited", "LICENSE"),
-        ("a", "lib/COPYING.txt", FULL_TEXT["GPL-3.0"], "GPL-3.0", "license_file", "lib/COPYING.txt"),
+        (
+            "a",
+            "lib/COPYING.txt",
+            FULL_TEXT["GPL-3.0"],
+            "GPL-3.0",
+            "license_file",
+            "lib/COPYING.txt",
+        ),
         ("a", "lib/licence", FULL_TEXT["ISC"], "ISC", "license_file", "lib/licence"),
         ("a", "./lib//x/y/z.c", None, "GPL-3.0", "inherited", "lib/COPYING.txt"),
         ("a", "library/z.c", "", "MIT", "inherited", "LICENSE"),
@@ -44,7 +56,14 @@ def test_a_file_takes_its_own_notice_or_else_the_nearest_one_above(spark):
         ("a", None, "code", None, "none", None),
         ("b", "lib/z.c", "code", None, "none", None),
         ("b", "bare.c", "All rights reserved.", RESERVED, "header", "bare.c"),
-        ("b", "long", prose(Random(1), 80_000) + "\nReleased under the MIT License.", "MIT", "header", "long"),
+        (
+            "b",
+            "long",
+            prose(Random(1), 80_000) + "\nReleased under the MIT License.",
+            "MIT",
+            "header",
+            "long",
+        ),
         (None, "LICENSE", FULL_TEXT["ISC"], "ISC", "license_file", "LICENSE"),
         (None, "z.c", "code", None, "none", None),
     ]
@@ -67,18 +86,24 @@ def test_the_cosine_equals_that_of_plain_vectors(spark):
     def vector(text):
         terms = Counter(text.split())
         holders = {term: sum(term in (other or "").split() for other in texts) for term in terms}
-        return {t: (1 + math.log(n)) * (1 + math.log(5 / (holders[t] + 1))) for t, n in terms.items()}
+        return {
+            t: (1 + math.log(n)) * (1 + math.log(5 / (holders[t] + 1))) for t, n in terms.items()
+        }
 
     left, right = vector(texts[0]), vector(template)
     product = sum(left[term] * right[term] for term in right)
     expected = product / math.hypot(*left.values()) / math.hypot(*right.values())
-    found = scan_licenses(files(spark, *(("r", "f", text) for text in texts)), [("Sample", template)])
+    found = scan_licenses(
+        files(spark, *(("r", "f", text) for text in texts)), [("Sample", template)]
+    )
     assert found.where("doc_id = 0").first().cosine == pytest.approx(expected, abs=1e-6)
 
 
 def test_the_scan_needs_no_python_or_nested_loops_and_takes_an_empty_table(spark, monkeypatch):
     steps, materialize = [], licenses.materialize
-    monkeypatch.setattr(licenses, "materialize", lambda rows, name: steps.append(rows) or materialize(rows, name))
+    monkeypatch.setattr(
+        licenses, "materialize", lambda rows, name: steps.append(rows) or materialize(rows, name)
+    )
     steps.append(scan_licenses(files(spark, ("r", "f", "text"))))
     plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in steps)
     assert not re.search("Python|Pandas|InArrow|NestedLoop|Cartesian", plans)

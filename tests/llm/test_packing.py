@@ -79,7 +79,8 @@ def test_the_sequences_hold_every_document_whole(spark, encoder):
         ids = np.frombuffer(sequences[piece.sequence_id].ids, ID_TYPE)
         rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     assert rebuilt == {
-        doc_id: [*library.encode(text or "", add_special_tokens=False).ids, END_ID] for doc_id, text in rows
+        doc_id: [*library.encode(text or "", add_special_tokens=False).ids, END_ID]
+        for doc_id, text in rows
     }
     assert max(row.n_tokens for row in sequences.values()) == 64
     assert sum(row.n_tokens for row in sequences.values()) == sum(map(len, rebuilt.values()))
@@ -97,6 +98,8 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 
 def test_the_sample_corpus_is_packed_within_one_percent_of_the_bound(spark, sample_dir):
-    totals = queries.packed_pieces(spark, sample_dir).selectExpr("sum(length)", "max(sequence_id) + 1")
+    totals = queries.packed_pieces(spark, sample_dir).selectExpr(
+        "sum(length)", "max(sequence_id) + 1"
+    )
     n_tokens, sequences = totals.first()
     assert n_tokens / 1024 <= sequences <= 1.01 * n_tokens / 1024

@@ -30,8 +30,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         "decontamination": [(f"{prose(random, 100)}\n{ITEM}", "en")],
     }
     cases = clean + [case for name in reversed(planted) for case in planted[name]]
-    rows = [(n, text, lang, random.choice(["a", "b", None]), None) for n, (text, lang) in enumerate(cases)]
-    docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], *rows, rows[2], (None, *rows[3][1:])))
+    rows = [
+        (n, text, lang, random.choice(["a", "b", None]), None)
+        for n, (text, lang) in enumerate(cases)
+    ]
+    docs = with_clashing_columns(
+        frame(spark, SCHEMAS["documents"], *rows, rows[2], (None, *rows[3][1:]))
+    )
 
     columns, remaining = docs.columns, len(rows)
     for name, stage in corpus_pipeline.STAGES:

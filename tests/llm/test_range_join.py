@@ -17,20 +17,28 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize(("length", "min_cosine", "cell_vectors"), [(3, 0.99, 25), (6, 0.95, 4096), (48, 0.95, 60)])
+@pytest.mark.parametrize(
+    ("length", "min_cosine", "cell_vectors"), [(3, 0.99, 25), (6, 0.95, 4096), (48, 0.95, 60)]
+)
 def test_links_and_components_equal_those_of_all_pairs(spark, length, min_cosine, cell_vectors):
     random = np.random.default_rng(length)
     scattered = unit(random.normal(size=(500, length)))
     spreads = [0, 0.05, 0.15, 0.22, 0.3]
     crowds = [c + s * unit(random.normal(size=(120, length))) for c, s in zip(scattered, spreads)]
-    vectors = random.permutation(np.concatenate([scattered, 3 * scattered[:20], *crowds])).astype(np.float32)
+    vectors = random.permutation(
+        np.concatenate([scattered, 3 * scattered[:20], *crowds])
+    ).astype(np.float32)
 
     exact = unit(vectors.astype(np.float64))
     linked = exact @ exact.T >= min_cosine
     components = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     with configured(spark, {CELL_VECTORS.key: str(cell_vectors)}):
-        found = rows_of(cosine_components(embeddings(spark, enumerate(vectors.tolist())), min_cosine))
-    assert found == [(row, linked[row].sum() - 1, first, row == first) for row, first in components.items()]
+        found = rows_of(
+            cosine_components(embeddings(spark, enumerate(vectors.tolist())), min_cosine)
+        )
+    assert found == [
+        (row, linked[row].sum() - 1, first, row == first) for row, first in components.items()
+    ]
 
 
 def test_a_crowd_around_a_pivot_is_compared_with_nothing():

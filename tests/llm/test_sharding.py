@@ -27,15 +27,21 @@ def test_shards_are_even_runs_of_the_curve_despite_a_crowded_cell(spark, tmp_pat
     random = Random(1)
     sources, scores = [None, "", "é", "a", "b"], [None, float("nan"), float("inf"), -0.0, 0.0, 1.5]
     rows = [(number, random.choice(sources), random.choice(scores), None) for number in range(600)]
-    rows += [(number, "hot", 1.0, "same") for number in range(600, 1000)] + [(None, "a", 2.0, "x" * 2_000_000)]
-    table = with_clashing_columns(frame(spark, SCHEMA, *rows)).withColumns({"shard": F.lit("x"), "slot": F.lit(1)})
+    rows += [(number, "hot", 1.0, "same") for number in range(600, 1000)] + [
+        (None, "a", 2.0, "x" * 2_000_000)
+    ]
+    table = with_clashing_columns(frame(spark, SCHEMA, *rows)).withColumns(
+        {"shard": F.lit("x"), "slot": F.lit(1)}
+    )
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         shards = HilbertShards.write(table, str(tmp_path), ["source", "score"], 7)
 
     stored = sorted(shards.read().collect(), key=lambda row: (row.shard, row.slot))
     assert [(row.shard, row.slot) for row in stored] == list(product(range(7), range(143)))
     assert [row.curve_index for row in stored] == sorted(row.curve_index for row in stored)
-    assert {(row.doc_id, row.text, row.file) for row in stored} == {(r[0], r[3], "extra") for r in rows}
+    assert {(row.doc_id, row.text, row.file) for row in stored} == {
+        (r[0], r[3], "extra") for r in rows
+    }
     assert shards.manifest.count() > 7
 
 

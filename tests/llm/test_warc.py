@@ -18,7 +18,11 @@ from tests.support import frame, rows_of
 
 
 def record(number: int, compress: bool, block: bytes | None = None) -> bytes:
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2025-03-03T00:00:00Z"}
+    fields = {
+        "WARC-Type": "resource",
+        "WARC-Record-ID": number,
+        "WARC-Date": "2025-03-03T00:00:00Z",
+    }
     return record_bytes(fields, block or prose(Random(number), 30).encode(), compress)
 
 
@@ -40,7 +44,9 @@ def test_every_record_that_damage_missed_is_recovered(compress, place, removed,
 
     items = scanned(damaged)
     found = {item.fields["warc-record-id"] for item in items if isinstance(item, Record)}
-    untouched = [n for n, end in enumerate(ends) if end <= start or end - len(records[n]) >= start + removed]
+    untouched = [
+        n for n, end in enumerate(ends) if end <= start or end - len(records[n]) >= start + removed
+    ]
     assert found >= set(map(str, untouched))
     assert [0, *(item.end for item in items)] == [*(item.start for item in items), len(damaged)]
     blocks = {item.block for item in scanned(whole)}
@@ -89,7 +95,9 @@ def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, compress
     folder = str(tmp_path / "a crawl")
     rows = pages(spark, *(row[:3] for row in reversed(expected)))
     files = write_archives(rows, folder, compress=compress, archive_bytes=900)
-    records = resolve_revisits(quarantine_gaps(scan_archives(spark, folder), str(tmp_path / "gaps")))
+    records = resolve_revisits(
+        quarantine_gaps(scan_archives(spark, folder), str(tmp_path / "gaps"))
+    )
 
     def measured(html):
         payload = (html or "").encode()
