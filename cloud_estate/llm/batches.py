@@ -84,6 +84,11 @@ def map_groups(
     return map_partitions(grouped, lambda batches: map(function, bundles(batches)), schema)
 
 
+def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    """The batch's columns by name, for a function that carries them along."""
+    return dict(zip(batch.schema.names, batch.columns))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even if it is not installed on them."""
     if spark.sparkContext in _contexts_with_library:

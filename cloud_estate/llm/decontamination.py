@@ -54,10 +54,8 @@ def find_leaks(
     keyed = items.select("item_id", "text", F.sha2("text", 256).alias("item"))
     texts = keyed.select("item", "text").dropna().distinct()
     texts = with_total_before(texts, ["item"], F.octet_length("text"), "bytes_before")
-    texts = texts.withColumn(
-        "pass", F.expr(f"bytes_before div {INDEXED_BYTES.get(docs.sparkSession)}")
-    )
-    texts = materialize(texts, "items")
+    limit = INDEXED_BYTES.get(docs.sparkSession)
+    texts = materialize(texts.withColumn("pass", F.expr(f"bytes_before div {limit}")), "items")
     passes = range((texts.agg(F.max("pass")).first()[0] or 0) + 1)
     found = (_candidates(docs, texts.where(F.col("pass") == number), radius) for number in passes)
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloud_estate.llm.batches import map_batches
+from cloud_estate.llm.batches import columns_of, map_batches
 from cloud_estate.llm.markup import BLOCKS, TEXT_BLOCKS, Token, blocks, tokenize
 from cloud_estate.llm.ordering import is_sampled
 
@@ -121,7 +121,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     def extract(batch):
         scores = _Scores(weights)
         texts = [_main_text(html or "", scores) for html in batch["html"].to_pylist()]
-        return dict(zip(batch.schema.names, batch.columns)) | {"text": texts}
+        return columns_of(batch) | {"text": texts}
 
     source = pages.drop("text")
     return map_batches(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.llm.arrays import Ragged
-from cloud_estate.llm.batches import map_batches, map_partitions
+from cloud_estate.llm.batches import columns_of, map_batches, map_partitions
 from cloud_estate.llm.ordering import is_sampled
 from cloud_estate.llm.words import fold_case, is_letter, padded
 from cloud_estate.operators.keyed import lookup
@@ -144,7 +144,7 @@ def identify_languages(
     def score(batch):
         scores = shared.value.score(batch["text"])
         lists = Ragged(scores.ravel(), np.arange(batch.num_rows + 1) * len(classes)).to_lists()
-        return dict(zip(batch.schema.names, batch.columns)) | {"scores": lists}
+        return columns_of(batch) | {"scores": lists}
 
     def lower_case(column):
         return F.lower(F.col(column) if column else F.lit(None).cast("string"))
@@ -168,20 +168,17 @@ def identify_languages(
     fused = lookup(scored, hosts, ["host"]).withColumn("fused", F.zip_with("scores", context, _add))
 
     def best(column):
-        name = F.element_at(
-            F.lit(list(classes)), F.array_position(column, F.array_max(column)).cast("int")
-        )
-        return F.when(F.col("readable"), name).otherwise(UNDETERMINED)
+        place = F.array_position(column, F.array_max(column)).cast("int")
+        return F.element_at(F.lit(list(classes)), F.when(F.col("readable"), place).otherwise(1))
 
     confidence = F.when(F.col("readable"), F.array_max("posterior")).otherwise(0.0)
+    accepted = (best("posterior") != UNDETERMINED) & (confidence >= fusion.min_confidence)
     return _with_softmax(fused, "fused", "posterior").select(
         "keys.*",
         best("posterior").alias("language"),
         confidence.alias("confidence"),
         best("scores").alias("text_language"),
-        (
-            (best("posterior") != UNDETERMINED) & (confidence >= fusion.min_confidence)
-        ).alias("accepted"),
+        accepted.alias("accepted"),
     )
 
 
@@ -207,13 +204,10 @@ def _host_priors(scored: DataFrame, classes: tuple[str, ...], fusion: Fusion) ->
     levels = {"domain": domain, "suffix": F.regexp_extract("host", r"\.([^.]+)$", 1)}
     hosts = materialize(hosts.withColumns(levels), "hosts")
 
-    corpus = [
-        (votes or 0.0) + 1 for votes in hosts.agg(summed("host_votes", "votes")).first().votes
-    ]
+    overall = hosts.agg(summed("host_votes", "votes")).first().votes
+    corpus = F.lit([(votes or 0.0) + 1 for votes in overall])
     home = _literal_map({suffix: name for name, own in _SUFFIXES.items() for suffix in own.split()})
-    tilted = F.zip_with(
-        F.lit(corpus), _tilt(classes, home[F.col("suffix")], fusion.suffix_odds), _times
-    )
+    tilted = F.zip_with(corpus, _tilt(classes, home[F.col("suffix")], fusion.suffix_odds), _times)
 
     priors = hosts.withColumn("prior", _normalised(tilted))
     for level in levels:

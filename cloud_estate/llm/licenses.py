@@ -17,18 +17,12 @@ from cloud_estate.sources.scratch import materialize
 MIN_COSINE = 0.7
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib|mit|bsd))?$"
-# Word stems of which every notice has one. A phrase would be missed where a line break parts it.
-_CUES = (
-    "licens",
-    "licenc",
-    "copyright",
-    "reserved",
-    "unencumbered",
-    "cc0",
-    "warrant",
-    "redistribut",
+_LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?"
+    r"(\.(txt|md|rst|lesser|lib|mit|bsd))?$"
 )
+# Word stems of which every notice has one. A phrase would be missed where a line break parts it.
+_CUES = "licens licenc copyright reserved unencumbered cc0 warrant redistribut".split()
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
@@ -121,7 +115,7 @@ def _passages(files: DataFrame) -> DataFrame:
     """
 
     def has_cue(text):
-        return F.exists(F.lit(list(_CUES)), lambda cue: F.contains(text, cue))
+        return F.exists(F.lit(_CUES), lambda cue: F.contains(text, cue))
 
     lower = files.select("content", "is_license_file", F.lower("text").alias("text"))
     cued = lower.where(F.col("is_license_file") | has_cue(F.col("text")))

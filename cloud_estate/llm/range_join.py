@@ -11,6 +11,7 @@ How much the cells prune depends on the data. Clustered vectors stay at home, wh
 of high dimension lie near a large share of all boundaries, as for every exact metric index.
 """
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.llm.arrays import Ragged, offsets_of
-from cloud_estate.llm.batches import Columns, map_groups, map_partitions
+from cloud_estate.llm.batches import Columns, columns_of, map_groups, map_partitions
 from cloud_estate.llm.components import connected_components, merge_labels, with_component
 from cloud_estate.llm.ordering import is_sampled
 from cloud_estate.operators.keyed import first_per, lookup
@@ -128,22 +129,22 @@ def _placed(points: DataFrame, min_cosine: float) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 some = batch[start : start + _ROWS_AT_ONCE]
-                for rows, vectors in _by_length(some["embedding"]):
-                    length = vectors.shape[1]
-                    # A length too rare to be sampled makes do with a single cell.
-                    zones, probes = shared.value.get(
-                        length, Pivots(np.eye(1, length), radius)
-                    ).place(vectors)
-                    places = {
-                        "length": [length] * len(rows),
-                        "zone": zones,
-                        "probes": probes.to_lists(),
-                    }
-                    yield dict(zip(some.schema.names, some.take(rows).columns)) | places
-
-    return map_partitions(
-        points, place, f"{points.schema.toDDL()}, length int, zone int, probes array<int>"
-    )
+                yield from _place_batch(shared.value, radius, some)
+
+    schema = f"{points.schema.toDDL()}, length int, zone int, probes array<int>"
+    return map_partitions(points, place, schema)
+
+
+def _place_batch(
+    pivots: Mapping[int, Pivots], radius: float, points: pa.RecordBatch
+) -> Iterator[Columns]:
+    for rows, vectors in _by_length(points["embedding"]):
+        length = vectors.shape[1]
+        # A length too rare to be sampled makes do with a single cell.
+        own = pivots.get(length) or Pivots(np.eye(1, length), radius)
+        zones, probes = own.place(vectors)
+        places = {"length": [length] * len(rows), "zone": zones, "probes": probes.to_lists()}
+        yield columns_of(points.take(rows)) | places
 
 
 def _tiles(points: DataFrame) -> DataFrame:
@@ -192,12 +193,9 @@ def _join_tile(min_cosine: float, tile: pa.RecordBatch) -> Columns:
 
 def _core_links(points: DataFrame) -> DataFrame:
     members = points.where("zone % 2 = 1").select("length", "zone", "node", "copies")
-    cores = members.groupBy("length", "zone").agg(
-        F.min("node").alias("other"), F.sum("copies").alias("all")
-    )
-    return lookup(members, cores, ["length", "zone"]).selectExpr(
-        "node", "other", "`all` - copies AS links"
-    )
+    totals = F.min("node").alias("other"), F.sum("copies").alias("in_core")
+    cores = lookup(members, members.groupBy("length", "zone").agg(*totals), ["length", "zone"])
+    return cores.selectExpr("node", "other", "in_core - copies AS links")
 
 
 def _by_length(embeddings: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:

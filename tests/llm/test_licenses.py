@@ -49,7 +49,7 @@ def test_a_file_takes_its_own_notice_or_else_the_nearest_one_above(spark):
         ("a", "library/z.c", "", "MIT", "inherited", "LICENSE"),
         ("a", "lib/own.py", with_header("Apache-2.0"), "Apache-2.0", "header", "lib/own.py"),
         ("a", "tag.c", "// SPDX-License-Identifier: MPL-2.0\ncode", "MPL-2.0", "header", "tag.c"),
-        ("a", "license.py", "check the license key", "MIT", "inherited", "LICENSE"),
+        ("a", "license_check.py", "check the license key", "MIT", "inherited", "LICENSE"),
         ("a", "bare.c", "All rights reserved.", "MIT", "inherited", "LICENSE"),
         ("a", "vendor/LICENSE", "Ask us first.", UNRECOGNISED, "license_file", "vendor/LICENSE"),
         ("a", "vendor/v.c", "code", UNRECOGNISED, "inherited", "vendor/LICENSE"),
