@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloud_estate.functions.maps import map_texts
+from cloud_estate.functions.maps import map_text, map_texts
 from cloud_estate.functions.times import DAY
 from cloud_estate.jobs import backend, restores, sweeps
 from cloud_estate.jobs import deployments as jobs
@@ -16,7 +16,7 @@ from cloud_estate.operators import (
     planning,
     preflight,
 )
-from cloud_estate.operators.inventory import RESOURCE_KEY, TRACKED_FIELDS
+from cloud_estate.operators.inventory import RESOURCE_KEY, TRACKED_FIELDS, TRACKED_MAPS
 from cloud_estate.plans.period import PERIOD_START, end_of_week
 from cloud_estate.sources.scratch import scratch_folder
 from cloud_estate.sources.tables import read_table, read_tables
@@ -132,7 +132,9 @@ def restore_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     state_dir = scratch_folder(spark, "restore")
     jobs.store_snapshots(spark, data_dir, state_dir)
     done = restores.restore_environment(spark, data_dir, state_dir, "prod", PERIOD_START + 12 * DAY)
-    return done.select("*", *map_texts("tags", "properties")).drop("tags", "properties")
+    remains = F.col("action") != "dropped"
+    texts = {f"{name}_text": F.when(remains, map_text(F.col(name))) for name in TRACKED_MAPS}
+    return done.withColumns(texts).drop(*TRACKED_MAPS)
 
 
 def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
