@@ -1,8 +1,9 @@
-"""Turning texts into token ids. In tables, ids are binary: little-endian, unsigned, 32 bits each."""
+"""Turning texts into token ids. In tables, ids are binary: little-endian and unsigned 32-bit."""
 
 import os
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cloud_estate.llm.arrays import Ragged, offsets_of
@@ -18,9 +20,10 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_BYTES = 1 << 24
-_WORDS_PER_CALL = 4096
+# What a worker remembers takes about 100 MB.
+_REMEMBERED_WORDS = 690_000
+_REMEMBERED_IDS = 1 << 22
+_WORDS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -63,32 +66,45 @@ class _WordTokenizer(_TextTokenizer):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self.words = pa.array([], pa.large_binary())
+        self.rows: dict[str, int] = {}
         self.ids = Ragged(np.empty(0, ID_TYPE), np.zeros(1, np.int64))
+        # A byte-level vocabulary spells every byte as one character.
+        vocabulary = tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> Ragged:
         data = Ragged.from_binary(texts)
         cuts = _certain_token_edges(data)
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, Ragged(data.values, cuts).to_binary()])
-        coded = coded.dictionary_encode()
-        table = self._extended(coded.dictionary[known:].cast(pa.large_string()).to_pylist())
-        ids = table.take(coded.indices.to_numpy()[known:])
-
-        fitting = np.searchsorted(Ragged.from_binary(coded.dictionary).offsets, _REMEMBERED_BYTES)
-        kept = min(fitting - 1, _REMEMBERED_WORDS)
-        self.words = coded.dictionary[:kept]
-        self.ids = Ragged(table.values[: table.offsets[kept]], table.offsets[: kept + 1])
+        coded = Ragged(data.values, cuts).to_binary().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
+        is_new, known = rows < 0, len(self.rows)
+        new = words[is_new].tolist()
+        rows[is_new] = np.arange(known, known + len(new))
+        table = self._extended(new, Ragged.from_binary(coded.dictionary).lengths[is_new])
+        ids = table.take(rows).take(coded.indices.to_numpy())
+
+        kept = min(np.searchsorted(table.offsets, _REMEMBERED_IDS) - 1, _REMEMBERED_WORDS)
+        if kept > known:
+            self.rows.update(zip(new, range(known, kept)))
+            self.ids = Ragged(table.values[: table.offsets[kept]], table.offsets[: kept + 1])
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
 
-    def _extended(self, words: list[str]) -> Ragged:
-        ids, lengths = [self.ids.values], [self.ids.lengths]
+    def _extended(self, words: list[str], word_bytes: np.ndarray) -> Ragged:
+        """The ids of the remembered words, followed by those of the given ones."""
+        ids = []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            lengths.append(np.bincount(encoded.word_ids, minlength=len(some)))
-        return Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+            [encoded] = self.tokenizer.encode_batch_fast(
+                [words[start : start + _WORDS_PER_CALL]],
+                is_pretokenized=True,
+                add_special_tokens=False,
+            )
+            ids += encoded.ids
+        ids = np.array(ids, ID_TYPE)
+        ends = np.searchsorted(offsets_of(self.token_bytes[ids]), np.cumsum(word_bytes))
+        offsets = np.append(self.ids.offsets, len(self.ids.values) + ends)
+        return Ragged(np.append(self.ids.values, ids), offsets)
 
 
 @lru_cache(maxsize=1)
@@ -104,15 +120,18 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
 
     def is_plain_marker(token):
         edges = _certain_token_edges(Ragged.from_binary(pa.array([token.content])))
-        return len(edges) == 2 and not (token.lstrip or token.rstrip or token.single_word)
+        looks_around = token.lstrip or token.rstrip or token.single_word
+        return len(edges) == 2 and token.content.isascii() and not looks_around
 
-    splitter = tokenizer.pre_tokenizer
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not getattr(tokenizer.model, "dropout", None)
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, ByteLevel.alphabet())
         and all(map(is_plain_marker, tokenizer.get_added_tokens_decoder().values()))
     )
 

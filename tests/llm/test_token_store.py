@@ -40,6 +40,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
 
 def test_ids_stay_right_when_more_words_come_than_are_remembered(encoder, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
+    tokens._worker_tokenizer.cache_clear()
     for text in (prose(Random(seed), 200) for seed in range(4)):
         assert encoder.encode(pa.array([text])).values.tolist() == plain_ids(text)
 
@@ -64,7 +65,9 @@ def test_rank_and_select_agree_with_the_plain_array(size, vocabulary):
     for token in (*ids[positions[-5:]], vocabulary + 1):
         assert np.array_equal(shard.occurrences(token), np.flatnonzero(ids == token))
         assert shard.count(token) == np.sum(ids == token)
-        assert shard.count(token, size // 3, size // 2) == np.sum(ids[size // 3 : size // 2] == token)
+        assert shard.count(token, size // 3, size // 2) == np.sum(
+            ids[size // 3 : size // 2] == token
+        )
 
 
 def test_skewed_ids_compress_and_damage_is_noticed():
@@ -81,7 +84,14 @@ def test_skewed_ids_compress_and_damage_is_noticed():
 
 def test_a_store_of_many_shards_answers_like_one_array(spark, encoder, tmp_path):
     random = Random(2)
-    rows = [(None, "no id"), (-5, None), (-4, ""), (-3, "twice"), (-3, "twice"), (-2, prose(random, 40_000))]
+    rows = [
+        (None, "no id"),
+        (-5, None),
+        (-4, ""),
+        (-3, "twice"),
+        (-3, "twice"),
+        (-2, prose(random, 40_000)),
+    ]
     rows += [(number, prose(random, random.randint(1, 80))) for number in range(60)]
     shuffled = documents(spark, random.sample(rows, len(rows)))
     store = TokenStore.write(shuffled, str(tmp_path / "a store"), encoder, shard_tokens=1500)
@@ -93,10 +103,14 @@ def test_a_store_of_many_shards_answers_like_one_array(spark, encoder, tmp_path)
     ]
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
 
-    flat = [(doc_id, at, token) for doc_id, text in rows for at, token in enumerate(plain_ids(text))]
+    flat = [
+        (doc_id, at, token) for doc_id, text in rows for at, token in enumerate(plain_ids(text))
+    ]
     assert rows_of(store.counts([END_ID, 50_001])) == [(END_ID, len(rows)), (50_001, 0)]
     assert sorted(store.occurrences(END_ID).collect(), key=lambda row: row.position) == [
-        (doc_id, at, position) for position, (doc_id, at, token) in enumerate(flat) if token == END_ID
+        (doc_id, at, position)
+        for position, (doc_id, at, token) in enumerate(flat)
+        if token == END_ID
     ]
     asked = [0, *sorted(random.sample(range(len(flat)), 200)), len(flat) - 1]
     positions = frame(spark, "position long", *((at,) for at in [*asked, -1, len(flat), None]))
