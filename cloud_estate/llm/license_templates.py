@@ -90,34 +90,39 @@ _UNLICENSE = """
 # This one grants nothing, and gives way to any licence that stands beside it.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+
+def _one_liners(title: str) -> list[str]:
+    return [f"{verb} under {title}" for verb in ("Licensed", "Released", "Distributed")]
+
+
 _WORDINGS = {
-    "MIT": [_MIT, "Licensed under the MIT License"],
-    "ISC": [_ISC, "Licensed under the ISC License"],
-    "BSD-2-Clause": [_BSD.format(clause=""), "Licensed under the BSD 2-Clause License"],
+    "MIT": [_MIT, *_one_liners("the MIT License")],
+    "ISC": [_ISC, *_one_liners("the ISC License")],
+    "BSD-2-Clause": [_BSD.format(clause=""), *_one_liners("the BSD 2-Clause License")],
     "BSD-3-Clause": [
         _BSD.format(clause=_BSD_THIRD_CLAUSE),
-        "Licensed under the BSD 3-Clause License",
+        *_one_liners("the BSD 3-Clause License"),
     ],
     "Apache-2.0": [
         _APACHE_NOTICE,
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
-        "Licensed under the Apache License, Version 2.0",
+        *_one_liners("the Apache License, Version 2.0"),
     ],
-    "MPL-2.0": [_MOZILLA_NOTICE, "Licensed under the Mozilla Public License Version 2.0"],
+    "MPL-2.0": [_MOZILLA_NOTICE, *_one_liners("the Mozilla Public License Version 2.0")],
     "Unlicense": [_UNLICENSE],
     "CC0-1.0": ["Creative Commons CC0 1.0 Universal Public Domain Dedication"],
     **{
         identifier: [
             _GNU_NOTICE.format(name=name, version=version),
             f"{name} Version {version}, {date}",
-            f"Licensed under the {name}, version {version}",
+            *_one_liners(f"the {name}, version {version}"),
         ]
         for identifier, (name, version, date) in _GNU_LICENSES.items()
     },
     **{
         f"CC-{code}-4.0": [
             f"This work is licensed under a Creative Commons {name} 4.0 International License",
-            f"Licensed under CC {code} 4.0",
+            *_one_liners(f"CC {code} 4.0"),
         ]
         for code, name in _CREATIVE_COMMONS.items()
     },
