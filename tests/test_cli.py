@@ -38,4 +38,5 @@ def test_the_options_of_each_command_fit_its_job(spark, monkeypatch, name):
     is_report = name in cli.REPORTS
     commands, target = (cli.REPORTS, "--output") if is_report else (cli.UPDATES, "--state")
     monkeypatch.setitem(commands, name, signature(commands[name]).bind)
-    cli.main([name, "--input", "in", target, "out"])
+    required = ["--environment", "prod", "--time", "2025-03-15"] if name == "restore" else []
+    cli.main([name, "--input", "in", target, "out", *required])
