@@ -40,9 +40,7 @@ def classify_flows(flows: DataFrame, subnets: DataFrame, rules: DataFrame) -> Da
     The verdict is that rule's access. Without a rule it is Unmatched, which does not mean blocked,
     and without a subnet it is NoSubnet. src_tag and dst_tag may be single tags or lists of them.
     """
-    judged = _judged_candidates(flows, subnets, rules)
-    decided = first_per(judged, ["flow_id"], *subnet_precedence(), "priority", "rule_name")
-    return decided.drop("prefix_length", "priority")
+    return GuardedSubnets(subnets, rules).classify(flows)
 
 
 def verdicts_by_layout(
@@ -50,7 +48,8 @@ def verdicts_by_layout(
 ) -> DataFrame:
     """Each flow once, with a `<name>_verdict` for each named table of subnets, all in one pass."""
     tagged = [subnets.withColumn("layout", F.lit(name)) for name, subnets in layouts.items()]
-    judged = _judged_candidates(flows, reduce(DataFrame.unionByName, tagged), rules, ["layout"])
+    guarded = GuardedSubnets(reduce(DataFrame.unionByName, tagged), rules)
+    judged = guarded.candidates(flows, apart_by=["layout"])
     choice = F.struct(*subnet_precedence(), "priority", "rule_name", "verdict")
 
     def verdict(name: str) -> Column:
@@ -61,17 +60,25 @@ def verdicts_by_layout(
     return judged.groupBy("flow_id").agg(*carried, *map(verdict, layouts))
 
 
-def _judged_candidates(
-    flows: DataFrame, subnets: DataFrame, rules: DataFrame, apart_by: Sequence[str] = ()
-) -> DataFrame:
-    index = RuleIndex(rules)
-    # Written out, the subnets have a known size, so the flows are not shuffled for a few of them.
-    guarded = materialize(index.with_rules(subnets), "guarded-subnets")
-    located = join_subnets(flows, guarded, "network_id", "local_ip", apart_by)
-    verdict = F.when(F.col("position").isNull(), "NoSubnet").otherwise(
-        F.coalesce("rule.access", F.lit("Unmatched"))
-    )
-    matched = index.join_matching(located)
-    return matched.select(
-        "*", "rule.priority", "rule.rule_name", verdict.alias("verdict")
-    ).drop("rule")
+class GuardedSubnets:
+    """Subnets with their parsed rules, prepared once for any number of batches of flows."""
+
+    def __init__(self, subnets: DataFrame, rules: DataFrame):
+        self._index = RuleIndex(rules)
+        # Written out, the subnets have a known size, so flows are not shuffled for a few of them.
+        self._subnets = materialize(self._index.with_rules(subnets), "guarded-subnets")
+
+    def classify(self, flows: DataFrame) -> DataFrame:
+        """See `classify_flows`."""
+        order = *subnet_precedence(), "priority", "rule_name"
+        decided = first_per(self.candidates(flows), ["flow_id"], *order)
+        return decided.drop("prefix_length", "priority")
+
+    def candidates(self, flows: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
+        """Each flow with subnets that hold it and their verdicts, the deciding one among them."""
+        located = join_subnets(flows, self._subnets, "network_id", "local_ip", apart_by)
+        verdict = F.when(F.col("position").isNull(), "NoSubnet").otherwise(
+            F.coalesce("rule.access", F.lit("Unmatched"))
+        )
+        decision = "rule.priority", "rule.rule_name", verdict.alias("verdict")
+        return self._index.join_matching(located).select("*", *decision).drop("rule")

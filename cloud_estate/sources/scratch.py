@@ -42,11 +42,20 @@ def application_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as long-running jobs must."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_scope.reset, _scope.set(cleanup))
+    with ExitStack() as cleanup, scratch_owned_by(cleanup):
         yield
 
 
+@contextmanager
+def scratch_owned_by(owner: ExitStack) -> Iterator[None]:
+    """Keep the scratch folders made inside the block until `owner` is closed."""
+    outer = _scope.set(owner)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and cut their lineage.
 

@@ -50,6 +50,12 @@ def stream_table(
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
+def file_times(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The `path` of each file of a table, and when it was `written`, in microseconds."""
+    files = spark.read.format("binaryFile").load(table_path(folder, name))
+    return files.select("path", F.unix_micros("modificationTime").alias("written"))
+
+
 def write_table(
     rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> DataFrame:

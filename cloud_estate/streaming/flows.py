@@ -1,5 +1,7 @@
 """Streams over the flow log."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cloud_estate.functions.addresses import is_address
 from cloud_estate.functions.ports import MAX_PORT
 from cloud_estate.functions.times import utc_date
-from cloud_estate.operators.flows import classify_flows
+from cloud_estate.operators.flows import GuardedSubnets
 from cloud_estate.operators.subnets import usable_subnets
 from cloud_estate.operators.traffic import TRAFFIC_KIND
 from cloud_estate.sources import schemas
+from cloud_estate.sources.scratch import scratch_owned_by
 from cloud_estate.sources.store import Commit, Table
-from cloud_estate.sources.tables import read_tables
+from cloud_estate.sources.tables import file_times, read_tables
 from cloud_estate.streaming.runner import (
     ALL_AT_ONCE,
     Pace,
@@ -54,18 +57,19 @@ def start_flow_verdicts(
 
     Counts are stored while their window is still open. It closes once the stream has read the files
     it started with and has seen a time `delay` past its end. Later rows for it are dropped, which
-    `runner.follow` records. Networks and rules are read afresh for every batch.
+    `runner.follow` records. Networks and rules are prepared again whenever their files change.
     """
     flows = _distinct_per_window(
         pace.read_with_watermark(spark, input_dir, "flows", delay),
         F.window("ts", window),
         ["network_id", "local_ip", "src_port", *TRAFFIC_KIND],
     )
+    subnets = _CurrentSubnets(spark, input_dir)
 
     def add_counts(batch: DataFrame, commit: Commit) -> None:
-        networks, rules = read_tables(spark, input_dir, "networks", "traffic_rules")
         counts = (
-            classify_flows(batch, usable_subnets(networks), rules)
+            subnets.get()
+            .classify(batch)
             .groupBy(F.col("window.start").alias("window_start"), "rule_set", "verdict")
             .agg(F.count("*").alias("added"))
         )
@@ -135,6 +139,27 @@ def start_flow_landing(
     return start_merging(flows, state_dir, land, pace)
 
 
+class _CurrentSubnets:
+    """The guarded subnets of an input folder, kept for as long as their tables stay the same."""
+
+    _TABLES = "networks", "traffic_rules"
+
+    def __init__(self, spark: SparkSession, input_dir: str):
+        self._source = spark, input_dir
+        self._version, self._subnets, self._scratch = None, None, ExitStack()
+
+    def get(self) -> GuardedSubnets:
+        files = DataFrame.union(*(file_times(*self._source, name) for name in self._TABLES))
+        version = files.agg(F.bit_xor(F.xxhash64("path", "written"))).first()
+        if version != self._version:
+            self._scratch.close()
+            networks, rules = read_tables(*self._source, *self._TABLES)
+            with scratch_owned_by(self._scratch):
+                self._subnets = GuardedSubnets(usable_subnets(networks), rules)
+            self._version = version
+        return self._subnets
+
+
 def _distinct_per_window(flows: DataFrame, window: Column, columns: list[str]) -> DataFrame:
     """Each flow once per window. With ts left behind, only a closed window makes a row late."""
     return flows.select(window, "flow_id", *columns).dropDuplicates(["window", "flow_id"])

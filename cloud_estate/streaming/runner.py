@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cloud_estate.sources.folders import Folder
 from cloud_estate.sources.scratch import scratch_scope
 from cloud_estate.sources.store import Commit, Store, Table
-from cloud_estate.sources.tables import stream_table, table_path
+from cloud_estate.sources.tables import file_times, stream_table
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _LATE_ROWS = "_late_rows"
@@ -49,14 +49,9 @@ class Pace:
         rows = self.read(spark, folder, table).where(where)
         if self.max_files_per_batch is None:
             return rows.withWatermark("ts", delay)
-        files = spark.read.format("binaryFile").load(table_path(folder, table))
-        newest = (
-            files.select(F.unix_micros("modificationTime").alias("at"))
-            .orderBy(F.desc("at"))
-            .take(2)
-        )
+        newest = file_times(spark, folder, table).orderBy(F.desc("written")).take(2)
         arrival = F.unix_micros("_metadata.file_modification_time")
-        last_files = rows.where(arrival > newest[1].at) if len(newest) > 1 else rows
+        last_files = rows.where(arrival > newest[1].written) if len(newest) > 1 else rows
         # A filter on ts stays above the watermark, so this branch moves it but adds no rows.
         brake = last_files.select("ts").withWatermark("ts", delay).where("unix_micros(ts) % 1 != 0")
         return rows.withWatermark("ts", delay).unionByName(brake, allowMissingColumns=True)

@@ -147,6 +147,22 @@ def test_a_live_stream_picks_up_new_files(spark, tmp_path):
     assert rows_of(feeder.store.read(ALLOWLIST).where(F.col("active")), "ip") == [("a",), ("b",)]
 
 
+def test_a_live_stream_follows_a_change_of_the_networks(spark, tmp_path):
+    flow = {"ts": at(), "network_id": 1, "local_ip": "10.0.0.1"}
+    network = {"network_id": 1, "subnets": [{"subnet_name": "new", "cidr": "10.0.0.0/24"}]}
+    feeder = Feeder(spark, tmp_path, flows.start_flow_verdicts, pace=Pace("100 milliseconds"))
+    add_files(feeder.input, flows=[flow | {"flow_id": 1}], networks=[], traffic_rules=[])
+    stream = feeder.start()
+    try:
+        stream.processAllAvailable()
+        add_files(feeder.input, networks=[network], flows=[flow | {"flow_id": 2}])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    counts = feeder.store.read(flows.VERDICT_COUNTS)
+    assert rows_of(counts, "verdict", "flow_count") == [("NoSubnet", 1), ("Unmatched", 1)]
+
+
 def test_a_missing_input_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         access.start_allowlist(spark, str(tmp_path), str(tmp_path / "state"))
