@@ -63,10 +63,6 @@ def reconcile_sweeps(spark: SparkSession, input_dir: str, state_dir: str) -> Dat
 def stored_state(store: Store) -> DataFrame:
     """Every deployment's resources after its latest sweep and the repairs that followed."""
     states = store.read(STATES)
-    latest = states.groupBy("deployment_id").agg(
-        F.max(F.struct("snapshot_id", "repaired")).alias("last")
-    )
-    key = [*SNAPSHOT_KEY, "repaired"]
-    return lookup(
-        states, latest.select("deployment_id", "last.*"), key, "left_semi"
-    ).drop("repaired")
+    last = F.max(F.struct("snapshot_id", "repaired")).alias("last")
+    latest = states.groupBy("deployment_id").agg(last).select("deployment_id", "last.*")
+    return lookup(states, latest, latest.columns, "left_semi").drop("repaired")

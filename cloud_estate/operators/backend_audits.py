@@ -103,9 +103,8 @@ def audit_backend_configs(
         .when(~F.col("has_container"), "no_container")
         .otherwise("found")
     )
-    return lookup(
-        rows.withColumn("expected", expected), users, _STATE_FILE, where=is_complete
-    ).select(
+    rows = lookup(rows, users, _STATE_FILE, where=is_complete)
+    return rows.withColumn("expected", expected).select(
         "deployment_id",
         *_SETTINGS,
         _wrong_fields(_SETTINGS).alias("wrong_fields"),
