@@ -60,9 +60,8 @@ class HammingIndex:
                 asking = np.flatnonzero(is_listed.take(block))
                 listed = table.take(block[asking].astype(np.intp))
                 asking = np.repeat(asking, listed.lengths)
-                near = np.bitwise_count(
-                    some[asking] ^ self._fingerprints[listed.values]
-                ) <= self._radius
+                distances = np.bitwise_count(some[asking] ^ self._fingerprints[listed.values])
+                near = distances <= self._radius
                 pairs.append((start + asking[near]) * stored + listed.values[near])
         return np.divmod(np.unique(np.concatenate(pairs)), stored)
 
