@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cloud_estate.functions.evaluation import own_step
 from cloud_estate.llm.license_templates import RESERVED, TEMPLATES
-from cloud_estate.operators.keyed import lookup, never_broadcast
+from cloud_estate.operators.keyed import drop_copies, lookup, never_broadcast
 from cloud_estate.sources.scratch import materialize
 
 MIN_COSINE = 0.7
@@ -39,7 +40,8 @@ def scan_licenses(
     Of several in one directory, the best match decides, then the first path. A file without a
     repository or path inherits nothing, and a null or empty text has no notice.
     """
-    files = files.select("doc_id", "repo", "path", "text", F.sha2("text", 256).alias("content"))
+    content = F.unhex(F.sha2("text", 256)).alias("content")
+    files = files.select("doc_id", "repo", "path", "text", content)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     files = files.withColumn("is_license_file", is_license_file)
     matches = _best_matches(files, templates, min_cosine)
@@ -76,19 +78,11 @@ def _best_matches(
 ) -> DataFrame:
     """(content, license, cosine) for each distinct text that holds a notice."""
     passages = materialize(_passages(files), "passages")
-    wordings = [
-        F.struct(
-            F.lit(str(number)).alias("key"),
-            F.lit(name).alias("license"),
-            F.lit(text).alias("wording"),
-        )
-        for number, (name, text) in enumerate(templates)
-    ]
-    known = files.sparkSession.range(1).select(F.inline(F.array(*wordings)))
-    distinct = passages.select("key", "wording").distinct()
-    vectors = materialize(
-        _unit_vectors(distinct.unionByName(known, allowMissingColumns=True), files), "vectors"
-    )
+    rows = [F.struct(F.lit(name), F.lit(text)) for name, text in templates]
+    known = files.sparkSession.range(1).select(F.inline(F.array(*rows))).toDF("license", "wording")
+    keyed = known.withColumn("key", F.xxhash64("license", "wording"))
+    wordings = drop_copies(passages.unionByName(keyed, allowMissingColumns=True), ["key"])
+    vectors = materialize(_unit_vectors(wordings, files), "vectors")
 
     # The templates are a list that the caller holds in memory, which bounds their vectors.
     stated = vectors.where("license IS NOT NULL")
@@ -117,7 +111,7 @@ def _passages(files: DataFrame) -> DataFrame:
     def has_cue(text):
         return F.exists(F.lit(_CUES), lambda cue: F.contains(text, cue))
 
-    lower = files.select("content", "is_license_file", F.lower("text").alias("text"))
+    lower = files.select("content", "is_license_file", own_step(F.lower("text")).alias("text"))
     cued = lower.where(F.col("is_license_file") | has_cue(F.col("text")))
     cued = cued.withColumn("paragraphs", F.filter(F.split("text", _LINE_WITHOUT_WORDS), has_cue))
     wholes = F.array(
@@ -127,7 +121,7 @@ def _passages(files: DataFrame) -> DataFrame:
     wordings = cued.select(
         "content", F.explode(F.array_distinct(F.array_compact(candidates))).alias("wording")
     )
-    return wordings.withColumn("key", F.sha2("wording", 256))
+    return wordings.withColumn("key", F.xxhash64("wording"))
 
 
 def _terms(text: str) -> Column:
