@@ -16,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloud_estate.functions.evaluation import own_step
 from cloud_estate.llm.arrays import Ragged
 from cloud_estate.llm.batches import columns_of, map_batches, map_partitions
 from cloud_estate.llm.ordering import is_sampled
+from cloud_estate.llm.tables import without_ids
 from cloud_estate.llm.words import fold_case, is_letter, padded
 from cloud_estate.operators.keyed import lookup
 from cloud_estate.sources.scratch import materialize
@@ -173,7 +175,9 @@ def identify_languages(
 
     confidence = F.when(F.col("readable"), F.array_max("posterior")).otherwise(0.0)
     accepted = (best("posterior") != UNDETERMINED) & (confidence >= fusion.min_confidence)
-    return _with_softmax(fused, "fused", "posterior").select(
+    # In a step of its own, the fusion is not repeated inside a caller's filter on the result.
+    settled = fused.withColumn("fused", own_step(F.col("fused")))
+    return _with_softmax(settled, "fused", "posterior").select(
         "keys.*",
         best("posterior").alias("language"),
         confidence.alias("confidence"),
@@ -185,9 +189,8 @@ def identify_languages(
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, address: str | None = None
 ) -> DataFrame:
-    """Keep, with all their columns, the rows of the ids that have an accepted text."""
-    accepted = identify_languages(docs, model, address=address).where("accepted").select("doc_id")
-    return docs.join(accepted, "doc_id", "left_semi")
+    """Keep, with all their columns, the rows that have an id under which no text is rejected."""
+    return without_ids(docs, identify_languages(docs, model, address=address).where("NOT accepted"))
 
 
 def _host_priors(scored: DataFrame, classes: tuple[str, ...], fusion: Fusion) -> DataFrame:

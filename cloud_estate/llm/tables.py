@@ -1,7 +1,8 @@
-"""The corpus tables of an input folder."""
+"""The corpus tables of an input folder, and taking documents out of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cloud_estate.sources.scratch import materialize
 from cloud_estate.sources.tables import STRICT_READ, table_path
 
 SCHEMAS = {
@@ -16,3 +17,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the declared columns of a table, leaving out any others that its files have."""
     reader = spark.read.schema(SCHEMAS[name]).options(**STRICT_READ)
     return reader.parquet(table_path(folder, name))
+
+
+def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows that have a doc_id, and one that `rejected` lacks.
+
+    The rejected ids are written out first. Their size is then known, so the texts are shuffled only
+    if the ids are too many to broadcast.
+    """
+    ids = materialize(rejected.select("doc_id"), "rejected")
+    return docs.where("doc_id IS NOT NULL").join(ids, "doc_id", "left_anti")
