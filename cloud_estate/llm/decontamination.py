@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cloud_estate.llm.batches import Columns, map_batches, map_partitions
 from cloud_estate.llm.ordering import with_total_before
 from cloud_estate.llm.simhash import HammingIndex, window_fingerprints
+from cloud_estate.llm.tables import without_ids
 from cloud_estate.llm.words import SHINGLE_WORDS, Words
 from cloud_estate.operators.keyed import lookup
 from cloud_estate.settings import Threshold
@@ -69,8 +70,7 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Keep, with all their columns, the rows whose id has no leak. Rows without an id go too."""
-    leaking = find_leaks(docs, items).select("doc_id")
-    return docs.where(F.col("doc_id").isNotNull()).join(leaking, "doc_id", "left_anti")
+    return without_ids(docs, find_leaks(docs, items))
 
 
 def window_size(words: int) -> int:
