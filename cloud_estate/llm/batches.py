@@ -22,6 +22,7 @@ BATCH_BYTES = 1 << 20
 Columns = Mapping[str, Sequence]
 
 _contexts_with_library = WeakSet()
+_from_last_task, _from_this_task = {}, {}
 
 
 def map_partitions(
@@ -38,7 +39,9 @@ def map_partitions(
 
     def run(batches):
         pieces = (piece for batch in batches for piece in _pieces(batch, batch_bytes))
-        return (_record_batch(columns, output) for columns in function(pieces))
+        for columns in function(pieces):
+            yield _record_batch(columns, output)
+        _end_task()
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -89,6 +92,13 @@ def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.schema.names, batch.columns))
 
 
+def kept_between_tasks(make: Callable, argument):
+    """`make(argument)`, which a worker keeps until it has run a task that did not ask for it."""
+    if (key := (make, argument)) not in _from_this_task:
+        _from_this_task[key] = _from_last_task.pop(key, None) or make(argument)
+    return _from_this_task[key]
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even if it is not installed on them."""
     if spark.sparkContext in _contexts_with_library:
@@ -106,6 +116,14 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
+def _end_task() -> None:
+    """The worker lives on, and should not carry one operator's memory into another's tasks."""
+    _from_last_task.clear()
+    _from_last_task.update(_from_this_task)
+    _from_this_task.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _pieces(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:

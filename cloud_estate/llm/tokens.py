@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import repeat
 from pathlib import Path
 
@@ -15,6 +14,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cloud_estate.llm.arrays import Ragged, offsets_of
+from cloud_estate.llm.batches import kept_between_tasks
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -44,7 +44,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each whole text's ids and then the end id. A null text counts as empty."""
-        ids = _worker_tokenizer(self.definition.value).encode(texts)
+        ids = kept_between_tasks(_worker_tokenizer, self.definition.value).encode(texts)
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
         return Ragged(ended, offsets_of(ids.lengths + 1))
 
@@ -107,7 +107,6 @@ class _WordTokenizer(_TextTokenizer):
         return Ragged(np.append(self.ids.values, ids), offsets)
 
 
-@lru_cache(maxsize=1)
 def _worker_tokenizer(definition: str) -> _TextTokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

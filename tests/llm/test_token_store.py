@@ -9,7 +9,7 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cloud_estate.llm import tokens
+from cloud_estate.llm import batches, tokens
 from cloud_estate.llm.arrays import Ragged
 from cloud_estate.llm.token_store import TokenStore
 from cloud_estate.llm.tokens import END_ID, ID_TYPE, TextEncoder
@@ -40,7 +40,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
 
 def test_ids_stay_right_when_more_words_come_than_are_remembered(encoder, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
-    tokens._worker_tokenizer.cache_clear()
+    monkeypatch.setattr(batches, "_from_this_task", {})
     for text in (prose(Random(seed), 200) for seed in range(4)):
         assert encoder.encode(pa.array([text])).values.tolist() == plain_ids(text)
 
