@@ -9,13 +9,26 @@ _GNU_NOTICE = """
     copy of the {name} along with this program."""
 
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
 }
 
+# Licences that are known by their title alone.
+_TITLES = {
+    "BSL-1.0": "Boost Software License Version 1.0",
+    "EPL-1.0": "Eclipse Public License v 1.0",
+    "EPL-2.0": "Eclipse Public License v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "PSF-2.0": "Python Software Foundation License Version 2",
+}
+
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -108,9 +121,14 @@ _WORDINGS = {
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
         *_one_liners("the Apache License, Version 2.0"),
     ],
-    "MPL-2.0": [_MOZILLA_NOTICE, *_one_liners("the Mozilla Public License Version 2.0")],
+    "MPL-2.0": [
+        _MOZILLA_NOTICE,
+        "Mozilla Public License Version 2.0",
+        *_one_liners("the Mozilla Public License Version 2.0"),
+    ],
     "Unlicense": [_UNLICENSE],
-    "CC0-1.0": ["Creative Commons CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["Creative Commons CC0 1.0 Universal Public Domain Dedication", "CC0 1.0 Universal"],
+    **{identifier: [title, *_one_liners(f"the {title}")] for identifier, title in _TITLES.items()},
     **{
         identifier: [
             _GNU_NOTICE.format(name=name, version=version),

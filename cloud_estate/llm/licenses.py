@@ -23,8 +23,10 @@ _LICENSE_FILE = (
     r"(\.(txt|md|rst|lesser|lib|mit|bsd))?$"
 )
 # Word stems of which every notice has one. A phrase would be missed where a line break parts it.
-_CUES = "licens licenc copyright reserved unencumbered cc0 warrant redistribut".split()
+_CUES = "licens licenc copyright reserved unencumbered cc0 warrant redistribut endorse".split()
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*+\n"
+# Where a file bundles several notices, a copyright line or a ruled line comes before each.
+_NEXT_NOTICE = r"\n(?=[^\p{L}\p{N}\n]*+copyright *+(?:\(c\)|©|[0-9]{4})|[-=]{3,}+\r?\n)"
 
 
 def scan_licenses(
@@ -37,8 +39,9 @@ def scan_licenses(
     The result has doc_id, repo, path, license, its `cosine`, the `basis` (`license_file`, `header`,
     `inherited` or `none`), and `stated_in`, the path of the deciding file. A licence file that
     matches none of the `templates` (licence, wording) still governs its directory, as NOASSERTION.
-    Of several in one directory, the best match decides, then the first path. A file without a
-    repository or path inherits nothing, and a null or empty text has no notice.
+    Of several in one directory, the best match decides, then the first path. Within a file the
+    first recognised notice decides, since those of bundled works follow a project's own. A file
+    without a repository or path inherits nothing, and a null or empty text has no notice.
     """
     content = F.unhex(F.sha2("text", 256)).alias("content")
     files = files.select("doc_id", "repo", "path", "text", content)
@@ -78,7 +81,7 @@ def _best_matches(
 ) -> DataFrame:
     """(content, license, cosine) for each distinct text that holds a notice."""
     passages = materialize(_passages(files), "passages")
-    rows = [F.struct(F.lit(name), F.lit(text)) for name, text in templates]
+    rows = [F.struct(F.lit(name), F.lit(text.lower())) for name, text in templates]
     known = files.sparkSession.range(1).select(F.inline(F.array(*rows))).toDF("license", "wording")
     keyed = known.withColumn("key", F.xxhash64("license", "wording"))
     wordings = drop_copies(passages.unionByName(keyed, allowMissingColumns=True), ["key"])
@@ -92,11 +95,11 @@ def _best_matches(
         F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("cosine")
     )
     good = _best(cosines.where(F.col("cosine") >= min_cosine), "key")
-    return _best(lookup(passages.select("content", "key"), good, ["key"], "inner"), "content")
+    return _best(lookup(passages.drop("wording"), good, ["key"], "inner"), "content", "section")
 
 
-def _best(matches: DataFrame, key: str) -> DataFrame:
-    order = F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license")
+def _best(matches: DataFrame, key: str, *earliest: str) -> DataFrame:
+    order = F.struct(F.col("license") == RESERVED, *earliest, -F.col("cosine"), "license")
     best = F.min_by(F.struct("license", "cosine"), order).alias("best")
     return matches.groupBy(key).agg(best).select(key, "best.*")
 
@@ -104,24 +107,24 @@ def _best(matches: DataFrame, key: str) -> DataFrame:
 def _passages(files: DataFrame) -> DataFrame:
     """What may be a notice, wherever in the text it stands.
 
-    That is each line and each paragraph with a legal term, all such paragraphs together, and the
-    whole of a licence file.
+    In each `section` of a text, that is each line and each paragraph with a legal term, all such
+    paragraphs together, and in a licence file the whole section.
     """
 
     def has_cue(text):
         return F.exists(F.lit(_CUES), lambda cue: F.contains(text, cue))
 
     lower = files.select("content", "is_license_file", own_step(F.lower("text")).alias("text"))
+    sections = F.posexplode(F.split("text", _NEXT_NOTICE)).alias("section", "text")
     cued = lower.where(F.col("is_license_file") | has_cue(F.col("text")))
+    cued = cued.select("content", "is_license_file", sections)
     cued = cued.withColumn("paragraphs", F.filter(F.split("text", _LINE_WITHOUT_WORDS), has_cue))
     wholes = F.array(
         F.array_join("paragraphs", " "), F.when(F.col("is_license_file"), F.col("text"))
     )
     candidates = F.concat(F.filter(F.split("text", "\n"), has_cue), "paragraphs", wholes)
-    wordings = cued.select(
-        "content", F.explode(F.array_distinct(F.array_compact(candidates))).alias("wording")
-    )
-    return wordings.withColumn("key", F.xxhash64("wording"))
+    wording = F.explode(F.array_distinct(F.array_compact(candidates))).alias("wording")
+    return cued.select("content", "section", wording).withColumn("key", F.xxhash64("wording"))
 
 
 def _terms(text: str) -> Column:

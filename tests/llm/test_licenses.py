@@ -79,6 +79,30 @@ def test_licences_that_are_nearly_alike_are_told_apart(spark):
     assert rows_of(found, "doc_id", "license") == list(enumerate(names))
 
 
+def in_paragraphs(name: str) -> str:
+    """A made-up holder's licence, with each sentence as a paragraph."""
+    paragraphs = re.sub(r"(?<=[.:])\s+", "\n\n", FULL_TEXT[name].strip())
+    return f"Copyright (c) 2009-2022, Example Ltd and Sample Works\n\n{paragraphs}\n"
+
+
+def test_a_clause_in_a_paragraph_of_its_own_counts(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    texts = [f"{in_paragraphs(name)}\n{prose(Random(1), 300)}" for name in names]
+    found = scan_licenses(files(spark, *(("r", "main.c", text) for text in texts)))
+    assert rows_of(found, "doc_id", "license") == list(enumerate(names))
+
+
+def test_the_notices_of_bundled_works_do_not_override_the_first(spark):
+    own = in_paragraphs("BSD-3-Clause")
+    texts = [
+        f"{own}\n----\n\n{FULL_TEXT['GPL-3.0']}",
+        f"{own}\nCopyright 2001 Other Example Ltd\n\n{FULL_TEXT['Apache-2.0']}",
+        f"All rights reserved.\n{own}",
+    ]
+    found = scan_licenses(files(spark, *(("r", "LICENSE", text) for text in texts)))
+    assert rows_of(found, "license") == [("BSD-3-Clause",)] * 3
+
+
 def test_the_cosine_equals_that_of_plain_vectors(spark):
     template = "licensed under the sample license 1.0"
     texts = ["licensed under under the big sample license 1.0", "the sample", "the the code", None]
