@@ -15,6 +15,11 @@ _OBJECT = "map<string,variant>"
 _LIST = "array<variant>"
 _LEVELS = "array<array<struct<key:string,value:variant>>>"
 
+# A variant turns whole numbers of more than 38 digits into doubles.
+_LONG_NUMBER = r"-?[1-9][0-9]{38,}+(?![.eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BEFORE_LONG_NUMBER = rf'\G(?:{_STRING}|[^":]++|:(?!\s*+{_LONG_NUMBER}))*+:\s*+'
+
 
 def parse_object(text: Column, members: str) -> Column:
     """The declared members of a JSON object; null unless the text is exactly one object.
@@ -23,7 +28,8 @@ def parse_object(text: Column, members: str) -> Column:
     parsed inside a list whose second item holds its checksum, and is accepted only if that arrives.
     """
     checksum = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), checksum, F.lit('"}]}'))
+    exact = _quote_long_numbers(text)
+    framed = F.concat(F.lit('{"items":['), exact, F.lit(',{"_end":"'), checksum, F.lit('"}]}'))
     schema = f"items ARRAY<STRUCT<{members}, _end STRING>>, unreadable STRING"
 
     def first_item(frame: Column) -> Column:
@@ -60,6 +66,12 @@ def flatten_object(value: Column, max_depth: Column) -> Column:
     return F.coalesce(F.map_from_entries(let(scalars, _first_per_key)), empty_map())
 
 
+def _quote_long_numbers(text: Column) -> Column:
+    """Keep the digits of members that a variant would round, by making them strings."""
+    quoted = F.regexp_replace(text, f"({_BEFORE_LONG_NUMBER})({_LONG_NUMBER})", '$1"$2"')
+    return F.when(text.rlike(rf":\s*+{_LONG_NUMBER}"), quoted).otherwise(text)
+
+
 def _children(entry: Column) -> Column:
     children = F.transform(
         F.map_entries(entry["value"].try_cast(_OBJECT)),

@@ -106,6 +106,18 @@ def test_flattening_agrees_with_recursion(spark, documents):
     assert evaluate(spark, flattened, texts) == [dict(scalars(document)) for document in documents]
 
 
+def test_whole_numbers_keep_their_digits_however_many_there_are(spark):
+    def read(text):
+        parsed = parse_object(text, "v VARIANT")
+        return F.when(parsed.isNotNull(), flatten_object(parsed["v"], nesting_bound(text)))
+
+    long = 10**39 + 7
+    members = {"a": long, "b": f'\\":{long}', "c": {"d": -(7**2000), "e": 10**38 - 1}, "f": 10**38}
+    malformed = [f'{{"v": {{{long}: 1}}}}', f'{{"v": {{"a": 0{long}}}}}']
+    texts = [json.dumps({"v": members}), f'{{"v": {{"a": {long}.5}}}}', *malformed]
+    assert evaluate(spark, read, texts) == [dict(scalars(members)), {"a": "1.0E39"}, None, None]
+
+
 def test_flattening_survives_deep_nesting_and_repeated_paths(spark):
     deep, repeated = evaluate(
         spark, flattened, ['{"k":' * 60 + "true" + "}" * 60, '{"a": {"b": 1}, "a.b": 2}']
