@@ -3,8 +3,14 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. The first
 three keep or drop whole rows and leave their columns as they are. The last one returns the pieces
 of the packed sequences with their token ids.
+
+As a job that keeps its results: spark-submit corpus_pipeline.py --input tables --output corpus
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cloud_estate.llm.decontamination import drop_contaminated
@@ -13,7 +19,10 @@ from cloud_estate.llm.language import drop_unidentified, fit_language_model
 from cloud_estate.llm.packing import cut_documents, pack_pieces
 from cloud_estate.llm.tables import read_table
 from cloud_estate.llm.tokens import TextEncoder
-from cloud_estate.sources.scratch import materialize
+from cloud_estate.session import build_session
+from cloud_estate.sources.folders import Folder
+from cloud_estate.sources.scratch import materialize, scratch_scope
+from cloud_estate.sources.tables import STRICT_READ
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +65,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result in `output` under the stage's name.
+
+    A result gets its name only once it is complete, and a stage that has one is not run again. So
+    a job that stopped is simply started again, and a changed input needs a new output folder.
+    """
+    folder, results = Folder(spark, output), {}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not folder.exists(name):
+            draft = f"_{name}-{uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}")
+            folder.rename(draft, name)
+        docs = results[name] = spark.read.options(**STRICT_READ).parquet(f"{folder.path}/{name}")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the stages, and print how many rows each one left."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    results = write_stages(build_session("corpus-pipeline"), options.input, options.output)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
