@@ -49,3 +49,30 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
 
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_stopped_job_resumes_after_its_last_finished_stage(
+    spark, folder, tmp_path, monkeypatch, crash_before_publishing, capsys
+):
+    random = Random(2)
+    texts = [prose(random, 200) for _ in range(5)]
+    texts += [texts[0], f"{prose(random, 100)} {ITEM}", None]
+    rows = [{"doc_id": number, "text": text, "lang": "en"} for number, text in enumerate(texts)]
+    pq.write_table(arrow_table(SCHEMAS["documents"], rows), tmp_path / "documents.parquet")
+    output, stages = str(tmp_path / "corpus"), corpus_pipeline.STAGES
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2])
+    corpus_pipeline.write_stages(spark, folder, output)
+    finished = [(name, lambda *_: pytest.fail("ran again")) for name, _ in stages[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + stages[2:])
+    with crash_before_publishing():
+        corpus_pipeline.write_stages(spark, folder, output)
+    corpus_pipeline.main(["--input", folder, "--output", output])
+
+    assert capsys.readouterr().out.splitlines()[:3] == [
+        "language_id: 7 rows",
+        "near_duplicates: 6 rows",
+        "decontamination: 5 rows",
+    ]
+    firsts = spark.read.parquet(f"{output}/packing").where("piece = 0")
+    assert rows_of(firsts, "doc_id") == [(number,) for number in range(5)]
