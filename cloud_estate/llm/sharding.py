@@ -1,8 +1,11 @@
 """Shards ordered along a Hilbert curve, so that a filter on any dimension can skip most files.
 
 Each dimension is quantised into equally populated cells, the cells' Hilbert index orders the rows,
-and the order is cut into runs of equal weight. Planning reads only the dimensions. The rows
-themselves are shuffled once, and a manifest records each file's range in every dimension.
+and the order is cut into runs of equal weight. The rows themselves are shuffled once, and a
+manifest records each file's range in every dimension.
+
+The curve puts similar rows together, the long ones too. So the tasks that write it get runs of
+equal bytes rather than of equal row counts, and their number grows with the table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,16 +15,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from cloud_estate.llm.batches import ship_library
 from cloud_estate.llm.ordering import with_total_before
 from cloud_estate.operators.keyed import broadcast_if_small
+from cloud_estate.settings import Threshold
 from cloud_estate.sources.folders import Folder
 from cloud_estate.sources.scratch import materialize
 
+# About the most bytes that one task sorts and writes. Shards and slots do not depend on it.
+TASK_BYTES = Threshold("spark.cloud_estate.shardTaskBytes", 128 << 20)
+
 _ORDER = ["curve_index", "curve_tie"]
 _MAX_BITS = 16
+_FIELD_BYTES = 8
 
 
 class HilbertShards:
@@ -59,9 +67,10 @@ class HilbertShards:
         place = {"curve_index": _curve_index(dimensions, edges, bits), "curve_tie": F.xxhash64(key)}
 
         weights = F.lit(1) if weight is None else F.coalesce(weight.cast("long"), F.lit(0))
-        points = materialize(rows.select(*place.values(), weights).toDF(*_ORDER, "weight"), "curve")
+        measured = rows.select(*place.values(), weights, _row_bytes(rows))
+        points = materialize(measured.toDF(*_ORDER, "weight", "bytes"), "curve")
         placed = rows.withColumns(place).drop("slot", "shard")
-        ranged = placed.repartitionByRange(*_ORDER).withColumn("shard", _shard(points, shards))
+        ranged = _in_tasks(placed, points).withColumn("shard", _run(points, "weight", shards))
         ordered = ranged.sortWithinPartitions("shard", *_ORDER)
         ordered.write.partitionBy("shard").parquet(f"{path}/rows")
         Folder(rows.sparkSession, path).write_text("schema.ddl", ordered.schema.toDDL())
@@ -148,22 +157,38 @@ def _curve_index(dimensions: Sequence[str], edges: Sequence[pa.Table], bits: int
     return curve_index(*dimensions)
 
 
-def _shard(points: DataFrame, shards: int) -> Column:
-    """A row's shard, found among the shards' first points: one point per shard is gathered."""
-    total = points.agg(F.sum("weight")).first()[0] or 1
-    ranked = with_total_before(points, _ORDER, F.col("weight"), "before")
-    shard = F.expr(f"least(cast(before AS decimal(28)) * {shards} div {total}, {shards - 1})")
-    firsts = sorted(ranked.groupBy(shard).agg(F.min(F.struct(*_ORDER))).collect())
+def _row_bytes(rows: DataFrame) -> Column:
+    """A row's size, in which only text and binary columns count with their lengths."""
+    texts = (field for field in rows.schema if isinstance(field.dataType, StringType | BinaryType))
+    quoted = ("`" + field.name.replace("`", "``") + "`" for field in texts)
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in quoted)
+    return sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns)).cast("long"))
+
+
+def _in_tasks(placed: DataFrame, points: DataFrame) -> DataFrame:
+    """Give each partition one run of the curve, all of about the same bytes."""
+    spark = placed.sparkSession
+    needed = (points.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES.get(spark) + 1
+    tasks = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return placed.repartitionById(tasks, _run(points, "bytes", tasks))
+
+
+def _run(points: DataFrame, weight: str, runs: int) -> Column:
+    """Which of so many runs of equal weight holds a row. One point per run is gathered."""
+    total = points.agg(F.sum(weight)).first()[0] or 1
+    ranked = with_total_before(points.select(*_ORDER, weight), _ORDER, F.col(weight), "before")
+    run = F.expr(f"least(cast(before AS decimal(28)) * {runs} div {total}, {runs - 1})")
+    firsts = sorted(ranked.groupBy(run).agg(F.min(F.struct(*_ORDER))).collect())
     point = np.dtype([(name, np.int64) for name in _ORDER])
     starts = np.array([tuple(first) for _, first in firsts], point)
     numbers = np.array([number for number, _ in firsts], np.int32)
 
     @F.arrow_udf("int")
-    def shard_of(index: pa.Array, tie: pa.Array) -> pa.Array:
+    def run_of(index: pa.Array, tie: pa.Array) -> pa.Array:
         places = np.column_stack([index, tie]).view(point).ravel()
         return pa.array(numbers[np.searchsorted(starts, places, side="right") - 1])
 
-    return shard_of(*_ORDER)
+    return run_of(*_ORDER)
 
 
 def _manifest(written: DataFrame, dimensions: Sequence[str]) -> DataFrame:

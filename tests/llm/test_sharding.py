@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloud_estate.llm import queries
-from cloud_estate.llm.sharding import HilbertShards, hilbert_index
+from cloud_estate.llm.sharding import TASK_BYTES, HilbertShards, hilbert_index
 from cloud_estate.session import configured
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, rows_of
@@ -68,6 +68,20 @@ def test_weights_are_balanced_and_repeated_rows_get_a_slot_each(spark, tmp_path)
     assert sum(map(len, slots.values())) == 501
 
 
+def test_long_rows_that_lie_together_on_the_curve_are_spread_over_tasks(spark, tmp_path):
+    table = spark.range(2000).selectExpr(
+        "id AS doc_id", "repeat('x', if(id < 1950, 10, 20000)) AS text", "'' AS `odd.name`"
+    )
+    with configured(spark, {TASK_BYTES.key: "50000"}):
+        shards = HilbertShards.write(table, str(tmp_path), ["doc_id"], 4, bits=11)
+
+    assert rows_of(shards.read(), "doc_id", "shard", "slot") == [
+        (number, *divmod(number, 500)) for number in range(2000)
+    ]
+    files = spark.read.parquet(f"{tmp_path}/rows").groupBy("_metadata.file_path")
+    assert max(size for _, size in files.agg(F.sum(F.length("text"))).collect()) <= 50_000 + 20_000
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_there_may_be_fewer_rows_than_shards(spark, tmp_path, count):
     table = frame(spark, SCHEMA, *((number, None, None, None) for number in range(count)))
