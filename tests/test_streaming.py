@@ -55,6 +55,20 @@ def test_order_batching_and_restarts_make_no_difference(spark, awkward_tables, t
     assert_matches_definition(feeder.store.read(table), str(feeder.input), name)
 
 
+def test_a_long_stream_keeps_reading_few_folders(spark, awkward_tables, tmp_path, monkeypatch):
+    max_parts, batches = 3, 7
+    monkeypatch.setattr(Store.__init__, "__defaults__", (max_parts,))
+    feeder = Feeder(spark, tmp_path, flows.start_flow_landing)
+    tables = flows.LANDED_FLOWS, flows.REJECTED_FLOWS
+    for batch in range(batches):
+        feeder.deliver(flows=awkward_tables["flows"][batch::batches])
+        for table in tables:
+            files = feeder.store.read(table).inputFiles()
+            assert 0 < len({file.split("/table=")[0] for file in files}) <= max_parts
+    stored = [row for table in tables for row in rows_of(feeder.store.read(table), "flow_id")]
+    assert sorted(stored) == sorted({(flow["flow_id"],) for flow in awkward_tables["flows"]})
+
+
 def test_every_flow_is_landed_or_quarantined_once_and_unchanged(spark, awkward_tables, tmp_path):
     feeder = Feeder(spark, tmp_path, flows.start_flow_landing)
     feeder.deliver_in_pieces(awkward_tables)
