@@ -1,27 +1,30 @@
-"""Finding benchmark items in training documents, also when they were re-cased or lightly edited.
+"""Finding benchmark items in training documents, also when re-cased, shortened or edited.
 
 A window of about an item's size slides over every document, one word at a time. Windows whose
 SimHash lies within a Hamming radius of an item's are candidates, and all of them are found. Each
 candidate is then verified exactly, on the words themselves.
 
-So that few window sizes serve all items, sizes step by a quarter, and an item is indexed with each
-of its own windows of the next size down. A verbatim copy is therefore always at distance 0. An
-edited copy is found if one of those windows stays within the radius.
+An item's windows fit into its shortest excerpt that has the required share of its shingles, and it
+is indexed with all of them. A verbatim copy or such an excerpt, say a question without its answer,
+is therefore always at distance 0. An edited copy is found if one of the windows stays within the
+radius. So that few window sizes serve all items, sizes step by a quarter.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloud_estate.llm.arrays import Ragged, offsets_of, spans
 from cloud_estate.llm.batches import Columns, map_batches, map_partitions
 from cloud_estate.llm.ordering import with_total_before
 from cloud_estate.llm.simhash import HammingIndex, window_fingerprints
 from cloud_estate.llm.tables import without_ids
-from cloud_estate.llm.words import SHINGLE_WORDS, Words
+from cloud_estate.llm.words import SHINGLE_WORDS, Words, shingle_hashes
 from cloud_estate.operators.keyed import lookup
 from cloud_estate.settings import Threshold
 from cloud_estate.sources.scratch import materialize
@@ -52,13 +55,16 @@ def find_leaks(
     equals. An item of fewer words than a shingle must match whole. Texts that are null or have no
     words match nothing, repeated rows count once, and a null id is reported like any other.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
     keyed = items.select("item_id", "text", F.sha2("text", 256).alias("item"))
     texts = keyed.select("item", "text").dropna().distinct()
     texts = with_total_before(texts, ["item"], F.octet_length("text"), "bytes_before")
     limit = INDEXED_BYTES.get(docs.sparkSession)
     texts = materialize(texts.withColumn("pass", F.expr(f"bytes_before div {limit}")), "items")
     passes = range((texts.agg(F.max("pass")).first()[0] or 0) + 1)
-    found = (_candidates(docs, texts.where(F.col("pass") == number), radius) for number in passes)
+    indexed = (texts.where(F.col("pass") == number).toArrow() for number in passes)
+    found = (_candidates(docs, _ItemIndex(some, min_similarity, radius, width)) for some in indexed)
 
     passages = _verified(reduce(DataFrame.unionByName, found), texts, width)
     good = passages.where(F.col("similarity") >= min_similarity)
@@ -73,10 +79,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     return without_ids(docs, find_leaks(docs, items))
 
 
-def window_size(words: int) -> int:
+def window_size(words: int, min_similarity: float, width: int) -> int:
     """The size of the windows that an item of so many words is searched with."""
-    size = 1
-    while (larger := size + max(1, size // 4)) <= words:
+    excerpt = min(words, ceil(min_similarity * (words - width + 1)) + width - 1)
+    size = min(words, 1)
+    while (larger := size + max(1, size // 4)) <= excerpt:
         size = larger
     return size
 
@@ -84,11 +91,12 @@ def window_size(words: int) -> int:
 class _ItemIndex:
     """Per window size: the items' fingerprints, and the item and offset that each came from."""
 
-    def __init__(self, items: pa.Table, radius: int):
-        self._keys = items["item"].combine_chunks()
+    def __init__(self, items: pa.Table, min_similarity: float, radius: int, width: int):
+        self._keys, self._width = items["item"].combine_chunks(), width
         words = Words.without_punctuation(items["text"].combine_chunks()).hashes()
         self._lengths, self._by_size = words.lengths, {}
-        sizes = np.array([window_size(length) if length else 0 for length in words.lengths])
+        self._shingles = np.unique(self._shingles_for(np.arange(items.num_rows), words).values)
+        sizes = np.array([window_size(length, min_similarity, width) for length in words.lengths])
         for size in set(sizes.tolist()) - {0}:
             members = np.flatnonzero(sizes == size)
             prints = [next(window_fingerprints(words.row(item), [size]))[1] for item in members]
@@ -97,7 +105,10 @@ class _ItemIndex:
             self._by_size[size] = HammingIndex(np.concatenate(prints), radius), owners, offsets
 
     def passages(self, docs: pa.RecordBatch) -> Iterator[Columns]:
-        """The item-sized passages around all windows that lie within the radius of an item's."""
+        """The item-sized passages around all windows that lie within the radius of an item's.
+
+        A passage that has no shingle of its item cannot be similar to it, and is left out.
+        """
         words = Words.without_punctuation(docs["text"])
         hashes, longest = words.hashes().values, self._lengths.max(initial=1)
         for start in range(0, len(hashes), _WINDOWS_AT_ONCE):
@@ -108,6 +119,9 @@ class _ItemIndex:
             for doc, item, first in (hits[at : at + step].T for at in range(0, len(hits), step)):
                 end = np.minimum(first + self._lengths[item], words.offsets[doc + 1])
                 first = np.maximum(first, words.offsets[doc])
+                passages = Ragged(hashes[spans(first, end - first)], offsets_of(end - first))
+                related = self._shares_a_shingle(item, passages)
+                doc, item, first, end = doc[related], item[related], first[related], end[related]
                 yield {
                     "doc_id": docs["doc_id"].take(doc),
                     "item": self._keys.take(item),
@@ -127,9 +141,20 @@ class _ItemIndex:
             hits.append(found[windows + size <= doc_offsets[docs + 1]])
         return np.unique(np.concatenate(hits), axis=0)
 
+    def _shares_a_shingle(self, items: np.ndarray, passages: Ragged) -> np.ndarray:
+        held = self._shingles_for(items, passages)
+        nearest = self._shingles.take(np.searchsorted(self._shingles, held.values), mode="clip")
+        return Ragged(nearest == held.values, held.offsets).sums() > 0
+
+    def _shingles_for(self, items: np.ndarray, words: Ragged) -> Ragged:
+        """Each row's shingles, hashed so that they can only equal those of the same item."""
+        shingles = shingle_hashes(words, self._width)
+        salts = np.repeat(items, shingles.lengths).astype(np.uint64)
+        return Ragged(shingles.values + salts, shingles.offsets)
+
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(items.toArrow(), radius))
+def _candidates(docs: DataFrame, items: _ItemIndex) -> DataFrame:
+    index = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches):
         for batch in batches:

@@ -73,9 +73,8 @@ class Words:
         return Ragged(words.to_binary().cast(pa.string()), offsets_of(counts)).to_lists()
 
 
-def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Ragged:
-    """Each text's distinct shingles. A text of fewer words is one shingle, unless it has none."""
-    words = Words.between_spaces(texts).hashes()
+def shingle_hashes(words: Ragged, width: int) -> Ragged:
+    """The shingles of each row of word hashes. Fewer words are one shingle, and none are none."""
     counts = np.maximum(words.lengths - width + 1, np.minimum(words.lengths, 1))
     # Zeros after every text keep a short text's only shingle from reaching into the next text.
     spaced = np.insert(words.values, np.repeat(words.offsets[1:], width), 0)
@@ -84,13 +83,17 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Ragged:
         rolled *= _MULTIPLIER
         rolled += spaced[step : step - width]
     firsts = words.offsets[:-1] + width * np.arange(len(counts))
-    shingles = Ragged(mix(rolled[spans(firsts, counts)]), offsets_of(counts))
+    return Ragged(mix(rolled[spans(firsts, counts)]), offsets_of(counts))
+
 
-    for text in range(len(counts)):
+def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Ragged:
+    """Each text's distinct shingles. A text of fewer words is one shingle, unless it has none."""
+    shingles = shingle_hashes(Words.between_spaces(texts).hashes(), width)
+    for text in range(len(texts)):
         shingles.row(text).sort()
     is_new = np.ones(len(shingles.values), bool)
     is_new[1:] = shingles.values[1:] != shingles.values[:-1]
-    is_new[shingles.offsets[:-1][counts > 0]] = True
+    is_new[shingles.offsets[:-1][shingles.lengths > 0]] = True
     return shingles.where(is_new)
 
 

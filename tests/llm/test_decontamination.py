@@ -1,3 +1,4 @@
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -74,6 +75,23 @@ def test_nearly_all_items_with_a_changed_word_are_found(spark):
     assert len(leaks) >= 190
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.75])
+def test_every_excerpt_that_reaches_the_threshold_is_found_and_no_shorter_one(
+    spark, min_similarity
+):
+    random = Random(4)
+    items, rows = [prose(random, size) for size in range(6, 130)], []
+    for number, item in enumerate(items):
+        words = item.split()
+        enough = ceil(min_similarity * (len(words) - 4)) + 4
+        start = random.randint(0, len(words) - enough)
+        for doc_id, size in ((number, enough), (1000 + number, enough - 1)):
+            before, after = (prose(random, random.choice([0, 40]), "de") for _ in range(2))
+            rows.append((doc_id, " ".join([before, *words[start : start + size], after])))
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, enumerate(items)), min_similarity)
+    assert rows_of(leaks, "doc_id", "item_id") == [(n, n) for n in range(len(items))]
+
+
 def test_wording_that_many_items_share_weighs_little(spark):
     random = Random(3)
     template = prose(random, 40)
