@@ -43,7 +43,7 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A failed check. `skip` is how many bytes certainly belong to the damaged record."""
+    """A failed check. `skip` is how many bytes seem to belong to the damaged record."""
 
     def __init__(self, problem: str, skip: int = 1):
         self.problem, self.skip = problem, skip
@@ -74,12 +74,10 @@ def salvage(
     position, gap = 0, None
     while position < source.size:
         try:
-            is_member = source.read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            read = _member_records if is_member else _plain_record
-            records = read(source, position, max_record_bytes)
+            records = _records(source, position, max_record_bytes)
         except _Damage as damage:
             gap = gap or Gap(position, source.size, damage.problem)
-            position = source.next_start(position + damage.skip)
+            position = _resume(source, position, position + damage.skip, max_record_bytes)
             continue
         if gap:
             yield gap._replace(end=position)
@@ -114,6 +112,26 @@ class _Source:
         return self.size
 
 
+def _resume(source: _Source, start: int, end: int, max_bytes: int) -> int:
+    """Where to go on after a damaged record that seems to reach from `start` to `end`.
+
+    Records within it are just its payload, unless they run on unbroken to its end or beyond. Then
+    it has lost bytes, and its stated length has swallowed its successors.
+    """
+    position = first = source.next_start(start + 1)
+    while position < end:
+        try:
+            position = _records(source, position, max_bytes)[-1].end
+        except _Damage:
+            position = first = source.next_start(position + 1)
+    return first
+
+
+def _records(source: _Source, start: int, max_bytes: int) -> list[Record]:
+    is_member = source.read(start, len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    return (_member_records if is_member else _plain_record)(source, start, max_bytes)
+
+
 def _member_records(source: _Source, start: int, max_bytes: int) -> list[Record]:
     inflater, content, position = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
     while not inflater.eof:

@@ -74,6 +74,15 @@ def test_a_gap_names_the_failed_check_and_spans_exactly_the_bad_bytes(damaged, p
     assert (first.fields["warc-record-id"], last.fields["warc-record-id"]) == ("1", "2")
 
 
+def test_a_record_that_was_cut_short_swallows_none_of_its_successors():
+    long = record(0, False, b"x" * 2_000)
+    later = b"".join(record(number, False) for number in (1, 2, 3))
+    for lost in range(1, 2_000):
+        gap, *found = scanned(long[:-lost] + later)
+        assert (gap.start, gap.end) == (0, len(long) - lost)
+        assert [item.fields["warc-record-id"] for item in found] == ["1", "2", "3"]
+
+
 def test_one_gzip_member_may_hold_several_records():
     items = scanned(gzip.compress(record(1, False) + record(2, False)))
     assert [item.fields["warc-record-id"] for item in items] == ["1", "2"]
