@@ -59,29 +59,50 @@ _BSD_THIRD_CLAUSE = """
     endorse or promote products derived from this software without specific prior written
     permission."""
 
+_BSD_ADVERTISING_CLAUSE = """
+    All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the copyright holder."""
+
+_MIT_CONDITION = """
+    subject to the following conditions: The above copyright notice and this permission notice shall
+    be included in all copies or substantial portions of the Software."""
+
 _MIT = """
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software
     and associated documentation files (the "Software"), to deal in the Software without
     restriction, including without limitation the rights to use, copy, modify, merge, publish,
     distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-    Software is furnished to do so, subject to the following conditions: The above copyright notice
-    and this permission notice shall be included in all copies or substantial portions of the
-    Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+    Software is furnished to do so, {condition}
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
     INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
     AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
     DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
     OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+_ISC_CONDITION = """
+    provided that the above copyright notice and this permission notice appear in all copies."""
+
 _ISC = """
     Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-    fee is hereby granted, provided that the above copyright notice and this permission notice
-    appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+    fee is hereby granted, {condition}
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
     WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN
     NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES
     OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
     CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
     PERFORMANCE OF THIS SOFTWARE."""
 
+_ZLIB = """
+    This software is provided 'as-is', without any express or implied warranty. In no event will the
+    authors be held liable for any damages arising from the use of this software. Permission is
+    granted to anyone to use this software for any purpose, including commercial applications, and
+    to alter it and redistribute it freely, subject to the following restrictions: The origin of
+    this software must not be misrepresented; you must not claim that you wrote the original
+    software. If you use this software in a product, an acknowledgment in the product documentation
+    would be appreciated but is not required. Altered source versions must be plainly marked as
+    such, and must not be misrepresented as being the original software. This notice may not be
+    removed or altered from any source distribution."""
+
 _APACHE_NOTICE = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
     in compliance with the License. You may obtain a copy of the License at
@@ -109,13 +130,17 @@ def _one_liners(title: str) -> list[str]:
 
 
 _WORDINGS = {
-    "MIT": [_MIT, *_one_liners("the MIT License")],
-    "ISC": [_ISC, *_one_liners("the ISC License")],
+    "MIT": [_MIT.format(condition=_MIT_CONDITION), *_one_liners("the MIT License")],
+    "MIT-0": [_MIT.format(condition="")],
+    "ISC": [_ISC.format(condition=_ISC_CONDITION), *_one_liners("the ISC License")],
+    "0BSD": [_ISC.format(condition="")],
+    "Zlib": [_ZLIB, *_one_liners("the zlib License")],
     "BSD-2-Clause": [_BSD.format(clause=""), *_one_liners("the BSD 2-Clause License")],
     "BSD-3-Clause": [
         _BSD.format(clause=_BSD_THIRD_CLAUSE),
         *_one_liners("the BSD 3-Clause License"),
     ],
+    "BSD-4-Clause": [_BSD.format(clause=_BSD_ADVERTISING_CLAUSE + _BSD_THIRD_CLAUSE)],
     "Apache-2.0": [
         _APACHE_NOTICE,
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",

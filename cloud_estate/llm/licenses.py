@@ -23,10 +23,14 @@ _LICENSE_FILE = (
     r"(\.(txt|md|rst|lesser|lib|mit|bsd))?$"
 )
 # Word stems of which every notice has one. A phrase would be missed where a line break parts it.
-_CUES = "licens licenc copyright reserved unencumbered cc0 warrant redistribut endorse".split()
+_CUES = """licens licenc copyright reserved unencumbered cc0 warrant redistribut endorse acknowledg
+    hereby""".split()
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*+\n"
 # Where a file bundles several notices, a copyright line or a ruled line comes before each.
 _NEXT_NOTICE = r"\n(?=[^\p{L}\p{N}\n]*+copyright *+(?:\(c\)|©|[0-9]{4})|[-=]{3,}+\r?\n)"
+_TAG = "spdx-license-identifier:"
+# A licence in a tag such as "MIT OR Apache-2.0", and the operator that follows it.
+_TAG_OPERAND = rf"((?:{_TAG}|\G(?!\A)) *+\S++(?: with \S++)?) (?:or|and) "
 
 
 def scan_licenses(
@@ -42,6 +46,9 @@ def scan_licenses(
     Of several in one directory, the best match decides, then the first path. Within a file the
     first recognised notice decides, since those of bundled works follow a project's own. A file
     without a repository or path inherits nothing, and a null or empty text has no notice.
+
+    `all_licenses` also lists, sorted, the other halves of dual licences and those of bundled works:
+    all that the file states, or if it inherits, all that the licence files of that directory state.
     """
     content = F.unhex(F.sha2("text", 256)).alias("content")
     files = files.select("doc_id", "repo", "path", "text", content)
@@ -56,7 +63,14 @@ def scan_licenses(
     scanned = materialize(lookup(listed, matches, ["content"]).drop("content"), "notices")
 
     found = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
-    own = F.struct(found.alias("license"), "cosine", F.col("path").alias("stated_in"))
+    own = F.struct(
+        found.alias("license"),
+        "cosine",
+        F.col("path").alias("stated_in"),
+        F.when(F.size("granted") > 0, F.col("granted"))
+        .otherwise(F.array(found))
+        .alias("all_licenses"),
+    )
     scanned = scanned.withColumn("own", F.when(found.isNotNull(), own))
     resolved = lookup(scanned, _governing_licenses(scanned), ["repo", "directory"])
 
@@ -79,7 +93,7 @@ def scan_licenses(
 def _best_matches(
     files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
 ) -> DataFrame:
-    """(content, license, cosine) for each distinct text that holds a notice."""
+    """(content, license, cosine, all licences `granted`) for each distinct text with a notice."""
     passages = materialize(_passages(files), "passages")
     rows = [F.struct(F.lit(name), F.lit(text.lower())) for name, text in templates]
     known = files.sparkSession.range(1).select(F.inline(F.array(*rows))).toDF("license", "wording")
@@ -94,28 +108,37 @@ def _best_matches(
     cosines = products.groupBy("key", "template", "license").agg(
         F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("cosine")
     )
-    good = _best(cosines.where(F.col("cosine") >= min_cosine), "key")
-    return _best(lookup(passages.drop("wording"), good, ["key"], "inner"), "content", "section")
+    good = _best_per(cosines.where(F.col("cosine") >= min_cosine), "key")
+    matched = lookup(passages.drop("wording"), good, ["key"], "inner")
+    notices = _best_per(matched, "content", "section").groupBy("content")
+    granted = F.sort_array(F.collect_set(F.nullif("license", F.lit(RESERVED)))).alias("granted")
+    return notices.agg(_best("section"), granted).select("content", "best.*", "granted")
+
+
+def _best_per(matches: DataFrame, *keys: str) -> DataFrame:
+    return matches.groupBy(*keys).agg(_best()).select(*keys, "best.*")
 
 
-def _best(matches: DataFrame, key: str, *earliest: str) -> DataFrame:
+def _best(*earliest: str) -> Column:
     order = F.struct(F.col("license") == RESERVED, *earliest, -F.col("cosine"), "license")
-    best = F.min_by(F.struct("license", "cosine"), order).alias("best")
-    return matches.groupBy(key).agg(best).select(key, "best.*")
+    return F.min_by(F.struct("license", "cosine"), order).alias("best")
 
 
 def _passages(files: DataFrame) -> DataFrame:
     """What may be a notice, wherever in the text it stands.
 
     In each `section` of a text, that is each line and each paragraph with a legal term, all such
-    paragraphs together, and in a licence file the whole section.
+    paragraphs together, and in a licence file the whole section. Every further licence of a tag
+    starts a section of its own.
     """
 
     def has_cue(text):
         return F.exists(F.lit(_CUES), lambda cue: F.contains(text, cue))
 
     lower = files.select("content", "is_license_file", own_step(F.lower("text")).alias("text"))
-    sections = F.posexplode(F.split("text", _NEXT_NOTICE)).alias("section", "text")
+    one_per_tag = F.regexp_replace("text", _TAG_OPERAND, f"$1\n---\n{_TAG} ")
+    parted = F.when(F.col("text").contains(_TAG), one_per_tag).otherwise(F.col("text"))
+    sections = F.posexplode(F.split(parted, _NEXT_NOTICE)).alias("section", "text")
     cued = lower.where(F.col("is_license_file") | has_cue(F.col("text")))
     cued = cued.select("content", "is_license_file", sections)
     cued = cued.withColumn("paragraphs", F.filter(F.split("text", _LINE_WITHOUT_WORDS), has_cue))
@@ -149,8 +172,9 @@ def _unit_vectors(wordings: DataFrame, files: DataFrame) -> DataFrame:
 def _governing_licenses(scanned: DataFrame) -> DataFrame:
     """For each directory, the decision of the nearest licence file at or above it."""
     order = F.struct(-F.coalesce("cosine", F.lit(0.0)), "path", "license")
-    stated = scanned.where("is_license_file").groupBy("repo", F.col("directory").alias("ancestor"))
-    stated = stated.agg(F.min_by("own", order).alias("above"))
+    stated = scanned.where("is_license_file").withColumn("each", F.explode("own.all_licenses"))
+    above = F.min_by("own", order).withField("all_licenses", F.sort_array(F.collect_set("each")))
+    stated = stated.groupBy("repo", F.col("directory").alias("ancestor")).agg(above.alias("above"))
 
     depths = F.explode(F.sequence(F.lit(0), F.size("directory"))).alias("depth")
     ancestors = scanned.select("repo", "directory").dropna().distinct().select("*", depths)

@@ -100,7 +100,29 @@ def test_the_notices_of_bundled_works_do_not_override_the_first(spark):
         f"All rights reserved.\n{own}",
     ]
     found = scan_licenses(files(spark, *(("r", "LICENSE", text) for text in texts)))
-    assert rows_of(found, "license") == [("BSD-3-Clause",)] * 3
+    assert rows_of(found, "doc_id", "license", "all_licenses") == [
+        (0, "BSD-3-Clause", ("BSD-3-Clause", "GPL-3.0")),
+        (1, "BSD-3-Clause", ("Apache-2.0", "BSD-3-Clause")),
+        (2, "BSD-3-Clause", ("BSD-3-Clause",)),
+    ]
+
+
+def test_every_part_of_a_dual_licence_is_listed(spark):
+    tag = "// SPDX-License-Identifier:"
+    cases = [
+        ("a", "LICENSE-MIT", in_paragraphs("MIT"), ("MIT",)),
+        ("a", "LICENSE-APACHE", FULL_TEXT["Apache-2.0"], ("Apache-2.0",)),
+        ("a", "src/lib.rs", "code", ("Apache-2.0", "MIT")),
+        ("a", "vendor/LICENSE", "Ask us first.", (UNRECOGNISED,)),
+        ("a", "vendor/v.c", "code", (UNRECOGNISED,)),
+        ("b", "two.c", f"{tag} MIT OR Apache-2.0\nthis or ISC", ("Apache-2.0", "MIT")),
+        ("b", "three.c", f"{tag} (GPL-2.0 OR Zlib) AND 0BSD", ("0BSD", "GPL-2.0", "Zlib")),
+        ("b", "one.c", f"this or ISC\n{tag} MIT", ("MIT",)),
+        ("b", "bare.c", "All rights reserved.", (RESERVED,)),
+        ("b", "none.c", "code", None),
+    ]
+    found = scan_licenses(files(spark, *(case[:3] for case in cases)))
+    assert rows_of(found, "doc_id", "all_licenses") == [(n, c[3]) for n, c in enumerate(cases)]
 
 
 def test_the_cosine_equals_that_of_plain_vectors(spark):
