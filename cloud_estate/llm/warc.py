@@ -94,6 +94,8 @@ def scan_archives(
 ) -> DataFrame:
     """One row per intact record and per gap in the plain or gzipped WARC files under `path`.
 
+    Subfolders are read too, to any depth.
+
     Every row has its file, offset and length, which together cover each file. A gap has a
     `problem`; a record has its record_type, record_id, refers_to_record, page_id, url and date.
     Records other than revisits have their payload as it was stored, and its measured payload_bytes
@@ -107,7 +109,8 @@ def scan_archives(
                     _scan_row(uri, item) for item in salvage(file, max_record_bytes)
                 )
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    files = reader.format("binaryFile").load(path)
     listing = spread_files(files.select(F.col("_metadata.file_path").alias("file")))
     return map_partitions(listing, scan, ", ".join(map(" ".join, _SCAN_COLUMNS.items())))
 
