@@ -67,7 +67,12 @@ def jaccard_components(
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Keep one row, with all its columns, of each component's document with the smallest id."""
-    firsts = jaccard_components(docs, percent).where("doc_id = component_id").select("doc_id")
+    return keep_firsts(docs, jaccard_components(docs, percent))
+
+
+def keep_firsts(docs: DataFrame, components: DataFrame) -> DataFrame:
+    """Like `drop_near_duplicates`, for `components` that were already worked out."""
+    firsts = components.where("doc_id = component_id").select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
