@@ -1,25 +1,28 @@
 """Finding benchmark items in training documents, also when re-cased, shortened or edited.
 
-A window of about an item's size slides over every document, one word at a time. Windows whose
-SimHash lies within a Hamming radius of an item's are candidates, and all of them are found. Each
-candidate is then verified exactly, on the words themselves.
-
-An item's windows fit into its shortest excerpt that has the required share of its shingles, and it
-is indexed with all of them. A verbatim copy or such an excerpt, say a question without its answer,
-is therefore always at distance 0. An edited copy is found if one of the windows stays within the
-radius. So that few window sizes serve all items, sizes step by a quarter.
+Windows slide over every document, one word at a time. A document is a candidate for an item if the
+SimHash of one of its windows lies within a Hamming radius of one of the item's, and all candidates
+are found. Each is then verified exactly, on the words of the whole document.
+
+An item's windows are so short that pieces of it which are all shorter still cannot have the
+required share of its shingles, and it is indexed with all of them. A copy that reaches the
+threshold is therefore at distance 0 however many words were inserted, changed or left out. Only one
+whose pieces overlap depends on the radius. So that few window sizes serve all items, sizes step by
+a quarter.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from math import ceil
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloud_estate.llm.arrays import Ragged, offsets_of, spans
+from cloud_estate.llm.arrays import Ragged, offsets_of, run_offsets, spans
 from cloud_estate.llm.batches import Columns, map_batches, map_partitions
 from cloud_estate.llm.ordering import with_total_before
 from cloud_estate.llm.simhash import HammingIndex, window_fingerprints
@@ -37,7 +40,8 @@ MIN_SIMILARITY = 0.75
 INDEXED_BYTES = Threshold("spark.cloud_estate.indexedItemBytes", 8 << 20)
 
 _WINDOWS_AT_ONCE = 1 << 14
-_PASSAGE_WORDS_AT_ONCE = 1 << 18
+# Similarities are rounded to nine places, so a bound on them must allow for this much.
+_ROUNDING = 1e-9
 
 
 def find_leaks(
@@ -50,10 +54,11 @@ def find_leaks(
     """(doc_id, item_id, similarity, first_word, n_words) for each item that a document holds.
 
     `docs` has (doc_id, text) and `items` (item_id, text). Words are runs of letters and digits in
-    any case. The similarity is the share of the item's shingles that an item-sized passage has,
-    where a shingle weighs less the more items have it. The best passage is reported, the first of
-    equals. An item of fewer words than a shingle must match whole. Texts that are null or have no
-    words match nothing, repeated rows count once, and a null id is reported like any other.
+    any case. The similarity is the share of the item's shingles that the document has, where a
+    shingle weighs less the more items have it. The shortest passage with all of those is reported,
+    the first of equals. An item of fewer words than a shingle must match whole. Texts that are null
+    or have no words match nothing, repeated rows count once, and a null id is reported like any
+    other.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
@@ -62,11 +67,14 @@ def find_leaks(
     texts = with_total_before(texts, ["item"], F.octet_length("text"), "bytes_before")
     limit = INDEXED_BYTES.get(docs.sparkSession)
     texts = materialize(texts.withColumn("pass", F.expr(f"bytes_before div {limit}")), "items")
+    weights = materialize(_shingle_weights(texts, width), "item-shingles")
+    weighted = lookup(texts, weights, ["item"], "inner")
     passes = range((texts.agg(F.max("pass")).first()[0] or 0) + 1)
-    indexed = (texts.where(F.col("pass") == number).toArrow() for number in passes)
-    found = (_candidates(docs, _ItemIndex(some, min_similarity, radius, width)) for some in indexed)
+    blocks = (weighted.where(F.col("pass") == number) for number in passes)
+    indexed = (_with_windows(block, min_similarity, width).toArrow() for block in blocks)
+    found = (_candidates(docs, _ItemIndex(some, min_similarity, radius)) for some in indexed)
 
-    passages = _verified(reduce(DataFrame.unionByName, found), texts, width)
+    passages = _verified(reduce(DataFrame.unionByName, found), weights)
     good = passages.where(F.col("similarity") >= min_similarity)
     named = lookup(good, keyed.select("item", "item_id").distinct(), ["item"])
     order = F.struct(-F.col("similarity"), "first_word", "n_words")
@@ -79,78 +87,153 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     return without_ids(docs, find_leaks(docs, items))
 
 
-def window_size(words: int, min_similarity: float, width: int) -> int:
-    """The size of the windows that an item of so many words is searched with."""
-    excerpt = min(words, ceil(min_similarity * (words - width + 1)) + width - 1)
-    size = min(words, 1)
-    while (larger := size + max(1, size // 4)) <= excerpt:
+def window_size(shares: Sequence[float], min_similarity: float, width: int) -> int:
+    """The largest window size of which every similar enough copy of an item leaves one intact.
+
+    `shares` has, for each shingle of the item in turn, its share of the item's weight.
+    """
+    size, words = width, len(shares) + width - 1
+    while (larger := size + max(1, size // 4)) <= words:
+        if _most_held(shares, larger - 1, width) >= min_similarity - _ROUNDING:
+            break
         size = larger
     return size
 
 
+def _most_held(shares: Sequence[float], longest: int, width: int) -> float:
+    """The largest share that is left when an item is cut into pieces of at most `longest` words."""
+    before = [0.0, *accumulate(shares)]
+    # `held[n]` is the answer for the first n words, and `leads[n]` what a piece from there adds to.
+    held, leads = [0.0] * width, []
+    for last in range(len(shares)):
+        leads.append(held[last] - before[last])
+        held.append(max(held[-1], max(leads[width - longest - 1 :]) + before[last + 1]))
+    return held[-1]
+
+
+def _with_windows(items: DataFrame, min_similarity: float, width: int) -> DataFrame:
+    """Per item with words: its windows' size and fingerprints, and its hashed shingles' shares."""
+
+    def describe(item, words, hashes):
+        span = min(width, len(words))
+        weights = {text: level["weight"] for level in item["levels"] for text in level["shingles"]}
+        texts = (" ".join(words[at : at + span]) for at in range(len(words) - span + 1))
+        shares = [weights[text] / item["total_weight"] for text in texts]
+        size = window_size([1 / len(shares)] * len(shares), min_similarity, span)
+        shingles, firsts = np.unique(_hashed_shingles(hashes, span), return_index=True)
+        return {
+            "item": item["item"],
+            "size": size,
+            "prints": np.unique(next(window_fingerprints(hashes, [size]))[1]).view(np.int64),
+            "width": span,
+            "shingles": shingles.view(np.int64),
+            "shares": np.array(shares)[firsts],
+        }
+
+    def describe_all(batches):
+        for batch in batches:
+            words = Words.without_punctuation(batch["text"])
+            hashes = words.hashes()
+            lists = words.lists(words.offsets[:-1], hashes.lengths).to_pylist()
+            listed = enumerate(batch.to_pylist())
+            if rows := [describe(item, lists[n], hashes.row(n)) for n, item in listed if lists[n]]:
+                yield {column: [row[column] for row in rows] for column in rows[0]}
+
+    schema = (
+        "item string, size long, prints array<long>, "
+        "width long, shingles array<long>, shares array<double>"
+    )
+    return map_partitions(items, describe_all, schema)
+
+
 class _ItemIndex:
-    """Per window size: the items' fingerprints, and the item and offset that each came from."""
-
-    def __init__(self, items: pa.Table, min_similarity: float, radius: int, width: int):
-        self._keys, self._width = items["item"].combine_chunks(), width
-        words = Words.without_punctuation(items["text"].combine_chunks()).hashes()
-        self._lengths, self._by_size = words.lengths, {}
-        self._shingles = np.unique(self._shingles_for(np.arange(items.num_rows), words).values)
-        sizes = np.array([window_size(length, min_similarity, width) for length in words.lengths])
-        for size in set(sizes.tolist()) - {0}:
+    """The items' distinct fingerprints by window size, their owners, and each item's shingles."""
+
+    def __init__(self, items: pa.Table, min_similarity: float, radius: int):
+        self._keys, self._widths = items["item"].combine_chunks(), items["width"].to_numpy()
+        prints, self._shingles, self._shares = (
+            Ragged.from_lists(items[column].combine_chunks())
+            for column in ("prints", "shingles", "shares")
+        )
+        self._min_similarity, self._by_size = min_similarity, {}
+        sizes, numbered = items["size"].to_numpy(), 0
+        owners, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
-            prints = [next(window_fingerprints(words.row(item), [size]))[1] for item in members]
-            owners = np.repeat(members, [len(own) for own in prints])
-            offsets = np.concatenate([np.arange(len(own)) for own in prints])
-            self._by_size[size] = HammingIndex(np.concatenate(prints), radius), owners, offsets
+            own = prints.take(members)
+            distinct, repeats = np.unique(own.values, return_counts=True)
+            self._by_size[size] = HammingIndex(distinct.view(np.uint64), radius), numbered
+            owners.append(members[own.row_numbers()[np.argsort(own.values)]])
+            counts.append(repeats)
+            numbered += len(distinct)
+        self._owners = Ragged(np.concatenate(owners), offsets_of(np.concatenate(counts)))
 
     def passages(self, docs: pa.RecordBatch) -> Iterator[Columns]:
-        """The item-sized passages around all windows that lie within the radius of an item's.
+        """For each candidate, the shingles that it shares with its item, and where they stand.
 
-        A passage that has no shingle of its item cannot be similar to it, and is left out.
+        Equal shingles have equal hashes, so a candidate that shares too few hashes is left out.
         """
         words = Words.without_punctuation(docs["text"])
-        hashes, longest = words.hashes().values, self._lengths.max(initial=1)
-        for start in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            hits = self._hits(
-                hashes[start : start + _WINDOWS_AT_ONCE + longest], start, words.offsets
-            )
-            step = max(1, _PASSAGE_WORDS_AT_ONCE // longest)
-            for doc, item, first in (hits[at : at + step].T for at in range(0, len(hits), step)):
-                end = np.minimum(first + self._lengths[item], words.offsets[doc + 1])
-                first = np.maximum(first, words.offsets[doc])
-                passages = Ragged(hashes[spans(first, end - first)], offsets_of(end - first))
-                related = self._shares_a_shingle(item, passages)
-                doc, item, first, end = doc[related], item[related], first[related], end[related]
-                yield {
-                    "doc_id": docs["doc_id"].take(doc),
-                    "item": self._keys.take(item),
-                    "first_word": first - words.offsets[doc],
-                    "words": words.lists(first, end - first),
-                }
-
-    def _hits(self, hashes: np.ndarray, start: int, doc_offsets: np.ndarray) -> np.ndarray:
-        """Distinct rows (document, item, the word at which the item would begin)."""
-        hits = [np.empty((0, 3), np.int64)]
-        for size, fingerprints in window_fingerprints(hashes, self._by_size):
-            index, owners, offsets = self._by_size[size]
-            windows, entries = index.search(fingerprints[:_WINDOWS_AT_ONCE])
-            windows += start
-            docs = np.searchsorted(doc_offsets, windows, side="right") - 1
-            found = np.column_stack([docs, owners[entries], windows - offsets[entries]])
-            hits.append(found[windows + size <= doc_offsets[docs + 1]])
-        return np.unique(np.concatenate(hits), axis=0)
-
-    def _shares_a_shingle(self, items: np.ndarray, passages: Ragged) -> np.ndarray:
-        held = self._shingles_for(items, passages)
-        nearest = self._shingles.take(np.searchsorted(self._shingles, held.values), mode="clip")
-        return Ragged(nearest == held.values, held.offsets).sums() > 0
-
-    def _shingles_for(self, items: np.ndarray, words: Ragged) -> Ragged:
-        """Each row's shingles, hashed so that they can only equal those of the same item."""
-        shingles = shingle_hashes(words, self._width)
-        salts = np.repeat(items, shingles.lengths).astype(np.uint64)
-        return Ragged(shingles.values + salts, shingles.offsets)
+        hashes = words.hashes()
+        for doc, items in self._near_items(hashes):
+            for width in np.unique(self._widths[items]).tolist():
+                shingles = _hashed_shingles(hashes.row(doc), width)
+                for item, places in self._shared(shingles, items[self._widths[items] == width]):
+                    places = _shortest_cover(places, shingles[places].tolist())
+                    held = words.lists(words.offsets[doc] + places, np.full(len(places), width))
+                    yield {
+                        "doc_id": docs["doc_id"].take([doc]),
+                        "item": self._keys.take([item]),
+                        "first_word": [places[0]],
+                        "n_words": [places[-1] + width - places[0]],
+                        "held": [pc.binary_join(held, " ").unique().to_pylist()],
+                    }
+
+    def _near_items(self, docs: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each document with a window within the radius of an item's, and all such items."""
+        hits, longest = [np.empty((0, 2), np.int64)], max(self._by_size, default=0)
+        for start in range(0, len(docs.values), _WINDOWS_AT_ONCE):
+            hashes = docs.values[start : start + _WINDOWS_AT_ONCE + longest]
+            for size, fingerprints in window_fingerprints(hashes, self._by_size):
+                index, first_entry = self._by_size[size]
+                windows, entries = index.search(fingerprints[:_WINDOWS_AT_ONCE])
+                windows += start
+                doc = np.searchsorted(docs.offsets, windows, side="right") - 1
+                found = np.column_stack([doc, first_entry + entries])
+                hits.append(np.unique(found[windows + size <= docs.offsets[doc + 1]], axis=0))
+        doc, entries = np.unique(np.concatenate(hits), axis=0).T
+        edges = run_offsets(doc).tolist()
+        for first, end in zip(edges, edges[1:]):
+            yield doc[first], np.unique(self._owners.take(entries[first:end]).values)
+
+    def _shared(self, shingles: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The items of which a document's shingles have enough, each with the places of those."""
+        order = np.argsort(shingles)
+        ordered, wanted = shingles[order], self._shingles.take(items)
+        firsts = np.searchsorted(ordered, wanted.values.view(np.uint64))
+        counts = np.searchsorted(ordered, wanted.values.view(np.uint64), side="right") - firsts
+        held = np.add.reduceat(self._shares.take(items).values * (counts > 0), wanted.offsets[:-1])
+        for number in np.flatnonzero(held >= self._min_similarity - _ROUNDING):
+            own = slice(*wanted.offsets[number : number + 2])
+            yield items[number], np.sort(order[spans(firsts[own], counts[own])])
+
+
+def _hashed_shingles(words: np.ndarray, width: int) -> np.ndarray:
+    return shingle_hashes(Ragged(words, np.array([0, len(words)])), width).values
+
+
+def _shortest_cover(places: np.ndarray, values: Sequence[int]) -> np.ndarray:
+    """The places in the shortest stretch that has each of their values, the first of equals."""
+    distinct, inside = len(set(values)), Counter()
+    first, best = 0, places
+    for last, value in enumerate(values):
+        inside[value] += 1
+        while inside[values[first]] > 1:
+            inside[values[first]] -= 1
+            first += 1
+        if len(inside) == distinct and places[last] - places[first] < best[-1] - best[0]:
+            best = places[first : last + 1]
+    return best
 
 
 def _candidates(docs: DataFrame, items: _ItemIndex) -> DataFrame:
@@ -160,21 +243,17 @@ def _candidates(docs: DataFrame, items: _ItemIndex) -> DataFrame:
         for batch in batches:
             yield from index.value.passages(batch)
 
-    schema = "doc_id long, item string, first_word long, words array<string>"
+    schema = "doc_id long, item string, first_word long, n_words int, held array<string>"
     return map_partitions(docs.select("doc_id", "text"), search, schema)
 
 
-def _verified(candidates: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _verified(candidates: DataFrame, weights: DataFrame) -> DataFrame:
     """Add each candidate passage's exact `similarity` to its item."""
 
     def add_shared(total, level):
         return total + level["weight"] * F.size(F.array_intersect("held", level["shingles"]))
 
-    passages = candidates.withColumns(
-        {"n_words": F.size("words"), "held": _shingles(F.col("words"), width)}
-    )
-    weights = materialize(_shingle_weights(items, width), "item-shingles")
-    paired = lookup(passages.drop("words"), weights, ["item"], "inner")
+    paired = lookup(candidates, weights, ["item"], "inner")
     shared = F.aggregate("levels", F.lit(0.0), add_shared)
     return paired.withColumn("similarity", F.round(shared / F.col("total_weight"), 9))
 

@@ -1,4 +1,5 @@
-from math import ceil
+from collections import Counter
+from math import ceil, log1p
 from random import Random
 
 import numpy as np
@@ -92,6 +93,52 @@ def test_every_excerpt_that_reaches_the_threshold_is_found_and_no_shorter_one(
     assert rows_of(leaks, "doc_id", "item_id") == [(n, n) for n in range(len(items))]
 
 
+def leaks_of_all_pairs(texts, items):
+    def shingles(text):
+        words = text.lower().split()
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    def weight(some):
+        return sum(log1p(len(items) / holders[shingle]) for shingle in some)
+
+    wanted = list(map(shingles, items))
+    holders = Counter(shingle for own in wanted for shingle in own)
+    return {
+        (doc_id, item_id): similarity
+        for doc_id, held in enumerate(map(shingles, texts))
+        for item_id, own in enumerate(wanted)
+        if held & own and (similarity := round(weight(held & own) / weight(own), 9)) >= 0.75
+    }
+
+
+def assert_equal_to_all_pairs(spark, texts, items):
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
+    expected = leaks_of_all_pairs(texts, items)
+    assert len(found) == len(expected) > 50
+    assert found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("places", "length"), [(1, 1), (1, 5), (1, 8), (1, 500), (3, 3)])
+def test_inserted_words_hide_no_copy_that_reaches_the_threshold(spark, places, length):
+    random = Random(5)
+    items, texts = [prose(random, random.randint(25, 80)) for _ in range(200)], []
+    for item in items:
+        words = item.split()
+        for _ in range(places):
+            words.insert(random.randrange(1, len(words)), prose(random, length, "de"))
+        texts.append(" ".join([prose(random, 40), *words, prose(random, 40)]))
+    assert_equal_to_all_pairs(spark, texts, items)
+
+
+def test_the_passage_is_the_shortest_with_all_that_is_shared(spark):
+    first, second = (" ".join(f"{letter}{n}" for n in range(20)) for letter in "ab")
+    parted, item = f"{first} {'aside ' * 30} {second}", f"{first} {second}"
+    docs = documents(spark, [(1, f"x {parted} x"), (2, f"{parted} {item} {item}")])
+    leaks = find_leaks(docs, benchmark(spark, [(1, item)]))
+    assert rows_of(leaks, "doc_id", "first_word", "n_words") == [(1, 1, 70), (2, 70, 40)]
+
+
 def test_wording_that_many_items_share_weighs_little(spark):
     random = Random(3)
     template = prose(random, 40)
