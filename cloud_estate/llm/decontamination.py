@@ -5,7 +5,7 @@ SimHash of one of its windows lies within a Hamming radius of one of the item's,
 are found. Each is then verified exactly, on the words of the whole document.
 
 An item's windows are so short that pieces of it which are all shorter still cannot have the
-required share of its shingles, and it is indexed with all of them. A copy that reaches the
+required share of its shingles' weight, and it is indexed with all of them. A copy that reaches the
 threshold is therefore at distance 0 however many words were inserted, changed or left out. Only one
 whose pieces overlap depends on the radius. So that few window sizes serve all items, sizes step by
 a quarter.
@@ -119,7 +119,7 @@ def _with_windows(items: DataFrame, min_similarity: float, width: int) -> DataFr
         weights = {text: level["weight"] for level in item["levels"] for text in level["shingles"]}
         texts = (" ".join(words[at : at + span]) for at in range(len(words) - span + 1))
         shares = [weights[text] / item["total_weight"] for text in texts]
-        size = window_size([1 / len(shares)] * len(shares), min_similarity, span)
+        size = window_size(shares, min_similarity, span)
         shingles, firsts = np.unique(_hashed_shingles(hashes, span), return_index=True)
         return {
             "item": item["item"],

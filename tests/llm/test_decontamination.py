@@ -139,6 +139,15 @@ def test_the_passage_is_the_shortest_with_all_that_is_shared(spark):
     assert rows_of(leaks, "doc_id", "first_word", "n_words") == [(1, 1, 70), (2, 70, 40)]
 
 
+@pytest.mark.parametrize("prompt_words", [20, 40])
+def test_a_question_is_found_without_the_prompt_that_all_items_share(spark, prompt_words):
+    random = Random(6)
+    prompt = prose(random, prompt_words)
+    questions = [prose(random, random.randint(15, 60)) for _ in range(200)]
+    texts = [f"{prose(random, 40, 'de')} {own} {prose(random, 40, 'de')}" for own in questions]
+    assert_equal_to_all_pairs(spark, texts, [f"{prompt} {own}" for own in questions])
+
+
 def test_wording_that_many_items_share_weighs_little(spark):
     random = Random(3)
     template = prose(random, 40)
