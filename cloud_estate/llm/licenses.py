@@ -22,9 +22,9 @@ _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?"
     r"(\.(txt|md|rst|lesser|lib|mit|bsd))?$"
 )
-# Word stems of which every notice has one. A phrase would be missed where a line break parts it.
-_CUES = """licens licenc copyright reserved unencumbered cc0 warrant redistribut endorse acknowledg
-    hereby""".split()
+# Word stems by which the paragraphs of one notice are gathered from among other text.
+_LEGAL_STEMS = """licens licenc copyright reserved unencumbered cc0 warrant redistribut endorse
+    acknowledg hereby""".split()
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*+\n"
 # Where a file bundles several notices, a copyright line or a ruled line comes before each.
 _NEXT_NOTICE = r"\n(?=[^\p{L}\p{N}\n]*+copyright *+(?:\(c\)|©|[0-9]{4})|[-=]{3,}+\r?\n)"
@@ -94,12 +94,14 @@ def _best_matches(
     files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
 ) -> DataFrame:
     """(content, license, cosine, all licences `granted`) for each distinct text with a notice."""
-    passages = materialize(_passages(files), "passages")
     rows = [F.struct(F.lit(name), F.lit(text.lower())) for name, text in templates]
     known = files.sparkSession.range(1).select(F.inline(F.array(*rows))).toDF("license", "wording")
     keyed = known.withColumn("key", F.xxhash64("license", "wording"))
+    frequencies, total = materialize(_frequencies(files), "frequencies"), files.count()
+    cues = _cues(_unit_vectors(drop_copies(keyed, ["key"]), frequencies, total), min_cosine)
+    passages = materialize(_passages(files, cues), "passages")
     wordings = drop_copies(passages.unionByName(keyed, allowMissingColumns=True), ["key"])
-    vectors = materialize(_unit_vectors(wordings, files), "vectors")
+    vectors = materialize(_unit_vectors(wordings, frequencies, total).drop("files"), "vectors")
 
     # The templates are a list that the caller holds in memory, which bounds their vectors.
     stated = vectors.where("license IS NOT NULL")
@@ -124,49 +126,72 @@ def _best(*earliest: str) -> Column:
     return F.min_by(F.struct("license", "cosine"), order).alias("best")
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _cues(templates: DataFrame, min_cosine: float) -> list[str]:
+    """Terms of which a passage needs one to reach `min_cosine` with any of the templates' vectors.
+
+    A cosine is at most the length of the part of the template's vector that the passage has terms
+    of. So each template gives its rarest terms, until the rest of its vector is too short.
+    """
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("files"), "weight", "term")
+    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first))
+    # Cosines are rounded to six places before they are compared.
+    needed = templates.withColumn("reach", reach).where(F.col("reach") >= min_cosine - 1e-6)
+    return sorted(needed.agg(F.collect_set("term")).first()[0])
+
+
+def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     """What may be a notice, wherever in the text it stands.
 
-    In each `section` of a text, that is each line and each paragraph with a legal term, all such
-    paragraphs together, and in a licence file the whole section. Every further licence of a tag
-    starts a section of its own.
+    In each `section` of a text, that is each line and each paragraph with one of the `cues`, all
+    such paragraphs together, all paragraphs with a legal term together, and in a licence file the
+    whole section. Every further licence of a tag starts a section of its own.
     """
 
     def has_cue(text):
-        return F.exists(F.lit(_CUES), lambda cue: F.contains(text, cue))
+        return F.arrays_overlap(_terms(text), F.split(F.lit(" ".join(cues)), " "))
+
+    def is_legal(text):
+        return F.exists(F.lit(_LEGAL_STEMS), lambda stem: F.contains(text, stem))
 
     lower = files.select("content", "is_license_file", own_step(F.lower("text")).alias("text"))
     one_per_tag = F.regexp_replace("text", _TAG_OPERAND, f"$1\n---\n{_TAG} ")
     parted = F.when(F.col("text").contains(_TAG), one_per_tag).otherwise(F.col("text"))
     sections = F.posexplode(F.split(parted, _NEXT_NOTICE)).alias("section", "text")
-    cued = lower.where(F.col("is_license_file") | has_cue(F.col("text")))
-    cued = cued.select("content", "is_license_file", sections)
-    cued = cued.withColumn("paragraphs", F.filter(F.split("text", _LINE_WITHOUT_WORDS), has_cue))
+    cued = lower.select("content", "is_license_file", sections).where(has_cue("text"))
+    paragraphs = F.split("text", _LINE_WITHOUT_WORDS)
+    cued = cued.withColumn("paragraphs", F.filter(paragraphs, has_cue))
     wholes = F.array(
-        F.array_join("paragraphs", " "), F.when(F.col("is_license_file"), F.col("text"))
+        F.array_join("paragraphs", " "),
+        F.array_join(F.filter(paragraphs, is_legal), " "),
+        F.when(F.col("is_license_file"), F.col("text")),
     )
     candidates = F.concat(F.filter(F.split("text", "\n"), has_cue), "paragraphs", wholes)
     wording = F.explode(F.array_distinct(F.array_compact(candidates))).alias("wording")
     return cued.select("content", "section", wording).withColumn("key", F.xxhash64("wording"))
 
 
-def _terms(text: str) -> Column:
+def _terms(text: Column | str) -> Column:
     """Words in lower case. A version number such as 2.0 is one term."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[0-9]++(?:\.[0-9]++)?|\p{L}++"), 0)
 
 
-def _unit_vectors(wordings: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows (key, license, term, weight), with document frequencies counted over all the files."""
+def _frequencies(files: DataFrame) -> DataFrame:
+    """For each term, the number of `files` that have it."""
     holders = files.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
-    frequencies = holders.groupBy("term").agg(F.count("*").alias("files"))
+    return holders.groupBy("term").agg(F.count("*").alias("files"))
+
+
+def _unit_vectors(wordings: DataFrame, frequencies: DataFrame, total: int) -> DataFrame:
+    """Rows (key, license, term, files, weight), given the frequencies among `total` files."""
     terms = wordings.select("key", "license", F.explode(_terms("wording")).alias("term"))
     counts = terms.groupBy("key", "license", "term").count()
 
-    rarity = 1 + F.log((files.count() + 1) / (F.coalesce("files", F.lit(0)) + 1))
+    rarity = 1 + F.log((total + 1) / (F.coalesce("files", F.lit(0)) + 1))
     weighted = lookup(counts, never_broadcast(frequencies), ["term"])
     weighted = weighted.withColumn("weight", (1 + F.log("count")) * rarity)
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("key")))
-    return weighted.select("key", "license", "term", (F.col("weight") / norm).alias("weight"))
+    unit = (F.col("weight") / norm).alias("weight")
+    return weighted.select("key", "license", "term", "files", unit)
 
 
 def _governing_licenses(scanned: DataFrame) -> DataFrame:

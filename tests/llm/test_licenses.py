@@ -79,6 +79,23 @@ def test_licences_that_are_nearly_alike_are_told_apart(spark):
     assert rows_of(found, "doc_id", "license") == list(enumerate(names))
 
 
+def test_every_template_is_recognised_as_a_header(spark):
+    body = prose(Random(1), 100)
+    found = scan_licenses(files(spark, *(("r", "f", f"{text}\n\n{body}") for _, text in TEMPLATES)))
+    headers = rows_of(found.where("basis = 'header'"), "doc_id", "license")
+    assert len(headers) == len(TEMPLATES)
+    assert headers == [(number, name) for number, (name, _) in enumerate(TEMPLATES)]
+
+
+def test_a_notice_needs_neither_a_legal_term_nor_its_template_s_rarest_word(spark):
+    texts = ["code\nshare this with anyone you like\ncode", "code"]
+    found = scan_licenses(
+        files(spark, *(("r", "f", text) for text in texts)),
+        [("Sample", "share this freely with anyone you like")],
+    )
+    assert rows_of(found, "doc_id", "license") == [(0, "Sample"), (1, None)]
+
+
 def in_paragraphs(name: str) -> str:
     """A made-up holder's licence, with each sentence as a paragraph."""
     paragraphs = re.sub(r"(?<=[.:])\s+", "\n\n", FULL_TEXT[name].strip())
