@@ -99,7 +99,7 @@ def scan_archives(
     Every row has its file, offset and length, which together cover each file. A gap has a
     `problem`; a record has its record_type, record_id, refers_to_record, page_id, url and date.
     Records other than revisits have their payload as it was stored, and its measured payload_bytes
-    and payload_digest. A record or gzip member above `max_record_bytes` is a gap.
+    and payload_digest. A record above `max_record_bytes` is a gap; a gzip member may have any size.
     """
 
     def scan(batches):

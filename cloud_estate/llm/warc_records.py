@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ _FIELD = re.compile(r"([!-9;-~]+):(.*)", re.DOTALL)
 _MANDATORY_FIELDS = {"warc-record-id", "content-length", "warc-date", "warc-type"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 1 << 20
+_KEPT_MEMBER_BYTES = 1 << 23
 _STEP_BYTES = 1 << 13
 _WINDOW_BYTES = 1 << 20
 
@@ -69,12 +70,15 @@ def salvage(
 
     After a failed check, the scan tries each later gzip member or version line until one passes all
     checks. The bytes passed over form one gap.
+
+    The size limit applies to each record, not to a gzip member. Whatever a member holds has the
+    member's offsets, also the gap for a record that is too large among intact ones.
     """
     source = _Source(file)
     position, gap = 0, None
     while position < source.size:
         try:
-            records = _records(source, position, max_record_bytes)
+            end, records = _records(source, position, max_record_bytes)
         except _Damage as damage:
             gap = gap or Gap(position, source.size, damage.problem)
             position = _resume(source, position, position + damage.skip, max_record_bytes)
@@ -82,7 +86,7 @@ def salvage(
         if gap:
             yield gap._replace(end=position)
         yield from records
-        position, gap = records[-1].end, None
+        position, gap = end, None
     if gap:
         yield gap
 
@@ -112,6 +116,23 @@ class _Source:
         return self.size
 
 
+class _Inflated:
+    """A gzip member's content, read forwards only. What lies before the last read is let go."""
+
+    def __init__(self, pieces: Iterable[bytes], size: int):
+        self.size = size
+        self._pieces, self._held, self._end = iter(pieces), bytearray(), 0
+
+    def read(self, position: int, length: int) -> bytes:
+        while True:
+            del self._held[: position - (self._end - len(self._held))]
+            if self._end >= min(position + length, self.size):
+                return bytes(memoryview(self._held)[:length])
+            piece = next(self._pieces)
+            self._held += piece
+            self._end += len(piece)
+
+
 def _resume(source: _Source, start: int, end: int, max_bytes: int) -> int:
     """Where to go on after a damaged record that seems to reach from `start` to `end`.
 
@@ -121,41 +142,64 @@ def _resume(source: _Source, start: int, end: int, max_bytes: int) -> int:
     position = first = source.next_start(start + 1)
     while position < end:
         try:
-            position = _records(source, position, max_bytes)[-1].end
+            position, _ = _records(source, position, max_bytes)
         except _Damage:
             position = first = source.next_start(position + 1)
     return first
 
 
-def _records(source: _Source, start: int, max_bytes: int) -> list[Record]:
-    is_member = source.read(start, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-    return (_member_records if is_member else _plain_record)(source, start, max_bytes)
+def _records(source: _Source, start: int, max_bytes: int) -> tuple[int, Iterable[Record | Gap]]:
+    """Where the gzip member or plain record at `start` ends, and what it holds."""
+    if source.read(start, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+        return _member_records(source, start, max_bytes)
+    if isinstance(record := _plain_record(source, start, max_bytes), Gap):
+        raise _Damage(record.problem)
+    return record.end, [record]
+
+
+def _member_records(
+    source: _Source, start: int, max_bytes: int
+) -> tuple[int, Iterable[Record | Gap]]:
+    """A member is checked whole before its records count. A large one is inflated anew for that."""
+    kept, size = [], 0
+    for piece, end in _inflate(source, start):
+        size += len(piece)
+        if is_kept := size <= _KEPT_MEMBER_BYTES:
+            kept.append(piece)
+
+    def parse():
+        pieces = kept if is_kept else (piece for piece, _ in _inflate(source, start))
+        content, position = _Inflated(pieces, size), 0
+        while position < max(size, 1):
+            item = _plain_record(content, position, max_bytes)
+            position = item.end
+            yield item._replace(start=start, end=end)
+
+    try:
+        items = list(parse()) if is_kept else parse()
+        if not sum(isinstance(item, Record) for item in items):
+            raise _Damage("too_large")
+    except _Damage as damage:
+        raise _Damage(damage.problem, skip=end - start) from damage
+    return end, items if is_kept else parse()
 
 
-def _member_records(source: _Source, start: int, max_bytes: int) -> list[Record]:
-    inflater, content, position = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
+def _inflate(source: _Source, position: int) -> Iterator[tuple[bytes, int]]:
+    """A gzip member's content in pieces, each with the file offset reached."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
     while not inflater.eof:
         if not (chunk := source.read(position, _STEP_BYTES)):
             raise _Damage("truncated")
         try:
-            content += inflater.decompress(chunk)
+            piece = inflater.decompress(chunk)
         except zlib.error as error:
             raise _Damage("bad_compression") from error
-        if len(content) > max_bytes:
-            raise _Damage("too_large")
         position += len(chunk)
-    end = position - len(inflater.unused_data)
-
-    inflated, records = _Source(pa.BufferReader(content)), []
-    try:
-        while not records or records[-1].end < inflated.size:
-            records += _plain_record(inflated, records[-1].end if records else 0, max_bytes)
-    except _Damage as damage:
-        raise _Damage(damage.problem, skip=end - start) from damage
-    return [record._replace(start=start, end=end) for record in records]
+        yield piece, position - len(inflater.unused_data)
 
 
-def _plain_record(source: _Source, start: int, max_bytes: int) -> list[Record]:
+def _plain_record(source: _Source | _Inflated, start: int, max_bytes: int) -> Record | Gap:
+    """The record at `start`, or a gap of its stated length if it is too large to be read."""
     head = source.read(start, _STEP_BYTES)
     if not (version := _VERSION_LINE.match(head)):
         raise _Damage("no_version_line")
@@ -170,13 +214,13 @@ def _plain_record(source: _Source, start: int, max_bytes: int) -> list[Record]:
     if end > source.size:
         raise _Damage("truncated")
     if length > max_bytes:
-        raise _Damage("too_large")
+        return Gap(start, end, "too_large")
     block = source.read(block_start, length)
     if source.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("wrong_length")
     if not _digest_holds(fields.get("warc-block-digest", ""), block):
         raise _Damage("wrong_digest", skip=end - start)
-    return [Record(start, end, fields, block)]
+    return Record(start, end, fields, block)
 
 
 def _fields(header: bytes) -> dict[str, str]:

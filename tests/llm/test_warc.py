@@ -88,6 +88,23 @@ def test_one_gzip_member_may_hold_several_records():
     assert [item.fields["warc-record-id"] for item in items] == ["1", "2"]
 
 
+@pytest.mark.parametrize("size", [1_000, 500_000])
+def test_the_size_limit_applies_to_each_record_of_a_member(size):
+    blocks = [Random(number).randbytes(size) for number in range(30)]
+    records = [record(number, False, block) for number, block in enumerate(blocks)]
+    member = gzip.compress(b"".join(records), 1)
+    items = scanned(member, max_record_bytes=size)
+    assert len(items) == len(blocks)
+    assert [item.block for item in items] == blocks
+    assert {(item.start, item.end) for item in items} == {(0, len(member))}
+
+    records.insert(10, record(99, False, b"x" * 3 * size))
+    member = gzip.compress(b"".join(records), 1)
+    items = scanned(member, max_record_bytes=size)
+    assert items.pop(10) == Gap(0, len(member), "too_large")
+    assert [item.block for item in items] == blocks
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, compress):
     long_page = prose(Random(1), 200_000)
