@@ -9,39 +9,42 @@ required share of its shingles' weight, and it is indexed with all of them. A co
 threshold is therefore at distance 0 however many words were inserted, changed or left out. Only one
 whose pieces overlap depends on the radius. So that few window sizes serve all items, sizes step by
 a quarter.
+
+The index of a small benchmark is broadcast. A larger one stays distributed: a join brings each
+document the items with which it could reach the threshold, and its task indexes only those.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import accumulate
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloud_estate.llm.arrays import Ragged, offsets_of, run_offsets, spans
 from cloud_estate.llm.batches import Columns, map_batches, map_partitions
-from cloud_estate.llm.ordering import with_total_before
 from cloud_estate.llm.simhash import HammingIndex, window_fingerprints
 from cloud_estate.llm.tables import without_ids
 from cloud_estate.llm.words import SHINGLE_WORDS, Words, shingle_hashes
-from cloud_estate.operators.keyed import lookup
+from cloud_estate.operators.keyed import lookup, never_broadcast
 from cloud_estate.settings import Threshold
 from cloud_estate.sources.scratch import materialize
 
 HAMMING_RADIUS = 7
 MIN_SIMILARITY = 0.75
 
-# The most item text that is indexed and broadcast at once; more takes further passes over the
-# corpus.
+# A benchmark with more item text than this is joined to the corpus instead of being broadcast.
 INDEXED_BYTES = Threshold("spark.cloud_estate.indexedItemBytes", 8 << 20)
 
 _WINDOWS_AT_ONCE = 1 << 14
+_JOINED_PRINTS_AT_ONCE = 1 << 14
 # Similarities are rounded to nine places, so a bound on them must allow for this much.
 _ROUNDING = 1e-9
+_PASSAGES = "doc_id long, item string, first_word long, n_words int, held array<string>"
 
 
 def find_leaks(
@@ -63,18 +66,17 @@ def find_leaks(
     if not 0 < min_similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
     keyed = items.select("item_id", "text", F.sha2("text", 256).alias("item"))
-    texts = keyed.select("item", "text").dropna().distinct()
-    texts = with_total_before(texts, ["item"], F.octet_length("text"), "bytes_before")
-    limit = INDEXED_BYTES.get(docs.sparkSession)
-    texts = materialize(texts.withColumn("pass", F.expr(f"bytes_before div {limit}")), "items")
+    texts = materialize(keyed.select("item", "text").dropna().distinct(), "items")
     weights = materialize(_shingle_weights(texts, width), "item-shingles")
-    weighted = lookup(texts, weights, ["item"], "inner")
-    passes = range((texts.agg(F.max("pass")).first()[0] or 0) + 1)
-    blocks = (weighted.where(F.col("pass") == number) for number in passes)
-    indexed = (_with_windows(block, min_similarity, width).toArrow() for block in blocks)
-    found = (_candidates(docs, _ItemIndex(some, min_similarity, radius)) for some in indexed)
-
-    passages = _verified(reduce(DataFrame.unionByName, found), weights)
+    described = _with_windows(lookup(texts, weights, ["item"], "inner"), min_similarity, width)
+    item_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = ceil(item_bytes / INDEXED_BYTES.get(docs.sparkSession))
+    if blocks > 1:
+        found = _joined_candidates(docs, described, blocks, min_similarity, radius)
+    else:
+        found = _candidates(docs, _ItemIndex(described.toArrow(), min_similarity, radius))
+
+    passages = _verified(found, weights)
     good = passages.where(F.col("similarity") >= min_similarity)
     named = lookup(good, keyed.select("item", "item_id").distinct(), ["item"])
     order = F.struct(-F.col("similarity"), "first_word", "n_words")
@@ -243,8 +245,57 @@ def _candidates(docs: DataFrame, items: _ItemIndex) -> DataFrame:
         for batch in batches:
             yield from index.value.passages(batch)
 
-    schema = "doc_id long, item string, first_word long, n_words int, held array<string>"
-    return map_partitions(docs.select("doc_id", "text"), search, schema)
+    return map_partitions(docs.select("doc_id", "text"), search, _PASSAGES)
+
+
+def _joined_candidates(
+    docs: DataFrame, items: DataFrame, blocks: int, min_similarity: float, radius: int
+) -> DataFrame:
+    """The same candidates in two scans of the corpus, however many items there are.
+
+    A document's items are spread over `blocks` rows, since it may hold the whole benchmark.
+    """
+
+    def search(batches):
+        for batch in batches:
+            before = offsets_of(batch["n_prints"].to_numpy())[:-1]
+            edges = run_offsets(before // _JOINED_PRINTS_AT_ONCE).tolist()
+            for some in (batch[start:end] for start, end in zip(edges, edges[1:])):
+                listed = pa.Table.from_struct_array(some["items"].flatten())
+                _, firsts = np.unique(listed["item"].to_numpy(), return_index=True)
+                yield from _ItemIndex(listed.take(firsts), min_similarity, radius).passages(some)
+
+    items = materialize(items, "item-windows")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    shingles = _document_shingles(docs, items.agg(F.collect_set("width")).first()[0])
+    shared = lookup(never_broadcast(shingles), _cues(items, min_similarity), ["shingle"], "inner")
+    pairs = lookup(shared.select("content", "item").distinct(), items, ["item"], "inner")
+    wanted = pairs.groupBy("content", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct(*items.columns)).alias("items"),
+        F.sum(F.size("prints")).alias("n_prints"),
+    )
+    return map_partitions(lookup(docs, wanted, ["content"], "inner"), search, _PASSAGES)
+
+
+def _cues(items: DataFrame, min_similarity: float) -> DataFrame:
+    """Each item's heaviest shingles, so many that the others together stay below the threshold."""
+    each = items.select("item", F.inline(F.arrays_zip("shingles", "shares")))
+    each = each.toDF("item", "shingle", "share")
+    reach = F.sum("share").over(Window.partitionBy("item").orderBy("share", "shingle"))
+    needed = each.withColumn("reach", reach).where(F.col("reach") >= min_similarity - _ROUNDING)
+    return needed.select("item", "shingle")
+
+
+def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    def split(batches):
+        for batch in batches:
+            hashes = Words.without_punctuation(batch["text"]).hashes()
+            for width in widths:
+                shingles = shingle_hashes(hashes, width)
+                content = batch["content"].take(shingles.row_numbers())
+                yield {"content": content, "shingle": shingles.values.view(np.int64)}
+
+    return map_partitions(docs.select("content", "text"), split, "content long, shingle long")
 
 
 def _verified(candidates: DataFrame, weights: DataFrame) -> DataFrame:

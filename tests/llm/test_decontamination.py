@@ -148,6 +148,38 @@ def test_a_question_is_found_without_the_prompt_that_all_items_share(spark, prom
     assert_equal_to_all_pairs(spark, texts, [f"{prompt} {own}" for own in questions])
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.75, 1.0])
+def test_a_large_benchmark_stays_distributed_and_gives_the_same_leaks_in_two_scans(
+    spark, monkeypatch, min_similarity
+):
+    random = Random(7)
+    prompt = prose(random, 20)
+    questions = [prose(random, size) for size in range(1, 120)]
+    items = [f"{prompt} {own}" if n % 3 == 2 else own for n, own in enumerate(questions)]
+    texts = [*questions, prompt, None, ""]
+    for item in items:
+        words = item.split()
+        words.insert(random.randrange(len(words)), prose(random, 5, "de"))
+        texts += [" ".join(words), " ".join(words[len(words) // 5 :])]
+    docs = documents(spark, [*enumerate(texts), (None, items[30]), (0, items[31])])
+    listed = benchmark(spark, enumerate(items))
+    expected = Counter(find_leaks(docs, listed, min_similarity).collect())
+
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = docs.mapInArrow(counting, docs.schema)
+    monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the items were collected"))
+    with configured(spark, {INDEXED_BYTES.key: "5000"}):
+        found = Counter(find_leaks(counted, listed, min_similarity).collect())
+    assert found == expected and len(found) > 50
+    assert rows_read.value <= 2 * docs.count()
+
+
 def test_wording_that_many_items_share_weighs_little(spark):
     random = Random(3)
     template = prose(random, 40)
