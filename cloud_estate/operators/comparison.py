@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.text import sorted_list
+from cloud_estate.operators.keyed import gathered
 
 
-def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def side_by_side(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], gather_by: str | None = None
+) -> DataFrame:
     """One row per key of either table, with each table's other columns as `left` and `right`.
 
     A side is null where its table lacks the key. Unlike a full join, this needs a single shuffle
-    even when rows are repeated.
+    even when rows are repeated. For wide rows, `gather_by` names a key to keep them together by.
     """
     lefts = left.select(*keys, _others(left, keys).alias("left"))
     rights = right.select(*keys, _others(right, keys).alias("right"))
-    return _one_row_per_key(lefts.unionByName(rights, allowMissingColumns=True), keys)
+    sides = lefts.unionByName(rights, allowMissingColumns=True)
+    if gather_by is None:
+        return _one_row_per_key(sides, keys)
+    return gathered(sides, gather_by, lambda rows: _one_row_per_key(rows, keys))
 
 
 def split_side_by_side(rows: DataFrame, keys: Sequence[str], is_left: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from cloud_estate.conventions import (
 from cloud_estate.functions.addresses import can_split, format_block, parse_block, sub_block
 from cloud_estate.functions.maps import empty_map, overlay, present
 from cloud_estate.functions.text import as_literal, ascii_lower, compile_template, fill_template
-from cloud_estate.operators.keyed import broadcast_if_small, lookup
+from cloud_estate.operators.keyed import broadcast_if_small, lookup, spread
 
 Domains = Mapping[str, Sequence[str]]
 
@@ -137,8 +137,8 @@ def expand_resources(valid: DataFrame, catalog: DataFrame, stage: str = "platfor
         "tags": F.when(F.col("resource_type") == TAGGED_TYPE, F.col("tags")),
     }
     # The deployments are few and about to multiply, so they are spread over the cluster first.
-    spread = valid.repartition("deployment_id")
-    return _with_entries(spread, entries, "stage", [stage]).withColumns(filled).drop("stage")
+    dealt = spread(valid, "deployment_id", valid.count() * entries.count())
+    return _with_entries(dealt, entries, "stage", [stage]).withColumns(filled).drop("stage")
 
 
 def name_collisions(valid: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -30,9 +30,13 @@ def latest_snapshots(resources: DataFrame) -> DataFrame:
     return resources.groupBy("deployment_id").agg(F.max("snapshot_id").alias("snapshot_id"))
 
 
-def current_rows(resources: DataFrame) -> DataFrame:
-    """The rows of each deployment's highest snapshot, for callers to whom repeats don't matter."""
-    return lookup(resources, latest_snapshots(resources), SNAPSHOT_KEY, "left_semi")
+def current_rows(resources: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """The rows of each deployment's highest snapshot, for callers to whom repeats don't matter.
+
+    `latest` takes the `latest_snapshots` of these resources, if they are already at hand.
+    """
+    latest = latest_snapshots(resources) if latest is None else latest
+    return lookup(resources, latest, SNAPSHOT_KEY, "left_semi")
 
 
 def current_resources(resources: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Joins and per-key choices that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloud_estate.settings import BROADCAST_ROWS
+from cloud_estate.settings import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
 
 
 def lookup(
@@ -60,6 +61,31 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per(rows, keys, keys[0])
 
 
+def spread(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Deal the rows out by key, over enough tasks for the `row_count` rows that they come to.
+
+    Adaptive execution sizes tasks by compressed bytes, which says little about the memory needed
+    for rows that resemble each other or are about to multiply.
+    """
+    spark = rows.sparkSession
+    tasks = max(ceil(row_count / TASK_ROWS.get(spark)), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key)
+
+
+def gathered(rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a step that groups by `key` and further columns, with each key's rows in one task.
+
+    Wide rows then reach the shuffle unsorted, and those that share their texts stay neighbours,
+    so they compress well there and in files. Hot keys are left to the step's own, finer shuffle.
+    """
+    size = F.col("count")
+    hot_key = F.when(size > HOT_KEY_ROWS.get(rows.sparkSession), F.col(key))
+    total, hot = rows.groupBy(key).count().agg(F.sum(size), F.collect_list(hot_key)).first()
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    usual = step(spread(rows.where(~is_hot), key, total or 0))
+    return usual.union(step(rows.where(is_hot))) if hot else usual
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Have the next join shuffle these rows, which Spark would size as before their explosion."""
     return exploded.hint("merge")

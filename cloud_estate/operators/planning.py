@@ -12,11 +12,17 @@ from cloud_estate.functions.scopes import group_scope, resource_scope
 from cloud_estate.functions.text import differing_fields
 from cloud_estate.operators.comparison import side_by_side, with_outcome
 from cloud_estate.operators.deployments import expand_resources
-from cloud_estate.operators.inventory import RESOURCE_KEY, SNAPSHOT_KEY, current_rows
+from cloud_estate.operators.inventory import (
+    RESOURCE_KEY,
+    SNAPSHOT_KEY,
+    current_rows,
+    latest_snapshots,
+)
 from cloud_estate.operators.keyed import broadcast_if_small, lookup, with_keys_of
 from cloud_estate.sources.scratch import materialize
 
 _MANAGED_FIELDS = ("name", "resource_group", "location")
+_WRITING_ACTIONS = ["create", "update"]
 
 
 def plan_changes(prepared: DataFrame, catalog: DataFrame, resources: DataFrame) -> DataFrame:
@@ -37,10 +43,10 @@ def plan_changes(prepared: DataFrame, catalog: DataFrame, resources: DataFrame)
 
 def next_snapshots(prepared: DataFrame, catalog: DataFrame, resources: DataFrame) -> DataFrame:
     """The inventory rows of a new snapshot for every deployment whose plan changes something."""
-    reconciled = materialize(
-        _reconcile(prepared, catalog, current_rows(resources), _wanted(prepared, catalog)),
-        "reconciled",
-    )
+    # Knowing this table's true size, Spark can drop earlier snapshots without shuffling them.
+    latest = materialize(latest_snapshots(resources), "latest")
+    held, wanted = current_rows(resources, latest), _wanted(prepared, catalog)
+    reconciled = _reconcile_whole_rows(prepared, catalog, held, wanted, RESOURCE_KEY)
     changing = (
         reconciled.groupBy("deployment_id")
         .agg(
@@ -66,6 +72,15 @@ def repair_snapshots(
     return repairs, _carried_out(with_keys_of(reconciled, repairs, SNAPSHOT_KEY))
 
 
+def _reconcile_whole_rows(
+    prepared: DataFrame, catalog: DataFrame, held: DataFrame, wanted: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Reconcile once for several readers, keeping a wanted row only where it will be written."""
+    reconciled = _reconcile(prepared, catalog, held, wanted, key, gather_by="deployment_id")
+    written = F.when(F.col("action").isin(_WRITING_ACTIONS), F.col("wanted"))
+    return materialize(reconciled.withColumn("wanted", written), "reconciled")
+
+
 def _carried_out(reconciled: DataFrame) -> DataFrame:
     held, wanted = F.col("held"), F.col("wanted")
 
@@ -73,13 +88,12 @@ def _carried_out(reconciled: DataFrame) -> DataFrame:
         value = wanted[field] if value is None else value
         return F.when(F.col("action").isin(actions), value).otherwise(held[field]).alias(field)
 
-    written = ["create", "update"]
     return reconciled.where("action != 'delete'").select(
         *RESOURCE_KEY,
         "snapshot_id",
         F.current_timestamp().alias("taken_at"),
-        *[set_by(written, field) for field in (*_MANAGED_FIELDS, "scope", "tags")],
-        set_by(written, "properties", overlay(held["properties"], wanted["properties"])),
+        *[set_by(_WRITING_ACTIONS, field) for field in (*_MANAGED_FIELDS, "scope", "tags")],
+        set_by(_WRITING_ACTIONS, "properties", overlay(held["properties"], wanted["properties"])),
         *[
             set_by(["create"], field)
             for field in ("resource_type", "subscription_id", "environment", "depends_on")
@@ -93,10 +107,11 @@ def _reconcile(
     held: DataFrame,
     wanted: DataFrame,
     key: Sequence[str] = RESOURCE_KEY,
+    gather_by: str | None = None,
 ) -> DataFrame:
     deployable = prepared.where("status = 'ok'").select("deployment_id", "environment")
     backend = catalog.where("stage = 'backend'").select("resource_key", "stage")
-    paired = side_by_side(held, wanted, key)
+    paired = side_by_side(held, wanted, key, gather_by)
     owned = lookup(paired, deployable, ["deployment_id"], "inner")
     return with_outcome(
         lookup(owned, broadcast_if_small(backend), ["resource_key"]),

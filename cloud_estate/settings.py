@@ -21,6 +21,9 @@ class Threshold:
 # A key with about this many rows has its history processed in parallel slices.
 HOT_KEY_ROWS = Threshold("spark.cloud_estate.hotKeyRows", 100_000)
 
+# Inventory rows that are built or gathered by deployment go to tasks of about this many.
+TASK_ROWS = Threshold("spark.cloud_estate.taskRows", 250_000)
+
 # A dependency graph with more edges than this is walked with joins instead of inside one row.
 SMALL_GRAPH_EDGES = Threshold("spark.cloud_estate.smallGraphEdges", 500)
 

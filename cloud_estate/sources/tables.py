@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cloud_estate.session import configured
 from cloud_estate.sources import schemas
 from cloud_estate.sources.folders import Folder
 
 # A skipped file would look like missing resources or idle rules, so a bad file fails the job.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# A task that may keep a file open in each of a few folders need not hold and sort all its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -60,7 +64,8 @@ def write_table(
     rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write the rows as Parquet and return the written table."""
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    with configured(rows.sparkSession, _OPEN_FILES if partition_by else {}):
+        rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**STRICT_READ)
     return reader.parquet(path).select(rows.columns)
 

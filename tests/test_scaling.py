@@ -6,18 +6,22 @@ from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, lookup
+from cloud_estate.operators.deployments import expand_resources, valid_deployments
+from cloud_estate.operators.keyed import broadcast_if_small, drop_copies, gathered, lookup
 from cloud_estate.operators.timeline import Timeline
 from cloud_estate.plans.registry import all_queries
 from cloud_estate.session import configured
 from cloud_estate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from cloud_estate.sources import scratch
 from cloud_estate.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
-from tests.support import at, frame, rows_of
+from cloud_estate.sources.tables import write_table
+from tests.support import at, frame, rows_of, table
+from tests.test_boundaries import DEPLOYMENT
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -50,6 +54,43 @@ def test_copies_are_dropped_before_they_are_shuffled(spark):
     assert rows_of(distinct, "key") == [(0,), (1,)]
 
 
+def test_tasks_are_sized_by_the_resources_that_their_deployments_expand_to(spark):
+    filed = table(spark, "deployments", *[DEPLOYMENT | {"deployment_id": n} for n in range(2000)])
+    entries = [{"resource_key": f"vm{n}", "stage": "platform"} for n in range(20)]
+    with configured(spark, {"spark.cloud_estate.taskRows": "1000"}):
+        catalog = table(spark, "resource_catalog", *entries)
+        desired = expand_resources(valid_deployments(filed), catalog)
+        tasks = desired.groupBy(F.spark_partition_id()).count()
+        sizes = [size for (size,) in rows_of(tasks, "count")]
+    assert sum(sizes) == 40_000 and max(sizes) < 2000
+
+
+def test_rows_are_filed_into_folders_without_being_held_back(spark, tmp_path):
+    def note_folders(batches):
+        for batch in batches:
+            begun = any(tmp_path.rglob("folder=*"))
+            yield batch.append_column("begun", pa.repeat(begun, len(batch)))
+
+    rows = spark.range(2_000_000, numPartitions=1).selectExpr("id", "id % 5 AS folder")
+    noted = rows.mapInArrow(note_folders, "id BIGINT, folder BIGINT, begun BOOLEAN")
+    written = write_table(noted, f"{tmp_path}/rows", partition_by=["folder"])
+    assert rows_of(written.groupBy("folder").count()) == [(n, 400_000) for n in range(5)]
+    assert rows_of(written.where("id = 1999999"), "begun") == [(True,)]
+
+
+def test_gathering_keeps_a_key_in_one_task_unless_it_is_hot(spark):
+    rows = spark.range(4000).selectExpr(
+        "if(id < 2000, -1, nullif(id % 50, 0)) AS owner", "id % 1000 AS item"
+    )
+    settings = {HOT_KEY_ROWS.key: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
+        distinct = gathered(rows, "owner", lambda part: drop_copies(part, ["owner", "item"]))
+        placed = rows_of(distinct.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == rows_of(rows.distinct())
+    for owner, group in groupby(placed, key=lambda row: row[0]):
+        assert (len({row[2] for row in group}) > 1) == (owner == -1)
+
+
 def test_null_keys_match_nothing(spark):
     rows = frame(spark, "key STRING", (None,), ("",))
     names = frame(spark, "key STRING, name STRING", (None, "null"), ("", "empty"))
