@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cloud_estate.jobs.deployments import UNDEPLOYABLE, prepared_deployments, undeployable
 from cloud_estate.operators.inventory import RESOURCE_KEY, SNAPSHOT_KEY, snapshots_of
-from cloud_estate.operators.keyed import drop_copies, lookup, without_keys_of
+from cloud_estate.operators.keyed import drop_copies, gathered, lookup, without_keys_of
 from cloud_estate.operators.planning import repair_snapshots
 from cloud_estate.sources import schemas
 from cloud_estate.sources.scratch import materialize
@@ -47,9 +47,9 @@ def reconcile_sweeps(spark: SparkSession, input_dir: str, state_dir: str) -> Dat
         catalog = read_table(spark, input_dir, "resource_catalog")
         repairs, repaired = repair_snapshots(prepared, catalog, held, due)
 
-        seen = drop_copies(swept, [*SNAPSHOT_KEY, "resource_key"]).withColumn(
-            "repaired", F.lit(False)
-        )
+        key = [*SNAPSHOT_KEY, "resource_key"]
+        distinct = gathered(swept, "deployment_id", lambda rows: drop_copies(rows, key))
+        seen = distinct.withColumn("repaired", F.lit(False))
         with store.commit() as commit:
             commit.append(STATES, seen.unionByName(repaired.withColumn("repaired", F.lit(True))))
             commit.append(REPAIRS, repairs.withColumnRenamed("snapshot_id", "sweep_id"))

@@ -18,7 +18,7 @@ from cloud_estate.operators.inventory import (
     current_rows,
     latest_snapshots,
 )
-from cloud_estate.operators.keyed import broadcast_if_small, lookup, with_keys_of
+from cloud_estate.operators.keyed import broadcast_if_small, lookup
 from cloud_estate.sources.scratch import materialize
 
 _MANAGED_FIELDS = ("name", "resource_group", "location")
@@ -66,10 +66,21 @@ def repair_snapshots(
     Returns the actions other than none, and the repaired rows of the snapshots that have any.
     """
     key = [*SNAPSHOT_KEY, "resource_key"]
-    wanted = lookup(_wanted(prepared, catalog), due, ["deployment_id"], "inner")
-    reconciled = materialize(_reconcile(prepared, catalog, resources, wanted, key), "reconciled")
+    planned = lookup(prepared, _snapshot_lists(due), ["deployment_id"], "inner")
+    desired = _wanted(materialize(planned, "planned"), catalog, "snapshots")
+    wanted = desired.select("*", F.inline("snapshots")).drop("snapshots")
+    reconciled = _reconcile_whole_rows(prepared, catalog, resources, wanted, key)
     repairs = reconciled.where("action != 'none'").select(*key, "action", "changed_fields")
-    return repairs, _carried_out(with_keys_of(reconciled, repairs, SNAPSHOT_KEY))
+    drifted = materialize(_snapshot_lists(repairs), "drifted")
+    is_listed = F.array_contains("snapshots.snapshot_id", F.col("snapshot_id"))
+    to_repair = lookup(reconciled, drifted, ["deployment_id"], "left_semi", is_listed)
+    return repairs, _carried_out(to_repair)
+
+
+def _snapshot_lists(rows: DataFrame) -> DataFrame:
+    """One row per deployment, with the `snapshots` that occur among its rows."""
+    listed = F.collect_set(F.struct("snapshot_id"))
+    return rows.groupBy("deployment_id").agg(listed.alias("snapshots"))
 
 
 def _reconcile_whole_rows(
@@ -131,7 +142,7 @@ def _reconcile(
     )
 
 
-def _wanted(prepared: DataFrame, catalog: DataFrame) -> DataFrame:
+def _wanted(prepared: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
     slot = F.col("subnet_slot")
     prefix = F.create_map(
         F.lit("address_prefix"), format_block(sub_block(F.col("block"), SUBNET_BITS, slot))
@@ -149,6 +160,7 @@ def _wanted(prepared: DataFrame, catalog: DataFrame) -> DataFrame:
         "depends_on",
         properties.alias("properties"),
         _scope().alias("scope"),
+        *carried,
     )
 
 

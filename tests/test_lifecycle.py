@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from cloud_estate import cli
 from cloud_estate.jobs import backend, deployments, inventory, restores, sweeps
@@ -11,7 +12,10 @@ from cloud_estate.operators.allowlists import allowlist_state
 from cloud_estate.operators.inventory import current_resources
 from cloud_estate.operators.planning import plan_changes
 from cloud_estate.operators.reconciliation import unmatched_rows
+from cloud_estate.session import configured
+from cloud_estate.settings import HOT_KEY_ROWS
 from cloud_estate.sources.endpoints import Files
+from cloud_estate.sources.schemas import BY_TABLE
 from cloud_estate.sources.store import Store
 from cloud_estate.sources.tables import read_table
 from tests.support import add_files, assert_matches_definition, at, frame, rows_of
@@ -76,6 +80,49 @@ def test_sweeps_taken_in_over_several_runs_are_each_repaired_once(
     assert set(rows_of(plan, "action")) == {("none",)}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_deployments_state_is_stored_in_one_piece_unless_it_is_huge(
+    spark, tmp_path, broadcast_limit
+):
+    entry = VAULT | {"stage": "platform", "name_template": "kv-{n}", "group_template": "g"}
+    entry |= {"settings": {}, "property_templates": {}, "depends_on": []}
+    resources = [
+        vault(sweep, "drifted", deployment_id=deployment_id, resource_key=f"kv{number}")
+        for number in range(200)
+        for sweep in (1, 2, 2)
+        for deployment_id in range(4)
+        if number < 10 or deployment_id == 0
+    ]
+    add_files(tmp_path, **{name: [] for name in BY_TABLE})
+    folder = add_files(
+        tmp_path,
+        deployments=[DEPLOYMENT | {"deployment_id": number} for number in range(5)],
+        networks=[NETWORK],
+        resource_catalog=[entry | {"resource_key": f"kv{number}"} for number in range(12)],
+        resources=resources,
+    )
+    settings = {
+        HOT_KEY_ROWS.key: "100",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with configured(spark, settings):
+        repairs = sweeps.reconcile_sweeps(spark, folder, tmp_path / "state")
+    assert_matches_definition(repairs, folder, "reconcile_sweeps")
+
+    states = Store(spark, tmp_path / "state").read(sweeps.STATES)
+    pieces = (
+        states.withColumn("file", F.input_file_name())
+        .groupBy("deployment_id", "snapshot_id", "repaired")
+        .agg(F.count("*").alias("rows"), F.expr("count(DISTINCT file) > 1 AS is_split"))
+    )
+    seen = rows_of(pieces.where("NOT repaired"), "rows", "is_split")
+    assert seen == [(10, False)] * 6 + [(200, True)] * 2
+    repaired = rows_of(pieces.where("repaired AND deployment_id > 0"), "rows", "is_split")
+    assert repaired == [(12, False)] * 7
+    assert rows_of(pieces.where("repaired AND deployment_id = 0"), "rows") == [(12,)] * 2
+
+
 def test_a_restore_adds_one_snapshot_however_often_it_is_started(
     spark, tmp_path, crash_before_publishing
 ):
