reconcile_sweeps: shuffle wide rows only once

Symptom: Taking in 0.02 GB of sweeps wrote and read 374 MB of shuffle.
Evidence: One exchange moved 214 MB of swept rows plus a desired row per sweep and resource; another moved the swept rows again (140 MB) only to drop copies.
Fix: Gather the swept rows once, build the desired rows in the same tasks, and store the sweeps from that comparison; plannable deployments are picked afterwards, and huge deployments are still split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 915 -> 992 s, shuffle 3.69 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.07 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 252 -> 210 MB; at 6 GB of input CPU 3924 -> 3205 s, shuffle 39.17 -> 9.73 GB, spill 17.90 -> 8.54 GB, read 4.79 -> 6.43 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 942 -> 867 s, shuffle 4.05 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 252 -> 210 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cloud_estate.jobs.deployments import UNDEPLOYABLE, prepared_deployments, undeployable
 from cloud_estate.operators.inventory import RESOURCE_KEY, SNAPSHOT_KEY, snapshots_of
-from cloud_estate.operators.keyed import drop_copies, gathered, lookup, without_keys_of
+from cloud_estate.operators.keyed import lookup, without_keys_of
 from cloud_estate.operators.planning import repair_snapshots
 from cloud_estate.sources import schemas
 from cloud_estate.sources.scratch import materialize
@@ -40,16 +40,16 @@ def reconcile_sweeps(spark: SparkSession, input_dir: str, state_dir: str) -> Dat
         first_id = F.lit(first).cast("long")
         in_first = swept.where(F.col("snapshot_id") == first)
         carried = without_keys_of(stored_state(store), in_first, ["deployment_id"])
-        held = swept.unionByName(carried.withColumn("snapshot_id", first_id))
+        held = swept.withColumn("is_swept", F.lit(True)).unionByName(
+            carried.withColumns({"snapshot_id": first_id, "is_swept": F.lit(False)})
+        )
         due = snapshots_of(
             swept.select(*SNAPSHOT_KEY).union(prepared.select("deployment_id", first_id))
         )
         catalog = read_table(spark, input_dir, "resource_catalog")
-        repairs, repaired = repair_snapshots(prepared, catalog, held, due)
+        repairs, repaired, distinct = repair_snapshots(prepared, catalog, held, due)
 
-        key = [*SNAPSHOT_KEY, "resource_key"]
-        distinct = gathered(swept, "deployment_id", lambda rows: drop_copies(rows, key))
-        seen = distinct.withColumn("repaired", F.lit(False))
+        seen = distinct.where("is_swept").drop("is_swept").withColumn("repaired", F.lit(False))
         with store.commit() as commit:
             commit.append(STATES, seen.unionByName(repaired.withColumn("repaired", F.lit(True))))
             commit.append(REPAIRS, repairs.withColumnRenamed("snapshot_id", "sweep_id"))

@@ -1,28 +1,39 @@
 """Comparing two sets of rows key by key."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloud_estate.functions.text import sorted_list
-from cloud_estate.operators.keyed import gathered
+from cloud_estate.operators.keyed import drop_copies, gathered
 
 
 def side_by_side(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], gather_by: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    gather_by: str | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """One row per key of either table, with each table's other columns as `left` and `right`.
 
     A side is null where its table lacks the key. Unlike a full join, this needs a single shuffle
     even when rows are repeated. For wide rows, `gather_by` names a key to keep them together by.
+    A table that was already `spread` by that key for the given `row_count` is not shuffled again.
     """
-    lefts = left.select(*keys, _others(left, keys).alias("left"))
-    rights = right.select(*keys, _others(right, keys).alias("right"))
-    sides = lefts.unionByName(rights, allowMissingColumns=True)
+
+    def pair(left: DataFrame, right: DataFrame, is_gathered: bool = False) -> DataFrame:
+        lefts = left.select(*keys, _others(left, keys).alias("left"))
+        rights = right.select(*keys, _others(right, keys).alias("right"))
+        sides = lefts.unionByName(rights, allowMissingColumns=True)
+        return _one_row_per_key(sides, keys, is_gathered)
+
     if gather_by is None:
-        return _one_row_per_key(sides, keys)
-    return gathered(sides, gather_by, lambda rows: _one_row_per_key(rows, keys))
+        return pair(left, right)
+    pair_in_place = partial(pair, is_gathered=True)
+    return gathered(left, gather_by, pair_in_place, [right], row_count, hot_step=pair)
 
 
 def split_side_by_side(rows: DataFrame, keys: Sequence[str], is_left: Column) -> DataFrame:
@@ -59,7 +70,15 @@ def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[column for column in rows.columns if column not in keys])
 
 
-def _one_row_per_key(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sides.groupBy(*keys).agg(
-        *[F.first(side, ignorenulls=True).alias(side) for side in ("left", "right")]
+def _one_row_per_key(sides: DataFrame, keys: Sequence[str], is_gathered: bool = False) -> DataFrame:
+    firsts = {side: F.first(side, ignorenulls=True) for side in ("left", "right")}
+    if not is_gathered:
+        return sides.groupBy(*keys).agg(*[first.alias(side) for side, first in firsts.items()])
+    # With no shuffle to thin the rows for, a window is cheaper. It shares the sort of drop_copies.
+    whole_key = (
+        Window.partitionBy(*keys)
+        .orderBy(keys[0])
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
+    filled = sides.withColumns({side: first.over(whole_key) for side, first in firsts.items()})
+    return drop_copies(filled, keys)

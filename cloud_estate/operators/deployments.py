@@ -110,11 +110,14 @@ def deployment_outputs(prepared: DataFrame) -> DataFrame:
     )
 
 
-def expand_resources(valid: DataFrame, catalog: DataFrame, stage: str = "platform") -> DataFrame:
+def expand_resources(
+    valid: DataFrame, catalog: DataFrame, stage: str = "platform", row_count: int | None = None
+) -> DataFrame:
     """The desired inventory: each valid deployment's resources of one catalog stage.
 
     The deployment's columns are kept, except that `tags` becomes the resource's own. Added are
     resource_key, resource_type, name, resource_group, properties, depends_on and subnet_slot.
+    The result is `spread` by deployment_id, for its own number of rows or the given `row_count`.
     """
     properties = overlay(
         F.transform_values("settings", lambda _, value: as_literal(value)),
@@ -137,7 +140,7 @@ def expand_resources(valid: DataFrame, catalog: DataFrame, stage: str = "platfor
         "tags": F.when(F.col("resource_type") == TAGGED_TYPE, F.col("tags")),
     }
     # The deployments are few and about to multiply, so they are spread over the cluster first.
-    dealt = spread(valid, "deployment_id", valid.count() * entries.count())
+    dealt = spread(valid, "deployment_id", row_count or valid.count() * entries.count())
     return _with_entries(dealt, entries, "stage", [stage]).withColumns(filled).drop("stage")
 
 

@@ -1,6 +1,7 @@
 """Joins and per-key choices that stay parallel when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,18 +73,32 @@ def spread(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     return rows.repartition(tasks, key)
 
 
-def gathered(rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def gathered(
+    rows: DataFrame,
+    key: str,
+    step: Callable[..., DataFrame],
+    beside: Sequence[DataFrame] = (),
+    row_count: int | None = None,
+    hot_step: Callable[..., DataFrame] | None = None,
+) -> DataFrame:
     """Run a step that groups by `key` and further columns, with each key's rows in one task.
 
     Wide rows then reach the shuffle unsorted, and those that share their texts stay neighbours,
-    so they compress well there and in files. Hot keys are left to the step's own, finer shuffle.
+    so they compress well there and in files. Hot keys are left to the step's own, finer shuffle,
+    or to that of `hot_step` if one is given.
+
+    The tables `beside` are dealt to the same tasks, and become further arguments of the step. One
+    that was already `spread` by the key for the given `row_count` is not shuffled again.
     """
+    tables = [rows, *beside]
+    keys = reduce(DataFrame.union, [table.select(key) for table in tables])
     size = F.col("count")
     hot_key = F.when(size > HOT_KEY_ROWS.get(rows.sparkSession), F.col(key))
-    total, hot = rows.groupBy(key).count().agg(F.sum(size), F.collect_list(hot_key)).first()
+    total, hot = keys.groupBy(key).count().agg(F.sum(size), F.collect_list(hot_key)).first()
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    usual = step(spread(rows.where(~is_hot), key, total or 0))
-    return usual.union(step(rows.where(is_hot))) if hot else usual
+    usual = step(*[spread(table.where(~is_hot), key, row_count or total or 0) for table in tables])
+    hot_step = hot_step or step
+    return usual.union(hot_step(*[table.where(is_hot) for table in tables])) if hot else usual
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ def plan_changes(prepared: DataFrame, catalog: DataFrame, resources: DataFrame)
     """
     compared = [*RESOURCE_KEY, *_MANAGED_FIELDS, "tags", "properties"]
     held, wanted = current_rows(resources), _wanted(prepared, catalog)
+    reconciled = _reconcile(catalog, held.select(compared), wanted.select(compared))
     return (
-        _reconcile(prepared, catalog, held.select(compared), wanted.select(compared))
+        _of_deployable(reconciled, prepared)
         .where("NOT is_backend")
         .withColumn("name", F.coalesce("wanted.name", "held.name"))
         .select(*RESOURCE_KEY, "environment", "name", "action", "changed_fields")
@@ -46,7 +47,8 @@ def next_snapshots(prepared: DataFrame, catalog: DataFrame, resources: DataFrame
     # Knowing this table's true size, Spark can drop earlier snapshots without shuffling them.
     latest = materialize(latest_snapshots(resources), "latest")
     held, wanted = current_rows(resources, latest), _wanted(prepared, catalog)
-    reconciled = _reconcile_whole_rows(prepared, catalog, held, wanted, RESOURCE_KEY)
+    compared = _reconcile_whole_rows(catalog, held, wanted, RESOURCE_KEY)
+    reconciled = materialize(_of_deployable(compared, prepared), "reconciled")
     changing = (
         reconciled.groupBy("deployment_id")
         .agg(
@@ -60,21 +62,29 @@ def next_snapshots(prepared: DataFrame, catalog: DataFrame, resources: DataFrame
 
 def repair_snapshots(
     prepared: DataFrame, catalog: DataFrame, resources: DataFrame, due: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Plan each `due` pair of deployment_id and snapshot_id against that snapshot's resources.
 
-    Returns the actions other than none, and the repaired rows of the snapshots that have any.
+    Returns the actions other than none, the repaired rows of the snapshots that have any, and all
+    the given resources once each, whether or not their deployment can be planned.
     """
     key = [*SNAPSHOT_KEY, "resource_key"]
     planned = lookup(prepared, _snapshot_lists(due), ["deployment_id"], "inner")
-    desired = _wanted(materialize(planned, "planned"), catalog, "snapshots")
+    planned = materialize(planned, "planned")
+    due_count = planned.agg(F.sum(F.size("snapshots"))).first()[0] or 0
+    # With both sides spread alike, the wanted rows are built in the tasks that compare them.
+    row_count = resources.count() + due_count * catalog.count()
+    desired = _wanted(planned, catalog, "snapshots", row_count=row_count)
     wanted = desired.select("*", F.inline("snapshots")).drop("snapshots")
-    reconciled = _reconcile_whole_rows(prepared, catalog, resources, wanted, key)
-    repairs = reconciled.where("action != 'none'").select(*key, "action", "changed_fields")
+    compared = _reconcile_whole_rows(catalog, resources, wanted, key, row_count)
+    reconciled = materialize(compared, "reconciled")
+    changes = _of_deployable(reconciled.where("action != 'none'"), prepared)
+    repairs = changes.select(*key, "action", "changed_fields")
     drifted = materialize(_snapshot_lists(repairs), "drifted")
     is_listed = F.array_contains("snapshots.snapshot_id", F.col("snapshot_id"))
     to_repair = lookup(reconciled, drifted, ["deployment_id"], "left_semi", is_listed)
-    return repairs, _carried_out(to_repair)
+    distinct = reconciled.where("held IS NOT NULL").select(*key, "held.*")
+    return repairs, _carried_out(to_repair), distinct
 
 
 def _snapshot_lists(rows: DataFrame) -> DataFrame:
@@ -84,12 +94,22 @@ def _snapshot_lists(rows: DataFrame) -> DataFrame:
 
 
 def _reconcile_whole_rows(
-    prepared: DataFrame, catalog: DataFrame, held: DataFrame, wanted: DataFrame, key: Sequence[str]
+    catalog: DataFrame,
+    held: DataFrame,
+    wanted: DataFrame,
+    key: Sequence[str],
+    row_count: int | None = None,
 ) -> DataFrame:
-    """Reconcile once for several readers, keeping a wanted row only where it will be written."""
-    reconciled = _reconcile(prepared, catalog, held, wanted, key, gather_by="deployment_id")
+    """Reconcile deployment by deployment, keeping a wanted row only where it will be written."""
+    reconciled = _reconcile(catalog, held, wanted, key, "deployment_id", row_count)
     written = F.when(F.col("action").isin(_WRITING_ACTIONS), F.col("wanted"))
-    return materialize(reconciled.withColumn("wanted", written), "reconciled")
+    return reconciled.withColumn("wanted", written)
+
+
+def _of_deployable(rows: DataFrame, prepared: DataFrame) -> DataFrame:
+    """The rows of the deployments that can be planned, with their environment."""
+    deployable = prepared.where("status = 'ok'").select("deployment_id", "environment")
+    return lookup(rows, deployable, ["deployment_id"], "inner")
 
 
 def _carried_out(reconciled: DataFrame) -> DataFrame:
@@ -113,19 +133,17 @@ def _carried_out(reconciled: DataFrame) -> DataFrame:
 
 
 def _reconcile(
-    prepared: DataFrame,
     catalog: DataFrame,
     held: DataFrame,
     wanted: DataFrame,
     key: Sequence[str] = RESOURCE_KEY,
     gather_by: str | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
-    deployable = prepared.where("status = 'ok'").select("deployment_id", "environment")
     backend = catalog.where("stage = 'backend'").select("resource_key", "stage")
-    paired = side_by_side(held, wanted, key, gather_by)
-    owned = lookup(paired, deployable, ["deployment_id"], "inner")
+    paired = side_by_side(held, wanted, key, gather_by, row_count)
     return with_outcome(
-        lookup(owned, broadcast_if_small(backend), ["resource_key"]),
+        lookup(paired, broadcast_if_small(backend), ["resource_key"]),
         _changes(F.col("left"), F.col("right")),
         only_left="delete",
         only_right="create",
@@ -133,7 +151,6 @@ def _reconcile(
         same="none",
     ).selectExpr(
         *key,
-        "environment",
         "left AS held",
         "right AS wanted",
         "stage IS NOT NULL AS is_backend",
@@ -142,7 +159,9 @@ def _reconcile(
     )
 
 
-def _wanted(prepared: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
+def _wanted(
+    prepared: DataFrame, catalog: DataFrame, *carried: str, row_count: int | None = None
+) -> DataFrame:
     slot = F.col("subnet_slot")
     prefix = F.create_map(
         F.lit("address_prefix"), format_block(sub_block(F.col("block"), SUBNET_BITS, slot))
@@ -150,7 +169,7 @@ def _wanted(prepared: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame
     properties = F.when(
         slot.between(0, len(SUBNET_LAYOUT) - 1), overlay(F.col("properties"), prefix)
     ).otherwise(F.col("properties"))
-    return expand_resources(prepared.where("status = 'ok'"), catalog).select(
+    return expand_resources(prepared.where("status = 'ok'"), catalog, row_count=row_count).select(
         *RESOURCE_KEY,
         *_MANAGED_FIELDS,
         "resource_type",

@@ -1,14 +1,18 @@
-"""Building input folders, and comparing results with their SQL definitions."""
+"""Building input folders, comparing results with their SQL definitions, and reading plans."""
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,6 +84,28 @@ def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None
     )
 
 
+@contextmanager
+def recorded_writes() -> Iterator[dict[str, DataFrame]]:
+    """The rows of every table that is written inside the block, by its path."""
+    written, write = {}, DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        written[path] = writer._df
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recording_write):
+        yield written
+
+
+def shuffled_columns(*results: DataFrame) -> list[set[str]]:
+    """For every shuffle in the plans of the results, the names of the columns that it carries."""
+    with redirect_stdout(StringIO()) as plans:
+        for result in results:
+            result.select("*").explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans.getvalue())
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def _plain_rows(rows: pa.Table) -> list[tuple]:
     return [tuple(map(_plain, row.values())) for row in rows.to_pylist()]
 

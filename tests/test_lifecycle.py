@@ -18,7 +18,15 @@ from cloud_estate.sources.endpoints import Files
 from cloud_estate.sources.schemas import BY_TABLE
 from cloud_estate.sources.store import Store
 from cloud_estate.sources.tables import read_table
-from tests.support import add_files, assert_matches_definition, at, frame, rows_of
+from tests.support import (
+    add_files,
+    assert_matches_definition,
+    at,
+    frame,
+    recorded_writes,
+    rows_of,
+    shuffled_columns,
+)
 from tests.test_boundaries import DEPLOYMENT, NETWORK
 
 VAULT = {"deployment_id": 1, "resource_key": "kv", "resource_type": "kv", "environment": "prod"}
@@ -123,6 +131,43 @@ def test_a_deployments_state_is_stored_in_one_piece_unless_it_is_huge(
     assert rows_of(pieces.where("repaired AND deployment_id = 0"), "rows") == [(12,)] * 2
 
 
+def test_swept_rows_are_shuffled_once_and_wanted_rows_are_compared_in_place(
+    spark, awkward_dir, tmp_path
+):
+    with recorded_writes() as written:
+        sweeps.reconcile_sweeps(spark, awkward_dir, tmp_path / "state")
+    shuffles = shuffled_columns(*written.values())
+    wide = [columns for columns in shuffles if columns & {"properties", "left", "right", "held"}]
+    assert len(wide) == 1 and "taken_at" in wide[0]
+
+
+@pytest.mark.parametrize("hot_rows", ["1", "1000"])
+def test_every_swept_row_is_stored_once_and_no_carried_row_passes_for_swept(
+    spark, tmp_path, hot_rows
+):
+    entry = VAULT | {"stage": "platform", "name_template": "kv-{n}", "group_template": "g"}
+    filed = [DEPLOYMENT, {"deployment_id": 2}]
+    folder = add_files(tmp_path, deployments=filed, networks=[NETWORK], resource_catalog=[entry])
+    unplannable = [
+        vault(2, "unowned", deployment_id=None),
+        vault(2, None, deployment_id=2),
+        vault(2, "keyless", deployment_id=3, resource_key=None),
+    ]
+    with configured(spark, {HOT_KEY_ROWS.key: hot_rows}):
+        for sweep in ([], [vault(1, "by-hand")] * 2, unplannable * 2):
+            add_files(tmp_path, resources=sweep)
+            repairs = sweeps.reconcile_sweeps(spark, folder, tmp_path / "state")
+    assert rows_of(repairs, "sweep_id", "deployment_id", "action") == [(1, 1, "update")]
+    states = Store(spark, tmp_path / "state").read(sweeps.STATES)
+    assert rows_of(states, "snapshot_id", "deployment_id", "repaired", "name") == [
+        (1, 1, False, "by-hand"),
+        (1, 1, True, "kv-p"),
+        (2, None, False, "unowned"),
+        (2, 2, False, None),
+        (2, 3, False, "keyless"),
+    ]
+
+
 def test_a_restore_adds_one_snapshot_however_often_it_is_started(
     spark, tmp_path, crash_before_publishing
 ):
