deployment_health: find current rows in one shuffle

Symptom: The report wrote and read 542 MB of shuffle for 0.10 GB of input.
Evidence: Whole inventory rows were shuffled to pick the latest snapshots (189 MB) and again to drop copies (65 MB), and the plan then picked the latest snapshots a second time (30 MB).
Fix: Pick the latest snapshots and drop copies in one shuffle by deployment, with only the columns in use, and plan on that result; hot deployments keep the splittable join, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 879 -> 919 s, shuffle 5.33 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.73 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3182 -> 2961 s, shuffle 33.97 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 4.34 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 967 -> 906 s, shuffle 5.35 -> 3.19 GB, spill 0.05 -> 0.04 GB, read 0.99 -> 0.74 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloud_estate.operators.audits import audit_settings, setting_checks
 from cloud_estate.operators.deployments import prepare_deployments
@@ -11,6 +12,7 @@ from cloud_estate.operators.flows import classify_flows
 from cloud_estate.operators.health import deployment_health
 from cloud_estate.operators.history import resource_history
 from cloud_estate.operators.inventory import current_resources
+from cloud_estate.operators.keyed import hot_keys
 from cloud_estate.operators.locks import protected_resources
 from cloud_estate.operators.planning import plan_changes
 from cloud_estate.operators.rule_review import internet_exposure
@@ -87,14 +89,23 @@ def write_deployment_health(
     )
     flows, networks, rules = read_tables(spark, input_dir, "flows", "networks", "traffic_rules")
     prepared = materialize(prepare_deployments(deployments, networks), "prepared")
-    current = materialize(current_resources(resources), "current")
+    current = materialize(_current_for_health(resources), "current")
     subnets = materialize(usable_subnets(networks), "subnets")
     health = deployment_health(
         prepared,
-        plan=plan_changes(prepared, catalog, current),
+        plan=plan_changes(prepared, catalog, current, is_current=True),
         audited=audit_settings(current, setting_checks(catalog)),
         protected=protected_resources(current, control_events, locks_as_of),
         exposure=internet_exposure(subnets, rules),
         classified=classify_flows(flows, subnets, rules),
     )
     return write_table(health, f"{output_dir}/deployment_health", mode)
+
+
+def _current_for_health(resources: DataFrame) -> DataFrame:
+    """The current resources, found in one shuffle of only the columns that the report reads."""
+    needed = resources.drop("taken_at", "scope", "environment", "depends_on")
+    hot = hot_keys(needed, "deployment_id")
+    is_hot = F.col("deployment_id").isin(hot)
+    usual = current_resources(needed.where(~is_hot), keep_together=True)
+    return usual.union(current_resources(needed.where(is_hot))) if hot else usual

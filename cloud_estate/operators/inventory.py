@@ -30,19 +30,29 @@ def latest_snapshots(resources: DataFrame) -> DataFrame:
     return resources.groupBy("deployment_id").agg(F.max("snapshot_id").alias("snapshot_id"))
 
 
-def current_rows(resources: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def current_rows(
+    resources: DataFrame, latest: DataFrame | None = None, keep_together: bool = False
+) -> DataFrame:
     """The rows of each deployment's highest snapshot, for callers to whom repeats don't matter.
 
     `latest` takes the `latest_snapshots` of these resources, if they are already at hand.
+    `keep_together` joins each deployment in one task, which spares a later grouping its shuffle.
+    It is not for hot deployments.
     """
     latest = latest_snapshots(resources) if latest is None else latest
-    return lookup(resources, latest, SNAPSHOT_KEY, "left_semi")
+    if not keep_together:
+        return lookup(resources, latest, SNAPSHOT_KEY, "left_semi")
+    highest = latest.selectExpr("deployment_id AS _deployment", "snapshot_id AS _highest")
+    # With an equality, Spark would shuffle by snapshot_id as well.
+    is_current = F.expr("deployment_id = _deployment AND snapshot_id >= _highest")
+    return resources.join(highest, is_current, "left_semi")
 
 
-def current_resources(resources: DataFrame) -> DataFrame:
-    """The resources of each deployment's highest snapshot, once each."""
+def current_resources(resources: DataFrame, keep_together: bool = False) -> DataFrame:
+    """The resources of each deployment's highest snapshot, once each. See `current_rows`."""
+    rows = current_rows(resources, keep_together=keep_together)
     # Repeated rows are equal throughout. Naming the type lets a filter on it reach the scan.
-    return drop_copies(current_rows(resources), [*RESOURCE_KEY, "resource_type"])
+    return drop_copies(rows, [*RESOURCE_KEY, "resource_type"])
 
 
 def ensure_resources(

@@ -62,6 +62,12 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per(rows, keys, keys[0])
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys other than null that have too many rows for one task."""
+    is_hot = F.col("count") > HOT_KEY_ROWS.get(rows.sparkSession)
+    return rows.groupBy(key).count().where(is_hot).agg(F.collect_list(key)).first()[0]
+
+
 def spread(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Deal the rows out by key, over enough tasks for the `row_count` rows that they come to.
 

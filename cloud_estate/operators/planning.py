@@ -25,14 +25,18 @@ _MANAGED_FIELDS = ("name", "resource_group", "location")
 _WRITING_ACTIONS = ["create", "update"]
 
 
-def plan_changes(prepared: DataFrame, catalog: DataFrame, resources: DataFrame) -> DataFrame:
+def plan_changes(
+    prepared: DataFrame, catalog: DataFrame, resources: DataFrame, is_current: bool = False
+) -> DataFrame:
     """One action per resource of each deployable deployment: create, update, delete or none.
 
     An update names the fields it changes. Properties that nobody asked for are ignored, and so are
-    the backend resources that hold a deployment's state.
+    the backend resources that hold a deployment's state. Set `is_current` if `resources` holds
+    nothing but each deployment's highest snapshot.
     """
     compared = [*RESOURCE_KEY, *_MANAGED_FIELDS, "tags", "properties"]
-    held, wanted = current_rows(resources), _wanted(prepared, catalog)
+    held = resources if is_current else current_rows(resources)
+    wanted = _wanted(prepared, catalog)
     reconciled = _reconcile(catalog, held.select(compared), wanted.select(compared))
     return (
         _of_deployable(reconciled, prepared)

@@ -20,7 +20,16 @@ from cloud_estate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from cloud_estate.sources import scratch
 from cloud_estate.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from cloud_estate.sources.tables import write_table
-from tests.support import at, frame, rows_of, table
+from tests.support import (
+    add_files,
+    assert_matches_definition,
+    at,
+    frame,
+    recorded_writes,
+    rows_of,
+    shuffled_columns,
+    table,
+)
 from tests.test_boundaries import DEPLOYMENT
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -202,6 +211,26 @@ def test_the_inventory_is_scanned_twice_at_most(spark, awkward_dir, monkeypatch,
     assert sum(scans) == 2
 
 
+def test_the_health_report_shuffles_the_inventory_once_before_planning(spark, awkward_dir):
+    with configured(spark, NO_BROADCASTS), recorded_writes() as written:
+        all_queries()["deployment_health"](spark, awkward_dir)
+        shuffles = shuffled_columns(*written.values())
+    wide = [columns for columns in shuffles if "properties" in columns]
+    assert len(wide) == 1 and not wide[0] & {"scope", "depends_on", "taken_at"}
+
+
+def test_the_health_report_copes_with_a_hot_deployment_null_ids_and_copies(
+    spark, awkward_tables, awkward_dir, tmp_path
+):
+    resources = awkward_tables["resources"]
+    odd = [resources[0], resources[0] | {"deployment_id": None}] * 2000
+    odd += [row | {"snapshot_id": None} for row in resources]
+    folder = add_files(tmp_path, **awkward_tables | {"resources": resources * 2 + odd})
+    with configured(spark, NO_BROADCASTS | {HOT_KEY_ROWS.key: "1999"}):
+        health = all_queries()["deployment_health"](spark, folder)
+    assert_matches_definition(health, awkward_dir, "deployment_health")
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     def scratch_file():
         return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
