@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cloud_estate.operators.keyed import first_per
 from cloud_estate.operators.rule_index import RuleIndex
-from cloud_estate.operators.subnet_index import join_subnets, subnet_precedence
+from cloud_estate.operators.subnet_index import crowded_networks, join_subnets, subnet_precedence
 from cloud_estate.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def locate_addresses(
     The narrowest subnet wins, then the smallest name, then the earliest position. The three
     columns are null if no subnet of the network holds the address.
     """
-    candidates = join_subnets(flows, subnets, network, address)
+    candidates = join_subnets(flows, subnets, crowded_networks(subnets), network, address)
     return first_per(candidates, ["flow_id"], *subnet_precedence()).drop("prefix_length")
 
 
@@ -67,6 +67,7 @@ class GuardedSubnets:
         self._index = RuleIndex(rules)
         # Written out, the subnets have a known size, so flows are not shuffled for a few of them.
         self._subnets = materialize(self._index.with_rules(subnets), "guarded-subnets")
+        self._crowded = crowded_networks(self._subnets)
 
     def classify(self, flows: DataFrame) -> DataFrame:
         """See `classify_flows`."""
@@ -76,7 +77,9 @@ class GuardedSubnets:
 
     def candidates(self, flows: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
         """Each flow with subnets that hold it and their verdicts, the deciding one among them."""
-        located = join_subnets(flows, self._subnets, "network_id", "local_ip", apart_by)
+        located = join_subnets(
+            flows, self._subnets, self._crowded, "network_id", "local_ip", apart_by
+        )
         verdict = F.when(F.col("position").isNull(), "NoSubnet").otherwise(
             F.coalesce("rule.access", F.lit("Unmatched"))
         )

@@ -23,23 +23,34 @@ def subnet_precedence() -> list[Column | str]:
     return [-F.col("prefix_length"), "subnet_name", "position"]
 
 
+def crowded_networks(subnets: DataFrame) -> DataFrame | None:
+    """The networks whose addresses are located by prefix, or None if there are none."""
+    crowded = (
+        subnets.groupBy("network_id")
+        .agg(F.count("*").alias("_count"), F.collect_set("prefix_length").alias("_lengths"))
+        .where(F.col("_count") > CROWDED_NETWORK_SUBNETS.get(subnets.sparkSession))
+    )
+    return None if crowded.isEmpty() else materialize(crowded, "crowded-networks")
+
+
 def join_subnets(
-    rows: DataFrame, subnets: DataFrame, network: str, address: str, apart_by: Sequence[str] = ()
+    rows: DataFrame,
+    subnets: DataFrame,
+    crowded: DataFrame | None,
+    network: str,
+    address: str,
+    apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """Each row with subnets that hold its address, the winning one among them, or with nulls.
 
     `network` and `address` name the columns of `rows` to locate. Subnets that differ in the
     columns `apart_by` do not compete, so there is a winner for each of their values.
+    `crowded` takes the `crowded_networks` of these subnets.
     """
     numbered = rows.withColumn("_address", parse_address(F.col(address)))
     table, key = subnets.withColumnRenamed("network_id", network), [network]
-    crowded = (
-        table.groupBy(network)
-        .agg(F.count("*").alias("_count"), F.collect_set("prefix_length").alias("_lengths"))
-        .where(F.col("_count") > CROWDED_NETWORK_SUBNETS.get(rows.sparkSession))
-    )
-    if not crowded.isEmpty():
-        crowded = materialize(crowded, "crowded-networks")
+    if crowded is not None:
+        crowded = crowded.withColumnRenamed("network_id", network)
         sought = F.when(F.isnull("_count"), _ANY_ADDRESS).otherwise(F.col("_address"))
         numbered = lookup(numbered, crowded, [network]).withColumn("_sought", sought)
         ordinary = lookup(table, crowded, [network], "left_anti")

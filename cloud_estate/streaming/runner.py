@@ -86,8 +86,9 @@ def start_merging(
     store = Store(stream.sparkSession, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _adaptive(batch.sparkSession), _cached(batch) if stateful else nullcontext():
-            if not batch.isEmpty():
+        with _adaptive(batch.sparkSession), _cached(batch) if stateful else nullcontext() as count:
+            is_empty = count == 0 if stateful else batch.isEmpty()
+            if not is_empty:
                 with _commit_of(store, batch_id) as commit:
                     merge(batch, commit)
 
@@ -162,9 +163,9 @@ def _adaptive(session: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _cached(batch: DataFrame) -> Iterator[None]:
+def _cached(batch: DataFrame) -> Iterator[int]:
+    """Keep the batch for the length of a block, which is given its number of rows."""
     try:
-        batch.persist().count()
-        yield
+        yield batch.persist().count()
     finally:
         batch.unpersist()
